@@ -1,0 +1,95 @@
+"""Batch audits of the message history: overwrites, lateness and distinct ids."""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartilha.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, utc_day
+from cartilha.literacy import RATE
+from cartilha.runtime import scratch_folder
+from cartilha.sources.versioned import VersionedTable
+from cartilha.streaming.events import EVENT_KEY, load_events
+
+# Classes of delay and the longest delay in each, in microseconds.
+_DELAY_CLASSES = {
+    "adiantadas": -1,
+    "ate_1min": MINUTE * MICROS_PER_SECOND,
+    "ate_1h": HOUR * MICROS_PER_SECOND,
+    "ate_1dia": DAY * MICROS_PER_SECOND,
+}
+
+# 2**14 registers per sketch: at most 16 KB, with a standard error near 0.8%.
+_SKETCH_PRECISION = 14
+
+
+def overwrites(events: DataFrame) -> DataFrame:
+    """Events delivered more than once. One version is a plain redelivery; more replaced content."""
+    versions = events.groupBy(*EVENT_KEY, F.unhex(F.sha2("body", 256))).agg(
+        F.count("*").alias("deliveries"),
+        F.min("seq").alias("first"),
+        F.max("seq").alias("last"),
+        F.min(RATE).alias("rate"),
+    )
+    return (
+        versions.groupBy(*EVENT_KEY)
+        .agg(
+            F.sum("deliveries").alias("entregas"),
+            F.count("*").alias("versoes"),
+            F.min("first").alias("primeiro_seq"),
+            F.max("last").alias("ultimo_seq"),
+            F.min_by("rate", "first").alias("taxa_inicial"),
+            F.max_by("rate", "last").alias("taxa_final"),
+        )
+        .where(F.col("entregas") > 1)
+    )
+
+
+def lateness(events: DataFrame) -> DataFrame:
+    """Messages per state and UTC day of arrival, by how long after their event time they came."""
+    delays = events.select(
+        "uf",
+        utc_day(F.col("recebido_em")).alias("dia"),
+        (F.unix_micros("recebido_em") - F.unix_micros("momento")).alias("delay"),
+    )
+    delay, limits = F.col("delay"), list(_DELAY_CLASSES.values())
+    within = [delay <= limits[0], *((delay > low) & (delay <= high) for low, high in pairwise(limits))]
+    return delays.groupBy("uf", "dia").agg(
+        F.count("*").alias("mensagens"),
+        F.count_if(delay.isNull()).alias("sem_horario"),
+        *(F.count_if(test).alias(name) for name, test in zip(_DELAY_CLASSES, within, strict=True)),
+        F.count_if(delay > limits[-1]).alias("mais_1dia"),
+    )
+
+
+def daily_id_sketches(events: DataFrame) -> DataFrame:
+    """Per state and UTC day of arrival: the messages, and a mergeable sketch of their ids."""
+    day = utc_day(F.col("recebido_em")).cast("string").alias("dia")
+    sketch = F.hll_sketch_agg(F.xxhash64("evento_id"), _SKETCH_PRECISION)
+    return events.groupBy("uf", day).agg(F.count("*").alias("mensagens"), sketch.alias("sketch"))
+
+
+def distinct_ids(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct ids per state and day, with totals (`*`) merged from the same sketches."""
+    merged = sketches.cube("uf", "dia").agg(
+        F.sum("mensagens").alias("mensagens"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("ids_distintos"),
+    )
+    return merged.fillna("*", ["uf", "dia"])
+
+
+def overwritten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored events were redelivered, and which were replaced by different content."""
+    return overwrites(load_events(spark, data_dir))
+
+
+def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late events reach the queue."""
+    return lateness(load_events(spark, data_dir))
+
+
+def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of the event ids per state and day, and estimate all totals from those."""
+    sketches = VersionedTable(spark, scratch_folder(spark, "id-sketches"))
+    sketches.replace(daily_id_sketches(load_events(spark, data_dir)))
+    return distinct_ids(sketches.read())

@@ -1,0 +1,181 @@
+"""Literacy rates kept current from the stream: by hour, as a ranking and as a table of results."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from cartilha.analytics.rates import final_targets
+from cartilha.functions.labels import standing
+from cartilha.functions.numbers import as_number
+from cartilha.functions.text import as_key_text, recode
+from cartilha.functions.times import utc_hour
+from cartilha.literacy import NETWORK_LABELS, RATE, STATES
+from cartilha.operators.ordering import latest_per_key
+from cartilha.runtime import cached, scratch_folder, small_frame
+from cartilha.sources.tables import read_table
+from cartilha.sources.versioned import MergedTable, VersionedTable
+from cartilha.streaming.consumers import Consumer, replay_messages
+from cartilha.streaming.events import EVENT_KEY, FOLDER, PUPILS_TESTED, valid_events
+
+# A batch that touches more days than this has all days recomputed instead of a list of them.
+_MAX_LISTED_DAYS = 1000
+
+# Weighted means that agree to this many decimals differ only by the order of a sum.
+_TIE_DECIMALS = 10
+
+
+class HourlyRates(Consumer):
+    """Pupil-weighted rates per state and UTC hour of event time.
+
+    A correction can replace any earlier event and move it to another hour, though never out of
+    the day that is part of its key. Each micro-batch therefore adds its readings to a narrow log
+    and recomputes the totals of the days it touched, so a replaced event leaves no trace.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        place = "ano long, uf string, data string, hora timestamp"
+        self._readings = MergedTable(
+            spark,
+            f"{folder}/readings",
+            f"{place}, evento_id string, seq long, alunos long, pontos double",
+            lambda readings: latest_per_key(readings, EVENT_KEY, ["seq"]),
+        )
+        self._totals = MergedTable(
+            spark,
+            f"{folder}/totals",
+            f"{place}, eventos long, alunos long, pontos double, batch long",
+            self._newest_totals,
+        )
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        counts = F.col(RATE).isNotNull() & (F.col(PUPILS_TESTED) > 0)
+        pupils = F.when(counts, F.col(PUPILS_TESTED))
+        readings = valid_events(stream).select(
+            *EVENT_KEY,
+            "seq",
+            utc_hour(F.col("momento")).alias("hora"),
+            pupils.alias("alunos"),
+            (F.col(RATE) * pupils).alias("pontos"),
+        )
+        return readings.writeStream.foreachBatch(self._add)
+
+    def read(self) -> DataFrame:
+        rates = self._weighted_rates("uf", "hora").where(F.col("hora").isNotNull())
+        return rates.withColumnRenamed("taxa", "taxa_ponderada")
+
+    def _add(self, readings: DataFrame, batch_id: int) -> None:
+        # Sorted by day, the files' statistics let the filter below skip the other days.
+        with cached(readings.sortWithinPartitions("data")) as arrived:
+            self._readings.add(arrived, str(batch_id))
+            days = [row.data for row in arrived.select("data").distinct().take(_MAX_LISTED_DAYS + 1)]
+        current = self._readings.read()
+        if len(days) <= _MAX_LISTED_DAYS:
+            current = current.where(F.col("data").isin(days))
+        totals = current.groupBy(*FOLDER, "hora").agg(
+            F.count("alunos").alias("eventos"), F.try_sum("alunos").alias("alunos"), F.sum("pontos").alias("pontos")
+        )
+        self._totals.add(totals.withColumn("batch", F.lit(batch_id).cast("long")), str(batch_id))
+
+    def _weighted_rates(self, *group: str) -> DataFrame:
+        pupils = F.try_sum("alunos")
+        return (
+            self._totals.read()
+            .where(F.col("eventos") > 0)
+            .groupBy(*group)
+            .agg(F.sum("eventos").alias("eventos"), pupils.alias("alunos"), (F.sum("pontos") / pupils).alias("taxa"))
+        )
+
+    @staticmethod
+    def _newest_totals(totals: DataFrame) -> DataFrame:
+        newest = F.max("batch").over(Window.partitionBy(*FOLDER))
+        return totals.withColumn("_keep", F.col("batch") == newest).where("_keep").drop("_keep")
+
+
+class LiveRanking(HourlyRates):
+    """Each year's states ranked by their streamed rate, stored anew after every micro-batch."""
+
+    _SCHEMA = "ano long, uf string, eventos long, taxa double, ranking long, meta_2030 double, situacao string"
+
+    def __init__(self, spark: SparkSession, folder: str, state_targets: DataFrame):
+        super().__init__(spark, folder)
+        self._targets = final_targets(state_targets, STATES.place).withColumnRenamed(STATES.place, "uf")
+        self._ranking = VersionedTable(spark, f"{folder}/ranking")
+
+    def read(self) -> DataFrame:
+        return self._ranking.read() if self._ranking.manifest() else small_frame(self.spark, [], self._SCHEMA)
+
+    def _add(self, readings: DataFrame, batch_id: int) -> None:
+        super()._add(readings, batch_id)
+        by_rate = Window.partitionBy("ano").orderBy(F.round("taxa", _TIE_DECIMALS).desc())
+        ranking = (
+            self._weighted_rates("ano", "uf")
+            .drop("alunos")
+            .withColumn("ranking", F.rank().over(by_rate).cast("long"))
+            .join(self._targets, ["ano", "uf"], "left")
+            .withColumn("situacao", standing(F.col("meta_2030") - F.col("taxa")))
+        )
+        self._ranking.replace(ranking)
+
+
+class StateResults(Consumer):
+    """The current rate per year, state and network: the batch figure until an event replaces it.
+
+    The latest event time wins, then the highest `seq`, so a late, older event changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = (
+            f"ano long, sigla_uf string, rede string, {RATE} double, origem string, seq long, "
+            "momento timestamp"
+        )
+        self._results = MergedTable(spark, f"{folder}/results", schema, self._merge, max_pending=0)
+
+    def seed(self, results: DataFrame) -> None:
+        """Start from raw batch results. Only the first call has an effect."""
+        figures = (
+            results.dropna(subset=list(STATES.key))
+            .groupBy("ano", "sigla_uf", recode(as_key_text(results, "rede"), NETWORK_LABELS).alias("rede"))
+            .agg(F.max(as_number(results, RATE)).alias(RATE))
+        )
+        blanks = {"seq": F.lit(None).cast("long"), "momento": F.lit(None).cast("timestamp")}
+        self._results.add(figures.withColumns({"origem": F.lit("lote"), **blanks}), "seed")
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        results = valid_events(stream).select(
+            "ano", F.col("uf").alias("sigla_uf"), "rede", RATE, F.lit("fluxo").alias("origem"), "seq", "momento"
+        )
+        return results.writeStream.foreachBatch(self._add)
+
+    def read(self) -> DataFrame:
+        return self._results.read().drop("momento")
+
+    def _add(self, results: DataFrame, batch_id: int) -> None:
+        self._results.add(results.dropna(), str(batch_id))
+
+    @staticmethod
+    def _merge(results: DataFrame) -> DataFrame:
+        return latest_per_key(results, STATES.key, ["momento", "seq"])
+
+
+def stream_hourly_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message history into hourly rates per state, with all corrections applied."""
+    rates = HourlyRates(spark, scratch_folder(spark, "hourly-rates"))
+    replay_messages(spark, data_dir, rates)
+    return rates.read()
+
+
+def stream_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message history into a yearly ranking of states against their 2030 targets."""
+    ranking = LiveRanking(spark, scratch_folder(spark, "live-ranking"), read_table(spark, data_dir, STATES.targets))
+    replay_messages(spark, data_dir, ranking)
+    return ranking.read()
+
+
+def stream_upsert_state_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the batch state results and upsert the streamed ones into them."""
+    results = StateResults(spark, scratch_folder(spark, "state-results"))
+    results.seed(read_table(spark, data_dir, STATES.results))
+    replay_messages(spark, data_dir, results)
+    return results.read()
