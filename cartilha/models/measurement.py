@@ -9,7 +9,7 @@ from cartilha.functions.text import state_code
 from cartilha.operators.ordering import with_ranks
 from cartilha.operators.sampling import bootstrap_ratio_error, stratified_sample
 from cartilha.operators.two_way import rake
-from cartilha.runtime import materialize
+from cartilha.runtime import materialize, shuffle_partitions
 from cartilha.sources.tables import read_table
 
 # Digits beyond these depend on the order in which the resamples were summed.
@@ -40,8 +40,7 @@ def state_rate_errors(records: DataFrame, resamples: int = 500, min_schools: int
         .agg(F.count("*").alias("scored"), F.count_if(is_literate()).alias("literate"))
     )
     # Every school turns into hundreds of draws, so its small size must not decide the parallelism.
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    schools = materialize(schools.repartition(cores, "id_escola"))
+    schools = materialize(schools.repartition(shuffle_partitions(records.sparkSession), "id_escola"))
     errors = bootstrap_ratio_error(schools, group, "id_escola", "literate", "scored", resamples, seed)
     states = schools.groupBy(*group).agg(
         F.count("*").alias("escolas"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartilha.operators import boxes
 from cartilha.operators.ordering import first_rows_per_group
 from cartilha.operators.sampling import uniform
-from cartilha.runtime import materialize
+from cartilha.runtime import materialize, shuffle_partitions
 
 # The tasks' code travels with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(boxes)
@@ -39,7 +39,7 @@ def nearest_neighbours(
     candidates = first_rows_per_group(located, ["point"], ["key"], with_self)
     candidates = materialize(candidates.select("key", "point", (F.col("posicao") == 1).alias("searches")))
     axes, cuts = _cut_space(candidates, points_per_box)
-    tasks = min(len(axes), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(len(axes), shuffle_partitions(rows.sparkSession))
 
     def by_box() -> DataFrame:
         return candidates.toDF(*candidates.columns).withColumn("box", _box_of(axes, cuts)).repartition(tasks, "box")

@@ -9,7 +9,7 @@ from cartilha.literacy import BRONZE_TABLES, FINAL_TARGET, LEVELS, MUNICIPALITIE
 from cartilha.operators.cleaning import CleaningRules, measure_columns, standardise
 from cartilha.operators.joins import union_all
 from cartilha.operators.profiling import column_profile, repeated_keys, unreadable_numbers
-from cartilha.plans.silver import result_rules, target_rules
+from cartilha.plans.silver import result_rules, rules_by_table, target_rules
 from cartilha.sources.tables import read_tables
 
 
@@ -140,7 +140,7 @@ def unparsed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, BRONZE_TABLES)
     reports = []
     for level in LEVELS:
-        for table, rules in ((level.results, result_rules(level)), (level.targets, target_rules(level))):
+        for table, rules in rules_by_table(level).items():
             lost = unreadable_numbers(tables[table], measure_columns(tables[table], rules))
             reports.append(lost.select(F.lit(table).alias("tabela"), "*"))
     return union_all(reports)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.literacy import BRONZE_TABLES, MUNICIPALITIES, Level
-from cartilha.plans.bronze import archived_inbox, run_bronze, scratch_lake
+from cartilha.plans.bronze import archived_inbox, run_bronze
 from cartilha.plans.gold import DATASETS, Dataset, gold_overview, municipal_statistics, run_gold
 from cartilha.plans.silver import run_silver
 from cartilha.runtime import concurrently, scratch_folder, small_frame
 from cartilha.sources.deliveries import Inbox, restore_inbox
-from cartilha.sources.lake import Lake
+from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.sources.tables import read_table
 
 log = logging.getLogger(__name__)

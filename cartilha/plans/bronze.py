@@ -14,7 +14,7 @@ from cartilha.literacy import BRONZE_TABLES, LEVEL_SHARES, LEVELS
 from cartilha.runtime import concurrently, scratch_folder, small_frame
 from cartilha.sources.csv_files import read_fields, typed_field, without_null_token
 from cartilha.sources.deliveries import Inbox, delivered_file, restore_inbox
-from cartilha.sources.lake import Lake
+from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.sources.tables import read_table, table_path
 from cartilha.sources.versioned import Manifest, VersionedTable
 
@@ -126,11 +126,6 @@ def archived_inbox(spark: SparkSession, data_dir: str, tables: Sequence[str] | N
     return restore_inbox(archive, scratch_folder(spark, "inbox"))
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake for a run whose results are only read back, not kept."""
-    return Lake(spark, scratch_folder(spark, "lake"))
-
-
 def lake_over_tables(spark: SparkSession, data_dir: str, day: date) -> Lake:
     """A scratch lake whose bronze snapshots of `day` are a data folder's results and targets."""
     lake = scratch_lake(spark)

@@ -10,11 +10,11 @@ from cartilha.functions.numbers import as_number
 from cartilha.literacy import BRONZE_TABLES, LEVEL_SHARES, MEAN_SCORE, MUNICIPALITIES, RATE
 from cartilha.operators.changes import changes_between_dates, versions_over_dates
 from cartilha.operators.joins import union_all
-from cartilha.plans.bronze import archived_inbox, ingest_inbox, scratch_lake
+from cartilha.plans.bronze import archived_inbox, ingest_inbox
 from cartilha.runtime import concurrently, scratch_folder, small_frame
 from cartilha.sources.csv_files import inferred_type, read_csv
 from cartilha.sources.deliveries import DELIVERY, Inbox, archived_cells, archived_records
-from cartilha.sources.lake import Layer
+from cartilha.sources.lake import Layer, scratch_lake
 from cartilha.sources.tables import read_for_parsing, read_table
 from cartilha.sources.versioned import MergedTable, VersionedTable
 

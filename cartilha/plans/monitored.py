@@ -16,12 +16,12 @@ from cartilha.operators.checks import summarise_checks
 from cartilha.operators.joins import union_all
 from cartilha.plans import metrics
 from cartilha.plans.alarms import INGESTION_ALARM, QUALITY_ALARM, STANDARD_ALARMS
-from cartilha.plans.bronze import Ingestion, archived_inbox, ingest_file, scratch_lake
+from cartilha.plans.bronze import Ingestion, archived_inbox, ingest_file
 from cartilha.plans.quality import run_quality
 from cartilha.plans.silver import run_silver
 from cartilha.runtime import concurrently, small_frame
 from cartilha.sources.deliveries import Inbox
-from cartilha.sources.lake import Lake
+from cartilha.sources.lake import Lake, scratch_lake
 
 log = logging.getLogger(__name__)
 

@@ -33,10 +33,10 @@ from cartilha.operators.checks import (
 )
 from cartilha.operators.cleaning import column_family
 from cartilha.operators.joins import union_all
-from cartilha.plans.bronze import CURRENT_EDITION, lake_over_tables, scratch_lake
+from cartilha.plans.bronze import CURRENT_EDITION, lake_over_tables
 from cartilha.plans.silver import build_silver, run_silver
 from cartilha.runtime import concurrently, materialize
-from cartilha.sources.lake import Lake
+from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.sources.tables import read_table, table_path
 
 REPORT = "relatorio"

@@ -66,6 +66,10 @@ def target_rules(level: Level) -> CleaningRules:
     )
 
 
+def rules_by_table(level: Level) -> dict[str, CleaningRules]:
+    return {level.results: result_rules(level), level.targets: target_rules(level)}
+
+
 def attach_targets(results: DataFrame, targets: DataFrame, level: Level) -> DataFrame:
     """Left-join cleaned targets to cleaned results and add the gap to the 2030 target.
 
@@ -115,14 +119,18 @@ def run_silver(
     origins = {level: lake.bronze.lineage(level.tables, bronze_date) for level in levels}
 
     def build(level: Level) -> SilverOutcome:
-        kept = {table: Observation() for table in level.tables}
-        sides = [
-            clean(lake.bronze.read(table, bronze_date), rules).observe(kept[table], F.count("*"))
-            for table, rules in zip(level.tables, (result_rules(level), target_rules(level)), strict=True)
-        ]
+        read = {table: lake.bronze.manifest(table, bronze_date).rows for table in level.tables}
+        cleaned = {
+            table: clean(lake.bronze.read(table, bronze_date), rules)
+            for table, rules in rules_by_table(level).items()
+        }
+        counters = {table: Observation() for table in level.tables}
+        sides = [cleaned[table].observe(counters[table], F.count("*").alias("rows")) for table in level.tables]
         written = lake.silver.write(level.results, run_date, attach_targets(*sides, level), origins[level])
+        # Spark skips a join that has an empty side, and with it the counting on the way.
+        was_joined = all(read.values())
         removed = {
-            table: lake.bronze.manifest(table, bronze_date).rows - sum(kept[table].get.values())
+            table: read[table] - (counters[table].get["rows"] if was_joined else cleaned[table].count())
             for table in level.tables
         }
         log.info("silver/%s: %d rows written, duplicates removed: %s", level.results, written.rows, removed)

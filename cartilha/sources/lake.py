@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.text import named
 from cartilha.operators.joins import union_all
-from cartilha.runtime import small_frame
+from cartilha.runtime import scratch_folder, small_frame
 from cartilha.sources.files import Location
 from cartilha.sources.versioned import Manifest, VersionedTable
 
@@ -129,3 +129,8 @@ class Lake:
         self.quality = Layer(spark, f"{root}/quality", "verificacao_date")
         self.metrics_path = f"{root}/metrics"
         self.streams_path = f"{root}/streams"
+
+
+def scratch_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the shared folder, for a run whose results are read back but not kept."""
+    return Lake(spark, scratch_folder(spark, "lake"))

@@ -8,6 +8,7 @@ from cartilha.operators.joins import union_all
 from cartilha.operators.ordering import latest_per_key
 from cartilha.runtime import scratch_folder, small_frame
 from cartilha.sources.files import Location
+from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.streaming.consumers import Consumer, drain, replay_messages
 from cartilha.streaming.events import EVENT_KEY, FOLDER, inspect_messages, valid_events
 
@@ -83,12 +84,12 @@ class EventStore(Consumer):
     def deliveries(self, **folder: str | int) -> DataFrame:
         return union_all([self._landed.read(**folder), self._repaired.read(**folder)])
 
-    def repair(self, quarantine: Quarantine) -> None:
+    def repair(self, rejects: Quarantine) -> None:
         """Take in the rejects that lack only their state, which their attribute supplies.
 
         They keep their `seq`, so they never replace a newer event. Each reject is looked at once.
         """
-        drain([self._repaired], quarantine.stream().where(F.col("motivo") == "sigla_uf"))
+        drain([self._repaired], rejects.stream().where(F.col("motivo") == "sigla_uf"))
 
     def repairs(self) -> DataFrame:
         return self._repaired.read()
@@ -105,6 +106,14 @@ class EventStore(Consumer):
         return read_compacted(self.spark, path)
 
 
+def event_store(lake: Lake) -> EventStore:
+    return EventStore(lake.spark, f"{lake.streams_path}/store")
+
+
+def quarantine(lake: Lake) -> Quarantine:
+    return Quarantine(lake.spark, f"{lake.streams_path}/quarantine")
+
+
 def read_compacted(spark: SparkSession, path: str, **folder: str | int) -> DataFrame:
     """A table written by `EventStore.compact`, or some of its folders."""
     return _from_records(spark.read.schema(f"entregas long, {_RECORD_SCHEMA}").parquet(path), folder)
@@ -112,21 +121,21 @@ def read_compacted(spark: SparkSession, path: str, **folder: str | int) -> DataF
 
 def land_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history into an event store and list the events it then holds."""
-    store = EventStore(spark, scratch_folder(spark, "events"))
+    store = event_store(scratch_lake(spark))
     replay_messages(spark, data_dir, store)
     return store.read()
 
 
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history and list every message that cannot be stored, with the reason."""
-    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
-    replay_messages(spark, data_dir, quarantine)
-    return quarantine.read().select("seq", "motivo", "body")
+    rejects = quarantine(scratch_lake(spark))
+    replay_messages(spark, data_dir, rejects)
+    return rejects.read().select("seq", "motivo", "body")
 
 
 def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and compact the message history, and report per folder what compaction removed."""
-    store = EventStore(spark, scratch_folder(spark, "events"))
+    store = event_store(scratch_lake(spark))
     replay_messages(spark, data_dir, store, waves=1)
     return store.compact(scratch_folder(spark, "compacted")).groupBy(*FOLDER).agg(
         F.sum("entregas").alias("entregas"),
@@ -139,10 +148,10 @@ def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the rejects that lack only a state, and say which of them the store now serves."""
-    store = EventStore(spark, scratch_folder(spark, "events"))
-    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
-    replay_messages(spark, data_dir, store, quarantine, waves=1)
-    store.repair(quarantine)
+    lake = scratch_lake(spark)
+    store, rejects = event_store(lake), quarantine(lake)
+    replay_messages(spark, data_dir, store, rejects, waves=1)
+    store.repair(rejects)
     winners = store.deliveries().groupBy(*EVENT_KEY).agg(F.max("seq").alias("winner"))
     in_force = (F.col("seq") == F.col("winner")).alias("vigente")
     return store.repairs().join(winners, list(EVENT_KEY)).select("seq", *EVENT_KEY, in_force)

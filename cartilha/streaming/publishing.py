@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from cartilha.functions.numbers import percent_or_zero
 from cartilha.operators.joins import union_all
 from cartilha.plans import metrics
-from cartilha.plans.bronze import scratch_lake
 from cartilha.runtime import materialize, scratch_folder, small_frame
 from cartilha.sources.append_log import AppendLog
-from cartilha.sources.lake import Lake
+from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.sources.tables import read_table
 from cartilha.streaming.consumers import drain
 from cartilha.streaming.events import EVENT_KEY, MESSAGE_SCHEMA, encode_events
-from cartilha.streaming.landing import EventStore, Quarantine
+from cartilha.streaming.landing import EventStore, Quarantine, event_store, quarantine
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +47,14 @@ def publish_results(results: DataFrame, queue: AppendLog, label: str | None = No
     return outcome
 
 
-def reconcile(messages: DataFrame, store: EventStore, quarantine: Quarantine) -> DataFrame:
+def reconcile(messages: DataFrame, store: EventStore, rejects: Quarantine) -> DataFrame:
     """Per state and in total (`*`): messages sent, processed and rejected, and events stored."""
     state = F.col("sigla_uf").alias("uf")
     events = store.deliveries().groupBy(*EVENT_KEY).count()
     tallies = union_all(
         [
             messages.select(state, F.lit(1).alias("enviados")),
-            quarantine.read().select(state, F.lit(1).alias("erros")),
+            rejects.read().select(state, F.lit(1).alias("erros")),
             events.select("uf", F.col("count").alias("processados"), F.lit(1).alias("armazenados")),
         ]
     )
@@ -69,11 +68,10 @@ def reconcile(messages: DataFrame, store: EventStore, quarantine: Quarantine) ->
 
 def run_landing(lake: Lake, queue: AppendLog, namespace: str = metrics.DEFAULT_NAMESPACE) -> DataFrame:
     """Land what waits in the queue, reconcile all that was ever sent, and publish the totals."""
-    store = EventStore(lake.spark, f"{lake.streams_path}/events")
-    quarantine = Quarantine(lake.spark, f"{lake.streams_path}/quarantine")
+    store, rejects = event_store(lake), quarantine(lake)
     sent = queue.read()
-    drain([store, quarantine], queue.stream())
-    counts = materialize(reconcile(sent, store, quarantine))
+    drain([store, rejects], queue.stream())
+    counts = materialize(reconcile(sent, store, rejects))
     run = counts.where(F.col("uf") == "*").select(
         F.lit(namespace).alias("ambiente"),
         F.lit(metrics.STREAMING).alias("etapa"),
