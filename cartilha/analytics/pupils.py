@@ -11,6 +11,7 @@ from cartilha.functions.text import state_code
 from cartilha.literacy import ALL_NETWORKS_LABEL, CRITICAL_RATE, LITERATE_SCORE, SCORE_RANGE
 from cartilha.operators.distributions import approximate_percentiles, histogram
 from cartilha.operators.ordering import with_ranks, with_running_total
+from cartilha.operators.tuning import broadcast_if_small
 from cartilha.sources.tables import read_table
 
 SCORE = "proficiencia"
@@ -101,7 +102,7 @@ def score_percentiles(records: DataFrame) -> DataFrame:
         "ano", SCORE, percent(F.col("running_total"), F.col("group_total")).alias("percentil_nacional")
     )
     local = percent(F.col("group_size") - F.col("rank") + 1, F.col("group_size"))
-    return ranked.join(national, ["ano", SCORE]).select(
+    return ranked.join(broadcast_if_small(national), ["ano", SCORE]).select(
         *pupils.columns,
         "percentil_nacional",
         F.when(F.col("id_municipio").isNotNull(), local).alias("percentil_municipal"),

@@ -1,21 +1,21 @@
 """Strict JSON parsing, and members read only when they have the JSON type asked for."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import finite
 
 
-def parse_strictly(text: Column) -> Column:
-    """A variant for text that is exactly one JSON value without repeated names; else null.
+def with_parsed_json(rows: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the variant `name`, null unless `source` is exactly one JSON value without repeated names.
 
     Spark's parser stops after the first value and ignores what follows. To notice a tail, the
     text is parsed as the first item of a list whose second item is the text's own hash.
     """
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.try_variant_get(pair, "$[1]", "long") == seal
-    return F.try_variant_get(pair, F.when(sealed, "$[0]"), "variant")
+    seal = F.xxhash64(source)
+    sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
+    value = F.when(F.try_variant_get(name, "$[1]", "long") == seal, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, value)
 
 
 def _kind(document: Column, path: str) -> Column:

@@ -1,10 +1,12 @@
 """Reading numbers out of raw text, and the arithmetic that reports share."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from cartilha.functions.text import named
+from cartilha.functions.text import named, quoted
 
 # Spark's own cast also takes `57.3d`, `NaN` and hexadecimal, none of which is a number here.
 DECIMAL_TEXT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
@@ -17,25 +19,27 @@ def without_nan(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """Null in place of NaN and the infinities, whose product with zero is NaN."""
-    return without_nan(value + value * 0.0)
+    """Null in place of NaN and the infinities: only a finite number survives a remainder by infinity."""
+    return without_nan(value % math.inf)
 
 
-def to_number(text: Column) -> Column:
-    """The double that `text` spells, or null if it is not a finite decimal number."""
-    return finite(F.when(text.rlike(DECIMAL_TEXT), text.cast("double")))
+def to_number(name: str) -> Column:
+    """The double that a text column spells, or null if it is not a finite decimal number."""
+    text = quoted(name)
+    return F.expr(f"if({text} RLIKE r'{DECIMAL_TEXT}', nanvl(double({text}) % double('inf'), NULL), NULL)")
 
 
-def to_integer(text: Column) -> Column:
-    """The 64-bit integer that `text` spells, or null."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("long"))
+def to_integer(name: str) -> Column:
+    """The 64-bit integer that a text column spells, or null."""
+    text = quoted(name)
+    return F.expr(f"if({text} RLIKE r'{INTEGER_TEXT}', try_cast({text} AS long), NULL)")
 
 
 def as_number(rows: DataFrame, name: str) -> Column:
     """A column as doubles, whether it is stored as text or as numbers; junk and NaN are null."""
     if isinstance(rows.schema[name].dataType, StringType):
-        return to_number(named(name))
-    return without_nan(named(name).cast("double"))
+        return to_number(name)
+    return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
 def as_required_integer(rows: DataFrame, name: str) -> Column:

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, safe even if a delivery put dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if a delivery put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def as_key_text(rows: DataFrame, name: str) -> Column:

@@ -9,7 +9,6 @@ from cartilha.functions.text import state_code
 from cartilha.operators.ordering import with_ranks
 from cartilha.operators.sampling import bootstrap_ratio_error, stratified_sample
 from cartilha.operators.two_way import rake
-from cartilha.runtime import materialize, shuffle_partitions
 from cartilha.sources.tables import read_table
 
 # Digits beyond these depend on the order in which the resamples were summed.
@@ -22,7 +21,7 @@ def audit_sample(records: DataFrame, one_in: int = 100, seed: int = 0) -> DataFr
     `peso` is the number of pupils that a drawn one stands for.
     """
     strata = ["ano", "cod_uf", "rede"]
-    pupils = scored_pupils(records).withColumn("cod_uf", state_code()).select(*strata, "id_aluno", SCORE)
+    pupils = records.where(is_scored()).withColumn("cod_uf", state_code()).select(*strata, "id_aluno", SCORE)
     drawn = with_ranks(stratified_sample(pupils, strata, "id_aluno", one_in, seed), strata, "id_aluno", [])
     return drawn.select(*strata, F.col("position").alias("ordem"), "id_aluno", SCORE, F.col("weight").alias("peso"))
 
@@ -39,16 +38,14 @@ def state_rate_errors(records: DataFrame, resamples: int = 500, min_schools: int
         .groupBy("ano", state_code(), "id_escola")
         .agg(F.count("*").alias("scored"), F.count_if(is_literate()).alias("literate"))
     )
-    # Every school turns into hundreds of draws, so its small size must not decide the parallelism.
-    schools = materialize(schools.repartition(shuffle_partitions(records.sparkSession), "id_escola"))
-    errors = bootstrap_ratio_error(schools, group, "id_escola", "literate", "scored", resamples, seed)
-    states = schools.groupBy(*group).agg(
-        F.count("*").alias("escolas"),
-        F.sum("scored").alias("avaliados"),
-        percent(F.sum("literate"), F.sum("scored")).alias("taxa"),
+    error = F.when(F.col("clusters") >= min_schools, F.round(F.col("error") * 100, _DECIMALS))
+    return bootstrap_ratio_error(schools, group, "literate", "scored", resamples, seed).select(
+        *group,
+        F.col("clusters").alias("escolas"),
+        F.col("scored").alias("avaliados"),
+        percent(F.col("literate"), F.col("scored")).alias("taxa"),
+        error.alias("erro_padrao"),
     )
-    error = F.when(F.col("escolas") >= min_schools, F.round(F.col("error") * 100, _DECIMALS))
-    return states.join(errors, group).select(*states.columns, error.alias("erro_padrao"))
 
 
 def nonresponse_weights(records: DataFrame) -> DataFrame:

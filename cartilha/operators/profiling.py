@@ -63,7 +63,7 @@ def unreadable_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The texts that are no number, by column and shape; in a shape, `9` is any run of digits."""
     texts = rows.select([named(name).cast("string").alias(name) for name in columns])
     cells = texts.unpivot([], None, "coluna", "text")
-    lost = cells.where(F.col("text").isNotNull() & to_number(F.col("text")).isNull())
+    lost = cells.where(F.col("text").isNotNull() & to_number("text").isNull())
     return lost.groupBy("coluna", F.regexp_replace("text", "[0-9]+", "9").alias("forma")).agg(
         F.count("*").alias("ocorrencias"), F.min("text").alias("exemplo")
     )

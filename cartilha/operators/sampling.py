@@ -2,18 +2,17 @@
 never change a result.
 """
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import join_null_safe
 from cartilha.operators.ordering import with_ranks
-
-# P(X <= k) for a Poisson variable of mean 1. What lies beyond is less than a double can show.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(18)))
+from cartilha.operators.tuning import broadcast_if_small
+from cartilha.runtime import shuffle_partitions
 
 
 def uniform(*key: Column | str) -> Column:
@@ -22,39 +21,57 @@ def uniform(*key: Column | str) -> Column:
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, one_in: int, seed: int) -> DataFrame:
-    """Exactly n / `one_in` rows, rounded up, from each stratum of n, with their `weight`.
+    """Exactly n / `one_in` keys, rounded up, from each stratum of n, with their `weight`.
 
-    The rows with the lowest lots are drawn. Only those below twice the sampling rate are sorted,
-    unless a stratum has too few of them, in which case all its rows are.
+    Rows that share a key must be copies. The keys with the lowest lots are drawn. Only those below
+    twice the sampling rate are sorted, unless a stratum has too few, in which case all its keys are.
     """
-    lots = rows.withColumn("_lot", uniform(key, F.lit(seed)))
-    is_low = F.col("_lot") < 2 / one_in
+    lot = uniform(key, F.lit(seed))
+    is_low = lot < 2 / one_in
     quota = F.ceil(F.count("*") / one_in)
-    quotas = lots.groupBy(*strata).agg(
-        quota.alias("_quota"), (F.count("*") / quota).alias("weight"), (F.count_if(is_low) < quota).alias("_short")
+    quotas = (
+        rows.select(*strata, key)
+        .distinct()
+        .groupBy(*strata)
+        .agg(
+            quota.alias("_quota"),
+            (F.count("*") / quota).alias("weight"),
+            (F.count_if(is_low) < quota).alias("_short"),
+        )
     )
-    candidates = join_null_safe(lots, quotas, strata, "inner").where(is_low | F.col("_short"))
-    ordered = with_ranks(candidates, strata, "_lot", [key])
+    candidates = join_null_safe(rows, broadcast_if_small(quotas), strata, "left").where(is_low | F.col("_short"))
+    ordered = with_ranks(candidates.distinct().withColumn("_lot", lot), strata, "_lot", [key])
     return ordered.where(F.col("position") <= F.col("_quota")).select(*rows.columns, "weight")
 
 
 def bootstrap_ratio_error(
-    clusters: DataFrame, group: Sequence[str], key: str, part: str, whole: str, resamples: int, seed: int
+    clusters: DataFrame, group: Sequence[str], part: str, whole: str, resamples: int, seed: int
 ) -> DataFrame:
-    """Per group, the standard `error` of sum(`part`) / sum(`whole`) when clusters are resampled.
+    """Per group: its `clusters`, both sums, and the standard `error` of sum(`part`) / sum(`whole`).
 
-    This is the Poisson bootstrap: each cluster decides alone how often it is drawn, so the
-    resamples are summed where the clusters lie and only their totals are shuffled.
+    This is the Poisson bootstrap, in which each cluster decides alone how often it is drawn.
+    Clusters with equal counts are drawn together, since Poisson variables add up to one, so the
+    resampling grows with the kinds of cluster and not with their number.
     """
-    times = F.when(F.col("_lot") < _POISSON_CDF[0], 0)
-    for count, share in enumerate(_POISSON_CDF[1:], start=1):
-        times = times.when(F.col("_lot") < share, count)
-    draws = (
-        clusters.withColumn("_cluster", F.xxhash64(*group, key, F.lit(seed)))
-        .withColumn("_resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("_lot", uniform("_cluster", "_resample"))
-        .withColumn("_times", times.otherwise(len(_POISSON_CDF)))
+
+    @F.arrow_udf("array<long>")
+    def times_drawn(seeds: pa.Array, copies: pa.Array) -> pa.Array:
+        kinds = zip(seeds.to_numpy().view(np.uint64), copies.to_numpy(), strict=True)
+        draws = [np.random.default_rng(own).poisson(mean, resamples) for own, mean in kinds]
+        return pa.array(draws, pa.list_(pa.int64()))
+
+    kind = [*group, part, whole]
+    # Each kind turns into hundreds of draws, so its small size must not decide the parallelism.
+    kinds = clusters.groupBy(*kind).count().repartition(shuffle_partitions(clusters.sparkSession), *kind)
+    draws = kinds.select("*", F.posexplode(times_drawn(F.xxhash64(*kind, F.lit(seed)), "count")))
+
+    def total(name: str, times: str) -> Column:
+        return F.sum(F.col(name) * F.col(times))
+
+    ratios = draws.groupBy(*group, "pos").agg(
+        F.sum("count").alias("clusters"),
+        total(part, "count").alias(part),
+        total(whole, "count").alias(whole),
+        F.try_divide(total(part, "col"), total(whole, "col")).alias("ratio"),
     )
-    ratio = F.try_divide(F.sum(F.col("_times") * F.col(part)), F.sum(F.col("_times") * F.col(whole)))
-    ratios = draws.groupBy(*group, "_resample").agg(ratio.alias("ratio"))
-    return ratios.groupBy(*group).agg(F.stddev_samp("ratio").alias("error"))
+    return ratios.groupBy(*group, "clusters", part, whole).agg(F.stddev_samp("ratio").alias("error"))

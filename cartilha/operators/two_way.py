@@ -5,8 +5,10 @@ eliminated on the cluster, and only a levels-by-levels system is collected and s
 one pass for an additive fit and a handful for raking, where alternating sweeps take dozens.
 """
 
+import math
+import operator
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartilha.runtime import materialize
 
-MAX_LEVELS = 500
+MAX_LEVELS = 200
 
 _MAX_NEWTON_STEPS = 100
 
@@ -24,20 +26,21 @@ def additive_fit(cells: DataFrame, unit: str, level: str, value: str) -> DataFra
 
     Gives every unit at every level, with `value` where it was known and `fitted` everywhere.
     """
-    units, levels = _by_unit(cells, [unit], level, [value])
-    known = F.transform(value, lambda each: each.isNotNull().cast("double"))
-    units = units.withColumn("known", known).withColumn("mean", _total(value) / _total("known"))
-    residuals = F.transform(value, lambda each: F.coalesce(each - F.col("mean"), F.lit(0.0)))
-    systems = _level_systems(units, F.lit(True), len(levels), F.col("known"), residuals)
-
-    effects = _numbers(_solve(*systems[True]) if systems else np.zeros(0))
-    unit_effect = _total(F.zip_with(value, effects, lambda each, effect: each - effect)) / _total("known")
-    per_level = F.arrays_zip(F.col("levels").alias(level), value, effects.alias("effect"))
-    return (
-        units.withColumn("unit_effect", unit_effect)
-        .select(unit, "unit_effect", F.inline(per_level))
-        .select(unit, level, value, (F.col("unit_effect") + F.col("effect")).alias("fitted"))
-    )
+    cells = materialize(cells.select(unit, level, value))
+    levels = _levels(cells, level)
+    if not levels:
+        return cells.withColumn("fitted", F.col(value))
+    units = materialize(_widen(cells, [unit], level, levels, [value]))
+    values = _columns(value, levels)
+    known = [each.isNotNull().cast("double") for each in values]
+    centred = units.withColumn("mean", _total(values) / sum(known))
+    residuals = [each - F.col("mean") for each in values]
+    effects = _solve(*_level_systems(centred, F.lit(True), known, residuals)[True]).tolist()
+
+    own_effect = _total([each - effect for each, effect in zip(values, effects, strict=True)]) / sum(known)
+    fitted = [F.col("own_effect") + effect for effect in effects]
+    per_level = {level: _literals(cells, level, levels), value: values, "fitted": fitted}
+    return _narrow(units.withColumn("own_effect", own_effect), [unit], per_level)
 
 
 def rake(
@@ -48,21 +51,25 @@ def rake(
     Within each `problem`, `observed` * `weight` then adds up to `wanted` over every unit and over
     every level, to a relative `tolerance`. Both counts must be positive.
     """
-    units, levels = _by_unit(cells, [problem, unit], level, [observed, wanted])
+    cells = materialize(cells.select(problem, unit, level, observed, wanted))
+    levels = _levels(cells, level)
+    if not levels:
+        return cells.withColumn("weight", F.lit(1.0))
+    units = materialize(_widen(cells, [problem, unit], level, levels, [observed, wanted], absent=0))
+    counts, goals, factors = (_columns(name, levels) for name in (observed, wanted, "factor"))
+    own_factor = sum(goals) / sum(map(operator.mul, counts, factors))
+    weights = [F.col("own_factor") * factor for factor in factors]
+    reached = list(map(operator.mul, counts, weights))
+    shortfalls = list(map(operator.sub, goals, reached))
+
     log_factors = defaultdict(lambda: np.zeros(len(levels)))
     for _ in range(_MAX_NEWTON_STEPS):
-        by_problem = [F.when(F.col(problem) == name, _numbers(np.exp(logs))) for name, logs in log_factors.items()]
-        weighted = (
-            units.withColumn("factors", F.coalesce(*by_problem, _numbers(np.ones(len(levels)))))
-            .withColumn("unit_factor", _total(wanted) / _total(_product(observed, "factors")))
-            .withColumn("weight", F.transform("factors", lambda each: each * F.col("unit_factor")))
-            .withColumn("reached", _product(observed, "weight"))
-        )
-        shortfall = F.zip_with(wanted, "reached", lambda goal, reached: F.coalesce(goal, F.lit(0)) - reached)
-        systems = _level_systems(weighted, F.col(problem), len(levels), F.col("reached"), shortfall)
+        current = {f"factor_{index}": _factor(problem, log_factors, index) for index in range(len(levels))}
+        weighted = units.withColumns(current).withColumn("own_factor", own_factor)
+        systems = _level_systems(weighted, F.col(problem), reached, shortfalls)
         if all(np.all(abs(gaps) <= tolerance * links.sum(axis=1)) for links, gaps in systems.values()):
-            per_level = F.arrays_zip(F.col("levels").alias(level), observed, wanted, "weight")
-            return weighted.select(problem, unit, F.inline(per_level)).dropna(subset=observed)
+            per_level = {level: _literals(cells, level, levels), observed: counts, wanted: goals, "weight": weights}
+            return _narrow(weighted, [problem, unit], per_level).where(F.col(observed) > 0)
         for name, system in systems.items():
             step = _solve(*system)
             # This damping makes Newton's method converge from any start on a log-sum-exp objective
@@ -72,31 +79,49 @@ def rake(
     raise ArithmeticError(f"Raking did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
-def _by_unit(cells: DataFrame, unit: Sequence[str], level: str, values: Sequence[str]) -> tuple[DataFrame, list]:
-    """One row per unit with each value as an array over the sorted `levels`, and those levels."""
-    entries = F.collect_list(F.struct(level, F.struct(*values)))
-    units = materialize(cells.groupBy(*unit).agg(F.map_from_entries(entries).alias("cells")))
-    found = units.select(F.explode(F.map_keys("cells"))).distinct().take(MAX_LEVELS + 1)
+def _levels(cells: DataFrame, level: str) -> list:
+    found = cells.select(level).distinct().take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
         raise ValueError(f"{level} has more than {MAX_LEVELS} values, too many for a two-way fit")
-    levels = sorted(row[0] for row in found)
-    level_type = cells.schema[level].dataType.simpleString()
-    aligned = units.withColumn("levels", F.lit(levels).cast(f"array<{level_type}>"))
-    aligned = aligned.withColumn("cells", F.transform("levels", lambda each: F.col("cells")[each]))
-    return aligned.select(*unit, "levels", *(f"cells.{name}" for name in values)), levels
+    return sorted(row[0] for row in found)
+
+
+def _widen(
+    cells: DataFrame, unit: Sequence[str], level: str, levels: list, values: Sequence[str], absent: int | None = None
+) -> DataFrame:
+    """One row per unit, with a column `<value>_<n>` for each value at the n-th level."""
+    return cells.groupBy(*unit).agg(
+        *(
+            F.coalesce(F.max(F.when(F.col(level) == each, F.col(name))), F.lit(absent)).alias(f"{name}_{index}")
+            for name in values
+            for index, each in enumerate(levels)
+        )
+    )
+
+
+def _narrow(units: DataFrame, unit: Sequence[str], per_level: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """One row per unit and level again."""
+    arrays = [F.array(*columns).alias(name) for name, columns in per_level.items()]
+    return units.select(*unit, F.inline(F.arrays_zip(*arrays)))
 
 
 def _level_systems(
-    units: DataFrame, problem: Column, levels: int, weights: Column, residuals: Column
+    units: DataFrame, problem: Column, weights: Sequence[Column], residuals: Sequence[Column]
 ) -> dict[object, tuple[np.ndarray, np.ndarray]]:
     """Per problem: how strongly the units link each two levels, and each level's total residual."""
-    cells = units.select(
-        problem.alias("problem"), weights.alias("weights"), _total(weights).alias("total"), F.posexplode(residuals)
+    size = len(weights)
+    names = [f"weight_{index}" for index in range(size)]
+    units = units.withColumns({"problem": problem, **dict(zip(names, weights, strict=True))})
+    per_level = {"index": [F.lit(index) for index in range(size)], "own": list(map(F.col, names)), "residual": residuals}
+    links = F.array([F.expr(f"sum(share * {name})") for name in names])
+    sums = (
+        _narrow(units, ["problem", *names], per_level)
+        .withColumn("share", F.expr(f"own / ({' + '.join(names)})"))
+        .groupBy("problem", "index")
+        .agg(links, F.sum("residual"))
     )
-    share = F.get("weights", "pos") / F.col("total")
-    links = F.array([F.sum(share * F.col("weights")[other]) for other in range(levels)])
-    systems = defaultdict(lambda: (np.zeros((levels, levels)), np.zeros(levels)))
-    for name, index, row, residual in cells.groupBy("problem", "pos").agg(links, F.sum("col")).collect():
+    systems = defaultdict(lambda: (np.zeros((size, size)), np.zeros(size)))
+    for name, index, row, residual in sums.collect():
         systems[name][0][index], systems[name][1][index] = row, residual
     return dict(systems)
 
@@ -110,13 +135,18 @@ def _solve(links: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     return scale * np.linalg.lstsq(laplacian, residuals * scale, rcond=1e-12)[0]
 
 
-def _numbers(values: np.ndarray) -> Column:
-    return F.lit(values.tolist()).cast("array<double>")
+def _columns(name: str, levels: list) -> list[Column]:
+    return [F.col(f"{name}_{index}") for index in range(len(levels))]
+
+
+def _literals(cells: DataFrame, level: str, levels: list) -> list[Column]:
+    return [F.lit(each).cast(cells.schema[level].dataType) for each in levels]
 
 
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, each: total + F.coalesce(each, F.lit(0)))
+def _total(values: Sequence[Column]) -> Column:
+    return sum(F.coalesce(value, F.lit(0.0)) for value in values)
 
 
-def _product(counts: str, factors: str) -> Column:
-    return F.zip_with(counts, factors, lambda count, factor: F.coalesce(count, F.lit(0)) * factor)
+def _factor(problem: str, log_factors: Mapping[object, np.ndarray], index: int) -> Column:
+    known = [F.when(F.col(problem) == name, math.exp(logs[index])) for name, logs in log_factors.items()]
+    return F.coalesce(*known, F.lit(1.0))

@@ -9,10 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.text import named
 from cartilha.literacy import BRONZE_TABLES, LEVEL_SHARES, LEVELS
 from cartilha.runtime import concurrently, scratch_folder, small_frame
-from cartilha.sources.csv_files import read_fields, typed_field, without_null_token
+from cartilha.sources.csv_files import read_fields, typed_field, with_types, without_null_token
 from cartilha.sources.deliveries import Inbox, delivered_file, restore_inbox
 from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.sources.tables import read_table, table_path
@@ -149,15 +148,12 @@ def _stage_without_loss(snapshot: VersionedTable, fields: DataFrame, types: dict
     as text, because bronze must not turn anything that was delivered into null.
     """
     losses = [
-        (F.count(without_null_token(named(name))) - F.count(typed_field(named(name), kind))).alias(name)
+        (F.count(without_null_token(name)) - F.count(typed_field(name, kind))).alias(name)
         for name, kind in types.items()
         if kind != "string"
     ]
     lost = Observation()
-    watched = fields.observe(lost, *losses) if losses else fields
-    staged = snapshot.stage(
-        watched.select([typed_field(named(name), kind).alias(name) for name, kind in types.items()])
-    )
+    staged = snapshot.stage(with_types(fields.observe(lost, *losses) if losses else fields, types))
     unfit = [name for name, count in lost.get.items() if count] if losses else []
     if not unfit:
         return staged

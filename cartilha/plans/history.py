@@ -15,7 +15,7 @@ from cartilha.runtime import concurrently, scratch_folder, small_frame
 from cartilha.sources.csv_files import inferred_type, read_csv
 from cartilha.sources.deliveries import DELIVERY, Inbox, archived_cells, archived_records
 from cartilha.sources.lake import Layer, scratch_lake
-from cartilha.sources.tables import read_for_parsing, read_table
+from cartilha.sources.tables import read_spread, read_table
 from cartilha.sources.versioned import MergedTable, VersionedTable
 
 _TABLE, _KEY = MUNICIPALITIES.results, MUNICIPALITIES.key
@@ -81,7 +81,7 @@ class CurrentResults:
 def schema_drift(cells: DataFrame) -> DataFrame:
     """The inferred type of every delivered column, and how it differs from the delivery before."""
     columns = cells.groupBy("tabela", "data_entrega", "coluna", "posicao").agg(
-        inferred_type(F.col("valor")).alias("tipo"), F.count_if(F.col("valor").isNull()).alias("nulos")
+        inferred_type("valor").alias("tipo"), F.count_if(F.col("valor").isNull()).alias("nulos")
     )
     edition = F.dense_rank().over(Window.partitionBy("tabela").orderBy("data_entrega"))
     earlier = Window.partitionBy("tabela", "coluna").orderBy("edition")
@@ -154,7 +154,7 @@ def scan_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every archived file, with the drift from one delivery to the next."""
-    return schema_drift(archived_cells(read_for_parsing(spark, data_dir, "entregas_csv")))
+    return schema_drift(archived_cells(read_spread(spark, data_dir, "entregas_csv")))
 
 
 def read_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

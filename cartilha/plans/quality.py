@@ -33,11 +33,12 @@ from cartilha.operators.checks import (
 )
 from cartilha.operators.cleaning import column_family
 from cartilha.operators.joins import union_all
+from cartilha.operators.tuning import broadcast_if_small
 from cartilha.plans.bronze import CURRENT_EDITION, lake_over_tables
 from cartilha.plans.silver import build_silver, run_silver
-from cartilha.runtime import concurrently, materialize
+from cartilha.runtime import concurrently
 from cartilha.sources.lake import Lake, scratch_lake
-from cartilha.sources.tables import read_table, table_path
+from cartilha.sources.tables import read_tables, table_path
 
 REPORT = "relatorio"
 ACCEPTED = "municipio_aceito"
@@ -102,7 +103,7 @@ def flag_results(results: DataFrame, key: Sequence[str] = MUNICIPALITIES.key) ->
     for bounds in RESULT_BOUNDS:
         outside |= bounds.excludes(as_number(results, bounds.column))
     flagged = results.withColumns({"incompleto": incomplete, "fora_da_faixa": outside})
-    return flagged.join(disputed, list(key), "left").fillna({"conflito": False})
+    return flagged.join(broadcast_if_small(disputed), list(key), "left").fillna({"conflito": False})
 
 
 def run_screening(lake: Lake, day: date) -> DataFrame:
@@ -111,7 +112,7 @@ def run_screening(lake: Lake, day: date) -> DataFrame:
     Returns the quarantined rows, whole and with their flags.
     """
     origin = lake.bronze.lineage((MUNICIPALITIES.results,), day)
-    flagged = materialize(flag_results(lake.bronze.read(MUNICIPALITIES.results, day)))
+    flagged = flag_results(lake.bronze.read(MUNICIPALITIES.results, day))
     is_bad = F.greatest(*FLAGS)
     parts = {ACCEPTED: flagged.where(~is_bad).drop(*FLAGS), QUARANTINED: flagged.where(is_bad)}
     concurrently(lake.spark, lambda table: lake.quality.write(table, day, parts[table], origin), parts)
@@ -127,7 +128,7 @@ def quality_suite_job(spark: SparkSession, data_dir: str, day: date = CURRENT_ED
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the eight checks pass, and which fail."""
-    bronze = {table: read_table(spark, data_dir, table) for table in BRONZE_TABLES}
+    bronze = read_tables(spark, data_dir, BRONZE_TABLES)
     tables = {f"bronze/{table}": rows for table, rows in bronze.items()}
     for level in LEVELS:
         tables[f"silver/{level.results}"] = build_silver(bronze[level.results], bronze[level.targets], level)
@@ -136,7 +137,7 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_municipal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values below and above their range, for every measure of the municipal tables."""
-    results, targets = (read_table(spark, data_dir, table) for table in MUNICIPALITIES.tables)
+    results, targets = read_tables(spark, data_dir, MUNICIPALITIES.tables).values()
     shares = [Bounds(name, minimum=0) for name in column_family(results, LEVEL_SHARES)]
     yearly = [Bounds(name, maximum=100) for name in column_family(targets, YEARLY_TARGETS)]
     reports = {

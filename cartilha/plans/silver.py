@@ -28,7 +28,7 @@ from cartilha.operators.joins import join_null_safe, union_all
 from cartilha.plans.bronze import CURRENT_EDITION, lake_over_tables
 from cartilha.runtime import concurrently
 from cartilha.sources.lake import Lake
-from cartilha.sources.tables import read_table
+from cartilha.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def load_silver(
     spark: SparkSession, data_dir: str, level: Level, keys: Column | None = None
 ) -> DataFrame:
     """`build_silver` on the tables of a data folder, without storing anything."""
-    results, targets = (read_table(spark, data_dir, table) for table in level.tables)
+    results, targets = read_tables(spark, data_dir, level.tables).values()
     return build_silver(results, targets, level, keys)
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cartilha.sources.files import skip_local_checksums
+
 # Results do not depend on any of these; a session built elsewhere works as well.
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,15 +16,19 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same plans for every date and micro-batch. With one class loader and a larger
+    # cache, their generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without Hadoop's native library, every local file costs a `chmod` process and every checksum
-# file another. These settings leave out the checksums and make starting a process cheaper.
 _LOCAL_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # Without Hadoop's native library, every local file costs a `chmod` process; this makes it cheaper.
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+    # Small shuffles should still keep every core busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -41,4 +47,6 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
     }
-    return cluster_session({**_LOCAL_SETTINGS, **sizes, **(settings or {})})
+    spark = cluster_session({**_LOCAL_SETTINGS, **sizes, **(settings or {})})
+    skip_local_checksums(spark)
+    return spark

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartilha.functions.numbers import to_integer, to_number
-from cartilha.functions.text import named
+from cartilha.functions.text import named, quoted
 from cartilha.operators.joins import union_all
 from cartilha.runtime import concurrently, small_frame
 from cartilha.sources.files import Location
@@ -25,25 +25,29 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 _INFERRED_TYPES = ("bigint", "double", "string")
 
 
-def without_null_token(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def without_null_token(name: str) -> Column:
+    return F.expr(f"if({quoted(name)} IN {NULL_TOKENS}, NULL, {quoted(name)})")
 
 
-def typed_field(text: Column, kind: str) -> Column:
-    """A raw field as the SQL type `kind`. Null tokens and text that does not fit give null."""
+def typed_field(name: str, kind: str) -> Column:
+    """A column of raw fields as the SQL type `kind`. Null tokens and text that does not fit give null."""
     if kind == "bigint":
-        return to_integer(text)
+        return to_integer(name)
     if kind == "double":
-        return to_number(text)
-    return without_null_token(text).try_cast(kind)
+        return to_number(name)
+    return without_null_token(name).try_cast(kind)
 
 
-def inferred_type(value: Column) -> Column:
-    """An aggregate: the narrowest type that holds every non-null text, `double` if there is none."""
+def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return fields.withColumns({name: typed_field(name, kind) for name, kind in types.items()})
+
+
+def inferred_type(name: str) -> Column:
+    """An aggregate: the narrowest type that holds a column's raw fields; `double` if all are null."""
     width = (
-        F.when(to_integer(value).isNotNull(), 0)
-        .when(to_number(value).isNotNull(), 1)
-        .when(value.isNotNull(), 2)
+        F.when(to_integer(name).isNotNull(), 0)
+        .when(to_number(name).isNotNull(), 1)
+        .when(without_null_token(name).isNotNull(), 2)
     )
     return F.lit(list(_INFERRED_TYPES))[F.coalesce(F.max(width), F.lit(1))]
 
@@ -75,8 +79,7 @@ def read_fields(spark: SparkSession, path: str, folder_columns: bool = False) ->
 
 def infer_types(fields: DataFrame) -> dict[str, str]:
     """The type of every column, from all its values. This costs a pass over the data."""
-    values = [without_null_token(named(name).cast("string")) for name in fields.columns]
-    kinds = fields.agg(*map(inferred_type, values)).first()
+    kinds = fields.agg(*map(inferred_type, fields.columns)).first()
     return dict(zip(fields.columns, kinds, strict=True))
 
 
@@ -91,12 +94,9 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
         if types is None:
             raise ValueError(f"No CSV header found at {path}")
         return small_frame(spark, [], ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
-    present = set(fields.columns)
-    columns = []
-    for name, kind in (types or infer_types(fields)).items():
-        text = named(name) if name in present else F.lit(None)
-        columns.append(typed_field(text.cast("string"), kind).alias(name))
-    return fields.select(columns)
+    present = {name: named(name) for name in fields.columns}
+    texts = fields.select([present.get(name, F.lit(None)).cast("string").alias(name) for name in types or present])
+    return with_types(texts, types or infer_types(texts))
 
 
 def _text_reader(spark: SparkSession, names: list[str]) -> DataFrameReader:

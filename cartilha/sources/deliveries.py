@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.sources.csv_files import typed_field, without_null_token
+from cartilha.operators.tuning import with_costly_columns
+from cartilha.runtime import materialize
+from cartilha.sources.csv_files import with_types, without_null_token
 from cartilha.sources.files import Location
 
 DELIVERY = ("data_entrega", "tabela")
@@ -55,12 +57,12 @@ def restore_inbox(archive: DataFrame, path: str, records_per_file: int = _RECORD
     in parallel.
     """
     files = F.ceil(F.count("*") / records_per_file).alias("files")
-    sizes = archive.groupBy(*DELIVERY).agg(F.min("cabecalho").alias("header"), files)
+    sizes = materialize(archive.groupBy(*DELIVERY, "cabecalho").agg(files))
     headers = sizes.select(
         *DELIVERY,
         F.explode(F.sequence(F.lit(0), F.col("files") - 1)).alias("file"),
         F.lit(False).alias("is_record"),
-        F.col("header").alias("linha"),
+        F.col("cabecalho").alias("linha"),
     )
     # `sizes` has one row per table and delivery date, however many records there are.
     records = archive.join(F.broadcast(sizes), list(DELIVERY)).select(
@@ -84,22 +86,20 @@ def archived_records(archive: DataFrame, table: str, types: Mapping[str, str]) -
     def raw(name: str) -> Column:
         return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
 
-    texts = split.select("data_entrega", *(_unquoted(raw(name)).alias(name) for name in types))
-    return texts.withColumns({name: typed_field(F.col(name), kind) for name, kind in types.items()})
+    texts = with_costly_columns(split, {name: raw(name) for name in types})
+    return with_types(texts.select("data_entrega", *(_unquoted(F.col(name)).alias(name) for name in types)), types)
 
 
 def archived_cells(archive: DataFrame) -> DataFrame:
     """One row per record and header column: its name, its place from 1 and its text or null."""
     split = archive.select(*DELIVERY, "cabecalho", _raw_fields().alias("fields"))
-    cells = split.select(
-        *DELIVERY, "fields", F.posexplode(F.split("cabecalho", ",")).alias("index", "coluna")
-    )
+    cells = split.select(*DELIVERY, "fields", F.posexplode(F.split("cabecalho", ",")).alias("index", "coluna"))
     return cells.select(
         *DELIVERY,
         "coluna",
         (F.col("index") + 1).cast("long").alias("posicao"),
         _unquoted(F.get("fields", "index")).alias("valor"),
-    ).withColumn("valor", without_null_token(F.col("valor")))
+    ).withColumn("valor", without_null_token("valor"))
 
 
 def _raw_fields() -> Column:

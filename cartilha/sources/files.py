@@ -85,3 +85,9 @@ class Location:
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def skip_local_checksums(spark: SparkSession) -> None:
+    """Stop Hadoop from writing a `.crc` file beside every local file, which doubles their number."""
+    system, _ = Location(spark, "file:///.")._resolve()
+    system.setWriteChecksum(False)

@@ -59,8 +59,8 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> di
     return dict(zip(tables, frames, strict=True))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of raw text whose parsing costs more than a shuffle, on all cores.
+def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table on all cores, for parsing or formatting that costs more than a shuffle.
 
     A small table is spread by its first column, a unique id. A large one is read as it lies.
     """

@@ -27,6 +27,13 @@ class DropAlerts(Consumer):
     store remembers a digest of each with its first `seq`.
     """
 
+    # The digests grow with the traffic, so they are kept on disk instead of in the executors' memory.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+    }
+
     def __init__(self, spark: SparkSession, folder: str, points: float = 19):
         super().__init__(spark, folder)
         self._points = points

@@ -1,16 +1,17 @@
 """What all stream consumers share, and replaying a stored table to them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartilha.runtime import scratch_folder
+from cartilha.runtime import overridden, scratch_folder
 from cartilha.sources.append_log import AppendLog
-from cartilha.sources.tables import read_for_parsing
+from cartilha.sources.tables import read_spread
 
 REPLAY_WAVES = 3
 
@@ -22,6 +23,9 @@ class Consumer(ABC):
     where the last one stopped, without losing or repeating a row.
     """
 
+    # Session settings that this kind of consumer runs with.
+    settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -37,7 +41,8 @@ class Consumer(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start consuming; `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         writer = self.sink(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with overridden(self.spark, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 @contextmanager
@@ -75,4 +80,4 @@ def replay_messages(
     spark: SparkSession, data_dir: str, *consumers: Consumer, waves: int = REPLAY_WAVES
 ) -> None:
     """Replay the message history of a data folder in the order in which it arrived."""
-    replay(read_for_parsing(spark, data_dir, "mensagens"), F.col("seq"), consumers, waves)
+    replay(read_spread(spark, data_dir, "mensagens"), F.col("seq"), consumers, waves)

@@ -11,13 +11,14 @@ from cartilha.functions.json_values import (
     is_absent,
     is_object,
     number_at,
-    parse_strictly,
     string_at,
+    with_parsed_json,
 )
 from cartilha.functions.numbers import finite
 from cartilha.functions.times import from_iso_text, iso_text
 from cartilha.literacy import MEAN_SCORE, RATE
-from cartilha.sources.tables import read_for_parsing
+from cartilha.operators.tuning import with_costly_columns
+from cartilha.sources.tables import read_spread
 
 EVENT_TYPE = "novo_resultado_alfabetizacao"
 PUPILS_TESTED = "total_alunos_avaliados"
@@ -70,19 +71,20 @@ def inspect_messages(messages: DataFrame, fallback_state: Column | None = None)
     that is missing or mistyped. Optional members of the wrong type are null. `fallback_state`
     stands in for a state that the body lacks.
     """
-    # Behind a generator, the parse cannot be copied into every filter and field that uses it.
-    parsed = messages.withColumn("_event", F.explode(F.array(parse_strictly(F.col("body")))))
+    parsed = with_parsed_json(messages, "body", "_event")
     event = F.col("_event")
 
     state = string_at(event, "$.dados.sigla_uf")
     if fallback_state is not None:
         state = F.when(is_absent(event, "$.dados.sigla_uf"), fallback_state).otherwise(state)
     quoted_year = F.regexp_extract(string_at(event, "$.dados.ano"), r"\A[0-9]+\z", 0)
-    fields = {
+    required = {
         "evento_id": string_at(event, "$.evento_id"),
         "carimbo": string_at(event, "$.timestamp"),
         "ano": F.coalesce(integer_at(event, "$.dados.ano"), quoted_year.try_cast("long")),
         "uf": state,
+    }
+    optional = {
         "tipo": string_at(event, "$.tipo"),
         "rede": string_at(event, "$.dados.rede"),
         RATE: number_at(event, f"$.dados.{RATE}"),
@@ -104,7 +106,8 @@ def inspect_messages(messages: DataFrame, fallback_state: Column | None = None)
         "momento": from_iso_text(F.col("carimbo")),
         "motivo": reason,
     }
-    return parsed.withColumns(fields).withColumns(derived).drop("_event")
+    identified = with_costly_columns(parsed, {"_event": event, **required})
+    return identified.withColumns(optional | derived).drop("_event")
 
 
 def valid_events(messages: DataFrame, fallback_state: Column | None = None) -> DataFrame:
@@ -113,7 +116,7 @@ def valid_events(messages: DataFrame, fallback_state: Column | None = None) -> D
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_events(read_for_parsing(spark, data_dir, "mensagens"))
+    return valid_events(read_spread(spark, data_dir, "mensagens"))
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartilha.operators.joins import union_all
 from cartilha.operators.ordering import latest_per_key
-from cartilha.runtime import scratch_folder, small_frame
+from cartilha.runtime import overridden, scratch_folder, small_frame
 from cartilha.sources.files import Location
 from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.streaming.consumers import Consumer, drain, replay_messages
@@ -19,6 +19,9 @@ _RECORD_SCHEMA = (
 )
 _FOLDER_NAME_LENGTH = 32
 
+# Writing many folders costs by the file, not by the byte, so even a small shuffle needs all cores.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class Quarantine(Consumer):
     """Rejected messages with their raw body, the reason and the state attribute they came with."""
@@ -48,6 +51,8 @@ class EventLog(Consumer):
     It keeps no state and no watermark, so an event lands in its own day however late it comes.
     """
 
+    settings = _MANY_FOLDERS
+
     def __init__(self, spark: SparkSession, folder: str, fallback_state: Column | None = None):
         super().__init__(spark, folder)
         self._fallback_state = fallback_state
@@ -69,6 +74,8 @@ class EventStore(Consumer):
     depend on how the stream was cut into batches or in which order they came.
     """
 
+    settings = _MANY_FOLDERS
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._landed = EventLog(spark, folder)
@@ -102,7 +109,8 @@ class EventStore(Consumer):
         current = self.deliveries(**folder).groupBy(*EVENT_KEY).agg(
             F.max("seq").alias("seq"), F.max_by("evento", "seq").alias("evento"), F.count("*").alias("entregas")
         )
-        _to_records(current).write.partitionBy(*FOLDER).parquet(path)
+        with overridden(self.spark, _MANY_FOLDERS):
+            _to_records(current).write.partitionBy(*FOLDER).parquet(path)
         return read_compacted(self.spark, path)
 
 

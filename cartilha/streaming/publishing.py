@@ -13,7 +13,7 @@ from cartilha.plans import metrics
 from cartilha.runtime import materialize, scratch_folder, small_frame
 from cartilha.sources.append_log import AppendLog
 from cartilha.sources.lake import Lake, scratch_lake
-from cartilha.sources.tables import read_table
+from cartilha.sources.tables import read_spread
 from cartilha.streaming.consumers import drain
 from cartilha.streaming.events import EVENT_KEY, MESSAGE_SCHEMA, encode_events
 from cartilha.streaming.landing import EventStore, Quarantine, event_store, quarantine
@@ -86,12 +86,12 @@ def run_landing(lake: Lake, queue: AppendLog, namespace: str = metrics.DEFAULT_N
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the waiting results and list the messages in the queue."""
     queue = message_queue(spark, scratch_folder(spark, "queue"))
-    publish_results(read_table(spark, data_dir, "avaliacoes"), queue)
+    publish_results(read_spread(spark, data_dir, "avaliacoes"), queue)
     return queue.read().withColumnRenamed("seq", "id_avaliacao")
 
 
 def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the waiting results, land them as a stream, and reconcile sent with processed."""
     queue = message_queue(spark, scratch_folder(spark, "queue"))
-    publish_results(read_table(spark, data_dir, "avaliacoes"), queue)
+    publish_results(read_spread(spark, data_dir, "avaliacoes"), queue)
     return run_landing(scratch_lake(spark), queue)

@@ -109,4 +109,5 @@ def test_json_is_parsed_strictly(spark):
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},2', '{"a":1}]', '{"a":1,"a":2}', "{'a':1}", '{"a":NaN}']
     broken += ['{"a":1,}', '{"a":01}', '{"a":"\n"}', '{"a":{"b":1,"b":1}}', '{"a":', '"', "[", ""]
     expected = dict.fromkeys(broken, False) | {' {"a": [1, {}]}\n': True, "42": True}
-    assert evaluate(spark, lambda body: json_values.parse_strictly(body).isNotNull(), expected) == expected
+    parsed = json_values.with_parsed_json(small_frame(spark, zip(expected), "body string"), "body", "value")
+    assert dict(parsed.select("body", F.col("value").isNotNull()).collect()) == expected
