@@ -90,7 +90,7 @@ def rank_schools(records: DataFrame, min_pupils: int = 10) -> DataFrame:
         percent(F.sum("alfabetizados"), F.sum("avaliados")).alias("taxa_municipio")
     )
     listed = ranked.dropna(subset="taxa").select(*schools.columns, "taxa", F.col("rank").alias("ranking"))
-    return listed.join(overall, municipality)
+    return listed.join(broadcast_if_small(overall), municipality)
 
 
 def score_percentiles(records: DataFrame) -> DataFrame:

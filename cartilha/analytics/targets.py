@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartilha.analytics.pupils import is_literate, scored_pupils
 from cartilha.analytics.rates import final_targets, overall_targets, year_before, yearly_rates
 from cartilha.functions.labels import NO_TARGET, standing
 from cartilha.functions.numbers import as_number, clamp, percent
 from cartilha.functions.text import state_code
 from cartilha.literacy import FINAL_YEAR, FIRST_TARGET_YEAR, MUNICIPALITIES, RATE_RANGE, YEARLY_TARGETS
 from cartilha.operators.joins import join_as_of
-from cartilha.sources.tables import read_tables
+from cartilha.sources.tables import read_table, read_tables
 
 # A projection this close to its target is on it; the rest is floating-point noise.
 _ON_TARGET = 1e-6
@@ -75,6 +76,42 @@ def project_to_final_year(rates: DataFrame, targets: DataFrame, min_years: int =
     )
 
 
+def revised_targets(targets: DataFrame) -> DataFrame:
+    """Every edition that gave a municipality another 2030 target than its previous readable one."""
+    editions = Window.partitionBy("id_municipio").orderBy("ano")
+    previous = {"ano_anterior": F.lag("ano").over(editions), "meta_anterior": F.lag("meta_2030").over(editions)}
+    return (
+        final_targets(targets)
+        .dropna(subset="meta_2030")
+        .withColumns(previous)
+        .withColumn("variacao", F.col("meta_2030") - F.col("meta_anterior"))
+        .where(F.col("variacao") != 0)
+    )
+
+
+def shortfall_in_pupils(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per state and year, how many more pupils had to be literate for all targets of 2030 to be met.
+
+    One municipality's surplus does not make up for another's shortfall. Those without a target
+    for the year are left out, and no target asks for more than all pupils.
+    """
+    municipalities = (
+        scored_pupils(records, "id_municipio")
+        .groupBy("id_municipio", "ano")
+        .agg(F.count("*").alias("scored"), F.count_if(is_literate()).alias("literate"))
+        .join(final_targets(targets).dropna(subset="meta_2030"), ["id_municipio", "ano"])
+    )
+    needed = F.ceil(clamp(F.col("meta_2030"), *RATE_RANGE) * F.col("scored") / 100 - _ON_TARGET)
+    missing = F.greatest(needed - F.col("literate"), F.lit(0))
+    return municipalities.groupBy("ano", state_code()).agg(
+        F.count("*").alias("municipios"),
+        F.count_if(missing > 0).alias("abaixo_da_meta"),
+        F.sum("scored").alias("avaliados"),
+        F.sum("literate").alias("alfabetizados"),
+        F.sum(missing).alias("faltam"),
+    )
+
+
 def yearly_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each municipality met each year's target, and the pace it still needs."""
     return target_attainment(*_rates_and_targets(spark, data_dir))
@@ -90,6 +127,16 @@ def forecast_rate_2030(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_to_final_year(*_rates_and_targets(spark, data_dir))
 
 
+def target_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipal 2030 targets that were raised or lowered, which moves a gap without any pupil."""
+    return revised_targets(read_table(spark, data_dir, MUNICIPALITIES.targets))
+
+
+def pupils_short_of_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap to the 2030 targets as a number of children instead of points."""
+    return shortfall_in_pupils(*read_tables(spark, data_dir, ("aluno", MUNICIPALITIES.targets)).values())
+
+
 def _rates_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     results, targets = read_tables(spark, data_dir, MUNICIPALITIES.tables).values()
     return yearly_rates(results), targets

@@ -8,20 +8,20 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.literacy import STATES
+from cartilha.literacy import BASE_YEAR, REPORT_YEAR, STATES
 from cartilha.operators.alarms import alarm_states, episodes
 from cartilha.operators.checks import summarise_checks
 from cartilha.plans.alarms import STANDARD_ALARMS
 from cartilha.plans.batch import run_backfill, run_batch
 from cartilha.plans.bronze import ingestion_report, run_bronze
-from cartilha.plans.gold import run_gold
+from cartilha.plans.gold import run_gold, standard_datasets
 from cartilha.plans.metrics import metric_store
 from cartilha.plans.monitored import run_monitored
 from cartilha.plans.quality import run_quality
 from cartilha.plans.silver import run_silver
 from cartilha.reports import REPORTS
 from cartilha.session import cluster_session, local_session
-from cartilha.sources.deliveries import Inbox
+from cartilha.sources.deliveries import folder_delivery, inbox_deliveries
 from cartilha.sources.lake import Lake
 from cartilha.streaming.consumers import drain, running
 from cartilha.streaming.landing import event_store, quarantine
@@ -33,7 +33,8 @@ _SHOWN_ROWS = 30
 
 def ingest(spark: SparkSession, args: Namespace) -> int:
     """Load one delivery of CSV files into bronze. Exits with 1 if a file is missing."""
-    outcomes = run_bronze(Lake(spark, args.lake), args.input, args.date, file_names=dict(args.file))
+    delivery = folder_delivery(spark, args.input, dict(args.file))
+    outcomes = run_bronze(Lake(spark, args.lake), delivery, args.date)
     _show(ingestion_report(spark, outcomes).drop("nomes_colunas"))
     return 0 if all(outcome.succeeded for outcome in outcomes) else 1
 
@@ -45,17 +46,20 @@ def silver(spark: SparkSession, args: Namespace) -> None:
 
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Build the ranking, the evolution and the municipal summary from the silver of a date."""
-    run_gold(Lake(spark, args.lake), args.source_date or args.date, args.date)
+    datasets = standard_datasets(*args.years)
+    run_gold(Lake(spark, args.lake), args.source_date or args.date, args.date, datasets)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Take one delivery through bronze, silver and gold."""
-    run_batch(Lake(spark, args.lake), args.input, args.date, file_names=dict(args.file), resume=args.resume)
+    datasets = standard_datasets(*args.years)
+    run_batch(Lake(spark, args.lake), args.input, args.date, datasets, dict(args.file), args.resume)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Build the municipal summary for the past deliveries that do not have one yet."""
-    outcome = run_backfill(Lake(spark, args.lake), Inbox(spark, args.inbox), args.first, args.last)
+    deliveries = inbox_deliveries(spark, args.inbox)
+    outcome = run_backfill(Lake(spark, args.lake), deliveries, args.first, args.last)
     for label, days in vars(outcome).items():
         print(f"{label}: {', '.join(map(str, days)) or 'none'}")
 
@@ -71,9 +75,16 @@ def quality(spark: SparkSession, args: Namespace) -> int:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Ingest, clean and check deliveries, publish their metrics and judge both alarms."""
-    inbox = Inbox(spark, args.inbox)
-    days = [day for day in inbox.dates() if args.first <= day <= args.last]
-    _show(run_monitored(Lake(spark, args.lake), inbox, days).orderBy("data_entrega"))
+    found = inbox_deliveries(spark, args.inbox)
+    chosen = {day: files for day, files in found.items() if args.first <= day <= args.last}
+    _show(run_monitored(Lake(spark, args.lake), chosen).orderBy("data_entrega"))
+
+
+def catalogue(spark: SparkSession, args: Namespace) -> None:
+    """List the stored snapshots of every layer, the latest first, with their size and origin."""
+    lake = Lake(spark, args.lake)
+    for layer in (lake.bronze, lake.silver, lake.gold, lake.quality):
+        _show(layer.catalogue().orderBy(layer.date_column, ascending=False))
 
 
 def alarms(spark: SparkSession, args: Namespace) -> None:
@@ -149,6 +160,13 @@ _OPTIONS = {
         "metavar": ("TABLE", "NAME"),
         "help": "a table's file, if it is not called <table>.csv.gz",
     },
+    "--years": {
+        "nargs": 2,
+        "type": int,
+        "default": (BASE_YEAR, REPORT_YEAR),
+        "metavar": ("EARLIER", "LATER"),
+        "help": "the years that gold compares (default: %(default)s)",
+    },
     "--label": {"help": "name of this publication; repeating it sends nothing"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running, with a batch this often"},
     "--resume": {"action": "store_true", "help": "keep what an interrupted run has completed"},
@@ -158,11 +176,12 @@ _OPTIONS = {
 _COMMANDS = {
     ingest: ("--lake", "--input", "--date", "--file"),
     silver: ("--lake", "--date", "--source-date"),
-    gold: ("--lake", "--date", "--source-date"),
-    run: ("--lake", "--input", "--date", "--file", "--resume"),
+    gold: ("--lake", "--date", "--source-date", "--years"),
+    run: ("--lake", "--input", "--date", "--file", "--years", "--resume"),
     backfill: ("--lake", "--inbox", "--first", "--last"),
     quality: ("--lake", "--date", "--source-date", "--strict"),
     monitor: ("--lake", "--inbox", "--first", "--last"),
+    catalogue: ("--lake",),
     alarms: ("--lake",),
     publish: ("--results", "--queue", "--label"),
     land: ("--lake", "--queue"),

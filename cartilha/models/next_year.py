@@ -13,14 +13,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartilha.analytics.rates import year_before, yearly_rates
+from cartilha.analytics.rates import load_rates, year_before, yearly_rates
 from cartilha.functions.numbers import clamp, finite
 from cartilha.functions.text import state_code
 from cartilha.literacy import CRITICAL_RATE, RATE_RANGE, REPORT_YEAR
 from cartilha.models.factors import FACTORS
 from cartilha.operators.regression import standard_scores
 from cartilha.runtime import materialize, scratch_folder
-from cartilha.sources.tables import read_tables
+from cartilha.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,17 @@ _DECIMALS = 6
 
 
 def history_features(
-    rates: DataFrame, state_rates: DataFrame, profiles: DataFrame, base_year: int = REPORT_YEAR
+    rates: DataFrame, profiles: DataFrame, state_rates: DataFrame | None = None, base_year: int = REPORT_YEAR
 ) -> DataFrame:
     """One row per municipality and year up to `base_year`: `taxa`, `carried`, `features`, `next`.
 
-    `state_rates` has `cod_uf`, `ano` and `taxa`. Features use nothing after `base_year`; the
-    `next` rate of the base year itself is there only to judge the predictions.
+    `state_rates` has `cod_uf`, `ano` and `taxa`; without it, a state's rate is the mean of its
+    municipalities. Features use nothing after `base_year`, whose `next` rate is there only to
+    judge the predictions.
     """
+    rates = materialize(rates)
+    if state_rates is None:
+        state_rates = rates.groupBy(state_code(), "ano").agg(F.avg("taxa").alias("taxa"))
     years = Window.partitionBy("id_municipio").orderBy("ano")
     recent = years.rangeBetween(1 - _RECENT_YEARS, 0)
     following = F.when(F.lead("ano").over(years) == F.col("ano") + 1, F.lead("taxa").over(years))
@@ -58,12 +62,15 @@ def history_features(
     conditions = [clamp(score, -_FACTOR_LIMIT, _FACTOR_LIMIT) for score in standard_scores(known, FACTORS)]
     context = [F.coalesce(value, F.lit(0.0)) for value in (F.col("state") - F.col("taxa"), *conditions)]
     features = F.array(F.col("carried") - CRITICAL_RATE, *trajectory, *context)
-    return (
+    # Both broadcast tables have one row per year, or per year and two-character state code.
+    national = F.broadcast(_national_path(rates.where(F.col("ano") <= base_year)))
+    states = F.broadcast(state_rates.select("cod_uf", "ano", F.col("taxa").alias("state")))
+    return materialize(
         rates.withColumn("next", following)
-        .join(F.broadcast(_national_path(rates.where(F.col("ano") <= base_year))), "ano")
+        .join(national, "ano")
         .withColumns({"lead": F.col("taxa") - F.col("national"), "cod_uf": state_code()})
         .withColumns({"carried": lead + F.col("national_next"), **trajectory})
-        .join(state_rates.select("cod_uf", "ano", F.col("taxa").alias("state")), ["cod_uf", "ano"], "left")
+        .join(states, ["cod_uf", "ano"], "left")
         .join(known, "id_municipio", "left")
         .select("id_municipio", "ano", "taxa", "carried", "next", array_to_vector(features).alias("features"))
     )
@@ -106,18 +113,23 @@ def risk_quality(risks: DataFrame) -> dict[str, float | None]:
     return quality | {"auc": evaluator.evaluate(judged) if quality["municipalities"] else None}
 
 
-def predict_next_year_rate(spark: SparkSession, data_dir: str, base_year: int = REPORT_YEAR) -> DataFrame:
+def predict_next_year_rate(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Every municipality's predicted 2025 rate beside its 2024 rate and the real one."""
-    predictions = predict_rates(_load_history(spark, data_dir, base_year), scratch_folder(spark, "rate-model"), base_year)
-    log.info("Predicted rates for %d: %s", base_year + 1, rate_errors(predictions))
-    return predictions.toDF("id_municipio", f"taxa_{base_year}", f"prevista_{base_year + 1}", f"taxa_{base_year + 1}")
+    tables = read_tables(spark, data_dir, ("municipio", "uf", "municipio_perfil", "estados"))
+    published = yearly_rates(tables["uf"], "sigla_uf").join(tables["estados"], "sigla_uf")
+    history = history_features(yearly_rates(tables["municipio"]), tables["municipio_perfil"], published, year)
+    rates = predict_rates(history, scratch_folder(spark, "rate-model"), year)
+    log.info("Predicted rates for %d: %s", year + 1, rate_errors(rates))
+    return rates.toDF("id_municipio", f"taxa_{year}", f"prevista_{year + 1}", f"taxa_{year + 1}")
 
 
-def classify_at_risk(spark: SparkSession, data_dir: str, base_year: int = REPORT_YEAR) -> DataFrame:
+def classify_at_risk(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Every municipality's chance of a 2025 rate below 40, beside what really happened."""
-    risks = predict_risks(_load_history(spark, data_dir, base_year), scratch_folder(spark, "risk-model"), base_year)
-    log.info("Predicted risks for %d: %s", base_year + 1, risk_quality(risks))
-    return risks.toDF("id_municipio", f"taxa_{base_year}", "probabilidade", f"critico_{base_year + 1}")
+    profiles = read_table(spark, data_dir, "municipio_perfil")
+    history = history_features(load_rates(spark, data_dir), profiles, base_year=year)
+    risks = predict_risks(history, scratch_folder(spark, "risk-model"), year)
+    log.info("Predicted risks for %d: %s", year + 1, risk_quality(risks))
+    return risks.toDF("id_municipio", f"taxa_{year}", "probabilidade", f"critico_{year + 1}")
 
 
 def _national_path(rates: DataFrame) -> DataFrame:
@@ -146,10 +158,3 @@ def _train_and_score(
 
 def _critical_now() -> Column:
     return (F.col("taxa") < CRITICAL_RATE).cast("double")
-
-
-def _load_history(spark: SparkSession, data_dir: str, base_year: int) -> DataFrame:
-    tables = read_tables(spark, data_dir, ("municipio", "uf", "municipio_perfil", "estados"))
-    state_rates = yearly_rates(tables["uf"], "sigla_uf").join(tables["estados"], "sigla_uf")
-    rates = yearly_rates(tables["municipio"])
-    return materialize(history_features(rates, state_rates, tables["municipio_perfil"], base_year))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.analytics.pupils import SCORE, scored_pupils
+from cartilha.operators.distributions import variance
 from cartilha.runtime import materialize, small_frame
 from cartilha.sources.tables import read_table
 
@@ -19,13 +20,16 @@ from cartilha.sources.tables import read_table
 _RATIO_GRID = np.concatenate([[0.0], np.logspace(-9, 15, 241)])
 _BISECTIONS = 60
 
+# Means this close differ only by the rounding of their sums.
+_SAME_MEAN = 1e-9
+
 
 def shrink_school_means(records: DataFrame) -> DataFrame:
     """Each school's mean score, pulled toward its year's national mean the smaller the school is."""
     schools = materialize(
         scored_pupils(records, "id_escola")
         .groupBy("ano", "id_escola")
-        .agg(F.count("*").alias("avaliados"), F.avg(SCORE).alias("media"), F.var_pop(SCORE).alias("variance"))
+        .agg(F.count("*").alias("avaliados"), F.avg(SCORE).alias("media"), variance(SCORE).alias("variance"))
     )
     sizes = schools.groupBy("ano", "avaliados").agg(
         F.count("*"), F.avg("media"), F.var_pop("media"), F.sum(F.col("variance") * F.col("avaliados"))
@@ -69,7 +73,7 @@ def _fit(
 
     if within.sum() == 0:
         # Classmates who all agree leave no noise. Lone pupils say nothing about their schools.
-        schools_differ = spread.max() > 0 or np.ptp(mean) > 0
+        schools_differ = np.sqrt(spread.max()) + np.ptp(mean) > _SAME_MEAN
         return float(np.average(mean, weights=schools)), np.inf if schools_differ and size.max() > 1 else 0.0
 
     best = int(np.argmin([profile(ratio)[1] for ratio in _RATIO_GRID]))

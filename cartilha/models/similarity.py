@@ -84,7 +84,9 @@ def _assign_clusters(points: DataFrame, clusters: int, restarts: int) -> DataFra
     training = materialize(laid_out.select("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(training)
+        # One seeding step per cluster finds enough starting points even if outliers take the first.
+        means = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.01, seed=seed)
+        return means.setPredictionCol("cluster").fit(training)
 
     models = concurrently(points.sparkSession, fit, range(restarts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

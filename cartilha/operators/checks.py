@@ -82,6 +82,11 @@ def is_missing(rows: DataFrame, name: str) -> Column:
     return named(name).isNull()
 
 
+def checked_tables(checks: Sequence[Check]) -> list[str]:
+    parents = {check.parent for check in checks if isinstance(check, Integrity)}
+    return sorted(parents | {check.table for check in checks})
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check and checked column, with its violations and whether it passed.
 

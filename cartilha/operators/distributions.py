@@ -23,6 +23,11 @@ def cumulate(frequencies: DataFrame, group: Sequence[str], value: str) -> DataFr
     return with_running_total(merged, group, value, "frequency")
 
 
+def variance(value: str) -> Column:
+    """An aggregate over plain rows: the population variance, exactly 0 if all values are equal."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
+
+
 def mean(value: str) -> Column:
     """An aggregate over a histogram: the mean of the values it counts."""
     return F.sum(F.col(value) * F.col("frequency")) / F.sum("frequency")

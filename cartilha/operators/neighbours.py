@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartilha.operators import boxes
 from cartilha.operators.ordering import first_rows_per_group
 from cartilha.operators.sampling import uniform
+from cartilha.operators.tuning import broadcast_if_small
 from cartilha.runtime import materialize, shuffle_partitions
 
 # The tasks' code travels with them, so executors do not need this package installed.
@@ -57,7 +58,7 @@ def nearest_neighbours(
     lists = closest.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("near"))
     others = F.slice(F.filter("near", lambda each: each["neighbour"] != F.col("key")), 1, count)
     return (
-        located.join(lists, "point")
+        located.join(broadcast_if_small(lists), "point")
         .select("key", F.posexplode(others))
         .select(F.col("key").alias(key), (F.col("pos") + 1).cast("long").alias("posicao"), "col.neighbour", "col.distance")
     )

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.distributions import variance
+
 # Below this eigenvalue of their correlation matrix, features count as linearly dependent.
 _RANK_TOLERANCE = 1e-10
 
@@ -48,10 +51,11 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], outcome: str) ->
     """
     names = [*features, outcome]
     upper = np.triu_indices(len(names))
+    pairs = combinations_with_replacement(names, 2)
     moments = rows.agg(
         F.count("*").alias("rows"),
         F.array([F.avg(name) for name in names]).alias("means"),
-        F.array([F.covar_pop(names[i], names[j]) for i, j in zip(*upper, strict=True)]).alias("products"),
+        F.array([variance(a) if a == b else F.covar_pop(a, b) for a, b in pairs]).alias("products"),
     ).first()
     means = np.nan_to_num(np.array(moments.means, dtype=float))
     covariance = np.zeros((len(names), len(names)))
@@ -77,7 +81,7 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], outcome: str) ->
 
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """The columns scaled over `rows` to mean 0 and population deviation 1; a constant gives 0."""
-    scales = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    scales = rows.agg(*(F.struct(F.avg(name), F.sqrt(variance(name))) for name in columns)).first()
     return [
         (F.col(name) - _settled(mean)) / _settled(deviation) if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(columns, scales, strict=True)

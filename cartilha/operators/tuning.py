@@ -25,7 +25,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """Compute a narrow lookup table now, and mark it for broadcast if its count allows that.
 
     Adaptive execution would reach the same decision, but only after shuffling the other side.
-    A larger table is joined by shuffle, where adaptive execution splits frequent keys.
+    A larger table is joined by shuffle. Adaptive execution then splits frequent keys, which it
+    would not do if the lookup came straight out of an aggregation.
     """
     rows = materialize(rows)
     return rows.hint("broadcast" if rows.count() <= max_rows else "merge")

@@ -3,6 +3,7 @@
 Given the levels' effects, each unit's own effect has a closed form. The units are therefore
 eliminated on the cluster, and only a levels-by-levels system is collected and solved. That takes
 one pass for an additive fit and a handful for raking, where alternating sweeps take dozens.
+Those sweeps remain as the way to fit more than `MAX_LEVELS` levels.
 """
 
 import math
@@ -14,11 +15,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.runtime import materialize
+from cartilha.runtime import materialize, written
 
-MAX_LEVELS = 200
+MAX_LEVELS = 100
 
 _MAX_NEWTON_STEPS = 100
+_MAX_SWEEPS = 10_000
+_TOLERANCE = 1e-9
 
 
 def additive_fit(cells: DataFrame, unit: str, level: str, value: str) -> DataFrame:
@@ -28,8 +31,8 @@ def additive_fit(cells: DataFrame, unit: str, level: str, value: str) -> DataFra
     """
     cells = materialize(cells.select(unit, level, value))
     levels = _levels(cells, level)
-    if not levels:
-        return cells.withColumn("fitted", F.col(value))
+    if not 0 < len(levels) <= MAX_LEVELS:
+        return _additive_fit_by_sweeps(cells, unit, level, value)
     units = materialize(_widen(cells, [unit], level, levels, [value]))
     values = _columns(value, levels)
     known = [each.isNotNull().cast("double") for each in values]
@@ -43,18 +46,16 @@ def additive_fit(cells: DataFrame, unit: str, level: str, value: str) -> DataFra
     return _narrow(units.withColumn("own_effect", own_effect), [unit], per_level)
 
 
-def rake(
-    cells: DataFrame, problem: str, unit: str, level: str, observed: str, wanted: str, tolerance: float = 1e-9
-) -> DataFrame:
+def rake(cells: DataFrame, problem: str, unit: str, level: str, observed: str, wanted: str) -> DataFrame:
     """Give each cell a `weight`: its unit's factor times its level's factor.
 
     Within each `problem`, `observed` * `weight` then adds up to `wanted` over every unit and over
-    every level, to a relative `tolerance`. Both counts must be positive.
+    every level, to nine digits. Both counts must be positive.
     """
     cells = materialize(cells.select(problem, unit, level, observed, wanted))
     levels = _levels(cells, level)
-    if not levels:
-        return cells.withColumn("weight", F.lit(1.0))
+    if not 0 < len(levels) <= MAX_LEVELS:
+        return _rake_by_sweeps(cells, problem, unit, level, observed, wanted)
     units = materialize(_widen(cells, [problem, unit], level, levels, [observed, wanted], absent=0))
     counts, goals, factors = (_columns(name, levels) for name in (observed, wanted, "factor"))
     own_factor = sum(goals) / sum(map(operator.mul, counts, factors))
@@ -67,7 +68,7 @@ def rake(
         current = {f"factor_{index}": _factor(problem, log_factors, index) for index in range(len(levels))}
         weighted = units.withColumns(current).withColumn("own_factor", own_factor)
         systems = _level_systems(weighted, F.col(problem), reached, shortfalls)
-        if all(np.all(abs(gaps) <= tolerance * links.sum(axis=1)) for links, gaps in systems.values()):
+        if all(np.all(abs(gaps) <= _TOLERANCE * links.sum(axis=1)) for links, gaps in systems.values()):
             per_level = {level: _literals(cells, level, levels), observed: counts, wanted: goals, "weight": weights}
             return _narrow(weighted, [problem, unit], per_level).where(F.col(observed) > 0)
         for name, system in systems.items():
@@ -79,11 +80,45 @@ def rake(
     raise ArithmeticError(f"Raking did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
+def _additive_fit_by_sweeps(cells: DataFrame, unit: str, level: str, value: str) -> DataFrame:
+    fitted = F.col("unit_effect") + F.col("level_effect")
+    swept = _sweep(cells, [unit], [level], F.avg(F.col(value) - fitted))
+    levels = swept.groupBy(level).agg(F.max("level_effect").alias("level_effect"))
+    return (
+        swept.groupBy(unit)
+        .agg(F.max("unit_effect").alias("unit_effect"))
+        .withColumn("levels", levels.agg(F.collect_list(F.struct("*"))).scalar())
+        .select(unit, "unit_effect", F.inline("levels"))
+        .join(cells, [unit, level], "left")
+        .select(unit, level, value, fitted.alias("fitted"))
+    )
+
+
+def _rake_by_sweeps(cells: DataFrame, problem: str, unit: str, level: str, observed: str, wanted: str) -> DataFrame:
+    weight = F.exp(F.col("unit_effect") + F.col("level_effect"))
+    log_ratio = F.log(F.sum(wanted) / F.sum(F.col(observed) * weight))
+    return _sweep(cells, [problem, unit], [problem, level], log_ratio).select(*cells.columns, weight.alias("weight"))
+
+
+def _sweep(cells: DataFrame, unit: list[str], level: list[str], step: Column) -> DataFrame:
+    """Add the aggregate `step` to `unit_effect` and `level_effect` in turn, until neither moves."""
+    margins = {"unit_effect": unit, "level_effect": level}
+    cells = cells.withColumns(dict.fromkeys(margins, F.lit(0.0)))
+    for _ in range(_MAX_SWEEPS):
+        moved = 0.0
+        for effect, margin in margins.items():
+            steps = written(cells.groupBy(*margin).agg(step.alias("step")))
+            moved = max(moved, steps.agg(F.max(F.abs("step"))).first()[0] or 0.0)
+            stepped = cells.join(steps, margin).withColumn(effect, F.col(effect) + F.col("step"))
+            cells = written(stepped.drop("step"))
+        if moved <= _TOLERANCE:
+            return cells
+    raise ArithmeticError(f"The fit did not converge in {_MAX_SWEEPS} sweeps")
+
+
 def _levels(cells: DataFrame, level: str) -> list:
-    found = cells.select(level).distinct().take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{level} has more than {MAX_LEVELS} values, too many for a two-way fit")
-    return sorted(row[0] for row in found)
+    """All levels, or one more than `MAX_LEVELS` of them."""
+    return sorted(row[0] for row in cells.select(level).distinct().take(MAX_LEVELS + 1))
 
 
 def _widen(

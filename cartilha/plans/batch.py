@@ -6,16 +6,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartilha.literacy import BRONZE_TABLES, MUNICIPALITIES, Level
-from cartilha.plans.bronze import archived_inbox, run_bronze
+from cartilha.literacy import MUNICIPALITIES, Level
+from cartilha.plans.bronze import load_archive, run_bronze
 from cartilha.plans.gold import DATASETS, Dataset, gold_overview, municipal_statistics, run_gold
 from cartilha.plans.silver import run_silver
 from cartilha.runtime import concurrently, scratch_folder, small_frame
-from cartilha.sources.deliveries import Inbox, restore_inbox
+from cartilha.sources.deliveries import Deliveries, Delivery, folder_delivery, inbox_folder
 from cartilha.sources.lake import Lake, scratch_lake
-from cartilha.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -46,67 +44,75 @@ def run_batch(
     file_names: Mapping[str, str] | None = None,
     resume: bool = False,
 ) -> None:
-    """Take one delivery through bronze, silver and gold, each stage reading the one before.
+    """Take the files in a folder through bronze, silver and gold, each stage reading the one before.
 
     A run may be stopped anywhere and started again. With `resume` it keeps the snapshots that
     were completed; without, it replaces them. FileNotFoundError if a needed file is missing.
     """
-    levels = _levels(datasets)
-    outcomes = run_bronze(lake, input_folder, run_date, _tables(levels), file_names, resume)
-    if missing := [outcome.table for outcome in outcomes if not outcome.succeeded]:
+    delivery = folder_delivery(lake.spark, input_folder, file_names)
+    if missing := _missing_tables(delivery, datasets):
         raise FileNotFoundError(f"{input_folder} has no file for {', '.join(missing)}")
-    run_silver(lake, run_date, run_date, levels, resume)
-    run_gold(lake, run_date, run_date, datasets, resume)
+    _run_layers(lake, delivery, run_date, datasets, resume)
 
 
 def run_backfill(
     lake: Lake,
-    inbox: Inbox,
+    deliveries: Deliveries,
     first: date = date.min,
     last: date = date.max,
     datasets: Sequence[Dataset] = (MUNICIPAL_HISTORY,),
 ) -> Backfill:
     """Build gold datasets for every delivery from `first` to `last` that does not have them yet."""
-    dates = [day for day in inbox.dates() if first <= day <= last]
-    delivered = set(inbox.dates_with(_tables(_levels(datasets))))
-    complete = [day for day in dates if all(lake.gold.manifest(each.name, day) for each in datasets)]
-    skipped = [day for day in dates if day not in delivered and day not in complete]
-    pending = [day for day in dates if day in delivered and day not in complete]
-    for day in skipped:
-        log.warning("%s: skipped, because an input was not delivered", day)
+    backfill = Backfill(built=[], complete=[], skipped=[])
+    for day in sorted(day for day in deliveries if first <= day <= last):
+        if all(lake.gold.manifest(dataset.name, day) for dataset in datasets):
+            backfill.complete.append(day)
+        elif missing := _missing_tables(deliveries[day], datasets):
+            log.warning("%s: skipped, because it has no file for %s", day, ", ".join(missing))
+            backfill.skipped.append(day)
+        else:
+            backfill.built.append(day)
 
     def build(day: date) -> None:
-        run_batch(lake, inbox.folder(day), day, datasets, resume=True)
+        _run_layers(lake, deliveries[day], day, datasets, resume=True)
 
-    concurrently(lake.spark, build, pending)
-    return Backfill(pending, complete, skipped)
+    concurrently(lake.spark, build, backfill.built)
+    return backfill
 
 
 def batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the newest complete delivery from its CSV files to gold, then list every gold row."""
-    archive = read_table(spark, data_dir, "entregas_csv").where(F.col("tabela").isin(*BRONZE_TABLES))
-    deliveries = archive.groupBy("data_entrega").agg(F.size(F.collect_set("tabela")).alias("tables"))
-    newest = deliveries.where(F.col("tables") == len(BRONZE_TABLES)).orderBy(F.desc("data_entrega")).first()
-    if newest is None:
+    archive = load_archive(spark, data_dir)
+    complete = [day for day, files in archive.deliveries().items() if not _missing_tables(files, DATASETS)]
+    if not complete:
         return small_frame(spark, [], _OVERVIEW_SCHEMA)
-    day = newest.data_entrega
-    inbox = restore_inbox(archive.where(F.col("data_entrega") == day), scratch_folder(spark, "inbox"))
-    lake = scratch_lake(spark)
-    run_batch(lake, inbox.folder(day), day)
+    lake, inbox, day = scratch_lake(spark), scratch_folder(spark, "inbox"), max(complete)
+    archive.restore(inbox, days=[day])
+    run_batch(lake, inbox_folder(inbox, day), day)
     return gold_overview(lake, day)
 
 
 def backfill_municipal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal summary as each past delivery would have given it."""
-    lake = scratch_lake(spark)
-    backfill = run_backfill(lake, archived_inbox(spark, data_dir, MUNICIPALITIES.tables))
-    nothing = small_frame(spark, [], _HISTORY_SCHEMA)
-    return lake.gold.history(MUNICIPAL_HISTORY.name).select(nothing.columns) if backfill.built else nothing
+    lake, nothing = scratch_lake(spark), small_frame(spark, [], _HISTORY_SCHEMA)
+    if not run_backfill(lake, load_archive(spark, data_dir).deliveries()).built:
+        return nothing
+    return lake.gold.history(MUNICIPAL_HISTORY.name).select(nothing.columns)
+
+
+def _run_layers(lake: Lake, delivery: Delivery, day: date, datasets: Sequence[Dataset], resume: bool) -> None:
+    run_bronze(lake, delivery, day, _tables(datasets), resume)
+    run_silver(lake, day, day, _levels(datasets), resume)
+    run_gold(lake, day, day, datasets, resume)
 
 
 def _levels(datasets: Sequence[Dataset]) -> list[Level]:
     return list(dict.fromkeys(dataset.level for dataset in datasets))
 
 
-def _tables(levels: Sequence[Level]) -> list[str]:
-    return [table for level in levels for table in level.tables]
+def _tables(datasets: Sequence[Dataset]) -> list[str]:
+    return [table for level in _levels(datasets) for table in level.tables]
+
+
+def _missing_tables(delivery: Delivery, datasets: Sequence[Dataset]) -> list[str]:
+    return [table for table in _tables(datasets) if table not in delivery]

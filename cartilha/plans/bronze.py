@@ -2,20 +2,21 @@
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.functions.numbers import percent
 from cartilha.literacy import BRONZE_TABLES, LEVEL_SHARES, LEVELS
 from cartilha.runtime import concurrently, scratch_folder, small_frame
-from cartilha.sources.csv_files import read_fields, typed_field, with_types, without_null_token
-from cartilha.sources.deliveries import Inbox, delivered_file, restore_inbox
+from cartilha.sources.csv_files import typed_field, with_types, without_null_token
+from cartilha.sources.deliveries import Archive, DeliveredFile, Deliveries, Delivery
 from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.sources.tables import read_table, table_path
-from cartilha.sources.versioned import Manifest, VersionedTable
+from cartilha.sources.versioned import Manifest
 
 log = logging.getLogger(__name__)
 
@@ -51,40 +52,49 @@ def expected_type(table: str, column: str) -> str:
     return "double" if LEVEL_SHARES in column else "string"
 
 
-def ingest_file(lake: Lake, table: str, day: date, path: str | None) -> Ingestion:
-    """Store one delivered file, or folder of files, as the table's snapshot of `day`."""
-    started = time.monotonic()
-    if path is None:
+def ingest_file(lake: Lake, table: str, day: date, file: DeliveredFile | None) -> Ingestion:
+    """Store one delivered file as the table's snapshot of `day`.
+
+    Columns get their expected types, and the values that do not fit are counted on the way.
+    Usually there are none and one pass is enough. Otherwise those columns are written again as
+    text, because bronze must not turn anything that was delivered into null.
+    """
+    if file is None:
         log.warning("%s: no file was delivered for %s", day, table)
         return Ingestion(table, day, None, 0.0)
-    fields = read_fields(lake.spark, path)
-    if fields is None:
-        raise ValueError(f"No CSV header found at {path}")
+    started = time.monotonic()
+    snapshot, fields = lake.bronze.snapshot(table, day), file.read_fields()
     types = {name: expected_type(table, name) for name in fields.columns}
-    staged = _stage_without_loss(lake.bronze.snapshot(table, day), fields, types)
-    manifest = lake.bronze.publish(table, day, staged, origin=path)
+    counts = [_unfit_values(name, kind).alias(name) for name, kind in types.items() if kind != "string"]
+
+    unfit = Observation()
+    rows = with_types(fields.observe(unfit, *counts) if counts else fields, types)
+    staged = snapshot.stage(rows)
+    if as_text := {name: "string" for name, count in (unfit.get if counts else {}).items() if count}:
+        log.warning("%s: %s keeps as text the columns %s", day, table, ", ".join(as_text))
+        rows = with_types(fields, types | as_text)
+        staged = snapshot.stage(rows)
+    manifest = lake.bronze.publish(table, day, staged, rows.schema, file.origin)
     return Ingestion(table, day, manifest, time.monotonic() - started)
 
 
 def run_bronze(
     lake: Lake,
-    input_folder: str,
+    delivery: Delivery,
     run_date: date,
     tables: Sequence[str] = BRONZE_TABLES,
-    file_names: Mapping[str, str] | None = None,
     resume: bool = False,
 ) -> list[Ingestion]:
     """Load the files of one delivery. A missing file is a failure that lets the others go on.
 
-    Any other error aborts the run. Files are named after their table unless `file_names` says
-    otherwise. With `resume`, a snapshot already loaded from the same path is kept.
+    Any other error aborts the run. With `resume`, a snapshot loaded from the same origin is kept.
     """
 
     def ingest(table: str) -> Ingestion:
-        path = delivered_file(lake.spark, input_folder, table, (file_names or {}).get(table))
-        if resume and lake.bronze.is_built_from(table, run_date, path):
+        file = delivery.get(table)
+        if resume and file and lake.bronze.is_built_from(table, run_date, file.origin):
             return Ingestion(table, run_date, lake.bronze.manifest(table, run_date), 0.0)
-        return ingest_file(lake, table, run_date, path)
+        return ingest_file(lake, table, run_date, file)
 
     outcomes = concurrently(lake.spark, ingest, tables)
     loaded = sum(outcome.succeeded for outcome in outcomes)
@@ -92,13 +102,10 @@ def run_bronze(
     return outcomes
 
 
-def ingest_inbox(lake: Lake, inbox: Inbox, tables: Sequence[str] = BRONZE_TABLES) -> list[Ingestion]:
-    """Load every delivery in an inbox under its own date."""
-
-    def ingest(day: date) -> list[Ingestion]:
-        return run_bronze(lake, inbox.folder(day), day, tables)
-
-    return [outcome for run in concurrently(lake.spark, ingest, inbox.dates()) for outcome in run]
+def ingest_all(lake: Lake, deliveries: Deliveries, tables: Sequence[str] = BRONZE_TABLES) -> list[Ingestion]:
+    """Load every delivery under its own date."""
+    runs = concurrently(lake.spark, lambda day: run_bronze(lake, deliveries[day], day, tables), deliveries)
+    return [outcome for run in runs for outcome in run]
 
 
 def ingestion_report(spark: SparkSession, outcomes: Sequence[Ingestion]) -> DataFrame:
@@ -117,12 +124,8 @@ def ingestion_report(spark: SparkSession, outcomes: Sequence[Ingestion]) -> Data
     )
 
 
-def archived_inbox(spark: SparkSession, data_dir: str, tables: Sequence[str] | None = None) -> Inbox:
-    """The delivery archive of a data folder, or some of its tables, as files in scratch space."""
-    archive = read_table(spark, data_dir, "entregas_csv")
-    if tables is not None:
-        archive = archive.where(F.col("tabela").isin(*tables))
-    return restore_inbox(archive, scratch_folder(spark, "inbox"))
+def load_archive(spark: SparkSession, data_dir: str) -> Archive:
+    return Archive(read_table(spark, data_dir, "entregas_csv"))
 
 
 def lake_over_tables(spark: SparkSession, data_dir: str, day: date) -> Lake:
@@ -137,25 +140,23 @@ def lake_over_tables(spark: SparkSession, data_dir: str, day: date) -> Lake:
 
 
 def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every archived delivery into bronze and report what was stored for each table."""
-    return ingestion_report(spark, ingest_inbox(scratch_lake(spark), archived_inbox(spark, data_dir)))
+    """Load the gzip files of every archived delivery into bronze, and report what was stored."""
+    deliveries = load_archive(spark, data_dir).restore(scratch_folder(spark, "inbox"))
+    return ingestion_report(spark, ingest_all(scratch_lake(spark), deliveries))
 
 
-def _stage_without_loss(snapshot: VersionedTable, fields: DataFrame, types: dict[str, str]) -> Manifest:
-    """Write the fields with their expected types, counting on the way the values that do not fit.
+def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive into bronze and list the manifests, with the space saved against plain CSV."""
+    lake = scratch_lake(spark)
+    ingest_all(lake, load_archive(spark, data_dir).deliveries())
+    as_text = (
+        read_table(spark, data_dir, "entregas_csv")
+        .groupBy("tabela", F.col("data_entrega").alias("ingestao_date"))
+        .agg(F.sum(F.octet_length("linha") + 1).alias("bytes_csv"))
+    )
+    saved = 100 - percent(F.col("tamanho_bytes"), F.col("bytes_csv"))
+    return lake.bronze.catalogue().join(as_text, ["tabela", "ingestao_date"]).withColumn("economia", saved)
 
-    Usually none fail and one pass is enough. Otherwise the offending columns are written again
-    as text, because bronze must not turn anything that was delivered into null.
-    """
-    losses = [
-        (F.count(without_null_token(name)) - F.count(typed_field(name, kind))).alias(name)
-        for name, kind in types.items()
-        if kind != "string"
-    ]
-    lost = Observation()
-    staged = snapshot.stage(with_types(fields.observe(lost, *losses) if losses else fields, types))
-    unfit = [name for name, count in lost.get.items() if count] if losses else []
-    if not unfit:
-        return staged
-    log.warning("%s: stored as text because of values that do not fit: %s", snapshot.location.uri, unfit)
-    return _stage_without_loss(snapshot, fields, types | dict.fromkeys(unfit, "string"))
+
+def _unfit_values(name: str, kind: str) -> Column:
+    return F.count(without_null_token(name)) - F.count(typed_field(name, kind))

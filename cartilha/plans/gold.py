@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ from cartilha.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+RANKING = "ranking_estados"
+EVOLUTION = "evolucao_temporal"
+MUNICIPAL_SUMMARY = "analise_municipal"
+
 
 def rank_states(states: DataFrame) -> DataFrame:
     """Each year's ranking by rate over all networks, with the standing against the 2030 target.
@@ -131,10 +136,17 @@ class Dataset:
     preview: Callable[[DataFrame], DataFrame] | None = None
 
 
-RANKING = Dataset("ranking_estados", STATES, rank_states, best_states)
-EVOLUTION = Dataset("evolucao_temporal", STATES, compare_years, largest_gains)
-MUNICIPAL_SUMMARY = Dataset("analise_municipal", MUNICIPALITIES, summarise_municipalities)
-DATASETS = (RANKING, EVOLUTION, MUNICIPAL_SUMMARY)
+def standard_datasets(earlier: int = BASE_YEAR, later: int = REPORT_YEAR) -> tuple[Dataset, ...]:
+    """The three gold tables, reporting on the year `later` and comparing it with `earlier`."""
+    years = {"earlier": earlier, "later": later}
+    return (
+        Dataset(RANKING, STATES, rank_states, partial(best_states, year=later)),
+        Dataset(EVOLUTION, STATES, partial(compare_years, **years), partial(largest_gains, **years)),
+        Dataset(MUNICIPAL_SUMMARY, MUNICIPALITIES, partial(summarise_municipalities, year=later)),
+    )
+
+
+DATASETS = standard_datasets()
 
 
 def run_gold(
@@ -163,17 +175,16 @@ def run_gold(
     concurrently(lake.spark, build, datasets)
 
 
-def gold_overview(lake: Lake, day: date) -> DataFrame:
+def gold_overview(lake: Lake, day: date, year: int = REPORT_YEAR) -> DataFrame:
     """Every stored gold row of a date in one layout: its key, year, headline figure and label."""
-    year, no_label = F.lit(REPORT_YEAR), F.lit(None)
     layouts = (
         (RANKING, "sigla_uf", F.col("ano"), "ranking_nacional", F.col("situacao_meta_2030")),
-        (EVOLUTION, "sigla_uf", year, "variacao_pontos", F.col("tendencia")),
-        (MUNICIPAL_SUMMARY, "cod_uf", year, "pct_municipios_criticos", no_label),
+        (EVOLUTION, "sigla_uf", F.lit(year), "variacao_pontos", F.col("tendencia")),
+        (MUNICIPAL_SUMMARY, "cod_uf", F.lit(year), "pct_municipios_criticos", F.lit(None)),
     )
     return union_all(
-        lake.gold.read(dataset.name, day).select(
-            F.lit(dataset.name).alias("conjunto"),
+        lake.gold.read(dataset, day).select(
+            F.lit(dataset).alias("conjunto"),
             F.lit(day).alias("geracao_date"),
             F.col(key).alias("chave"),
             its_year.cast("long").alias("ano"),

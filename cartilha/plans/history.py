@@ -1,19 +1,20 @@
 """Deliveries over time: their schemas, their revisions and the table they add up to."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import as_number
-from cartilha.literacy import BRONZE_TABLES, LEVEL_SHARES, MEAN_SCORE, MUNICIPALITIES, RATE
+from cartilha.functions.text import quoted
+from cartilha.literacy import BRONZE_TABLES, LEVEL_SHARES, MEAN_SCORE, MUNICIPALITIES, RATE, RATE_RANGE
 from cartilha.operators.changes import changes_between_dates, versions_over_dates
 from cartilha.operators.joins import union_all
-from cartilha.plans.bronze import archived_inbox, ingest_inbox
+from cartilha.plans.bronze import ingest_all, load_archive
 from cartilha.runtime import concurrently, scratch_folder, small_frame
-from cartilha.sources.csv_files import inferred_type, read_csv
-from cartilha.sources.deliveries import DELIVERY, Inbox, archived_cells, archived_records
+from cartilha.sources.csv_files import inferred_type, with_types
+from cartilha.sources.deliveries import Deliveries, archived_cells, archived_records
 from cartilha.sources.lake import Layer, scratch_lake
 from cartilha.sources.tables import read_spread, read_table
 from cartilha.sources.versioned import MergedTable, VersionedTable
@@ -47,7 +48,7 @@ class CurrentResults:
 
     def __init__(self, spark: SparkSession, path: str):
         # A delivery is about as large as the table, so rewriting on every merge costs no more.
-        self._table = MergedTable(spark, path, self._SCHEMA, self._merge, max_pending=0)
+        self._table = MergedTable(spark, path, self._SCHEMA, self._merge, max_parts=1)
 
     def merge(self, records: DataFrame, day: date) -> None:
         """Insert a delivery's new keys and update its known ones. Keyless records are ignored."""
@@ -56,12 +57,12 @@ class CurrentResults:
         )
         self._table.add(dated, str(day))
 
-    def catch_up(self, inbox: Inbox) -> list[date]:
+    def catch_up(self, deliveries: Deliveries) -> list[date]:
         """Merge the deliveries that are not in the table yet, and say which those were."""
-        pending = [day for day in inbox.dates_with([_TABLE]) if not self._table.has(str(day))]
+        pending = [day for day, files in deliveries.items() if _TABLE in files and not self._table.has(str(day))]
         types = {**_KEY_TYPES, RATE: "double", MEAN_SCORE: "double"}
         for day in pending:
-            self.merge(read_csv(inbox.spark, inbox.file(_TABLE, day), types), day)
+            self.merge(with_types(deliveries[day][_TABLE].read_fields(), types), day)
         return pending
 
     def read(self) -> DataFrame:
@@ -78,6 +79,20 @@ class CurrentResults:
         )
 
 
+def scan_deliveries(
+    spark: SparkSession, deliveries: Deliveries, table: str, types: Mapping[str, str]
+) -> DataFrame:
+    """All records of a table in one declared layout, with the date of their delivery."""
+    layout = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+    nothing = small_frame(spark, [], f"data_entrega date, {layout}")
+
+    def scan(day: date) -> DataFrame:
+        records = with_types(deliveries[day][table].read_fields(), types)
+        return records.select(F.lit(day).alias("data_entrega"), *map(quoted, types))
+
+    return union_all([nothing, *concurrently(spark, scan, [day for day in deliveries if table in deliveries[day]])])
+
+
 def schema_drift(cells: DataFrame) -> DataFrame:
     """The inferred type of every delivered column, and how it differs from the delivery before."""
     columns = cells.groupBy("tabela", "data_entrega", "coluna", "posicao").agg(
@@ -146,10 +161,27 @@ def delivered_rates(records: DataFrame) -> DataFrame:
     return records.dropna(subset=list(_KEY)).groupBy(*_KEY, "data_entrega").agg(F.max(RATE).alias(RATE))
 
 
+def quality_by_delivery(records: DataFrame) -> DataFrame:
+    """Per delivery of typed results: its records, and how many have each kind of defect."""
+    keys = records.groupBy("data_entrega", *_KEY).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col(RATE).isNull()).alias("unrated"),
+        F.count_if(~F.col(RATE).between(*RATE_RANGE)).alias("outside"),
+    )
+    is_incomplete = F.greatest(*(F.col(name).isNull() for name in _KEY))
+    return keys.groupBy("data_entrega").agg(
+        F.sum("records").alias("registros"),
+        F.sum(F.when(is_incomplete, F.col("records")).otherwise(0)).alias("sem_chave"),
+        F.sum(F.col("records") - 1).alias("repetidos"),
+        F.sum("unrated").alias("sem_taxa"),
+        F.sum("outside").alias("fora_da_faixa"),
+    )
+
+
 def scan_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """All municipal result files as one typed table, although their headers differ."""
-    inbox = archived_inbox(spark, data_dir, [_TABLE])
-    return read_csv(spark, inbox.location.uri, {"data_entrega": "date", **MUNICIPAL_RESULT_TYPES})
+    deliveries = load_archive(spark, data_dir).restore(scratch_folder(spark, "inbox"), [_TABLE])
+    return scan_deliveries(spark, deliveries, _TABLE, MUNICIPAL_RESULT_TYPES)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +191,9 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze table as it stood on each delivery date, falling back on earlier snapshots."""
-    lake, inbox = scratch_lake(spark), archived_inbox(spark, data_dir)
-    ingest_inbox(lake, inbox)
-    return describe_as_of(lake.bronze, BRONZE_TABLES, inbox.dates())
+    lake, deliveries = scratch_lake(spark), load_archive(spark, data_dir).deliveries()
+    ingest_all(lake, deliveries)
+    return describe_as_of(lake.bronze, BRONZE_TABLES, list(deliveries))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,11 +218,17 @@ def result_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries one by one into a stored table of current municipal results."""
     current = CurrentResults(spark, scratch_folder(spark, "current-results"))
-    current.catch_up(archived_inbox(spark, data_dir, [_TABLE]))
+    current.catch_up(load_archive(spark, data_dir).deliveries())
     return current.read()
 
 
+def delivery_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the municipal deliveries get cleaner from week to week, by kind of defect."""
+    archive = read_table(spark, data_dir, "entregas_csv")
+    return quality_by_delivery(archived_records(archive, _TABLE, {**_KEY_TYPES, RATE: "double"}))
+
+
 def _archived_rates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     archive = read_table(spark, data_dir, "entregas_csv")
     records = archived_records(archive, _TABLE, {**_KEY_TYPES, RATE: "double"})
-    return delivered_rates(records), archive.where(F.col("tabela") == _TABLE).select(*DELIVERY)
+    return delivered_rates(records), archive.where(F.col("tabela") == _TABLE).select("data_entrega")

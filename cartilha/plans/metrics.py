@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import finite, percent_or_zero
-from cartilha.functions.times import utc_day
+from cartilha.functions.times import HOUR, utc_day
 from cartilha.operators.distributions import approximate_percentiles
 from cartilha.operators.joins import union_all
 from cartilha.runtime import scratch_folder, small_frame
@@ -118,6 +118,25 @@ def ingestion_time_percentiles(points: DataFrame, percentiles: tuple[int, ...] =
     return estimates.select("tabela", "dia", "percentil", F.col("group_size").alias("pontos"), "valor")
 
 
+def freshness(points: DataFrame, max_hours: float = 24) -> DataFrame:
+    """Per namespace and table: its last load, its last good one, and whether that is too long ago.
+
+    Ages run up to the latest point of any metric. A table that never loaded is stale.
+    """
+    loads = (
+        points.where(F.col("nome") == INGESTION_SUCCEEDED)
+        .groupBy("ambiente", dimension(TABLE_DIMENSION).alias("tabela"))
+        .agg(
+            F.max("ts").alias("ultima_tentativa"),
+            F.max(F.when(F.col("valor") >= 1, F.col("ts"))).alias("ultimo_sucesso"),
+        )
+        .where(F.col("tabela").isNotNull())
+    )
+    now = points.agg(F.unix_seconds(F.max("ts"))).scalar()
+    aged = loads.withColumn("horas_sem_sucesso", (now - F.unix_seconds("ultimo_sucesso")) / HOUR)
+    return aged.withColumn("atrasada", F.coalesce(F.col("horas_sem_sucesso") > max_hours, F.lit(True)))
+
+
 def publish_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the metrics of all finished runs to a metric store and list the stored points."""
     store = metric_store(spark, scratch_folder(spark, "metrics"))
@@ -141,6 +160,11 @@ def approx_ingestion_time_percentiles(spark: SparkSession, data_dir: str) -> Dat
     return ingestion_time_percentiles(read_table(spark, data_dir, "metricas"))
 
 
+def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each table has gone without a good load; the alarms take silence for health."""
+    return freshness(read_table(spark, data_dir, "metricas"))
+
+
 def _point(name: str, value: Column, unit: str = "Count") -> Column:
     return F.struct(F.lit(name).alias("nome"), value.cast("double").alias("valor"), F.lit(unit).alias("unidade"))
 

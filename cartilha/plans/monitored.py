@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,11 +17,11 @@ from cartilha.operators.checks import summarise_checks
 from cartilha.operators.joins import union_all
 from cartilha.plans import metrics
 from cartilha.plans.alarms import INGESTION_ALARM, QUALITY_ALARM, STANDARD_ALARMS
-from cartilha.plans.bronze import Ingestion, archived_inbox, ingest_file
+from cartilha.plans.bronze import Ingestion, ingest_file, load_archive
 from cartilha.plans.quality import run_quality
 from cartilha.plans.silver import run_silver
 from cartilha.runtime import concurrently, small_frame
-from cartilha.sources.deliveries import Inbox
+from cartilha.sources.deliveries import Deliveries, Delivery
 from cartilha.sources.lake import Lake, scratch_lake
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,7 @@ log = logging.getLogger(__name__)
 _RUN_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 
-def run_monitored(
-    lake: Lake, inbox: Inbox, days: Sequence[date], namespace: str = metrics.DEFAULT_NAMESPACE
-) -> DataFrame:
+def run_monitored(lake: Lake, deliveries: Deliveries, namespace: str = metrics.DEFAULT_NAMESPACE) -> DataFrame:
     """Run each delivery up to its quality report, publish its metrics and judge both alarms.
 
     Points are stamped with the start of their delivery's date, so that dates run together do not
@@ -41,7 +40,7 @@ def run_monitored(
     run_id = int(datetime.now(UTC).timestamp() * 1_000_000)
 
     def run(day: date) -> DataFrame | None:
-        loads = concurrently(lake.spark, lambda table: _ingest(lake, inbox, table, day), BRONZE_TABLES)
+        loads = concurrently(lake.spark, partial(_ingest, lake, deliveries[day], day), BRONZE_TABLES)
         report = _check(lake, day) if all(load.succeeded for load in loads) else None
         stamp = {
             "id_execucao": F.lit(run_id),
@@ -51,19 +50,18 @@ def run_monitored(
         store.append(metrics.metric_points(_stages(lake.spark, loads, report).withColumns(stamp)))
         return None if report is None else report.select(F.lit(day).alias("data_entrega"), "violacoes")
 
-    reports = [report for report in concurrently(lake.spark, run, days) if report is not None]
+    reports = [report for report in concurrently(lake.spark, run, deliveries) if report is not None]
     return _daily_outcomes(store.read().where(F.col("id_execucao") == run_id), reports)
 
 
 def monitored_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every archived delivery under monitoring: its volumes, failed checks and alarm states."""
-    inbox = archived_inbox(spark, data_dir)
-    return run_monitored(scratch_lake(spark), inbox, inbox.dates())
+    return run_monitored(scratch_lake(spark), load_archive(spark, data_dir).deliveries())
 
 
-def _ingest(lake: Lake, inbox: Inbox, table: str, day: date) -> Ingestion:
+def _ingest(lake: Lake, delivery: Delivery, day: date, table: str) -> Ingestion:
     try:
-        return ingest_file(lake, table, day, inbox.file(table, day))
+        return ingest_file(lake, table, day, delivery.get(table))
     except _RUN_ERRORS:
         log.exception("%s: %s could not be ingested", day, table)
         return Ingestion(table, day, None, 0.0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.numbers import as_number
 from cartilha.literacy import (
     BRONZE_TABLES,
+    FINAL_TARGET,
     LEVEL_SHARES,
     LEVELS,
     MEAN_SCORE,
@@ -27,6 +28,7 @@ from cartilha.operators.checks import (
     Consistency,
     Integrity,
     Uniqueness,
+    checked_tables,
     range_report,
     run_checks,
     summarise_checks,
@@ -65,16 +67,26 @@ STANDARD_CHECKS = (
     ),
 )
 
+# Checks on what the standard ones leave out: the targets, the pupils and the links between tables.
+EXTENDED_CHECKS = (
+    Completeness("meta_municipio_completude", "meta_municipio", (*MUNICIPALITIES.key, FINAL_TARGET)),
+    Uniqueness("meta_municipio_duplicidade", "meta_municipio", MUNICIPALITIES.key),
+    Uniqueness("meta_uf_duplicidade", "meta_uf", STATES.key),
+    Completeness("aluno_completude", "aluno", ("id_municipio", "id_escola", "rede", "presenca")),
+    Uniqueness("aluno_duplicidade", "aluno", ("id_aluno",)),
+    Consistency("aluno_consistencia", "aluno", (Bounds("proficiencia", *SCORE_RANGE),)),
+    Integrity("integridade_aluno_municipio", "aluno", "id_municipio", "municipio", "id_municipio"),
+    Integrity("integridade_perfil", "municipio", "id_municipio", "municipio_perfil", "id_municipio"),
+)
+
 
 def run_quality(
     lake: Lake, bronze_date: date, silver_date: date, checks: Sequence[Check] = STANDARD_CHECKS
 ) -> DataFrame:
     """Check stored snapshots, keep the report with its run time under `silver_date`, return it."""
     layers = {"bronze": (lake.bronze, bronze_date), "silver": (lake.silver, silver_date)}
-    names = {check.table for check in checks}
-    names |= {check.parent for check in checks if isinstance(check, Integrity)}
     tables, origins = {}, []
-    for name in sorted(names):
+    for name in checked_tables(checks):
         layer_name, table = name.split("/")
         layer, day = layers[layer_name]
         origins.append(layer.lineage((table,), day))
@@ -135,6 +147,13 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_checks(run_checks(tables, STANDARD_CHECKS))
 
 
+def extended_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness, uniqueness, range and integrity checks on the targets, pupils and profiles."""
+    report = run_checks(read_tables(spark, data_dir, checked_tables(EXTENDED_CHECKS)), EXTENDED_CHECKS)
+    examples = F.array_join("exemplos", ",").alias("exemplos")
+    return report.select("verificacao", "coluna", "violacoes", examples, "passou")
+
+
 def check_municipal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values below and above their range, for every measure of the municipal tables."""
     results, targets = read_tables(spark, data_dir, MUNICIPALITIES.tables).values()

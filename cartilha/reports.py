@@ -13,6 +13,7 @@ type Report = Callable[[SparkSession, str], DataFrame]
 
 _ALL = (
     bronze.bronze_ingest_job,
+    bronze.snapshot_manifest,
     silver.clean_municipal_results,
     silver.clean_municipal_targets,
     silver.silver_states,
@@ -32,8 +33,10 @@ _ALL = (
     history.snapshot_diff,
     history.result_revision_history,
     history.upsert_municipal_results,
+    history.delivery_quality_trend,
     quality.quality_suite_job,
     quality.quality_summary,
+    quality.extended_quality_checks,
     quality.check_municipal_ranges,
     quality.quarantine_bad_results,
     audits.silver_row_accounting,
@@ -46,6 +49,7 @@ _ALL = (
     metrics.metric_daily_statistics,
     metrics.ingestion_volume_drops,
     metrics.approx_ingestion_time_percentiles,
+    metrics.stale_tables,
     alarms.alarm_quality,
     alarms.alarm_ingestion,
     alarms.alarm_episodes,
@@ -67,6 +71,8 @@ _ALL = (
     traffic.overwritten_events,
     traffic.event_lateness,
     traffic.approx_distinct_events,
+    traffic.misrouted_events,
+    traffic.streamed_vs_published,
     municipalities.municipal_ranking,
     municipalities.weakest_municipalities_per_state,
     municipalities.municipal_evolution,
@@ -75,6 +81,8 @@ _ALL = (
     targets.yearly_target_attainment,
     targets.status_transitions,
     targets.forecast_rate_2030,
+    targets.target_revisions,
+    targets.pupils_short_of_target,
     regions.municipal_summary_rollup,
     regions.regional_inequality,
     regions.network_gap,

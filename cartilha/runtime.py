@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder the cluster shares")
             folder = tempfile.mkdtemp(prefix="cartilha-")
-        if not in_use:
+        if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -53,6 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, through Parquet, for loops of joins.
+
+    A checkpoint keeps Spark's estimate of its size, which every further join would square.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while they are read several times; lost parts are recomputed."""

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cartilha.functions.numbers import to_integer, to_number
 from cartilha.functions.text import named, quoted
 from cartilha.operators.joins import union_all
-from cartilha.runtime import concurrently, small_frame
+from cartilha.runtime import concurrently
 from cartilha.sources.files import Location
 
 # Field texts that stand for a missing value, quoted or not.
@@ -39,7 +39,10 @@ def typed_field(name: str, kind: str) -> Column:
 
 
 def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return fields.withColumns({name: typed_field(name, kind) for name, kind in types.items()})
+    """Give raw fields their types. A declared column that was not delivered is added as null."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in fields.columns}
+    present = {name: typed_field(name, kind) for name, kind in types.items() if name not in absent}
+    return fields.withColumns(present | absent)
 
 
 def inferred_type(name: str) -> Column:
@@ -52,28 +55,23 @@ def inferred_type(name: str) -> Column:
     return F.lit(list(_INFERRED_TYPES))[F.coalesce(F.max(width), F.lit(1))]
 
 
-def read_fields(spark: SparkSession, path: str, folder_columns: bool = False) -> DataFrame | None:
-    """The raw text of every field in a file or a folder of files; None if there is no header.
+def read_fields(spark: SparkSession, path: str, one_header: bool = False) -> DataFrame:
+    """The raw text of every field in a file or a folder of files.
 
     Fields are matched by header name, so the files may differ in their columns and their order.
-    With `folder_columns`, sub-folders named `<column>=<value>` add that column.
+    With `one_header` only the first file is opened beforehand, which suits a folder of very many
+    parts; the job then fails on a part whose header differs.
     """
-    root = Location(spark, path)
-    files = root.data_files()
-    by_header = defaultdict(list)
-    for file, header in zip(files, concurrently(spark, Location.first_line, files), strict=True):
-        if header:
-            by_header[header.removeprefix("\N{BYTE ORDER MARK}")].append(file.uri)
-    if not by_header:
-        return None
-    scans = []
-    for header, paths in by_header.items():
-        reader = _text_reader(spark, next(csv.reader([header])))
-        reader = reader.option("recursiveFileLookup", not folder_columns)
-        if len(by_header) == 1:
-            scans.append(reader.csv(root.uri))
-        else:
-            scans.append(reader.option("basePath", root.uri).csv(paths))
+    files = Location(spark, path).data_files()
+    paths_by_header = defaultdict(list)
+    if one_header:
+        paths_by_header[next(filter(None, map(Location.first_line, files)), None)].append(path)
+    else:
+        for header, uri in concurrently(spark, lambda file: (file.first_line(), file.uri), files):
+            paths_by_header[header].append(uri)
+    scans = [_text_reader(spark, header).csv(paths) for header, paths in paths_by_header.items() if header]
+    if not scans:
+        raise ValueError(f"No CSV header found at {path}")
     return union_all(scans)
 
 
@@ -89,16 +87,13 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     With declared `types` the result has exactly those columns, null where a file lacks one.
     Without them, all columns are kept and their types inferred.
     """
-    fields = read_fields(spark, path, folder_columns=True)
-    if fields is None:
-        if types is None:
-            raise ValueError(f"No CSV header found at {path}")
-        return small_frame(spark, [], ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
-    present = {name: named(name) for name in fields.columns}
-    texts = fields.select([present.get(name, F.lit(None)).cast("string").alias(name) for name in types or present])
-    return with_types(texts, types or infer_types(texts))
-
-
-def _text_reader(spark: SparkSession, names: list[str]) -> DataFrameReader:
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.schema(schema).options(header=True, multiLine=True, escape='"')
+    fields = read_fields(spark, path)
+    types = types or infer_types(fields)
+    return with_types(fields, types).select(*map(named, types))
+
+
+def _text_reader(spark: SparkSession, header: str) -> DataFrameReader:
+    names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
+    return spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(
+        header=True, enforceSchema=False, multiLine=True, escape='"', recursiveFileLookup=True
+    )

@@ -1,113 +1,154 @@
 """Weekly CSV deliveries, as files in an inbox or as records in the delivery archive.
 
-The archive (`entregas_csv`) has one row per delivered record: its table, date, header and line.
+An inbox has one `data_entrega=<date>` folder per delivery. The archive (`entregas_csv`) has one
+row per delivered record: its table, date, header and line. Jobs take either as `Deliveries`.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.literacy import BRONZE_TABLES
 from cartilha.operators.tuning import with_costly_columns
-from cartilha.runtime import materialize
-from cartilha.sources.csv_files import with_types, without_null_token
+from cartilha.runtime import shuffle_partitions, small_frame
+from cartilha.sources.csv_files import read_fields, with_types, without_null_token
 from cartilha.sources.files import Location
 
-DELIVERY = ("data_entrega", "tabela")
-
+_DATE_FOLDER = "data_entrega="
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_RECORDS_PER_FILE = 50_000
-
-
-class Inbox:
-    """A folder with one `data_entrega=<date>` folder of files per delivery."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.location = Location(spark, path)
 
-    def dates(self) -> list[date]:
-        prefix = "data_entrega="
-        names = [name for name in self.location.names() if name.startswith(prefix)]
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+# A restored file holds between this few and this many records, fewer only if its delivery does.
+_RECORDS_PER_FILE = (25_000, 2_000_000)
 
-    def folder(self, day: date) -> str:
-        return (self.location / f"data_entrega={day}").uri
 
-    def file(self, table: str, day: date) -> str | None:
-        return delivered_file(self.spark, self.folder(day), table)
+@dataclass(frozen=True)
+class DeliveredFile:
+    """One table of one delivery: where it lies, and how to get the raw text of its fields."""
 
-    def dates_with(self, tables: Sequence[str]) -> list[date]:
-        """The dates on which all of `tables` were delivered."""
-        return [day for day in self.dates() if all(self.file(table, day) for table in tables)]
+    origin: str
+    read_fields: Callable[[], DataFrame]
 
 
-def delivered_file(spark: SparkSession, folder: str, table: str, name: str | None = None) -> str | None:
-    """The path of a table's file, or of its folder of files, in one delivery; None if missing."""
-    names = [name] if name else [f"tabela={table}", f"{table}.csv.gz", f"{table}.csv", table]
-    candidates = (Location(spark, folder) / name for name in names)
-    return next((candidate.uri for candidate in candidates if candidate.exists()), None)
+type Delivery = Mapping[str, DeliveredFile]
+type Deliveries = Mapping[date, Delivery]
 
 
-def restore_inbox(archive: DataFrame, path: str, records_per_file: int = _RECORDS_PER_FILE) -> Inbox:
-    """Turn archived records back into gzip CSV files, so that past deliveries can be run again.
+def folder_delivery(spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None) -> Delivery:
+    """The files in one folder, by table. A file may also be a folder of parts with one header.
 
-    A large delivery becomes many files, each with the header, which are written and later read
-    in parallel.
+    Files are named after their table unless `file_names` says otherwise.
     """
-    files = F.ceil(F.count("*") / records_per_file).alias("files")
-    sizes = materialize(archive.groupBy(*DELIVERY, "cabecalho").agg(files))
-    headers = sizes.select(
-        *DELIVERY,
-        F.explode(F.sequence(F.lit(0), F.col("files") - 1)).alias("file"),
-        F.lit(False).alias("is_record"),
-        F.col("cabecalho").alias("linha"),
-    )
-    # `sizes` has one row per table and delivery date, however many records there are.
-    records = archive.join(F.broadcast(sizes), list(DELIVERY)).select(
-        *DELIVERY,
-        F.pmod(F.xxhash64("id_linha"), "files").alias("file"),
-        F.lit(True).alias("is_record"),
-        "linha",
-    )
-    lines = headers.unionByName(records).repartition(*DELIVERY, "file")
-    ordered = lines.sortWithinPartitions(*DELIVERY, "file", "is_record").drop("is_record")
-    ordered.write.partitionBy(*DELIVERY, "file").text(path, compression="gzip")
-    return Inbox(archive.sparkSession, path)
-
-
-def archived_records(archive: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
-    """The typed fields of one table's archived records, found by header name, with their date."""
-    split = archive.where(F.col("tabela") == table).select(
-        "data_entrega", F.split("cabecalho", ",").alias("names"), _raw_fields().alias("fields")
-    )
-
-    def raw(name: str) -> Column:
-        return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-
-    texts = with_costly_columns(split, {name: raw(name) for name in types})
-    return with_types(texts.select("data_entrega", *(_unquoted(F.col(name)).alias(name) for name in types)), types)
-
-
-def archived_cells(archive: DataFrame) -> DataFrame:
-    """One row per record and header column: its name, its place from 1 and its text or null."""
-    split = archive.select(*DELIVERY, "cabecalho", _raw_fields().alias("fields"))
-    cells = split.select(*DELIVERY, "fields", F.posexplode(F.split("cabecalho", ",")).alias("index", "coluna"))
-    return cells.select(
-        *DELIVERY,
-        "coluna",
-        (F.col("index") + 1).cast("long").alias("posicao"),
-        _unquoted(F.get("fields", "index")).alias("valor"),
-    ).withColumn("valor", without_null_token("valor"))
-
-
-def _raw_fields() -> Column:
+    location, file_names = Location(spark, folder), file_names or {}
+    present, delivery = set(location.names()), {}
+    for table in {*BRONZE_TABLES, *file_names}:
+        usual = (f"{table}.csv.gz", f"{table}.csv", f"tabela={table}", table)
+        found = [name for name in ([file_names[table]] if table in file_names else usual) if name in present]
+        if found:
+            path = (location / found[0]).uri
+            delivery[table] = DeliveredFile(path, partial(read_fields, spark, path, one_header=True))
+    return delivery
+
+
+def inbox_deliveries(spark: SparkSession, inbox: str) -> Deliveries:
+    """The deliveries in an inbox, oldest first."""
+    names = [name for name in Location(spark, inbox).names() if name.startswith(_DATE_FOLDER)]
+    days = [date.fromisoformat(name.removeprefix(_DATE_FOLDER)) for name in names]
+    return {day: folder_delivery(spark, inbox_folder(inbox, day)) for day in days}
+
+
+def inbox_folder(inbox: str, day: date) -> str:
+    return f"{inbox}/{_DATE_FOLDER}{day}"
+
+
+class Archive:
+    """The archive seen as files. Opening it lists them: one entry per table and delivery date."""
+
+    def __init__(self, records: DataFrame):
+        self._records = records
+        self._files = sorted(records.groupBy("data_entrega", "tabela", "cabecalho").count().collect())
+
+    def deliveries(self) -> Deliveries:
+        """The deliveries, oldest first, read straight from the archive's records."""
+        found = defaultdict(dict)
+        for day, table, header, _ in self._files:
+            found[day][table] = DeliveredFile(f"archive:{table}/{day}", partial(self._fields, day, table, header))
+        return dict(found)
+
+    def restore(
+        self,
+        inbox: str,
+        tables: Sequence[str] = BRONZE_TABLES,
+        days: Sequence[date] | None = None,
+        records_per_file: tuple[int, int] = _RECORDS_PER_FILE,
+    ) -> Deliveries:
+        """Write the gzip CSV files of some or all `days` into a new inbox, and give its deliveries.
+
+        A large file is written as many parts with a header each, to be written and read in parallel.
+        """
+        spark = self._records.sparkSession
+        days = list(self.deliveries()) if days is None else days
+        fewest, most = records_per_file
+        plan, tasks = [], 0
+        for day, table, header, records in self._files:
+            if table in tables and day in days:
+                parts = max(math.ceil(records / most), min(records // fewest, shuffle_partitions(spark)))
+                plan.append((day, table, header, tasks, parts))
+                tasks += parts
+
+        file = ["data_entrega", "tabela"]
+        files = small_frame(spark, plan, "data_entrega date, tabela string, header string, first int, parts int")
+        every_part = F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1))
+        own_part = (F.col("first") + F.pmod(F.xxhash64("id_linha"), "parts")).cast("int")
+        headers = files.select(*file, every_part, F.lit(False), "header")
+        lines = (
+            self._records.where(F.col("tabela").isin(*tables) & F.col("data_entrega").isin(days))
+            .join(F.broadcast(files), file)
+            .select(*file, own_part.alias("task"), F.lit(True).alias("is_record"), "linha")
+            .union(headers)
+            .repartitionById(max(tasks, 1), "task")
+            .sortWithinPartitions(*file, "is_record")
+        )
+        lines.select(*file, "linha").write.partitionBy(*file).text(inbox, compression="gzip")
+        return {day: folder_delivery(spark, inbox_folder(inbox, day)) for day in days}
+
+    def _fields(self, day: date, table: str, header: str) -> DataFrame:
+        records = self._records.where((F.col("data_entrega") == day) & (F.col("tabela") == table))
+        split = with_costly_columns(records, {"fields": _split_line()})
+        return split.select([_field(str(index)).alias(name) for index, name in enumerate(header.split(","))])
+
+
+def archived_records(records: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
+    """Some typed fields of all of a table's archived records, found by header name, in one scan."""
+    own = records.where(F.col("tabela") == table)
+    split = with_costly_columns(own, {"names": F.split("cabecalho", ","), "fields": _split_line()})
+    texts = [_field(f"int(array_position(names, '{name}')) - 1").alias(name) for name in types]
+    return with_types(split.select("data_entrega", *texts), types)
+
+
+def archived_cells(records: DataFrame) -> DataFrame:
+    """One row per archived record and header column: its name, its place from 1 and its text or null."""
+    split = records.select("tabela", "data_entrega", "cabecalho", _split_line().alias("fields"))
+    cells = split.select("*", F.posexplode(F.split("cabecalho", ",")).alias("index", "coluna"))
+    position = (F.col("index") + 1).cast("long").alias("posicao")
+    texts = cells.select("tabela", "data_entrega", "coluna", position, _field("index").alias("valor"))
+    return texts.withColumn("valor", without_null_token("valor"))
+
+
+def _split_line() -> Column:
+    """The record's fields, still quoted. Most records have no quotes and need no pattern."""
     line = F.col("linha")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _field(index: str) -> Column:
+    """The text at an SQL `index` of `fields`, without its quoting; null beyond the record's end."""
+    field = f"get(fields, {index})"
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""if(startswith({field}, '"'), {inner}, {field})""")

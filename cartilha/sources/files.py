@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,10 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder does not exist."""
         system, path = self._resolve()
@@ -34,13 +39,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def data_files(self) -> list["Location"]:
+    def data_files(self) -> Iterator["Location"]:
         """This file, or the files at any depth of this folder that Spark does not hide."""
-        system, path = self._resolve()
-        if system.getFileStatus(path).isFile():
-            return [self]
-        visible = [name for name in self.names() if not name.startswith(("_", "."))]
-        return [file for name in visible for file in (self / name).data_files()]
+        if not self.is_folder():
+            yield self
+            return
+        for name in self.names():
+            if not name.startswith(("_", ".")):
+                yield from (self / name).data_files()
 
     def size(self) -> int:
         """The bytes stored at or below this location."""

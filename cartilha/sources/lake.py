@@ -9,12 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartilha.functions.text import named
 from cartilha.operators.joins import union_all
 from cartilha.runtime import scratch_folder, small_frame
 from cartilha.sources.files import Location
-from cartilha.sources.versioned import Manifest, VersionedTable
+from cartilha.sources.versioned import Manifest, Part, VersionedTable
 
 
 class Layer:
@@ -30,11 +31,11 @@ class Layer:
 
     def write(self, table: str, day: date, rows: DataFrame, origin: str) -> Manifest:
         """Store `rows` as the snapshot of `day`, with a manifest that says where they came from."""
-        return self.publish(table, day, self.snapshot(table, day).stage(rows), origin)
+        return self.publish(table, day, self.snapshot(table, day).stage(rows), rows.schema, origin)
 
-    def publish(self, table: str, day: date, staged: Manifest, origin: str) -> Manifest:
+    def publish(self, table: str, day: date, staged: Part, schema: StructType, origin: str) -> Manifest:
         """Make rows that were staged in the snapshot's folder the snapshot."""
-        return self.snapshot(table, day).publish(staged, table=table, date=str(day), origin=origin)
+        return self.snapshot(table, day).publish([staged], schema, table=table, date=str(day), origin=origin)
 
     def adopt(self, table: str, day: date, path: str) -> Manifest:
         """Register Parquet data that already lies at `path` as the snapshot of `day`."""

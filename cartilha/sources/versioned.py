@@ -5,10 +5,10 @@ folder. A writer that stops half-way therefore leaves the previous version reada
 reader is never disturbed by a writer. A table has one writer at a time.
 """
 
-import dataclasses
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +22,31 @@ _DATA_PREFIX = "data-"
 _REMEMBERED_LABELS = 1000
 
 
-@dataclasses.dataclass(frozen=True)
-class Manifest:
-    """One version of a table: where its rows lie, what they look like and the writer's notes."""
+@dataclass(frozen=True)
+class Part:
+    """A folder of Parquet files: by name if it lies inside the table, else by URI."""
 
-    folders: list[str]
-    schema: dict
+    folder: str
     rows: int
     size_bytes: int
-    version: int = 0
-    notes: dict = dataclasses.field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table: its parts, their schema and the writer's notes."""
+
+    version: int
+    parts: Sequence[Part]
+    schema: dict
+    notes: dict
+
+    @property
+    def rows(self) -> int:
+        return sum(part.rows for part in self.parts)
+
+    @property
+    def size_bytes(self) -> int:
+        return sum(part.size_bytes for part in self.parts)
 
     @property
     def columns(self) -> list[str]:
@@ -39,7 +54,7 @@ class Manifest:
 
 
 class VersionedTable:
-    """A table whose contents are replaced or extended in one step."""
+    """A table whose contents change in one step."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -52,73 +67,60 @@ class VersionedTable:
         if seen is None or (self.location / _manifest_name(seen.version + 1)).exists():
             names = [name for name in self.location.names() if name.startswith(_MANIFEST_PREFIX)]
             if names:
-                self._newest_seen = Manifest(**json.loads((self.location / names[-1]).first_line()))
+                stored = json.loads((self.location / names[-1]).first_line())
+                self._newest_seen = Manifest(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
         return self._newest_seen
 
-    def read(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows of a version, by default the current one."""
-        manifest = manifest or self.manifest()
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The current rows, or those of some current parts. FileNotFoundError if there are none."""
+        manifest = self.manifest()
         if manifest is None:
             raise FileNotFoundError(f"No complete table at {self.location.uri}")
-        paths = [self._path(folder) for folder in manifest.folders]
+        paths = [self._path(part.folder) for part in parts or manifest.parts]
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
-    def stage(self, rows: DataFrame) -> Manifest:
+    def replace(self, rows: DataFrame, **notes) -> Manifest:
+        return self.publish([self.stage(rows)], rows.schema, **notes)
+
+    def adopt(self, path: str, **notes) -> Manifest:
+        """Make existing Parquet data the table's contents, without copying it."""
+        rows, source = self.spark.read.parquet(path), Location(self.spark, path)
+        return self.publish([Part(source.absolute_uri(), rows.count(), source.size())], rows.schema, **notes)
+
+    def stage(self, rows: DataFrame) -> Part:
         """Write rows that no reader sees until they are published."""
         folder = _DATA_PREFIX + uuid.uuid4().hex
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self._path(folder))
-        size = (self.location / folder).size()
-        return Manifest([folder], rows.schema.jsonValue(), written.get["rows"], size)
+        return Part(folder, written.get["rows"], (self.location / folder).size())
 
-    def publish(self, staged: Manifest, **notes) -> Manifest:
-        """Make staged rows the table's whole contents."""
+    def publish(self, parts: Sequence[Part], schema: StructType, **notes) -> Manifest:
+        """Make these parts the table's whole contents."""
         current = self.manifest()
-        version = current.version + 1 if current else 1
-        manifest = dataclasses.replace(staged, version=version, notes=notes)
-        self.location.create(_manifest_name(version), json.dumps(dataclasses.asdict(manifest)))
+        manifest = Manifest(current.version + 1 if current else 1, parts, schema.jsonValue(), notes)
+        self.location.create(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
         self._newest_seen = manifest
         return manifest
 
-    def replace(self, rows: DataFrame, **notes) -> Manifest:
-        return self.publish(self.stage(rows), **notes)
-
-    def append(self, rows: DataFrame, **notes) -> Manifest:
-        staged = self.stage(rows)
-        if current := self.manifest():
-            staged = dataclasses.replace(
-                staged,
-                folders=current.folders + staged.folders,
-                rows=current.rows + staged.rows,
-                size_bytes=current.size_bytes + staged.size_bytes,
-            )
-        return self.publish(staged, **notes)
-
-    def adopt(self, path: str, **notes) -> Manifest:
-        """Make existing Parquet data the table's contents, without copying it."""
-        rows, source = self.spark.read.parquet(path), Location(self.spark, path)
-        found = Manifest([source.absolute_uri()], rows.schema.jsonValue(), rows.count(), source.size())
-        return self.publish(found, **notes)
-
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and abandoned writes, for a retention policy to expire."""
         manifest = self.manifest()
-        in_use = manifest.folders if manifest else []
+        in_use = [part.folder for part in manifest.parts] if manifest else []
         written = [name for name in self.location.names() if name.startswith(_DATA_PREFIX)]
         return [self._path(name) for name in written if name not in in_use]
 
     def _path(self, folder: str) -> str:
-        """Own folders are recorded by name, so that a table can be moved; adopted ones by URI."""
         return (self.location / folder).uri if folder.startswith(_DATA_PREFIX) else folder
 
 
 class MergedTable:
-    """A keyed table that takes labelled batches of changes, each exactly once.
+    """A table that takes labelled batches of changes, each exactly once.
 
-    `merge` reduces any union of batches to the table's rows, for instance by summing counts or
-    keeping the newest row per key. Batches are stored as they come and merged on reading, so
-    adding one costs its own size. After `max_pending` of them the table is rewritten merged;
-    with 0 that happens on every batch.
+    `merge` reduces any union of batches to rows of the same layout, for instance by summing counts
+    or keeping the newest row per key. Batches are stored as parts and merged on reading, so adding
+    one costs its own size. At `max_parts`, the newest parts of similar size are merged for good,
+    which rewrites a row only a few times however long a stream runs. With 1, every batch rewrites
+    the whole table.
     """
 
     def __init__(
@@ -127,12 +129,12 @@ class MergedTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        max_pending: int = 16,
+        max_parts: int = 16,
     ):
         self._table = VersionedTable(spark, path)
         self._schema = schema
         self._merge = merge
-        self._max_pending = max_pending
+        self._max_parts = max_parts
 
     def has(self, label: str) -> bool:
         """Whether the batch is among the last thousand that were added."""
@@ -141,25 +143,28 @@ class MergedTable:
 
     def add(self, changes: DataFrame, label: str) -> None:
         """Merge a batch into the table, unless one with this label is already in it."""
-        manifest = self._table.manifest()
-        labels = manifest.notes["labels"] if manifest else []
-        if label in labels:
+        if self.has(label):
             return
-        labels = [*labels, label][-_REMEMBERED_LABELS:]
-        pending = manifest.notes["pending"] if manifest else 0
-        if pending < self._max_pending:
-            self._table.append(changes, labels=labels, pending=pending + 1)
-        else:
-            rows = changes.unionByName(self._table.read(manifest)) if manifest else changes
-            self._table.replace(self._merge(rows), labels=labels, pending=0)
+        manifest = self._table.manifest()
+        kept, labels = (list(manifest.parts), manifest.notes["labels"]) if manifest else ([], [])
+        if len(kept) >= self._max_parts:
+            absorbed = [kept.pop()]
+            while kept and kept[-1].rows <= 2 * sum(part.rows for part in absorbed):
+                absorbed.append(kept.pop())
+            changes = self._merge(changes.unionByName(self._table.read(absorbed)))
+        self._table.publish(
+            [*kept, self._table.stage(changes)],
+            changes.schema,
+            labels=[*labels, label][-_REMEMBERED_LABELS:],
+            is_merged=manifest is not None and not kept,
+        )
 
     def read(self) -> DataFrame:
         """The merged rows. A filter on key columns reaches the files."""
         manifest = self._table.manifest()
         if manifest is None:
             return small_frame(self._table.spark, [], self._schema)
-        rows = self._table.read(manifest)
-        return self._merge(rows) if manifest.notes["pending"] else rows
+        return self._table.read() if manifest.notes["is_merged"] else self._merge(self._table.read())
 
 
 def _manifest_name(version: int) -> str:

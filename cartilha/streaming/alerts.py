@@ -11,9 +11,8 @@ from cartilha.operators.alarms import AlarmRule, alarm_states
 from cartilha.operators.ordering import latest_per_key, with_previous
 from cartilha.plans.alarms import STANDARD_ALARMS
 from cartilha.runtime import materialize, scratch_folder
-from cartilha.sources.tables import read_table
 from cartilha.sources.versioned import MergedTable
-from cartilha.streaming.consumers import Consumer, replay, replay_messages
+from cartilha.streaming.consumers import Consumer, replay_messages, replay_table
 from cartilha.streaming.events import valid_events
 
 _SERIES = ("ano", "uf", "rede")
@@ -23,10 +22,12 @@ class DropAlerts(Consumer):
     """Alerts for readings at least `points` below the one before in their series.
 
     A series is a year, state and network, in order of `seq`, and micro-batches must come in that
-    order too. A body that was seen before, however long ago, is not a new reading: Spark's state
-    store remembers a digest of each with its first `seq`.
+    order too; the stream fails rather than skip a reading that does not. A body that was seen
+    before, however long ago, is not a new reading: Spark's state store remembers a digest of each.
     """
 
+    needs_order = True
+
     # The digests grow with the traffic, so they are kept on disk instead of in the executors' memory.
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +44,7 @@ class DropAlerts(Consumer):
             f"{folder}/last-readings",
             f"{reading}, taxa double",
             lambda readings: latest_per_key(readings, _SERIES, ["seq"]),
-            max_pending=0,
+            max_parts=1,
         )
         self._alerts = MergedTable(
             spark,
@@ -57,8 +58,7 @@ class DropAlerts(Consumer):
             valid_events(stream)
             .dropna(subset=["rede", RATE])
             .groupBy(F.unhex(F.sha2("body", 256)).alias("digest"), *_SERIES)
-            .agg(F.min("seq").alias("seq"), F.min(RATE).alias("taxa"))
-            .select("seq", *_SERIES, "taxa")
+            .agg(F.min("seq").alias("seq"), F.min(RATE).alias("taxa"), F.count("*").alias("deliveries"))
         )
         return first_deliveries.writeStream.outputMode("update").foreachBatch(self._add)
 
@@ -66,12 +66,15 @@ class DropAlerts(Consumer):
         return self._alerts.read()
 
     def _add(self, first_deliveries: DataFrame, batch_id: int) -> None:
-        last = self._last.read()
-        newest = last.agg(F.max("seq")).scalar()
-        # This also advances the state store, which must happen even for a batch stored before.
-        fresh = materialize(first_deliveries.where(F.coalesce(F.col("seq") > newest, F.lit(True))))
         if self._last.has(str(batch_id)):
+            _discard(first_deliveries)
             return
+        last = self._last.read()
+        newest = last.agg(F.max("seq")).first()[0]
+        is_new = F.lit(True) if newest is None else F.col("seq") > newest
+        was_overtaken = F.raise_error(F.format_string("Message %d arrived after later ones", "seq"))
+        is_fresh = F.when(is_new, True).when(F.col("deliveries") == 1, was_overtaken)
+        fresh = materialize(first_deliveries.where(is_fresh).select(last.columns))
         followed = with_previous(fresh.unionByName(last), _SERIES, "seq", ["seq", "taxa"])
         alerts = followed.select(
             "seq",
@@ -119,8 +122,7 @@ class AlarmStates(Consumer):
 
     def _add(self, states: DataFrame, batch_id: int) -> None:
         if self._states.has(str(batch_id)):
-            # The state store only advances if the repeated batch is read to its end.
-            states.write.format("noop").mode("append").save()
+            _discard(states)
         else:
             self._states.add(states.withColumn("batch", F.lit(batch_id).cast("long")), str(batch_id))
 
@@ -135,5 +137,10 @@ def stream_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric points and list the final state of both alarms in every hour with data."""
     states = AlarmStates(spark, scratch_folder(spark, "alarms"))
-    replay(read_table(spark, data_dir, "metricas"), F.unix_seconds("ts"), [states])
+    replay_table(spark, data_dir, "metricas", F.unix_seconds("ts"), [states])
     return states.read()
+
+
+def _discard(batch: DataFrame) -> None:
+    """Read a repeated micro-batch to its end, without which Spark's state store does not advance."""
+    batch.write.format("noop").mode("append").save()

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from itertools import islice
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartilha.runtime import overridden, scratch_folder
 from cartilha.sources.append_log import AppendLog
-from cartilha.sources.tables import read_spread
+from cartilha.sources.files import Location
+from cartilha.sources.tables import SCHEMAS, read_spread, table_path
 
-REPLAY_WAVES = 3
+WAVES = 3
+
+_FILES_PER_WAVE = 4
 
 
 class Consumer(ABC):
@@ -26,6 +30,9 @@ class Consumer(ABC):
     # Session settings that this kind of consumer runs with.
     settings: ClassVar[Mapping[str, str]] = {}
 
+    # Whether the result depends on micro-batches coming in the order in which their rows arrived.
+    needs_order: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -63,11 +70,8 @@ def drain(consumers: Sequence[Consumer], stream: DataFrame) -> None:
             query.awaitTermination()
 
 
-def replay(rows: DataFrame, arrival: Column, consumers: Sequence[Consumer], waves: int = REPLAY_WAVES) -> None:
-    """Feed a stored table to consumers as a stream, one micro-batch per wave, in `arrival` order.
-
-    This is how a new consumer catches up with the history, or a result is rebuilt.
-    """
+def replay(rows: DataFrame, arrival: Column, consumers: Sequence[Consumer], waves: int = WAVES) -> None:
+    """Feed rows to consumers through a queue of their own, one micro-batch per wave, in `arrival` order."""
     spark = rows.sparkSession
     queue = AppendLog(spark, scratch_folder(spark, "replay"), rows.schema)
     with running(consumers, queue.stream()) as queries:
@@ -76,8 +80,28 @@ def replay(rows: DataFrame, arrival: Column, consumers: Sequence[Consumer], wave
                 query.processAllAvailable()
 
 
-def replay_messages(
-    spark: SparkSession, data_dir: str, *consumers: Consumer, waves: int = REPLAY_WAVES
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    arrival: Column,
+    consumers: Sequence[Consumer],
+    waves: int = WAVES,
 ) -> None:
-    """Replay the message history of a data folder in the order in which it arrived."""
-    replay(read_spread(spark, data_dir, "mensagens"), F.col("seq"), consumers, waves)
+    """Stream a stored table, which is how a new consumer catches up or a result is rebuilt.
+
+    A table of many files is streamed where it lies. It is first copied into waves only if it has
+    too few files for several micro-batches, or if a consumer needs its rows in order.
+    """
+    source = Location(spark, table_path(data_dir, table))
+    files = len(list(islice(source.data_files(), _FILES_PER_WAVE * waves)))
+    if files < _FILES_PER_WAVE * waves or any(consumer.needs_order for consumer in consumers):
+        replay(read_spread(spark, data_dir, table), arrival, consumers, waves)
+    else:
+        reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", source.size() // waves)
+        drain(consumers, reader.parquet(source.uri))
+
+
+def replay_messages(spark: SparkSession, data_dir: str, *consumers: Consumer, waves: int = WAVES) -> None:
+    """Replay the message history of a data folder."""
+    replay_table(spark, data_dir, "mensagens", F.col("seq"), consumers, waves)

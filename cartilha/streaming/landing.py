@@ -160,9 +160,9 @@ def replay_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store, rejects = event_store(lake), quarantine(lake)
     replay_messages(spark, data_dir, store, rejects, waves=1)
     store.repair(rejects)
-    winners = store.deliveries().groupBy(*EVENT_KEY).agg(F.max("seq").alias("winner"))
-    in_force = (F.col("seq") == F.col("winner")).alias("vigente")
-    return store.repairs().join(winners, list(EVENT_KEY)).select("seq", *EVENT_KEY, in_force)
+    winners = store.deliveries().groupBy(*EVENT_KEY).agg(F.max("seq").alias("winner")).select("winner")
+    repairs = store.repairs().join(winners, F.col("seq") == F.col("winner"), "left")
+    return repairs.select("seq", *EVENT_KEY, F.col("winner").isNotNull().alias("vigente"))
 
 
 def _folder_name(text: Column) -> Column:

@@ -39,7 +39,7 @@ class HourlyRates(Consumer):
             spark,
             f"{folder}/readings",
             f"{place}, evento_id string, seq long, alunos long, pontos double",
-            lambda readings: latest_per_key(readings, EVENT_KEY, ["seq"]),
+            self._newest_readings,
         )
         self._totals = MergedTable(
             spark,
@@ -86,6 +86,11 @@ class HourlyRates(Consumer):
             .agg(F.sum("eventos").alias("eventos"), pupils.alias("alunos"), (F.sum("pontos") / pupils).alias("taxa"))
         )
 
+    @staticmethod
+    def _newest_readings(readings: DataFrame) -> DataFrame:
+        day_first = ("data", "ano", "uf", "evento_id")
+        return latest_per_key(readings, day_first, ["seq"]).sortWithinPartitions("data")
+
     @staticmethod
     def _newest_totals(totals: DataFrame) -> DataFrame:
         newest = F.max("batch").over(Window.partitionBy(*FOLDER))
@@ -130,7 +135,7 @@ class StateResults(Consumer):
             f"ano long, sigla_uf string, rede string, {RATE} double, origem string, seq long, "
             "momento timestamp"
         )
-        self._results = MergedTable(spark, f"{folder}/results", schema, self._merge, max_pending=0)
+        self._results = MergedTable(spark, f"{folder}/results", schema, self._merge, max_parts=1)
 
     def seed(self, results: DataFrame) -> None:
         """Start from raw batch results. Only the first call has an effect."""

@@ -1,15 +1,19 @@
-"""Batch audits of the message history: overwrites, lateness and distinct ids."""
+"""Batch audits of the message history: overwrites, lateness, routing and agreement with the batch."""
 
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.analytics.rates import valid_rate
+from cartilha.functions.text import as_key_text, recode
 from cartilha.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, utc_day
-from cartilha.literacy import RATE
+from cartilha.literacy import NETWORK_LABELS, RATE, STATES
+from cartilha.operators.ordering import latest_per_key
 from cartilha.runtime import scratch_folder
+from cartilha.sources.tables import read_table
 from cartilha.sources.versioned import VersionedTable
-from cartilha.streaming.events import EVENT_KEY, load_events
+from cartilha.streaming.events import EVENT_KEY, PUPILS_TESTED, load_events
 
 # Classes of delay and the longest delay in each, in microseconds.
 _DELAY_CLASSES = {
@@ -78,6 +82,38 @@ def distinct_ids(sketches: DataFrame) -> DataFrame:
     return merged.fillna("*", ["uf", "dia"])
 
 
+def routing_problems(events: DataFrame, states: DataFrame) -> DataFrame:
+    """Valid messages whose state is unknown, or is not the one their routing attribute names."""
+    known = states.select(F.col("sigla_uf").alias("uf"), "cod_uf")
+    problem = (
+        F.when(F.col("cod_uf").isNull(), "uf_desconhecida")
+        .when(F.col("atributo").isNull(), "sem_atributo")
+        .when(F.col("atributo") != F.col("uf"), "divergente")
+    )
+    return (
+        events.groupBy("uf", F.col("sigla_uf").alias("atributo"))
+        .agg(F.count("*").alias("mensagens"), F.min("seq").alias("exemplo_seq"))
+        .join(known, "uf", "left")
+        .select("uf", "atributo", problem.alias("problema"), "mensagens", "exemplo_seq")
+        .dropna(subset="problema")
+    )
+
+
+def compare_with_batch(events: DataFrame, results: DataFrame) -> DataFrame:
+    """Per year, state and network: the pupil-weighted rate of its events beside the published rate."""
+    readings = latest_per_key(events.select(*EVENT_KEY, "seq", "rede", RATE, PUPILS_TESTED), EVENT_KEY, ["seq"])
+    pupils = F.col(PUPILS_TESTED).cast("double")
+    streamed = (
+        readings.where(F.col("rede").isNotNull() & F.col(RATE).isNotNull() & (pupils > 0))
+        .groupBy("ano", F.col("uf").alias("sigla_uf"), "rede")
+        .agg(F.count("*").alias("eventos"), (F.sum(F.col(RATE) * pupils) / F.sum(pupils)).alias("taxa_fluxo"))
+    )
+    network = recode(as_key_text(results, "rede"), NETWORK_LABELS).alias("rede")
+    published = results.groupBy("ano", "sigla_uf", network).agg(F.max(valid_rate(results)).alias("taxa_lote"))
+    compared = streamed.join(published, list(STATES.key), "left")
+    return compared.withColumn("diferenca", F.col("taxa_fluxo") - F.col("taxa_lote"))
+
+
 def overwritten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored events were redelivered, and which were replaced by different content."""
     return overwrites(load_events(spark, data_dir))
@@ -93,3 +129,13 @@ def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = VersionedTable(spark, scratch_folder(spark, "id-sketches"))
     sketches.replace(daily_id_sketches(load_events(spark, data_dir)))
     return distinct_ids(sketches.read())
+
+
+def misrouted_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that a subscriber to one state would miss, or that land under a state that does not exist."""
+    return routing_problems(load_events(spark, data_dir), read_table(spark, data_dir, "estados"))
+
+
+def streamed_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the streamed results are from the figures that the batch published."""
+    return compare_with_batch(load_events(spark, data_dir), read_table(spark, data_dir, STATES.results))

@@ -4,13 +4,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from cartilha.literacy import BRONZE_TABLES
 from cartilha.plans.batch import Backfill, run_backfill, run_batch
-from cartilha.plans.bronze import bronze_ingest_job, ingestion_report, run_bronze
+from cartilha.plans.bronze import bronze_ingest_job, ingestion_report, run_bronze, snapshot_manifest
 from cartilha.plans.gold import gold_overview, run_gold
 from cartilha.plans.monitored import run_monitored
 from cartilha.plans.quality import ACCEPTED, run_quality, run_screening
 from cartilha.plans.silver import SilverOutcome, run_silver
-from cartilha.sources.deliveries import Inbox
+from cartilha.sources.deliveries import folder_delivery, inbox_deliveries
 from tests.builders import DAY, DELIVERY, results, write_delivery
 from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
@@ -23,16 +24,29 @@ GOLD_ROWS = [
 ]
 
 
+def ingest(lake, folder, tables=BRONZE_TABLES):
+    return run_bronze(lake, folder_delivery(lake.spark, folder), DAY, tables)
+
+
 def test_every_archived_delivery_is_ingested(spark, data_dir):
     report = bronze_ingest_job(spark, data_dir)
     assert_same_table(report.drop("tamanho_bytes").toArrow(), run_sql(data_dir, "FROM ${delivered_files}"))
     assert all(size > 0 if loaded else size is None for loaded, size in rows_of(report, "sucesso", "tamanho_bytes"))
 
 
+def test_the_manifests_describe_the_archive(spark, small_data_dir):
+    manifests = snapshot_manifest(spark, small_data_dir)
+    described = "tabela, ingestao_date, registros, colunas"
+    delivered = run_sql(small_data_dir, f"SELECT {described} FROM ${{delivered_files}} WHERE sucesso")
+    assert_same_table(manifests.select(described.split(", ")).toArrow(), delivered)
+    for stored, text, saved in rows_of(manifests, "tamanho_bytes", "bytes_csv", "economia"):
+        assert saved == pytest.approx(100 * (1 - stored / text))
+
+
 def test_a_missing_file_fails_alone_and_a_rerun_changes_no_count(spark, lake, tmp_path):
     folder = write_delivery(tmp_path / "in", meta_uf=None, uf=None, estados=DELIVERY["uf"])
     for _ in range(2):
-        outcomes = run_bronze(lake, folder, DAY, file_names={"uf": "estados.csv.gz"})
+        outcomes = run_bronze(lake, folder_delivery(spark, folder, {"uf": "estados.csv.gz"}), DAY)
         assert rows_of(ingestion_report(spark, outcomes), "tabela", "sucesso", "registros", "colunas") == [
             ("uf", True, 2, 5),
             ("meta_uf", False, 0, 0),
@@ -50,18 +64,18 @@ def test_an_unreadable_file_aborts_the_run(lake, tmp_path):
     # Corrupted on purpose: not gzip at all.
     (tmp_path / "uf.csv.gz").write_text("ano,sigla_uf\n")
     with pytest.raises(Py4JJavaError, match="gzip"):
-        run_bronze(lake, str(tmp_path), DAY)
+        ingest(lake, str(tmp_path))
 
 
 def test_bronze_keeps_values_that_do_not_fit_their_column(lake, tmp_path):
     folder = write_delivery(tmp_path, municipio="ano,id_municipio,rede,extra\n2024,s/n,5,007\n2024,11,,NA\n")
-    run_bronze(lake, folder, DAY, ["municipio"])
+    ingest(lake, folder, ["municipio"])
     assert_same_rows(rows_of(lake.bronze.read("municipio", DAY)), [(2024, "s/n", 5, "007"), (2024, "11", None, None)])
 
 
 def test_a_stopped_run_resumes_without_redoing_what_is_complete(lake, tmp_path):
     folder = write_delivery(tmp_path / "in")
-    run_bronze(lake, folder, DAY)
+    ingest(lake, folder)
     assert run_silver(lake, DAY, DAY) == [
         SilverOutcome("uf", 2, {"uf": 0, "meta_uf": 0}),
         SilverOutcome("municipio", 3, {"municipio": 1, "meta_municipio": 0}),
@@ -72,7 +86,7 @@ def test_a_stopped_run_resumes_without_redoing_what_is_complete(lake, tmp_path):
     for layer in (lake.bronze, lake.silver, lake.gold):
         assert set(rows_of(layer.catalogue(), "versao")) == {(1,)}
 
-    run_bronze(lake, folder, DAY, ["meta_uf"])
+    ingest(lake, folder, ["meta_uf"])
     run_batch(lake, folder, DAY, resume=True)
     versions = dict(rows_of(lake.gold.catalogue(), "tabela", "versao"))
     assert versions == {"analise_municipal": 1, "evolucao_temporal": 2, "ranking_estados": 2}
@@ -81,7 +95,7 @@ def test_a_stopped_run_resumes_without_redoing_what_is_complete(lake, tmp_path):
 
 def test_files_with_only_a_header_give_empty_tables(lake, tmp_path):
     headers = {table: DELIVERY[table].splitlines()[0] for table in ("uf", "meta_municipio")}
-    run_bronze(lake, write_delivery(tmp_path / "in", **headers), DAY)
+    ingest(lake, write_delivery(tmp_path / "in", **headers))
     assert run_silver(lake, DAY, DAY) == [
         SilverOutcome("uf", 0, {"uf": 0, "meta_uf": 0}),
         SilverOutcome("municipio", 3, {"municipio": 1, "meta_municipio": 0}),
@@ -100,13 +114,13 @@ def test_a_backfill_builds_only_what_is_missing(spark, lake, tmp_path):
     write_delivery(tmp_path / "inbox" / f"data_entrega={first}")
     write_delivery(tmp_path / "inbox" / f"data_entrega={second}", meta_municipio=None)
     write_delivery(tmp_path / "inbox" / f"data_entrega={third}", uf=None)
-    inbox = Inbox(spark, str(tmp_path / "inbox"))
+    inbox = inbox_deliveries(spark, str(tmp_path / "inbox"))
     assert run_backfill(lake, inbox, last=first) == Backfill([first], [], [])
     assert run_backfill(lake, inbox) == Backfill([third], [first], [second])
 
 
 def test_the_quality_report_is_stored_with_its_time_and_examples(lake, tmp_path):
-    run_bronze(lake, write_delivery(tmp_path / "in"), DAY)
+    ingest(lake, write_delivery(tmp_path / "in"))
     run_silver(lake, DAY, DAY + timedelta(1))
     report = run_quality(lake, DAY, DAY + timedelta(1))
     assert lake.quality.dates("relatorio") == [DAY + timedelta(1)]
@@ -141,7 +155,7 @@ def test_a_failed_date_raises_its_alarm_and_spares_the_others(spark, lake, tmp_p
     write_delivery(folders[1], uf=DELIVERY["uf"] + "soon,AA,5,1,1\n")
     write_delivery(folders[2])
     write_delivery(folders[3], municipio=DELIVERY["municipio"].splitlines()[0] + "\n2024,1100002,5,90,800\n")
-    outcomes = run_monitored(lake, Inbox(spark, str(tmp_path / "inbox")), days)
+    outcomes = run_monitored(lake, inbox_deliveries(spark, str(tmp_path / "inbox")))
     assert rows_of(outcomes.orderBy("data_entrega").drop("data_entrega")) == [
         (3, 6, None, None, None, "ALARM", "OK"),
         (4, 9, 1, 1, None, "OK", "ALARM"),

@@ -3,12 +3,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartilha.plans.metrics import CHECKS_FAILED, INGESTION_SUCCEEDED
 from cartilha.sources.append_log import AppendLog
+from cartilha.sources.tables import table_path
 from cartilha.streaming.alerts import AlarmStates, DropAlerts
-from cartilha.streaming.consumers import drain
+from cartilha.streaming.consumers import drain, replay_messages
 from cartilha.streaming.landing import EventLog, Quarantine
 from cartilha.streaming.live_results import HourlyRates, LiveRanking, StateResults
 from cartilha.streaming.throughput import BatchCounts, SlidingErrorRate
@@ -138,3 +140,18 @@ def test_a_late_point_revises_its_hour_unless_that_was_closed(spark, consume, la
     assert_same_rows(
         rows_of(states, "alarme", "pontos", "valor", "estado"), [("qualidade", *old_hour), ("ingestao", 2, 0.0, "ALARM")]
     )
+
+
+def test_drop_alerts_fail_rather_than_skip_a_reading_that_was_overtaken(spark, consume):
+    with pytest.raises(StreamingQueryException, match="Message 1 arrived after later ones"):
+        consume(DropAlerts, messages(spark, {2: reading("b", 10)}), messages(spark, {1: reading("a", 90)}))
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    history = messages(spark, {seq: event() if seq % 3 else "{" for seq in range(60)})
+    history.repartition(15).write.parquet(table_path(str(tmp_path), "mensagens"))
+    rejects = Quarantine(spark, str(tmp_path / "rejects"))
+    replay_messages(spark, str(tmp_path), rejects)
+    assert sorted(row.seq for row in rejects.read().collect()) == list(range(0, 60, 3))
+    batches = list(tmp_path.glob("rejects/checkpoint/sources/0/[0-9]*"))
+    assert len(batches) >= 3 and all("mensagens.parquet" in batch.read_text() for batch in batches)

@@ -3,12 +3,13 @@
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from cartilha.operators.changes import changes_between_dates, versions_over_dates
-from cartilha.plans.history import CurrentResults, describe_as_of, schema_drift
+from cartilha.plans.history import CurrentResults, describe_as_of, scan_deliveries, schema_drift
 from cartilha.runtime import small_frame
-from cartilha.sources.csv_files import read_csv
-from cartilha.sources.deliveries import Inbox, archived_cells, archived_records, restore_inbox
+from cartilha.sources.csv_files import read_csv, read_fields
+from cartilha.sources.deliveries import Archive, archived_cells, archived_records, inbox_deliveries
 from tests.builders import DAY, table, write_csv
 from tests.support import assert_same_rows, rows_of
 
@@ -39,13 +40,20 @@ def test_files_are_read_with_quotes_null_tokens_and_short_records(spark, tmp_pat
 
 
 def test_the_archive_reads_like_the_files_restored_from_it(spark, tmp_path):
-    records = archive(spark, [("t", DAY, "ano,taxa,nota", RECORDS)])
-    assert_same_rows(rows_of(archived_records(records, "t", TYPES), *TYPES), RECORDS.values())
+    records = archive(spark, [("uf", DAY, "ano,taxa,nota", RECORDS)])
+    assert_same_rows(rows_of(archived_records(records, "uf", TYPES), *TYPES), RECORDS.values())
 
-    inbox = restore_inbox(records, str(tmp_path / "inbox"), records_per_file=2)
-    restored = read_csv(spark, inbox.file("t", DAY), TYPES)
-    assert len(restored.inputFiles()) > 1
-    assert_same_rows(rows_of(restored), RECORDS.values())
+    restored = Archive(records).restore(str(tmp_path / "inbox"), records_per_file=(1, 2))
+    assert len(restored[DAY]["uf"].read_fields().inputFiles()) == 5
+    for deliveries in (restored, Archive(records).deliveries()):
+        assert_same_rows(rows_of(scan_deliveries(spark, deliveries, "uf", TYPES), *TYPES), RECORDS.values())
+
+
+def test_the_parts_of_one_file_must_share_their_header(spark, tmp_path):
+    write_csv(tmp_path / "a.csv.gz", "x,y\n1,2\n")
+    write_csv(tmp_path / "b.csv.gz", "y,x\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_fields(spark, str(tmp_path), one_header=True).collect()
 
 
 def test_a_folder_is_read_by_header_name_with_inferred_types(spark, tmp_path):
@@ -109,7 +117,8 @@ def test_the_newest_delivery_wins_in_whatever_order_they_are_merged(spark, tmp_p
     def deliver(day, records):
         header = "ano,id_municipio,rede,taxa_alfabetizacao,media_portugues\n"
         write_csv(tmp_path / "inbox" / f"data_entrega={day}" / "municipio.csv.gz", header + records)
-        return CurrentResults(spark, str(tmp_path / "current")).catch_up(Inbox(spark, str(tmp_path / "inbox")))
+        deliveries = inbox_deliveries(spark, str(tmp_path / "inbox"))
+        return CurrentResults(spark, str(tmp_path / "current")).catch_up(deliveries)
 
     assert deliver(D2, "2024,1,5,,700\n2024,3,5,10,900\n2024,3,5,20,600\n2024,3,5,20,\n2024,,5,1,1\n") == [D2]
     assert deliver(D1, "2024,1,5,99,999\n2024,2,5,50,750\n") == [D1]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cartilha.analytics.pupils import approx_score_quantiles
 from cartilha.models import measurement, schools, series
+from cartilha.operators import two_way
 from cartilha.operators.sampling import stratified_sample
-from cartilha.operators.two_way import rake
 from cartilha.plans.metrics import approx_ingestion_time_percentiles
 from cartilha.runtime import small_frame
 from cartilha.sources.tables import read_table
@@ -124,7 +124,7 @@ def test_raking_with_extreme_absence_and_unconnected_networks(spark):
     cells = [(1, 1, 2, 1, 1000), (1, 1, 3, 500, 500), (1, 2, 2, 2, 900), (1, 2, 3, 10, 11), (1, 3, 9, 1, 4)]
     cells += [(2, 1, 2, 5, 5), (2, 1, 3, 7, 7)]
     rows = small_frame(spark, cells, "ano long, id_municipio long, rede long, avaliados long, alunos long")
-    raked = rake(rows, *rows.columns).withColumnRenamed("weight", "peso")
+    raked = two_way.rake(rows, *rows.columns).withColumnRenamed("weight", "peso")
     assert_raked(raked.toArrow().to_pandas())
     assert rows_of(raked.where("ano = 2"), "peso") == [(1,), (1,)]
 
@@ -148,6 +148,21 @@ def test_estimates_are_limited_and_survive_unlinked_years(spark):
     assert (estimates[2, 2021], estimates[3, 2030]) == (100, 5)
 
 
+def test_sweeps_for_many_levels_agree_with_the_direct_fits(spark, monkeypatch):
+    cells = [(1, 1, 2, 1, 2), (1, 1, 3, 2, 12), (1, 2, 2, 3, 3), (1, 2, 3, 6, 18), (1, 3, 9, 1, 4)]
+    rows = small_frame(spark, cells, "problem long, unit long, level long, observed long, wanted long")
+
+    def fits():
+        return [two_way.rake(rows, *rows.columns), two_way.additive_fit(rows, "unit", "level", "wanted")]
+
+    direct = [rows_of(fit.dropna()) for fit in fits()]
+    monkeypatch.setattr(two_way, "MAX_LEVELS", 2)
+    swept = fits()
+    assert [fit.count() for fit in swept] == [5, 9]
+    for fit, expected in zip(swept, direct, strict=True):
+        assert_same_rows(rows_of(fit.dropna()), expected)
+
+
 def test_shrunken_means_equal_those_of_expectation_maximisation(spark, data_dir, scored):
     fitted = schools.shrunken_school_means(spark, data_dir).toArrow().to_pandas().sort_values("id_escola")
     for year, pupils in scored.groupby("ano"):

@@ -20,12 +20,12 @@ def test_only_finite_decimal_text_is_a_number(spark):
     numeric = {" 1.5 ": 1.5, "+57.3": 57.3, "1e1": 10.0, "5.73E+1": 57.3, ".5": 0.5, "5.": 5.0, "-2": -2.0}
     junk = ["1,5", "1d", "1f", "NaN", "inf", "1e999", "0x1p3", "1_0", "", " ", ".", "1\n", "\t1", "٣", None]
     expected = numeric | dict.fromkeys(junk)
-    assert evaluate(spark, numbers.to_number, expected) == expected
+    assert evaluate(spark, lambda _: numbers.to_number("value"), expected) == expected
 
 
 def test_integers_must_fit_64_bits(spark):
     expected = {" +7 ": 7, "007": 7, str(-(2**63)): -(2**63), str(2**63): None, "7.0": None, "7L": None}
-    assert evaluate(spark, numbers.to_integer, expected) == expected
+    assert evaluate(spark, lambda _: numbers.to_integer("value"), expected) == expected
 
 
 def test_finite_keeps_extremes_and_drops_the_rest(spark):

@@ -166,9 +166,8 @@ def test_risks_rank_well_and_beat_expecting_no_change(spark, data_dir):
 @pytest.mark.parametrize("predict", [next_year.predict_rates, next_year.predict_risks])
 def test_later_results_and_row_order_change_no_prediction(spark, small_data_dir, tmp_path, predict):
     everything, profiles = load_rates(spark, small_data_dir), read_table(spark, small_data_dir, "municipio_perfil")
-    no_states = small_frame(spark, [], "cod_uf string, ano long, taxa double")
     runs = [
-        {row[:3] for row in rows_of(predict(next_year.history_features(each, no_states, profiles), str(tmp_path / name)))}
+        {row[:3] for row in rows_of(predict(next_year.history_features(each, profiles), str(tmp_path / name)))}
         for name, each in (("all", everything), ("past", everything.where("ano <= 2024").repartition(5)))
     ]
     assert runs[0] == runs[1]
@@ -177,8 +176,7 @@ def test_later_results_and_row_order_change_no_prediction(spark, small_data_dir,
 @pytest.mark.parametrize("years", [[2024], [2023, 2024]])
 def test_models_cope_with_hardly_any_history(spark, tmp_path, years):
     series = rates(spark, [(town, year, rate) for town, rate in ((1, 10.0), (2, 90.0)) for year in years])
-    no_states = small_frame(spark, [], "cod_uf string, ano long, taxa double")
-    history = next_year.history_features(series, no_states, table(spark, "municipio_perfil", []))
+    history = next_year.history_features(series, table(spark, "municipio_perfil", []))
     assert_same_rows(rows_of(next_year.predict_rates(history, str(tmp_path / "rate")), "prevista"), [(10,), (90,)])
     risks = dict(rows_of(next_year.predict_risks(history, str(tmp_path / "risk")), "id_municipio", "probabilidade"))
     assert risks[1] > 0.9 and risks[2] < 0.1

@@ -79,17 +79,34 @@ def test_a_copied_lake_reads_its_own_files_and_adopted_ones(spark, lake, tmp_pat
     assert all("copy" in file for file in copy.bronze.read("own", DAY).inputFiles())
 
 
-@pytest.mark.parametrize("max_pending", [0, 2])
-def test_a_merged_table_takes_each_batch_once(spark, tmp_path, max_pending):
+def totals(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def ones(spark, size):
+    return spark.range(size).withColumn("n", F.lit(1).cast("long"))
+
+
+@pytest.mark.parametrize("max_parts", [1, 3])
+def test_a_merged_table_takes_each_batch_once(spark, tmp_path, max_parts):
     def reopen():
-        return MergedTable(
-            spark, str(tmp_path), "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_pending
-        )
+        return MergedTable(spark, str(tmp_path), "id long, n long", totals, max_parts)
 
     assert reopen().read().count() == 0
-    for label in "abbcda":
-        reopen().add(spark.range(2).withColumn("n", F.lit(1).cast("long")), label)
-    assert_same_rows(rows_of(reopen().read()), [(0, 4), (1, 4)])
+    for label in "abbcdae":
+        reopen().add(ones(spark, 2), label)
+    assert_same_rows(rows_of(reopen().read()), [(0, 5), (1, 5)])
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id long, n long", totals, max_parts=3)
+    table.add(ones(spark, 1000), "base")
+    base = set(table.read().inputFiles())
+    for label in "abcd":
+        table.add(ones(spark, 2), label)
+    assert base < set(table.read().inputFiles())
+    assert len(VersionedTable(spark, str(tmp_path)).manifest().parts) <= 3
+    assert rows_of(table.read().agg(F.count("*"), F.sum("n"))) == [(1000, 1008)]
 
 
 def test_a_log_keeps_earlier_segments_and_ignores_retries_and_failures(spark, tmp_path):
