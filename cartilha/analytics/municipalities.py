@@ -20,7 +20,13 @@ def rank_municipalities(rates: DataFrame) -> DataFrame:
     national = ranked(rates.withColumn("cod_uf", state_code()), "ano")
     national = national.withColumnsRenamed({"rank": "ranking_nacional", "position": "posicao"})
     return ranked(national, "ano", "cod_uf").select(
-        "ano", "id_municipio", "cod_uf", "taxa", "ranking_nacional", F.col("rank").alias("ranking_estadual"), "posicao"
+        "ano",
+        "id_municipio",
+        "cod_uf",
+        "taxa",
+        "ranking_nacional",
+        F.col("rank").alias("ranking_estadual"),
+        "posicao",
     )
 
 
@@ -65,19 +71,22 @@ def falling_streaks(rates: DataFrame, min_falls: int = 2) -> DataFrame:
 
 def prioritise_untargeted(results: DataFrame, targets: DataFrame, profiles: DataFrame) -> DataFrame:
     """Municipalities without any target, by need: the lowest latest rate, then the most people."""
-    rated = results.where(F.col("id_municipio").isNotNull()).select(
-        "id_municipio", "ano", F.when(F.col("rede") == ALL_NETWORKS, valid_rate(results)).alias("taxa")
+    yearly = (
+        results.where(F.col("id_municipio").isNotNull())
+        .groupBy("id_municipio", "ano")
+        .agg(F.max(F.when(F.col("rede") == ALL_NETWORKS, valid_rate(results))).alias("taxa"))
     )
-    latest = F.max(F.when(F.col("taxa").isNotNull(), F.struct("ano", "taxa"))).alias("latest")
+    rated_year = F.when(F.col("taxa").isNotNull(), F.col("ano"))
     untargeted = (
-        rated.groupBy("id_municipio")
-        .agg(latest)
+        yearly.groupBy("id_municipio")
+        .agg(F.max(rated_year).alias("ano"), F.max_by("taxa", rated_year).alias("taxa"))
         .join(targets.select("id_municipio").distinct(), "id_municipio", "left_anti")
-        .join(profiles, "id_municipio", "left")
-        .select("id_municipio", "nome", "populacao", "latest.*")
+        .join(profiles.select("id_municipio", "nome", "populacao"), "id_municipio", "left")
     )
     ordered = with_ranks(untargeted, [], "taxa", [F.desc_nulls_last("populacao"), "id_municipio"])
-    return ordered.select("id_municipio", F.col("position").alias("prioridade"), "nome", "populacao", "ano", "taxa")
+    return ordered.select(
+        "id_municipio", F.col("position").alias("prioridade"), "nome", "populacao", "ano", "taxa"
+    )
 
 
 def municipal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

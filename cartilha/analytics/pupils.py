@@ -11,7 +11,7 @@ from cartilha.functions.text import state_code
 from cartilha.literacy import ALL_NETWORKS_LABEL, CRITICAL_RATE, LITERATE_SCORE, SCORE_RANGE
 from cartilha.operators.distributions import approximate_percentiles, histogram
 from cartilha.operators.ordering import with_ranks, with_running_total
-from cartilha.operators.tuning import broadcast_if_small
+from cartilha.operators.skew import join_lookup
 from cartilha.sources.tables import read_table
 
 SCORE = "proficiencia"
@@ -61,7 +61,10 @@ def compare_with_published(records: DataFrame, rates: DataFrame) -> DataFrame:
     computed = (
         scored_pupils(records, "id_municipio")
         .groupBy("ano", "id_municipio")
-        .agg(F.count("*").alias("avaliados"), percent(F.count_if(is_literate()), F.count("*")).alias("taxa_calculada"))
+        .agg(
+            F.count("*").alias("avaliados"),
+            percent(F.count_if(is_literate()), F.count("*")).alias("taxa_calculada"),
+        )
     )
     published = rates.join(records.select("ano").distinct(), "ano", "left_semi")
     sources = F.when(F.col("taxa").isNull(), "so_alunos").when(F.col("avaliados").isNull(), "so_publicada")
@@ -85,12 +88,14 @@ def rank_schools(records: DataFrame, min_pupils: int = 10) -> DataFrame:
     )
     # Without a rate, a small school sorts last and moves no other school's rank.
     rate = F.when(F.col("avaliados") >= min_pupils, percent(F.col("alfabetizados"), F.col("avaliados")))
-    ranked = with_ranks(schools.withColumn("taxa", rate), municipality, "taxa", ["id_escola"], descending=True)
+    ranked = with_ranks(
+        schools.withColumn("taxa", rate), municipality, "taxa", ["id_escola"], descending=True
+    )
     overall = ranked.groupBy(*municipality).agg(
         percent(F.sum("alfabetizados"), F.sum("avaliados")).alias("taxa_municipio")
     )
     listed = ranked.dropna(subset="taxa").select(*schools.columns, "taxa", F.col("rank").alias("ranking"))
-    return listed.join(broadcast_if_small(overall), municipality)
+    return join_lookup(listed, overall, municipality)
 
 
 def score_percentiles(records: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def score_percentiles(records: DataFrame) -> DataFrame:
         "ano", SCORE, percent(F.col("running_total"), F.col("group_total")).alias("percentil_nacional")
     )
     local = percent(F.col("group_size") - F.col("rank") + 1, F.col("group_size"))
-    return ranked.join(broadcast_if_small(national), ["ano", SCORE]).select(
+    return join_lookup(ranked, national, ["ano", SCORE]).select(
         *pupils.columns,
         "percentil_nacional",
         F.when(F.col("id_municipio").isNotNull(), local).alias("percentil_municipal"),
@@ -117,7 +122,11 @@ def uplift_scenarios(
     municipalities = (
         scored_pupils(records, "id_municipio")
         .groupBy("id_municipio", "ano")
-        .agg(F.count("*").alias("scored"), F.count_if(is_literate()).alias("literate"), F.array(with_gain).alias("lifted"))
+        .agg(
+            F.count("*").alias("scored"),
+            F.count_if(is_literate()).alias("literate"),
+            F.array(with_gain).alias("lifted"),
+        )
         .join(rates, ["id_municipio", "ano"], "left")
     )
     is_reached = F.col("taxa") < CRITICAL_RATE
@@ -156,7 +165,9 @@ def decompose_variance(records: DataFrame) -> DataFrame:
             F.when(all_equal, 0.0).otherwise(F.greatest(squares, F.lit(0.0))).alias(level),
             *(F.sum(inner).alias(inner) for inner in levels[:step]),
         )
-    parts = groups.withColumn("total", sum(map(F.col, levels))).unpivot(["ano", "size", "total"], levels, "nivel", "squares")
+    parts = groups.withColumn("total", sum(map(F.col, levels))).unpivot(
+        ["ano", "size", "total"], levels, "nivel", "squares"
+    )
     return parts.select(
         "ano",
         "nivel",
@@ -167,7 +178,9 @@ def decompose_variance(records: DataFrame) -> DataFrame:
 
 def score_quantiles(records: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
     """Estimated percentiles of the scores per year and state, and nationally (`*`)."""
-    pupils = scored_pupils(records).withColumn("cod_uf", and_everywhere(F.coalesce(state_code(), F.lit(UNKNOWN))))
+    pupils = scored_pupils(records).withColumn(
+        "cod_uf", and_everywhere(F.coalesce(state_code(), F.lit(UNKNOWN)))
+    )
     estimates = approximate_percentiles(pupils, ["ano", "cod_uf"], SCORE, percentiles, rank_error=0.005)
     return estimates.select("ano", "cod_uf", "percentil", F.col("group_size").alias("avaliados"), "valor")
 

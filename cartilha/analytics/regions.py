@@ -29,8 +29,12 @@ def roll_up(rates: DataFrame, states: DataFrame) -> DataFrame:
     """Yearly statistics of the municipal rates per state, per region and for the nation."""
     everywhere = F.lit(EVERYWHERE)
     areas = [(F.col("regiao"), F.col("cod_uf")), (F.col("regiao"), everywhere), (everywhere, everywhere)]
-    memberships = F.array([F.struct(region.alias("regiao"), state.alias("cod_uf")) for region, state in areas])
-    members = with_region(rates, states).select("ano", F.inline(memberships), "taxa", F.lit(1).alias("frequency"))
+    memberships = F.array(
+        [F.struct(region.alias("regiao"), state.alias("cod_uf")) for region, state in areas]
+    )
+    members = with_region(rates, states).select(
+        "ano", F.inline(memberships), "taxa", F.lit(1).alias("frequency")
+    )
     group = ["ano", "regiao", "cod_uf"]
     return cumulate(members, group, "taxa").groupBy(*group).agg(
         F.sum("frequency").alias("municipios"),
@@ -60,7 +64,9 @@ def inequality(rates: DataFrame, states: DataFrame) -> DataFrame:
 
 def compare_networks(results: DataFrame) -> DataFrame:
     """Per state and year, the municipal against the state network where both teach."""
-    rated = results.where(F.col("rede").isin(MUNICIPAL_NETWORK, STATE_NETWORK) & F.col("id_municipio").isNotNull())
+    rated = results.where(
+        F.col("rede").isin(MUNICIPAL_NETWORK, STATE_NETWORK) & F.col("id_municipio").isNotNull()
+    )
     rated = rated.select("ano", "id_municipio", "rede", valid_rate(results).alias("taxa"))
 
     def rate_of(network: int) -> Column:
@@ -82,7 +88,9 @@ def compare_networks(results: DataFrame) -> DataFrame:
 
 def proficiency_levels(results: DataFrame) -> DataFrame:
     """The mean and cumulative share of pupils at each proficiency level, per state and year."""
-    levels = dict(sorted((int(name.rsplit("_", 1)[1]), name) for name in column_family(results, LEVEL_SHARES)))
+    levels = dict(
+        sorted((int(name.rsplit("_", 1)[1]), name) for name in column_family(results, LEVEL_SHARES))
+    )
     shares = [F.coalesce(as_number(results, name), F.lit(0.0)).alias(name) for name in levels.values()]
     means = (
         results.where((F.col("rede") == ALL_NETWORKS) & F.col("id_municipio").isNotNull())
@@ -112,7 +120,10 @@ def reconcile_levels(
     weighted = (
         municipal_rates.join(profiles.where(F.col("populacao") > 0), "id_municipio")
         .groupBy("ano", state_code())
-        .agg(F.count("*").alias("municipios"), (F.sum(F.col("taxa") * people) / F.sum(people)).alias("taxa_ponderada"))
+        .agg(
+            F.count("*").alias("municipios"),
+            (F.sum(F.col("taxa") * people) / F.sum(people)).alias("taxa_ponderada"),
+        )
     )
     codes = states.select("cod_uf", "sigla_uf")
     published = state_rates.join(codes, "sigla_uf", "left_semi")

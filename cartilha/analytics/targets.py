@@ -23,7 +23,9 @@ def target_attainment(rates: DataFrame, targets: DataFrame) -> DataFrame:
     """
     years = range(FIRST_TARGET_YEAR, FINAL_YEAR + 1)
     names = [f"{YEARLY_TARGETS}_{year}" for year in years]
-    path = F.array([F.max(as_number(targets, name)) if name in targets.columns else F.lit(None) for name in names])
+    path = F.array(
+        [F.max(as_number(targets, name)) if name in targets.columns else F.lit(None) for name in names]
+    )
     editions = overall_targets(targets).groupBy("id_municipio", "ano").agg(path.alias("path"))
     rated = rates.where(F.col("ano").between(years[0], years[-1]))
 
@@ -79,7 +81,10 @@ def project_to_final_year(rates: DataFrame, targets: DataFrame, min_years: int =
 def revised_targets(targets: DataFrame) -> DataFrame:
     """Every edition that gave a municipality another 2030 target than its previous readable one."""
     editions = Window.partitionBy("id_municipio").orderBy("ano")
-    previous = {"ano_anterior": F.lag("ano").over(editions), "meta_anterior": F.lag("meta_2030").over(editions)}
+    previous = {
+        "ano_anterior": F.lag("ano").over(editions),
+        "meta_anterior": F.lag("meta_2030").over(editions),
+    }
     return (
         final_targets(targets)
         .dropna(subset="meta_2030")

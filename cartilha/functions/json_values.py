@@ -14,7 +14,9 @@ def with_parsed_json(rows: DataFrame, source: str, name: str) -> DataFrame:
     """
     seal = F.xxhash64(source)
     sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
-    value = F.when(F.try_variant_get(name, "$[1]", "long") == seal, F.try_variant_get(name, "$[0]", "variant"))
+    value = F.when(
+        F.try_variant_get(name, "$[1]", "long") == seal, F.try_variant_get(name, "$[0]", "variant")
+    )
     return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, value)
 
 

@@ -15,6 +15,7 @@ from cartilha.functions.numbers import as_number, finite, percent, within
 from cartilha.literacy import ALL_NETWORKS, LITERATE_SCORE, MEAN_SCORE, REPORT_YEAR, SCORE_RANGE
 from cartilha.operators.distributions import histogram
 from cartilha.operators.regression import fit_least_squares
+from cartilha.operators.skew import frequent_keys, join_salted
 from cartilha.runtime import small_frame
 from cartilha.sources.tables import read_table, read_tables
 
@@ -50,7 +51,9 @@ def complete_profiles(profiles: DataFrame, factors: Sequence[str] = FACTORS) ->
 def profiled_rates(
     rates: DataFrame, profiles: DataFrame, factors: Sequence[str] = FACTORS, year: int = REPORT_YEAR
 ) -> DataFrame:
-    return rates.where(F.col("ano") == year).drop("ano").join(complete_profiles(profiles, factors), "id_municipio")
+    """One year's rates beside the factors, for the municipalities that have both."""
+    of_year = rates.where(F.col("ano") == year).drop("ano")
+    return of_year.join(complete_profiles(profiles, factors), "id_municipio")
 
 
 def rank_factors(municipalities: DataFrame) -> DataFrame:
@@ -103,7 +106,9 @@ def intervention_impacts(
         .agg(F.max(within(as_number(results, MEAN_SCORE), *SCORE_RANGE)).alias(MEAN_SCORE))
         .dropna()
     )
-    fit = fit_least_squares(mean_scores.join(complete_profiles(profiles), "id_municipio"), FACTORS, MEAN_SCORE)
+    fit = fit_least_squares(
+        mean_scores.join(complete_profiles(profiles), "id_municipio"), FACTORS, MEAN_SCORE
+    )
     averages = dict(zip(FACTORS, fit.feature_means.tolist(), strict=True))
     scenarios = [
         F.struct(
@@ -115,14 +120,16 @@ def intervention_impacts(
         )
         for each in interventions
     ]
-    scores = histogram(scored_pupils(records.where(F.col("ano") == year), "id_municipio"), ["id_municipio"], SCORE)
-    outcomes = with_region(scores.join(profiles, "id_municipio", "left"), states).select(
-        "regiao", SCORE, "frequency", F.inline(F.array(scenarios))
-    )
+    records, key = records.where(F.col("ano") == year), ["id_municipio"]
+    scores = histogram(scored_pupils(records, *key), key, SCORE)
+    described = with_region(join_salted(scores, profiles, key, frequent_keys(records, key)), states)
+    outcomes = described.select("regiao", SCORE, "frequency", F.inline(F.array(scenarios)))
 
     pupils = F.sum("frequency")
     literate_now = F.sum(is_literate().cast("long") * F.col("frequency"))
-    literate_then = F.sum((F.col(SCORE) + F.col("points") >= LITERATE_SCORE).cast("long") * F.col("frequency"))
+    literate_then = F.sum(
+        (F.col(SCORE) + F.col("points") >= LITERATE_SCORE).cast("long") * F.col("frequency")
+    )
     impacts = outcomes.groupBy("intervencao", "regiao").agg(
         pupils.alias("avaliados"),
         (F.sum(F.col("points") * F.col("frequency")) / pupils).alias("ganho_proficiencia"),

@@ -23,10 +23,14 @@ def audit_sample(records: DataFrame, one_in: int = 100, seed: int = 0) -> DataFr
     strata = ["ano", "cod_uf", "rede"]
     pupils = records.where(is_scored()).withColumn("cod_uf", state_code()).select(*strata, "id_aluno", SCORE)
     drawn = with_ranks(stratified_sample(pupils, strata, "id_aluno", one_in, seed), strata, "id_aluno", [])
-    return drawn.select(*strata, F.col("position").alias("ordem"), "id_aluno", SCORE, F.col("weight").alias("peso"))
+    return drawn.select(
+        *strata, F.col("position").alias("ordem"), "id_aluno", SCORE, F.col("weight").alias("peso")
+    )
 
 
-def state_rate_errors(records: DataFrame, resamples: int = 500, min_schools: int = 30, seed: int = 0) -> DataFrame:
+def state_rate_errors(
+    records: DataFrame, resamples: int = 500, min_schools: int = 30, seed: int = 0
+) -> DataFrame:
     """Each state's rate and its standard error, from resampling whole schools.
 
     Pupils of one school resemble each other, so resampling pupils would understate the error.

@@ -45,7 +45,9 @@ def group_by_vulnerability(
         *(F.avg(name).alias(name) for name in features),
         F.array([F.avg(F.col("point")[axis]) for axis in range(len(features))]).alias("centro_padronizado"),
     )
-    centres.replace(first_rows(means, [F.col(name) for name in features], groups).withColumnRenamed("posicao", "grupo"))
+    centres.replace(
+        first_rows(means, [F.col(name) for name in features], groups).withColumnRenamed("posicao", "grupo")
+    )
 
     offsets = [F.col("point")[axis] - F.col("centro_padronizado")[axis] for axis in range(len(features))]
     numbered = centres.read().select("cluster", "grupo", "centro_padronizado")
@@ -80,8 +82,8 @@ def _assign_clusters(points: DataFrame, clusters: int, restarts: int) -> DataFra
         return points.withColumn("cluster", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     # The random starts depend on the layout of the rows, so that is made to follow from the data.
-    laid_out = vectors.repartition(total // _POINTS_PER_TASK + 1, "id_municipio").sortWithinPartitions("id_municipio")
-    training = materialize(laid_out.select("features"))
+    laid_out = vectors.repartition(total // _POINTS_PER_TASK + 1, "id_municipio")
+    training = materialize(laid_out.sortWithinPartitions("id_municipio").select("features"))
 
     def fit(seed: int) -> KMeansModel:
         # One seeding step per cluster finds enough starting points even if outliers take the first.

@@ -34,8 +34,7 @@ def visits(box: pa.Table, count: int, axes: np.ndarray, cuts: np.ndarray) -> pa.
         low, high = offset <= radius[rows], offset >= -radius[rows]
         rows = np.concatenate([rows[low], rows[high]])
         nodes = np.concatenate([2 * nodes[low], 2 * nodes[high] + 1])
-    found = box.take(rows)
-    return pa.table({"box": nodes, "key": found["key"], "point": found["point"], "radius": radius[rows]})
+    return pa.table({"box": nodes, "point": box["point"].take(rows), "radius": radius[rows]})
 
 
 def nearest(visitors: pa.Table, box: pa.Table, count: int) -> pa.Table:
@@ -56,7 +55,9 @@ def nearest(visitors: pa.Table, box: pa.Table, count: int) -> pa.Table:
                 row, column = np.nonzero(distances <= limit[:, None])
                 found.append((rows[row], near[column], distances[row, column]))
     rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
-    return pa.table({"point": visitors["point"].take(rows), "neighbour": box["key"].take(columns), "distance": distances})
+    return pa.table(
+        {"point": visitors["point"].take(rows), "neighbour": box["key"].take(columns), "distance": distances}
+    )
 
 
 def _coordinates(table: pa.Table) -> np.ndarray:

@@ -8,13 +8,13 @@ import math
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartilha.operators import boxes
 from cartilha.operators.ordering import first_rows_per_group
 from cartilha.operators.sampling import uniform
-from cartilha.operators.tuning import broadcast_if_small
+from cartilha.operators.skew import join_lookup
 from cartilha.runtime import materialize, shuffle_partitions
 
 # The tasks' code travels with them, so executors do not need this package installed.
@@ -42,25 +42,28 @@ def nearest_neighbours(
     axes, cuts = _cut_space(candidates, points_per_box)
     tasks = min(len(axes), shuffle_partitions(rows.sparkSession))
 
-    def by_box() -> DataFrame:
-        return candidates.toDF(*candidates.columns).withColumn("box", _box_of(axes, cuts)).repartition(tasks, "box")
+    def by_box(boxed: DataFrame) -> GroupedData:
+        return boxed.repartition(tasks, "box").groupBy("box")
 
-    visitors = by_box().groupBy("box").applyInArrow(
+    residents = candidates.withColumn("box", _box_of(axes, cuts))
+    visitors = by_box(residents).applyInArrow(
         lambda box: boxes.visits(box, with_self, axes, cuts),
-        f"box int, key {key_type}, point array<double>, radius double",
+        "box int, point array<double>, radius double",
     )
-    found = visitors.repartition(tasks, "box").groupBy("box").cogroup(by_box().groupBy("box")).applyInArrow(
+    found = by_box(visitors).cogroup(by_box(residents)).applyInArrow(
         lambda guests, box: boxes.nearest(guests, box, with_self),
         f"point array<double>, neighbour {key_type}, distance double",
     )
 
     closest = first_rows_per_group(found, ["point"], ["distance", "neighbour"], with_self)
-    lists = closest.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("near"))
+    in_order = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))
+    lists = closest.groupBy("point").agg(in_order.alias("near"))
     others = F.slice(F.filter("near", lambda each: each["neighbour"] != F.col("key")), 1, count)
+    position = (F.col("pos") + 1).cast("long").alias("posicao")
     return (
-        located.join(broadcast_if_small(lists), "point")
+        join_lookup(located, lists, ["point"])
         .select("key", F.posexplode(others))
-        .select(F.col("key").alias(key), (F.col("pos") + 1).cast("long").alias("posicao"), "col.neighbour", "col.distance")
+        .select(F.col("key").alias(key), position, "col.neighbour", "col.distance")
     )
 
 

@@ -1,14 +1,10 @@
-"""Two places where Spark's optimiser needs a hand. Neither changes a result."""
+"""A projection for expressions that are too costly to repeat."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.runtime import materialize
-
-MAX_BROADCAST_ROWS = 500_000
-
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, but each value is computed once per row, whatever filters follow.
@@ -19,14 +15,3 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     generated = rows.withColumn("_costly", F.explode(F.array(values))).drop(*columns)
     return generated.select("*", "_costly.*").drop("_costly")
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table now, and mark it for broadcast if its count allows that.
-
-    Adaptive execution would reach the same decision, but only after shuffling the other side.
-    A larger table is joined by shuffle. Adaptive execution then splits frequent keys, which it
-    would not do if the lookup came straight out of an aggregation.
-    """
-    rows = materialize(rows)
-    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")

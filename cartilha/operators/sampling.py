@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import join_null_safe
 from cartilha.operators.ordering import with_ranks
-from cartilha.operators.tuning import broadcast_if_small
+from cartilha.operators.skew import join_lookup
 from cartilha.runtime import shuffle_partitions
 
 
@@ -39,8 +38,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, one_in:
             (F.count_if(is_low) < quota).alias("_short"),
         )
     )
-    candidates = join_null_safe(rows, broadcast_if_small(quotas), strata, "left").where(is_low | F.col("_short"))
-    ordered = with_ranks(candidates.distinct().withColumn("_lot", lot), strata, "_lot", [key])
+    candidates = join_lookup(rows, quotas, strata).where(is_low | F.col("_short")).distinct()
+    ordered = with_ranks(candidates.withColumn("_lot", lot), strata, "_lot", [key])
     return ordered.where(F.col("position") <= F.col("_quota")).select(*rows.columns, "weight")
 
 

@@ -69,7 +69,12 @@ def rake(cells: DataFrame, problem: str, unit: str, level: str, observed: str, w
         weighted = units.withColumns(current).withColumn("own_factor", own_factor)
         systems = _level_systems(weighted, F.col(problem), reached, shortfalls)
         if all(np.all(abs(gaps) <= _TOLERANCE * links.sum(axis=1)) for links, gaps in systems.values()):
-            per_level = {level: _literals(cells, level, levels), observed: counts, wanted: goals, "weight": weights}
+            per_level = {
+                level: _literals(cells, level, levels),
+                observed: counts,
+                wanted: goals,
+                "weight": weights,
+            }
             return _narrow(weighted, [problem, unit], per_level).where(F.col(observed) > 0)
         for name, system in systems.items():
             step = _solve(*system)
@@ -94,10 +99,13 @@ def _additive_fit_by_sweeps(cells: DataFrame, unit: str, level: str, value: str)
     )
 
 
-def _rake_by_sweeps(cells: DataFrame, problem: str, unit: str, level: str, observed: str, wanted: str) -> DataFrame:
+def _rake_by_sweeps(
+    cells: DataFrame, problem: str, unit: str, level: str, observed: str, wanted: str
+) -> DataFrame:
     weight = F.exp(F.col("unit_effect") + F.col("level_effect"))
     log_ratio = F.log(F.sum(wanted) / F.sum(F.col(observed) * weight))
-    return _sweep(cells, [problem, unit], [problem, level], log_ratio).select(*cells.columns, weight.alias("weight"))
+    swept = _sweep(cells, [problem, unit], [problem, level], log_ratio)
+    return swept.select(*cells.columns, weight.alias("weight"))
 
 
 def _sweep(cells: DataFrame, unit: list[str], level: list[str], step: Column) -> DataFrame:
@@ -122,15 +130,20 @@ def _levels(cells: DataFrame, level: str) -> list:
 
 
 def _widen(
-    cells: DataFrame, unit: Sequence[str], level: str, levels: list, values: Sequence[str], absent: int | None = None
+    cells: DataFrame,
+    unit: Sequence[str],
+    level: str,
+    levels: list,
+    values: Sequence[str],
+    absent: int | None = None,
 ) -> DataFrame:
     """One row per unit, with a column `<value>_<n>` for each value at the n-th level."""
+
+    def at(each: object, name: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col(level) == each, F.col(name))), F.lit(absent))
+
     return cells.groupBy(*unit).agg(
-        *(
-            F.coalesce(F.max(F.when(F.col(level) == each, F.col(name))), F.lit(absent)).alias(f"{name}_{index}")
-            for name in values
-            for index, each in enumerate(levels)
-        )
+        *(at(each, name).alias(f"{name}_{index}") for name in values for index, each in enumerate(levels))
     )
 
 
@@ -147,7 +160,11 @@ def _level_systems(
     size = len(weights)
     names = [f"weight_{index}" for index in range(size)]
     units = units.withColumns({"problem": problem, **dict(zip(names, weights, strict=True))})
-    per_level = {"index": [F.lit(index) for index in range(size)], "own": list(map(F.col, names)), "residual": residuals}
+    per_level = {
+        "index": [F.lit(index) for index in range(size)],
+        "own": list(map(F.col, names)),
+        "residual": residuals,
+    }
     links = F.array([F.expr(f"sum(share * {name})") for name in names])
     sums = (
         _narrow(units, ["problem", *names], per_level)

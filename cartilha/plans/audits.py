@@ -20,7 +20,9 @@ def account_for_rows(results: DataFrame, targets: DataFrame, level: Level) -> Da
     """
 
     def cleaned_rows(rows: DataFrame, rules: CleaningRules, is_result: bool) -> DataFrame:
-        counted = standardise(rows, rules).groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+        counted = standardise(rows, rules).groupBy(*map(named, rows.columns)).agg(
+            F.count("*").alias("_copies")
+        )
         return counted.select(*level.key, "_copies", F.lit(is_result).alias("is_result"))
 
     def total(value: Column) -> Column:
@@ -38,7 +40,10 @@ def account_for_rows(results: DataFrame, targets: DataFrame, level: Level) -> Da
         )
 
     is_result = F.col("is_result")
-    both = [cleaned_rows(results, result_rules(level), True), cleaned_rows(targets, target_rules(level), False)]
+    both = [
+        cleaned_rows(results, result_rules(level), True),
+        cleaned_rows(targets, target_rules(level), False),
+    ]
     keys = union_all(both).groupBy(*level.key).agg(
         F.count_if(is_result).alias("results"),
         F.count_if(~is_result).alias("targets"),
@@ -109,7 +114,9 @@ def explain_target_matches(results: DataFrame, targets: DataFrame) -> DataFrame:
 def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every bronze row goes on the way to silver."""
     tables = read_tables(spark, data_dir, BRONZE_TABLES)
-    return union_all(account_for_rows(tables[level.results], tables[level.targets], level) for level in LEVELS)
+    return union_all(
+        account_for_rows(tables[level.results], tables[level.targets], level) for level in LEVELS
+    )
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ class CurrentResults:
 
     def catch_up(self, deliveries: Deliveries) -> list[date]:
         """Merge the deliveries that are not in the table yet, and say which those were."""
-        pending = [day for day, files in deliveries.items() if _TABLE in files and not self._table.has(str(day))]
+        pending = [
+            day for day, files in deliveries.items() if _TABLE in files and not self._table.has(str(day))
+        ]
         types = {**_KEY_TYPES, RATE: "double", MEAN_SCORE: "double"}
         for day in pending:
             self.merge(with_types(deliveries[day][_TABLE].read_fields(), types), day)
@@ -90,7 +92,8 @@ def scan_deliveries(
         records = with_types(deliveries[day][table].read_fields(), types)
         return records.select(F.lit(day).alias("data_entrega"), *map(quoted, types))
 
-    return union_all([nothing, *concurrently(spark, scan, [day for day in deliveries if table in deliveries[day]])])
+    days = [day for day, files in deliveries.items() if table in files]
+    return union_all([nothing, *concurrently(spark, scan, days)])
 
 
 def schema_drift(cells: DataFrame) -> DataFrame:

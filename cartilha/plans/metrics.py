@@ -166,7 +166,9 @@ def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _point(name: str, value: Column, unit: str = "Count") -> Column:
-    return F.struct(F.lit(name).alias("nome"), value.cast("double").alias("valor"), F.lit(unit).alias("unidade"))
+    return F.struct(
+        F.lit(name).alias("nome"), value.cast("double").alias("valor"), F.lit(unit).alias("unidade")
+    )
 
 
 def _table_and_day() -> list[Column]:

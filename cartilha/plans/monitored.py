@@ -30,7 +30,9 @@ log = logging.getLogger(__name__)
 _RUN_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 
-def run_monitored(lake: Lake, deliveries: Deliveries, namespace: str = metrics.DEFAULT_NAMESPACE) -> DataFrame:
+def run_monitored(
+    lake: Lake, deliveries: Deliveries, namespace: str = metrics.DEFAULT_NAMESPACE
+) -> DataFrame:
     """Run each delivery up to its quality report, publish its metrics and judge both alarms.
 
     Points are stamped with the start of their delivery's date, so that dates run together do not

@@ -35,7 +35,7 @@ from cartilha.operators.checks import (
 )
 from cartilha.operators.cleaning import column_family
 from cartilha.operators.joins import union_all
-from cartilha.operators.tuning import broadcast_if_small
+from cartilha.operators.skew import join_lookup
 from cartilha.plans.bronze import CURRENT_EDITION, lake_over_tables
 from cartilha.plans.silver import build_silver, run_silver
 from cartilha.runtime import concurrently
@@ -108,6 +108,7 @@ def flag_results(results: DataFrame, key: Sequence[str] = MUNICIPALITIES.key) ->
         .groupBy(*key)
         .agg((F.min("rate") < F.max("rate")).alias("conflito"))
         .where("conflito")
+        .dropna()
     )
     incomplete, outside = rate.isNull(), F.lit(False)
     for name in key:
@@ -115,7 +116,7 @@ def flag_results(results: DataFrame, key: Sequence[str] = MUNICIPALITIES.key) ->
     for bounds in RESULT_BOUNDS:
         outside |= bounds.excludes(as_number(results, bounds.column))
     flagged = results.withColumns({"incompleto": incomplete, "fora_da_faixa": outside})
-    return flagged.join(broadcast_if_small(disputed), list(key), "left").fillna({"conflito": False})
+    return join_lookup(flagged, disputed, key).fillna({"conflito": False})
 
 
 def run_screening(lake: Lake, day: date) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.functions.text import named
 from cartilha.literacy import (
     FINAL_TARGET,
     GAP,
@@ -23,8 +24,9 @@ from cartilha.literacy import (
     YEARLY_TARGETS,
     Level,
 )
-from cartilha.operators.cleaning import CleaningRules, clean, measure_columns
-from cartilha.operators.joins import join_null_safe, union_all
+from cartilha.operators.cleaning import CleaningRules, clean, measure_columns, standardise
+from cartilha.operators.joins import union_all
+from cartilha.operators.skew import frequent_keys, join_salted
 from cartilha.plans.bronze import CURRENT_EDITION, lake_over_tables
 from cartilha.runtime import concurrently
 from cartilha.sources.lake import Lake
@@ -70,30 +72,35 @@ def rules_by_table(level: Level) -> dict[str, CleaningRules]:
     return {level.results: result_rules(level), level.targets: target_rules(level)}
 
 
-def attach_targets(results: DataFrame, targets: DataFrame, level: Level) -> DataFrame:
-    """Left-join cleaned targets to cleaned results and add the gap to the 2030 target.
-
-    A target brings all its measures but its own rate. Rival targets for one key each give a row.
-    A result column that has the name of a target column gets the suffix `_resultado`.
-    """
-    brought = [name for name in measure_columns(targets, target_rules(level)) if name != RATE]
-    results = results.withColumnsRenamed({name: f"{name}_resultado" for name in brought})
-    joined = join_null_safe(results, targets.select(*level.key, *brought), level.key, "left")
-    return joined.withColumn(GAP, F.col(FINAL_TARGET) - F.col(RATE))
-
-
 def build_silver(
-    results: DataFrame, targets: DataFrame, level: Level, keys: Column | None = None
+    results: DataFrame,
+    targets: DataFrame,
+    level: Level,
+    keys: Column | None = None,
+    counters: Sequence[Observation] = (),
 ) -> DataFrame:
-    """The silver table of raw results and targets.
+    """Clean raw results and targets, left-join them and add the gap to the 2030 target.
+
+    A target brings all its measures but its own rate, and rival targets for one key each give a
+    row. A result column that has the name of a target column gets the suffix `_resultado`.
 
     `keys` is a condition on the cleaned key columns. It filters both inputs before they are
-    shuffled, which Spark cannot work out for a join that matches nulls.
+    shuffled, which Spark cannot work out for a join that matches nulls. Two `counters` observe
+    the number of distinct `rows` in the results and in the targets.
     """
-    sides = [clean(results, result_rules(level)), clean(targets, target_rules(level))]
+    sides = [standardise(results, result_rules(level)), standardise(targets, target_rules(level))]
     if keys is not None:
         sides = [side.where(keys) for side in sides]
-    return attach_targets(*sides, level)
+    frequent = frequent_keys(sides[0], level.key)
+    sides = [side.distinct() for side in sides]
+    for index, counter in enumerate(counters):
+        sides[index] = sides[index].observe(counter, F.count("*").alias("rows"))
+
+    results, targets = sides
+    brought = [name for name in measure_columns(targets, target_rules(level)) if name != RATE]
+    results = results.withColumnsRenamed({name: f"{name}_resultado" for name in brought})
+    joined = join_salted(results, targets.select(*level.key, *map(named, brought)), level.key, frequent)
+    return joined.withColumn(GAP, F.col(FINAL_TARGET) - F.col(RATE))
 
 
 def load_silver(
@@ -118,27 +125,18 @@ def run_silver(
     """
     origins = {level: lake.bronze.lineage(level.tables, bronze_date) for level in levels}
 
+    def is_done(level: Level) -> bool:
+        return resume and lake.silver.is_built_from(level.results, run_date, origins[level])
+
     def build(level: Level) -> SilverOutcome:
-        read = {table: lake.bronze.manifest(table, bronze_date).rows for table in level.tables}
-        cleaned = {
-            table: clean(lake.bronze.read(table, bronze_date), rules)
-            for table, rules in rules_by_table(level).items()
-        }
-        counters = {table: Observation() for table in level.tables}
-        sides = [cleaned[table].observe(counters[table], F.count("*").alias("rows")) for table in level.tables]
-        written = lake.silver.write(level.results, run_date, attach_targets(*sides, level), origins[level])
-        # Spark skips a join that has an empty side, and with it the counting on the way.
-        was_joined = all(read.values())
-        removed = {
-            table: read[table] - (counters[table].get["rows"] if was_joined else cleaned[table].count())
-            for table in level.tables
-        }
+        raw = [lake.bronze.read(table, bronze_date) for table in level.tables]
+        counters = [Observation() for _ in raw]
+        silver = build_silver(*raw, level, counters=counters)
+        written = lake.silver.write(level.results, run_date, silver, origins[level])
+        removed = _duplicates_removed(lake, level, bronze_date, counters)
         log.info("silver/%s: %d rows written, duplicates removed: %s", level.results, written.rows, removed)
         return SilverOutcome(level.results, written.rows, removed)
 
-    def is_done(level: Level) -> bool:
-        return resume and lake.silver.is_built_from(level.results, run_date, origins[level])
-
     return concurrently(lake.spark, build, [level for level in levels if not is_done(level)])
 
 
@@ -179,3 +177,17 @@ def silver_job(spark: SparkSession, data_dir: str, day: date = CURRENT_EDITION)
         F.min(GAP).alias("distancia_minima"),
         F.max(GAP).alias("distancia_maxima"),
     )
+
+
+def _duplicates_removed(
+    lake: Lake, level: Level, day: date, counters: Sequence[Observation]
+) -> dict[str, int]:
+    read = [lake.bronze.manifest(table, day).rows for table in level.tables]
+    if all(read):
+        kept = [counter.get["rows"] for counter in counters]
+    else:
+        # Spark skips a join that has an empty side, and with it the counting on the way.
+        kept = [
+            clean(lake.bronze.read(table, day), own).count() for table, own in rules_by_table(level).items()
+        ]
+    return {table: before - after for table, before, after in zip(level.tables, read, kept, strict=True)}

@@ -1,21 +1,24 @@
-WITH required(verificacao, place_column, ano, place, rede, rate) AS (
-    SELECT 'bronze_uf_completude', 'sigla_uf', ano, sigla_uf, rede::VARCHAR, taxa_alfabetizacao FROM uf
+WITH required(verificacao, place, total, present) AS (
+    SELECT 'bronze_uf_completude', 'sigla_uf', count(*),
+           [count(ano), count(sigla_uf), count(rede), count(taxa_alfabetizacao)]
+    FROM uf
     UNION ALL
-    SELECT 'bronze_municipio_completude', 'id_municipio', ano, id_municipio, rede, taxa_alfabetizacao
+    SELECT 'bronze_municipio_completude', 'id_municipio', count(*),
+           [count(ano), count(id_municipio), count(rede), count(taxa_alfabetizacao)]
     FROM municipio
     UNION ALL
-    SELECT 'silver_uf_completude', 'sigla_uf', ano, sigla_uf, rede, taxa_alfabetizacao
+    SELECT 'silver_uf_completude', 'sigla_uf', count(*),
+           [count(ano), count(sigla_uf), count(rede), count(taxa_alfabetizacao)]
     FROM ${silver_states}
     UNION ALL
-    SELECT 'silver_municipio_completude', 'id_municipio', ano, id_municipio, rede, taxa_alfabetizacao
+    SELECT 'silver_municipio_completude', 'id_municipio', count(*),
+           [count(ano), count(id_municipio), count(rede), count(taxa_alfabetizacao)]
     FROM ${silver_municipalities}
 ),
 findings(verificacao, coluna, violacoes, total) AS (
-    SELECT verificacao,
-           unnest(['ano', place_column, 'rede', 'taxa_alfabetizacao']),
-           count(*) - unnest([count(ano), count(place), count(rede), count(rate)]),
-           count(*)
-    FROM required GROUP BY verificacao, place_column
+    SELECT verificacao, unnest(['ano', place, 'rede', 'taxa_alfabetizacao']), total - unnest(present),
+           nullif(total, 0)
+    FROM required
     UNION ALL
     SELECT 'bronze_uf_duplicidade', '*', count(*) - count(DISTINCT (ano, sigla_uf, rede)), NULL FROM uf
     UNION ALL

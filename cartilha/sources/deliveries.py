@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.literacy import BRONZE_TABLES
-from cartilha.operators.tuning import with_costly_columns
+from cartilha.operators.projection import with_costly_columns
 from cartilha.runtime import shuffle_partitions, small_frame
 from cartilha.sources.csv_files import read_fields, with_types, without_null_token
 from cartilha.sources.files import Location
@@ -39,7 +39,9 @@ type Delivery = Mapping[str, DeliveredFile]
 type Deliveries = Mapping[date, Delivery]
 
 
-def folder_delivery(spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None) -> Delivery:
+def folder_delivery(
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
+) -> Delivery:
     """The files in one folder, by table. A file may also be a folder of parts with one header.
 
     Files are named after their table unless `file_names` says otherwise.
@@ -77,7 +79,9 @@ class Archive:
         """The deliveries, oldest first, read straight from the archive's records."""
         found = defaultdict(dict)
         for day, table, header, _ in self._files:
-            found[day][table] = DeliveredFile(f"archive:{table}/{day}", partial(self._fields, day, table, header))
+            found[day][table] = DeliveredFile(
+                f"archive:{table}/{day}", partial(self._fields, day, table, header)
+            )
         return dict(found)
 
     def restore(
@@ -102,7 +106,9 @@ class Archive:
                 tasks += parts
 
         file = ["data_entrega", "tabela"]
-        files = small_frame(spark, plan, "data_entrega date, tabela string, header string, first int, parts int")
+        files = small_frame(
+            spark, plan, "data_entrega date, tabela string, header string, first int, parts int"
+        )
         every_part = F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1))
         own_part = (F.col("first") + F.pmod(F.xxhash64("id_linha"), "parts")).cast("int")
         headers = files.select(*file, every_part, F.lit(False), "header")

@@ -160,11 +160,15 @@ class MergedTable:
         )
 
     def read(self) -> DataFrame:
-        """The merged rows. A filter on key columns reaches the files."""
         manifest = self._table.manifest()
-        if manifest is None:
+        is_merged = manifest is None or manifest.notes["is_merged"]
+        return self.read_unmerged() if is_merged else self._merge(self.read_unmerged())
+
+    def read_unmerged(self) -> DataFrame:
+        """The rows as they are stored, for a reader that needs a few keys and merges those itself."""
+        if self._table.manifest() is None:
             return small_frame(self._table.spark, [], self._schema)
-        return self._table.read() if manifest.notes["is_merged"] else self._merge(self._table.read())
+        return self._table.read()
 
 
 def _manifest_name(version: int) -> str:

@@ -109,7 +109,8 @@ class AlarmStates(Consumer):
         self._states = MergedTable(
             spark,
             f"{folder}/states",
-            "ambiente string, alarme string, hora timestamp, pontos long, valor double, estado string, batch long",
+            "ambiente string, alarme string, hora timestamp, pontos long, valor double, estado string, "
+            "batch long",
             lambda states: latest_per_key(states, ["ambiente", "alarme", "hora"], ["batch"]),
         )
 

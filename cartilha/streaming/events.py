@@ -17,7 +17,7 @@ from cartilha.functions.json_values import (
 from cartilha.functions.numbers import finite
 from cartilha.functions.times import from_iso_text, iso_text
 from cartilha.literacy import MEAN_SCORE, RATE
-from cartilha.operators.tuning import with_costly_columns
+from cartilha.operators.projection import with_costly_columns
 from cartilha.sources.tables import read_spread
 
 EVENT_TYPE = "novo_resultado_alfabetizacao"
@@ -27,7 +27,9 @@ PUPILS_TESTED = "total_alunos_avaliados"
 FOLDER = ("ano", "uf", "data")
 EVENT_KEY = (*FOLDER, "evento_id")
 
-MESSAGE_SCHEMA = "seq long, evento_id string, carimbo string, tipo_evento string, sigla_uf string, body string"
+MESSAGE_SCHEMA = (
+    "seq long, evento_id string, carimbo string, tipo_evento string, sigla_uf string, body string"
+)
 
 _DAY_LENGTH = len("yyyy-mm-dd")
 _SECOND_LENGTH = len("yyyy-mm-ddThh:mm:ss")

@@ -107,7 +107,9 @@ class EventStore(Consumer):
         The landed JSON is left as it is. Returns the compacted table.
         """
         current = self.deliveries(**folder).groupBy(*EVENT_KEY).agg(
-            F.max("seq").alias("seq"), F.max_by("evento", "seq").alias("evento"), F.count("*").alias("entregas")
+            F.max("seq").alias("seq"),
+            F.max_by("evento", "seq").alias("evento"),
+            F.count("*").alias("entregas"),
         )
         with overridden(self.spark, _MANY_FOLDERS):
             _to_records(current).write.partitionBy(*FOLDER).parquet(path)

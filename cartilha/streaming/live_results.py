@@ -1,6 +1,6 @@
 """Literacy rates kept current from the stream: by hour, as a ranking and as a table of results."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,16 +10,22 @@ from cartilha.functions.numbers import as_number
 from cartilha.functions.text import as_key_text, recode
 from cartilha.functions.times import utc_hour
 from cartilha.literacy import NETWORK_LABELS, RATE, STATES
+from cartilha.operators.joins import union_all
 from cartilha.operators.ordering import latest_per_key
+from cartilha.operators.skew import MAX_BROADCAST_ROWS
 from cartilha.runtime import cached, scratch_folder, small_frame
 from cartilha.sources.tables import read_table
 from cartilha.sources.versioned import MergedTable, VersionedTable
 from cartilha.streaming.consumers import Consumer, replay_messages
-from cartilha.streaming.events import EVENT_KEY, FOLDER, PUPILS_TESTED, valid_events
+from cartilha.streaming.events import EVENT_KEY, PUPILS_TESTED, valid_events
 
-# A batch that touches more days than this has all days recomputed instead of a list of them.
+# A batch that touches more days than this looks for earlier deliveries in all days.
 _MAX_LISTED_DAYS = 1000
 
+# An event whose rate times pupils is beyond this is summed apart from the others. Otherwise it
+# would swallow their last digits, and taking it back would not restore them.
+_LARGEST_USUAL_POINTS = 1e7
+
 # Weighted means that agree to this many decimals differ only by the order of a sum.
 _TIE_DECIMALS = 10
 
@@ -27,25 +33,25 @@ _TIE_DECIMALS = 10
 class HourlyRates(Consumer):
     """Pupil-weighted rates per state and UTC hour of event time.
 
-    A correction can replace any earlier event and move it to another hour, though never out of
-    the day that is part of its key. Each micro-batch therefore adds its readings to a narrow log
-    and recomputes the totals of the days it touched, so a replaced event leaves no trace.
+    Each micro-batch adds its events to running totals and takes back the deliveries they replace,
+    which may lie in another hour. Those are looked up in a narrow log of all readings, of which
+    only the days that the batch touches are read, so no event is too late.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        place = "ano long, uf string, data string, hora timestamp"
+        figures = "hora timestamp, alunos long, pontos double"
         self._readings = MergedTable(
             spark,
             f"{folder}/readings",
-            f"{place}, evento_id string, seq long, alunos long, pontos double",
+            f"ano long, uf string, data string, evento_id string, seq long, {figures}",
             self._newest_readings,
         )
         self._totals = MergedTable(
             spark,
             f"{folder}/totals",
-            f"{place}, eventos long, alunos long, pontos double, batch long",
-            self._newest_totals,
+            f"ano long, uf string, unusual double, eventos long, {figures}",
+            self._sum_totals,
         )
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
@@ -65,42 +71,63 @@ class HourlyRates(Consumer):
         return rates.withColumnRenamed("taxa", "taxa_ponderada")
 
     def _add(self, readings: DataFrame, batch_id: int) -> None:
-        # Sorted by day, the files' statistics let the filter below skip the other days.
-        with cached(readings.sortWithinPartitions("data")) as arrived:
+        with cached(self._newest_readings(readings)) as arrived:
+            # Totals go first: until the log has the batch, a retry finds the same changes again.
+            self._totals.add(self._changes(arrived, self._earlier_deliveries(arrived)), str(batch_id))
             self._readings.add(arrived, str(batch_id))
-            days = [row.data for row in arrived.select("data").distinct().take(_MAX_LISTED_DAYS + 1)]
-        current = self._readings.read()
-        if len(days) <= _MAX_LISTED_DAYS:
-            current = current.where(F.col("data").isin(days))
-        totals = current.groupBy(*FOLDER, "hora").agg(
-            F.count("alunos").alias("eventos"), F.try_sum("alunos").alias("alunos"), F.sum("pontos").alias("pontos")
-        )
-        self._totals.add(totals.withColumn("batch", F.lit(batch_id).cast("long")), str(batch_id))
+
+    def _earlier_deliveries(self, arrived: DataFrame) -> DataFrame:
+        logged, keys = self._readings.read_unmerged(), arrived.select(*EVENT_KEY)
+        per_day = dict(arrived.groupBy("data").count().take(_MAX_LISTED_DAYS + 1))
+        if len(per_day) <= _MAX_LISTED_DAYS:
+            logged = logged.where(F.col("data").isin(list(per_day)))
+            if sum(per_day.values()) <= MAX_BROADCAST_ROWS:
+                keys = F.broadcast(keys)
+        return logged.join(keys, list(EVENT_KEY), "left_semi")
+
+    def _changes(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Totals of plus each event's winning delivery now, and minus the one that won before."""
+
+        def winner(seq: str, sign: int) -> Column:
+            figures = [F.max_by(name, seq).alias(name) for name in ("hora", "alunos", "pontos")]
+            return F.struct(F.lit(sign).alias("eventos"), *figures)
+
+        deliveries = union_all([arrived, earlier.withColumn("earlier_seq", F.col("seq"))])
+        entries = F.array(winner("seq", 1), winner("earlier_seq", -1)).alias("entries")
+        signed = {
+            "unusual": F.when(F.abs("pontos") > _LARGEST_USUAL_POINTS, F.col("pontos")),
+            "alunos": F.col("eventos") * F.col("alunos"),
+            "pontos": F.col("eventos") * F.col("pontos"),
+        }
+        events = deliveries.groupBy(*EVENT_KEY).agg(entries).select("ano", "uf", F.inline("entries"))
+        return self._sum_totals(events.dropna(subset="alunos").withColumns(signed))
 
     def _weighted_rates(self, *group: str) -> DataFrame:
-        pupils = F.try_sum("alunos")
+        rate = F.sum("pontos") / F.try_sum("alunos")
         return (
             self._totals.read()
             .where(F.col("eventos") > 0)
             .groupBy(*group)
-            .agg(F.sum("eventos").alias("eventos"), pupils.alias("alunos"), (F.sum("pontos") / pupils).alias("taxa"))
+            .agg(F.sum("eventos").alias("eventos"), F.try_sum("alunos").alias("alunos"), rate.alias("taxa"))
         )
 
     @staticmethod
     def _newest_readings(readings: DataFrame) -> DataFrame:
-        day_first = ("data", "ano", "uf", "evento_id")
-        return latest_per_key(readings, day_first, ["seq"]).sortWithinPartitions("data")
+        """Sorted by day, so that the statistics of the log's files let a lookup skip other days."""
+        return latest_per_key(readings, EVENT_KEY, ["seq"]).sortWithinPartitions("data")
 
     @staticmethod
-    def _newest_totals(totals: DataFrame) -> DataFrame:
-        newest = F.max("batch").over(Window.partitionBy(*FOLDER))
-        return totals.withColumn("_keep", F.col("batch") == newest).where("_keep").drop("_keep")
+    def _sum_totals(totals: DataFrame) -> DataFrame:
+        sums = [F.try_sum(name).alias(name) for name in ("eventos", "alunos", "pontos")]
+        return totals.groupBy("ano", "uf", "hora", "unusual").agg(*sums)
 
 
 class LiveRanking(HourlyRates):
     """Each year's states ranked by their streamed rate, stored anew after every micro-batch."""
 
-    _SCHEMA = "ano long, uf string, eventos long, taxa double, ranking long, meta_2030 double, situacao string"
+    _SCHEMA = (
+        "ano long, uf string, eventos long, taxa double, ranking long, meta_2030 double, situacao string"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, state_targets: DataFrame):
         super().__init__(spark, folder)
@@ -149,7 +176,13 @@ class StateResults(Consumer):
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         results = valid_events(stream).select(
-            "ano", F.col("uf").alias("sigla_uf"), "rede", RATE, F.lit("fluxo").alias("origem"), "seq", "momento"
+            "ano",
+            F.col("uf").alias("sigla_uf"),
+            "rede",
+            RATE,
+            F.lit("fluxo").alias("origem"),
+            "seq",
+            "momento",
         )
         return results.writeStream.foreachBatch(self._add)
 
@@ -173,7 +206,9 @@ def stream_hourly_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history into a yearly ranking of states against their 2030 targets."""
-    ranking = LiveRanking(spark, scratch_folder(spark, "live-ranking"), read_table(spark, data_dir, STATES.targets))
+    ranking = LiveRanking(
+        spark, scratch_folder(spark, "live-ranking"), read_table(spark, data_dir, STATES.targets)
+    )
     replay_messages(spark, data_dir, ranking)
     return ranking.read()
 

@@ -51,7 +51,9 @@ class SlidingErrorRate(Consumer):
         super().__init__(spark, folder)
         self._step = f"{step_minutes} minutes"
         self._length = f"{step_minutes * steps} minutes"
-        self._counts = MergedTable(spark, f"{folder}/counts", f"step timestamp, {_COUNTS_SCHEMA}", self._merge)
+        self._counts = MergedTable(
+            spark, f"{folder}/counts", f"step timestamp, {_COUNTS_SCHEMA}", self._merge
+        )
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         tallies = _tallies(stream, F.window("recebido_em", self._step)["start"].alias("step"))
@@ -60,7 +62,9 @@ class SlidingErrorRate(Consumer):
     def read(self) -> DataFrame:
         windows = self._counts.read().groupBy(F.window("step", self._length, self._step)).agg(*_sums())
         rate = percent(F.col("processados"), F.col("recebidos"))
-        return windows.select(F.col("window.start").alias("inicio"), *_COUNTS, rate.alias("taxa_processamento"))
+        return windows.select(
+            F.col("window.start").alias("inicio"), *_COUNTS, rate.alias("taxa_processamento")
+        )
 
     def _add(self, tallies: DataFrame, batch_id: int) -> None:
         self._counts.add(self._merge(tallies), str(batch_id))

@@ -101,7 +101,9 @@ def routing_problems(events: DataFrame, states: DataFrame) -> DataFrame:
 
 def compare_with_batch(events: DataFrame, results: DataFrame) -> DataFrame:
     """Per year, state and network: the pupil-weighted rate of its events beside the published rate."""
-    readings = latest_per_key(events.select(*EVENT_KEY, "seq", "rede", RATE, PUPILS_TESTED), EVENT_KEY, ["seq"])
+    readings = latest_per_key(
+        events.select(*EVENT_KEY, "seq", "rede", RATE, PUPILS_TESTED), EVENT_KEY, ["seq"]
+    )
     pupils = F.col(PUPILS_TESTED).cast("double")
     streamed = (
         readings.where(F.col("rede").isNotNull() & F.col(RATE).isNotNull() & (pupils > 0))

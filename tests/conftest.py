@@ -11,6 +11,10 @@ from cartilha.sources.lake import Lake
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run every report on empty and odd tables")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session that makes small tests behave like large runs.

@@ -38,7 +38,12 @@ _ODD_VALUES = {
     "tempo_segundos": [math.nan, -1.0],
     "checks_total": [0, -1],
     "dimensoes": [[], [{"nome": "Tabela", "valor": None}], [None, {"nome": "Tabela", "valor": "uf"}]],
-    "body": ["", event(sigla_uf="", ano=-1), event(timestamp="1969-12-31T23:59:59"), event(taxa_alfabetizacao=0)],
+    "body": [
+        "",
+        event(sigla_uf="", ano=-1),
+        event(timestamp="1969-12-31T23:59:59"),
+        event(taxa_alfabetizacao=0),
+    ],
 }
 
 
@@ -48,16 +53,17 @@ def write_empty(source: str, folder: Path) -> str:
     return str(folder)
 
 
-def write_rough(source: str, folder: Path, seed: int = 0) -> str:
+def write_rough(source: str, folder: Path) -> str:
     """Add nulls and odd values, and make a third of every table copies of one row."""
-    chance = random.Random(seed)
     for name in (*BRONZE_TABLES, *SCHEMAS):
         table = pq.read_table(table_path(source, name))
         rows = table.to_pylist()
         if name in _REQUIRED:
             identity = None if name in _WITHOUT_ID else _REQUIRED[name][0]
             hot = [{**rows[0], identity: -number - 10} for number in range(len(rows) // 2)]
-            for row in rows:
+            for number, row in enumerate(rows):
+                # Rows that share an id are copies, and must stay so.
+                chance = random.Random(row.get(identity, number))
                 for field in table.schema:
                     if field.name != identity and chance.random() < 0.1:
                         row[field.name] = chance.choice(_alternatives(name, field) or [row[field.name]])

@@ -23,8 +23,14 @@ def test_a_tie_or_a_gap_ends_a_streak(spark):
 
 
 def test_need_is_ordered_by_rate_then_population_with_unknowns_last(spark):
-    raw = [(2024, town, 5, "30") for town in (1, 2, 3, 6)] + [(2023, 4, 5, "10"), (2024, 4, 5, "-"), (2024, 5, 2, "1")]
-    people = table(spark, "municipio_perfil", [(town, "x", size, *[None] * 5) for town, size in ((2, 10), (3, 20))])
+    raw = [(2024, town, 5, "30") for town in (1, 2, 3, 6)] + [
+        (2023, 4, 5, "10"),
+        (2024, 4, 5, "-"),
+        (2024, 5, 2, "1"),
+    ]
+    people = table(
+        spark, "municipio_perfil", [(town, "x", size, *[None] * 5) for town, size in ((2, 10), (3, 20))]
+    )
     goals = targets(spark, [(2020, 6, "2", None), (2020, None, "5", "80")])
     ordered = municipalities.prioritise_untargeted(results(spark, raw), goals, people).orderBy("prioridade")
     assert rows_of(ordered, "id_municipio", "ano") == [(4, 2023), (3, 2024), (2, 2024), (1, 2024), (5, None)]
@@ -32,8 +38,12 @@ def test_need_is_ordered_by_rate_then_population_with_unknowns_last(spark):
 
 def test_only_the_latest_edition_of_the_targets_counts(spark):
     goals = targets(spark, [(2025, 1, "5", "80"), (2027, 1, "Total", "> 80"), (2029, 1, "5", "40")])
-    attained = target_attainment(rates(spark, [(1, year, 60.0) for year in (2023, 2024, 2026, 2027, 2029, 2030)]), goals)
-    assert rows_of(attained.orderBy("ano"), "ano", "ano_edicao", "meta_2030", "atingiu", "ritmo_necessario") == [
+    attained = target_attainment(
+        rates(spark, [(1, year, 60.0) for year in (2023, 2024, 2026, 2027, 2029, 2030)]), goals
+    )
+    assert rows_of(
+        attained.orderBy("ano"), "ano", "ano_edicao", "meta_2030", "atingiu", "ritmo_necessario"
+    ) == [
         (2024, None, None, None, None),
         (2026, 2025, 80, None, 5),
         (2027, 2027, None, None, None),
@@ -47,7 +57,9 @@ def test_projections_are_limited_and_tolerate_rounding(spark):
     series = [(town, 2020 + n, start + n * slope) for town, (start, slope) in lines.items() for n in range(3)]
     goals = targets(spark, [(2024, 1, "5", "51.1"), (2023, 3, "5", "80"), (2024, 3, "5", "s/d")])
     projected = project_to_final_year(rates(spark, [*series, (4, 2020, 1.0), (4, 2021, 1.0)]), goals)
-    assert_same_rows(rows_of(projected), [(1, 3, 51.1, 51.1, False), (2, 3, 100, None, None), (3, 3, 40, 80, True)])
+    assert_same_rows(
+        rows_of(projected), [(1, 3, 51.1, 51.1, False), (2, 3, 100, None, None), (3, 3, 40, 80, True)]
+    )
 
 
 def test_an_unknown_state_has_its_own_region_and_zero_rates_have_no_gini(spark):
@@ -65,7 +77,11 @@ def test_only_present_pupils_with_a_score_on_the_scale_are_scored(spark):
     rows = table(spark, "aluno", [(number, 2024, 11, 1, *rest) for number, *rest in records])
     assert_same_rows(
         rows_of(pupils.literacy_indicator(rows).drop("ano", "id_municipio")),
-        [("2", 3, 2, 1, 50, 621.5, 200 / 3), ("?", 3, 0, 0, None, None, 0), ("Total", 6, 2, 1, 50, 621.5, 100 / 3)],
+        [
+            ("2", 3, 2, 1, 50, 621.5, 200 / 3),
+            ("?", 3, 0, 0, None, None, 0),
+            ("Total", 6, 2, 1, 50, 621.5, 100 / 3),
+        ],
     )
 
 

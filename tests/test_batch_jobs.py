@@ -31,7 +31,9 @@ def ingest(lake, folder, tables=BRONZE_TABLES):
 def test_every_archived_delivery_is_ingested(spark, data_dir):
     report = bronze_ingest_job(spark, data_dir)
     assert_same_table(report.drop("tamanho_bytes").toArrow(), run_sql(data_dir, "FROM ${delivered_files}"))
-    assert all(size > 0 if loaded else size is None for loaded, size in rows_of(report, "sucesso", "tamanho_bytes"))
+    assert all(
+        size > 0 if loaded else size is None for loaded, size in rows_of(report, "sucesso", "tamanho_bytes")
+    )
 
 
 def test_the_manifests_describe_the_archive(spark, small_data_dir):
@@ -70,7 +72,9 @@ def test_an_unreadable_file_aborts_the_run(lake, tmp_path):
 def test_bronze_keeps_values_that_do_not_fit_their_column(lake, tmp_path):
     folder = write_delivery(tmp_path, municipio="ano,id_municipio,rede,extra\n2024,s/n,5,007\n2024,11,,NA\n")
     ingest(lake, folder, ["municipio"])
-    assert_same_rows(rows_of(lake.bronze.read("municipio", DAY)), [(2024, "s/n", 5, "007"), (2024, "11", None, None)])
+    assert_same_rows(
+        rows_of(lake.bronze.read("municipio", DAY)), [(2024, "s/n", 5, "007"), (2024, "11", None, None)]
+    )
 
 
 def test_a_stopped_run_resumes_without_redoing_what_is_complete(lake, tmp_path):
@@ -131,7 +135,13 @@ def test_the_quality_report_is_stored_with_its_time_and_examples(lake, tmp_path)
 
 def test_screening_puts_every_row_on_exactly_one_side(spark, lake):
     fine = [(2024, 1, 5, "50"), (2024, 1, 5, "5e1"), (2024, 1, 5, "50")]
-    bad = [(2024, 2, 5, "10"), (2024, 2, 5, "101"), (2024, 2, 5, "s/d"), (2024, None, 5, "1"), (2024, None, 5, "2")]
+    bad = [
+        (2024, 2, 5, "10"),
+        (2024, 2, 5, "101"),
+        (2024, 2, 5, "s/d"),
+        (2024, None, 5, "1"),
+        (2024, None, 5, "2"),
+    ]
     lake.bronze.write("municipio", DAY, results(spark, fine + bad), "test")
     assert_same_rows(
         rows_of(run_screening(lake, DAY), "taxa_alfabetizacao", "incompleto", "fora_da_faixa", "conflito"),

@@ -75,7 +75,9 @@ def test_range_report(spark):
 
 
 def test_distinct_keys_are_text(spark):
-    assert_same_rows(rows_of(distinct_keys(column(spark, [5.0, 5.0, None], "double"), "v")), [("5",), (None,)])
+    assert_same_rows(
+        rows_of(distinct_keys(column(spark, [5.0, 5.0, None], "double"), "v")), [("5",), (None,)]
+    )
 
 
 def test_profiles_tell_missing_values_from_junk(spark):

@@ -1,6 +1,7 @@
 """Consumers across batches, restarts and repeated batches. All messages are made up."""
 
 from datetime import timedelta
+from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cartilha.plans.metrics import CHECKS_FAILED, INGESTION_SUCCEEDED
 from cartilha.sources.append_log import AppendLog
-from cartilha.sources.tables import table_path
+from cartilha.sources.tables import SCHEMAS, table_path
+from cartilha.sources.versioned import MergedTable
 from cartilha.streaming.alerts import AlarmStates, DropAlerts
 from cartilha.streaming.consumers import drain, replay_messages
 from cartilha.streaming.landing import EventLog, Quarantine
@@ -53,9 +55,13 @@ def test_no_message_is_lost_or_doubled(spark, consume, make, expected):
 
 
 def test_a_delivered_batch_may_span_micro_batches(spark, consume):
-    counts = consume(BatchCounts, messages(spark, {4: event(), 1: "{"}), messages(spark, {2: event(), 5: "{"}))
+    counts = consume(
+        BatchCounts, messages(spark, {4: event(), 1: "{"}), messages(spark, {2: event(), 5: "{"})
+    )
     minutes = (F.unix_seconds("concluido_em") - NOON.timestamp()) / 60
-    assert_same_rows(rows_of(counts.withColumn("concluido_em", minutes)), [(0, 3, 2, 1, 4.0), (1, 1, 0, 1, 5.0)])
+    assert_same_rows(
+        rows_of(counts.withColumn("concluido_em", minutes)), [(0, 3, 2, 1, 4.0), (1, 1, 0, 1, 5.0)]
+    )
 
 
 def test_each_message_falls_into_four_windows_however_late(spark, consume):
@@ -93,10 +99,17 @@ def test_a_replaced_event_leaves_no_trace_in_the_hourly_rates(spark, consume):
 
 
 def test_the_live_ranking_follows_corrections_and_sees_true_ties(spark, consume):
-    goals = targets(spark, [(2024, "AA", "Total", "80"), (2024, "AA", "5", "70"), (2024, "BB", "2", "99")], STATE)
+    goals = targets(
+        spark, [(2024, "AA", "Total", "80"), (2024, "AA", "5", "70"), (2024, "BB", "2", "99")], STATE
+    )
     first = {1: reading("a", 90), 2: reading("b", 57.3, sigla_uf="BB", total_alunos_avaliados=3)}
-    second = {3: reading("a", 30), 4: reading("c", 57.3, sigla_uf="CC", total_alunos_avaliados=1174, timestamp="?")}
-    ranking = consume(lambda *place: LiveRanking(*place, goals), messages(spark, first), messages(spark, second))
+    second = {
+        3: reading("a", 30),
+        4: reading("c", 57.3, sigla_uf="CC", total_alunos_avaliados=1174, timestamp="?"),
+    }
+    ranking = consume(
+        lambda *place: LiveRanking(*place, goals), messages(spark, first), messages(spark, second)
+    )
     assert_same_rows(
         rows_of(ranking, "uf", "eventos", "ranking", "meta_2030", "situacao"),
         [("AA", 1, 3, 80.0, "Crítico"), ("BB", 1, 1, None, "No caminho"), ("CC", 1, 1, None, "No caminho")],
@@ -106,23 +119,44 @@ def test_the_live_ranking_follows_corrections_and_sees_true_ties(spark, consume)
 def test_an_older_event_never_replaces_a_newer_result(spark, consume):
     def seeded(*place):
         consumer = StateResults(*place)
-        raw = [(2024, "AA", 2, "1"), (2024, "AA", 4, "2"), (2024, "AA", 4, "3"), (2024, "AA", 5, "-"), (2024, None, 5, "1")]
+        raw = [
+            (2024, "AA", 2, "1"),
+            (2024, "AA", 4, "2"),
+            (2024, "AA", 4, "3"),
+            (2024, "AA", 5, "-"),
+            (2024, None, 5, "1"),
+        ]
         consumer.seed(results(spark, raw, STATE))
         return consumer
 
     first = {1: reading("a", 10), 2: reading("b", 20)}
-    second = {3: reading("c", 30, timestamp="2026-08-11T09:59:59"), 4: reading("d", "40"), 5: reading("e", 50, rede="x")}
+    second = {
+        3: reading("c", 30, timestamp="2026-08-11T09:59:59"),
+        4: reading("d", "40"),
+        5: reading("e", 50, rede="x"),
+    }
     assert_same_rows(
         rows_of(consume(seeded, messages(spark, first), messages(spark, second)).drop("ano", "sigla_uf")),
-        [("Municipal", 20.0, "fluxo", 2), ("4", 3.0, "lote", None), ("Total", None, "lote", None), ("x", 50.0, "fluxo", 5)],
+        [
+            ("Municipal", 20.0, "fluxo", 2),
+            ("4", 3.0, "lote", None),
+            ("Total", None, "lote", None),
+            ("x", 50.0, "fluxo", 5),
+        ],
     )
 
 
 @pytest.mark.parametrize("cuts", [(0, 9), (0, 1, 4, 9)])
 def test_drop_alerts_do_not_depend_on_where_batches_end(spark, consume, cuts):
-    bodies = [reading("a", 80), reading("b", 61), reading("a", 80), reading("c", 10, rede="Estadual"), reading("d", 60)]
+    bodies = [
+        reading("a", 80),
+        reading("b", 61),
+        reading("a", 80),
+        reading("c", 10, rede="Estadual"),
+        reading("d", 60),
+    ]
     bodies += [reading("b", 61), reading("e", None), reading("f", 41.5), reading("g", 5)]
-    batches = [{seq: bodies[seq] for seq in range(start, end)} for start, end in zip(cuts, cuts[1:], strict=False)]
+    batches = [{seq: bodies[seq] for seq in range(start, end)} for start, end in pairwise(cuts)]
     alerts = consume(DropAlerts, *(messages(spark, batch) for batch in batches))
     assert_same_rows(rows_of(alerts, "seq", "seq_anterior", "queda"), [(1, 0, 19.0), (8, 7, 36.5)])
 
@@ -130,7 +164,9 @@ def test_drop_alerts_do_not_depend_on_where_batches_end(spark, consume, cuts):
 @pytest.mark.parametrize(("lateness", "old_hour"), [(None, (2, 1.0, "ALARM")), ("1 hour", (1, 0.5, "OK"))])
 def test_a_late_point_revises_its_hour_unless_that_was_closed(spark, consume, lateness, old_hour):
     def points(*rows):
-        return table(spark, "metricas", [("n", *row[:2], "Count", NOON + timedelta(days=row[2]), None) for row in rows])
+        return table(
+            spark, "metricas", [("n", *row[:2], "Count", NOON + timedelta(days=row[2]), None) for row in rows]
+        )
 
     states = consume(
         lambda *place: AlarmStates(*place, lateness=lateness),
@@ -138,7 +174,10 @@ def test_a_late_point_revises_its_hour_unless_that_was_closed(spark, consume, la
         points((CHECKS_FAILED, 0.5, 0), (INGESTION_SUCCEEDED, 0, 400), ("other", 0, 400)),
     )
     assert_same_rows(
-        rows_of(states, "alarme", "pontos", "valor", "estado"), [("qualidade", *old_hour), ("ingestao", 2, 0.0, "ALARM")]
+        rows_of(states, "alarme", "pontos", "valor", "estado"), [
+            ("qualidade", *old_hour),
+            ("ingestao", 2, 0.0, "ALARM"),
+        ]
     )
 
 
@@ -155,3 +194,28 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     assert sorted(row.seq for row in rejects.read().collect()) == list(range(0, 60, 3))
     batches = list(tmp_path.glob("rejects/checkpoint/sources/0/[0-9]*"))
     assert len(batches) >= 3 and all("mensagens.parquet" in batch.read_text() for batch in batches)
+
+
+@pytest.mark.parametrize(
+    ("make", "column", "expected"), [(HourlyRates, "taxa_ponderada", 10), (DropAlerts, "queda", 80)]
+)
+def test_a_stop_between_a_batchs_two_tables_does_no_harm(
+    spark, tmp_path, monkeypatch, make, column, expected
+):
+    add, calls = MergedTable.add, count(1)
+
+    def fail_the_fourth_time(*arguments):
+        if next(calls) == 4:
+            raise OSError("storage is away")
+        add(*arguments)
+
+    monkeypatch.setattr(MergedTable, "add", fail_the_fourth_time)
+    queue = AppendLog(spark, str(tmp_path / "queue"), SCHEMAS["mensagens"])
+    consumer = make(spark, str(tmp_path / "consumer"))
+    queue.append(messages(spark, {1: reading("a", 90)}))
+    drain([consumer], queue.stream())
+    queue.append(messages(spark, {2: reading("a", 10)}))
+    with pytest.raises(StreamingQueryException, match="storage is away"):
+        drain([consumer], queue.stream())
+    drain([consumer], queue.stream())
+    assert rows_of(consumer.read(), column) == [(expected,)]

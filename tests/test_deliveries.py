@@ -109,7 +109,12 @@ def test_changes_between_dates(revisions):
 def test_versions_over_dates(revisions):
     assert_same_rows(
         rows_of(versions_over_dates(*revisions)),
-        [("back", 1, 1.0, D1, D2), ("back", 2, 1.0, D3, None), ("late", 1, None, D1, D3), ("late", 2, 2.0, D3, D4)],
+        [
+            ("back", 1, 1.0, D1, D2),
+            ("back", 2, 1.0, D3, None),
+            ("late", 1, None, D1, D3),
+            ("late", 2, 2.0, D3, D4),
+        ],
     )
 
 
@@ -129,7 +134,9 @@ def test_the_newest_delivery_wins_in_whatever_order_they_are_merged(spark, tmp_p
 
 
 def test_snapshots_in_force(spark, lake):
-    lake.bronze.write("t", D2, small_frame(spark, [("10",), ("20",), ("s/d",)], "taxa_alfabetizacao string"), "test")
+    lake.bronze.write(
+        "t", D2, small_frame(spark, [("10",), ("20",), ("s/d",)], "taxa_alfabetizacao string"), "test"
+    )
     lake.bronze.write("t", D4, spark.range(0), "test")
     assert_same_rows(
         rows_of(describe_as_of(lake.bronze, ["t"], [D1, D3, D4]).drop("tabela")),

@@ -38,7 +38,9 @@ def assert_rank_error(estimates, groups, percentiles, allowed):
 
 def test_score_quantiles(spark, data_dir):
     members = "SELECT ano, unnest([coalesce(cod_uf, '?'), '*']) AS area, proficiencia FROM ${scored_pupils}"
-    groups = run_sql(data_dir, f'SELECT ano, area, list(proficiencia) AS "all" FROM ({members}) GROUP BY 1, 2')
+    groups = run_sql(
+        data_dir, f'SELECT ano, area, list(proficiencia) AS "all" FROM ({members}) GROUP BY 1, 2'
+    )
     assert_rank_error(approx_score_quantiles(spark, data_dir), groups, (10, 25, 50, 75, 90), 0.005)
 
 
@@ -66,7 +68,7 @@ def test_distinct_event_ids(spark, data_dir):
 
 def test_the_audit_sample_has_exact_quotas_and_no_bias(spark, data_dir, scored):
     strata = ["ano", "cod_uf", "rede"]
-    sample = measurement.stratified_audit_sample(spark, data_dir).toArrow().to_pandas().sort_values("id_aluno")
+    sample = measurement.stratified_audit_sample(spark, data_dir).orderBy("id_aluno").toPandas()
     sizes = scored.groupby(strata, dropna=False).size()
     drawn = sample.groupby(strata, dropna=False)
     assert drawn.size().tolist() == np.ceil(sizes / 100).tolist()
@@ -75,7 +77,9 @@ def test_the_audit_sample_has_exact_quotas_and_no_bias(spark, data_dir, scored):
     for order in (["id_aluno"], ["proficiencia", "id_aluno"]):
         ordered = scored.sort_values(order).groupby(strata, dropna=False)
         position = (ordered.cumcount() + 0.5) / ordered.id_aluno.transform("size")
-        assert abs(position[scored.id_aluno.isin(sample.id_aluno)].mean() - 0.5) < 1.5 / math.sqrt(len(sample))
+        assert abs(
+            position[scored.id_aluno.isin(sample.id_aluno)].mean() - 0.5
+        ) < 1.5 / math.sqrt(len(sample))
 
 
 @pytest.mark.parametrize("draw", [measurement.audit_sample, measurement.state_rate_errors])
@@ -142,7 +146,9 @@ def test_filled_years_equal_a_dense_least_squares_fit(spark, small_data_dir):
 
 
 def test_estimates_are_limited_and_survive_unlinked_years(spark):
-    filled = series.estimate_all_years(rates(spark, [(1, 2020, 10.0), (1, 2021, 60.0), (2, 2020, 90.0), (3, 2030, 5.0)]))
+    filled = series.estimate_all_years(
+        rates(spark, [(1, 2020, 10.0), (1, 2021, 60.0), (2, 2020, 90.0), (3, 2030, 5.0)])
+    )
     estimates = {(town, year): estimate for town, year, _, estimate in rows_of(filled)}
     assert len(estimates) == 9 and all(0 <= estimate <= 100 for estimate in estimates.values())
     assert (estimates[2, 2021], estimates[3, 2030]) == (100, 5)
@@ -198,4 +204,6 @@ def test_no_fall_is_unusual_when_most_changes_are_equal(spark):
     changes = [("uf", str(n), 2023, change) for n, change in enumerate([1, 1, 1, -50])]
     changes += [("uf", str(n), 2024, change) for n, change in enumerate([20, 21, 22, 23, 1, -1])]
     rows = small_frame(spark, changes, "nivel string, entidade string, ano long, variacao double")
-    assert rows_of(series.unusual_falls(rows), "ano", "variacao", "mediana", "desvio") == [(2024, -1, 20.5, 2)]
+    assert rows_of(
+        series.unusual_falls(rows), "ano", "variacao", "mediana", "desvio"
+    ) == [(2024, -1, 20.5, 2)]

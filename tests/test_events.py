@@ -12,7 +12,13 @@ from cartilha.sources.tables import table_path
 from cartilha.streaming.consumers import replay
 from cartilha.streaming.events import encode_events, inspect_messages, valid_events
 from cartilha.streaming.landing import event_store, quarantine
-from cartilha.streaming.publishing import Publication, message_queue, publish_events, publish_results, run_landing
+from cartilha.streaming.publishing import (
+    Publication,
+    message_queue,
+    publish_events,
+    publish_results,
+    run_landing,
+)
 from cartilha.streaming.traffic import lateness
 from tests.builders import ABSENT, NOON, event, messages, table
 from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
@@ -41,7 +47,10 @@ def test_the_first_failed_test_is_the_reason(spark):
         '{"evento_id": "", "timestamp": "", "dados": "{}"}': "dados",
         '{"evento_id": "", "timestamp": "", "dados": {}}': "sigla_uf",
         event(sigla_uf=None, ano=None): "sigla_uf",
-        **{event(ano=year): "ano" for year in (None, ABSENT, 2024.0, True, "-1", " 2024", "2024\n", "", 2**63)},
+        **{
+            event(ano=year): "ano"
+            for year in (None, ABSENT, 2024.0, True, "-1", " 2024", "2024\n", "", 2**63)
+        },
         **{event(ano=year): None for year in (2024, -1, "02024")},
         event("", "", sigla_uf="", taxa_alfabetizacao=[1]): None,
     }
@@ -104,14 +113,28 @@ def test_the_last_delivery_wins_within_its_own_day(lake):
         rows_of(store.read(), "data", "seq", "evento"),
         [("2026-08-11", 2, bodies[1]), ("2026-08-12", 3, bodies[2]), ("2020-01-01", 4, late)],
     )
-    assert_same_rows(rows_of(rejects.read(), "seq", "motivo"), [(5, "json"), (6, "sigla_uf"), (7, "timestamp")])
+    assert_same_rows(
+        rows_of(rejects.read(), "seq", "motivo"), [(5, "json"), (6, "sigla_uf"), (7, "timestamp")]
+    )
     (file,) = Path(store.folder).glob("events/ano=2024/uf=AA/data=2020-01-01/*.json")
     assert json.loads(file.read_text(encoding="utf-8"))["evento"] == late
     assert rows_of(store.read(ano=2024, uf="AA", data="2026-08-12"), "seq") == [(3,)]
 
 
 def test_any_text_can_be_a_state_or_a_day(lake, tmp_path):
-    states = ["", " ", "aa", "AA ", "AA_", "../x", "a=b/c", "ã✓", "x" * 1000, "__HIVE_DEFAULT_PARTITION__", "\0"]
+    states = [
+        "",
+        " ",
+        "aa",
+        "AA ",
+        "AA_",
+        "../x",
+        "a=b/c",
+        "ã✓",
+        "x" * 1000,
+        "__HIVE_DEFAULT_PARTITION__",
+        "\0",
+    ]
     store, _ = land(lake, {seq: event(timestamp=state, sigla_uf=state) for seq, state in enumerate(states)})
     expected = [(state, state[:10]) for state in states]
     assert_same_rows(rows_of(store.read(), "uf", "data"), expected)
@@ -161,6 +184,8 @@ def test_sent_and_processed_are_reconciled_across_runs(spark, lake, tmp_path):
 def test_the_limits_of_lateness_are_inclusive(spark):
     clocks = ["11T12:00:00.000001", "11T12:00:00", "11T11:59:00", "11T11:58:59.999999", "11T11:00:00"]
     clocks += ["10T12:00:00", "10T11:59:59.999999", "11"]
-    rows = [(seq, 0, NOON, event(timestamp=f"2026-08-{clock}"), None, None) for seq, clock in enumerate(clocks)]
+    rows = [
+        (seq, 0, NOON, event(timestamp=f"2026-08-{clock}"), None, None) for seq, clock in enumerate(clocks)
+    ]
     counts = lateness(valid_events(table(spark, "mensagens", rows)))
     assert rows_of(counts.drop("uf", "dia")) == [(8, 1, 1, 2, 2, 1, 1)]

@@ -53,7 +53,11 @@ def test_percentages_of_nothing(spark):
 
 def test_networks_are_recoded_on_exact_matches_only(spark):
     unchanged = ["4", "total", "Total ", "5.0", "Pu\N{COMBINING ACUTE ACCENT}blica", None]
-    expected = {"0": "Nao Identificada", "5": "Total", "Pública": "Publica"} | {each: each for each in unchanged}
+    expected = {
+        "0": "Nao Identificada",
+        "5": "Total",
+        "Pública": "Publica",
+    } | {each: each for each in unchanged}
     assert evaluate(spark, lambda code: text.recode(code, NETWORK_LABELS), expected) == expected
 
 

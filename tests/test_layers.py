@@ -31,7 +31,9 @@ def states(spark):
     }
     raw = [(2023, state, 5, before) for state, (before, _, _) in figures.items() if before]
     raw += [(2024, state, 5, after) for state, (_, after, _) in figures.items()] + [(2024, "SE", 2, "99")]
-    goals = [(2024, state, "Pública" if state == "RS" else "5", goal) for state, (*_, goal) in figures.items()]
+    goals = [
+        (2024, state, "Pública" if state == "RS" else "5", goal) for state, (*_, goal) in figures.items()
+    ]
     return build_silver(results(spark, raw, STATE), targets(spark, goals, STATE), STATES)
 
 
@@ -50,7 +52,11 @@ def test_rows_merge_when_cleaning_makes_them_equal(spark):
     )
     assert_same_rows(
         rows_of(clean(raw, result_rules(MUNICIPALITIES))),
-        [(2024, "11", "Total", 57.3, 0.0, "x"), (2024, "11", "Total", 57.3, 0.0, "y"), (2024, None, None, None, 1.0, None)],
+        [
+            (2024, "11", "Total", 57.3, 0.0, "x"),
+            (2024, "11", "Total", 57.3, 0.0, "y"),
+            (2024, None, None, None, 1.0, None),
+        ],
     )
 
 
@@ -69,10 +75,17 @@ def test_cleaning_twice_changes_nothing(spark, small_data_dir, table, rules):
 
 def test_null_keys_match_and_rival_targets_multiply(spark):
     raw = results(spark, [(2024, None, 5, "10"), (2024, 1, 5, "20"), (2024, 2, 5, "30")])
-    goals = targets(spark, [(2024, None, "Total", "80"), (2024, 1, "5", "70"), (2024, 1, "5", "90"), (2024, 3, "5", "1")])
+    goals = targets(
+        spark, [(2024, None, "Total", "80"), (2024, 1, "5", "70"), (2024, 1, "5", "90"), (2024, 3, "5", "1")]
+    )
     silver = build_silver(raw.withColumn("percentual_participacao", F.lit("own")), goals, MUNICIPALITIES)
     assert_same_rows(
-        rows_of(silver, "id_municipio", "distancia_meta_2030"), [(None, 70.0), ("1", 50.0), ("1", 70.0), ("2", None)]
+        rows_of(silver, "id_municipio", "distancia_meta_2030"), [
+            (None, 70.0),
+            ("1", 50.0),
+            ("1", 70.0),
+            ("2", None),
+        ]
     )
     assert {"percentual_participacao", "percentual_participacao_resultado"} <= set(silver.columns)
 
@@ -93,7 +106,9 @@ def test_ranking(states):
 
 
 def test_evolution(states):
-    assert rows_of(gold.compare_years(states), "sigla_uf", "variacao_pontos", "variacao_percentual", "tendencia") == [
+    assert rows_of(
+        gold.compare_years(states), "sigla_uf", "variacao_pontos", "variacao_percentual", "tendencia"
+    ) == [
         ("MG", 60, None, "Avançou"),
         ("BA", 8, 25, "Avançou"),
         ("CE", 5, 6.25, "Avançou"),

@@ -51,7 +51,14 @@ def test_factors_and_regional_gaps_equal_a_dense_fit(spark, data_dir, profiled):
     assert_same_rows(
         rows_of(factors.explain_regional_gap(spark, data_dir)),
         [
-            (region, len(own), own.taxa.mean(), own.offset.mean(), own.fitted.mean(), (own.offset - own.fitted).mean())
+            (
+                region,
+                len(own),
+                own.taxa.mean(),
+                own.offset.mean(),
+                own.fitted.mean(),
+                (own.offset - own.fitted).mean(),
+            )
             for region, own in known.groupby("regiao")
         ],
     )
@@ -63,25 +70,44 @@ def test_factors_and_regional_gaps_equal_a_dense_fit(spark, data_dir, profiled):
 def test_a_fit_that_is_not_unique_gives_no_rows(spark, flaw):
     rows = spark.range(50).withColumns({name: F.rand(seed) for seed, name in enumerate([*FACTORS, "taxa"])})
     assert factors.rank_factors(rows).count() == 5
-    assert factors.rank_factors(rows.withColumns({name: F.expr(text) for name, text in flaw.items()})).count() == 0
+    assert factors.rank_factors(
+        rows.withColumns({name: F.expr(text) for name, text in flaw.items()})
+    ).count() == 0
 
 
 def test_a_planted_effect_of_spending_is_recovered(spark):
     random = np.random.default_rng(0)
-    profiles = [(1100 + n, "x", 1, *random.uniform(1, 9, 3), 1000.0 + 10 * n, random.uniform(10, 30)) for n in range(200)]
+    profiles = [
+        (1100 + n, "x", 1, *random.uniform(1, 9, 3), 1000.0 + 10 * n, random.uniform(10, 30))
+        for n in range(200)
+    ]
     published = small_frame(
         spark,
-        [(2024, town, 5, str(600 + 0.05 * spending + 3 * income)) for town, _, _, income, _, _, spending, _ in profiles],
+        [
+            (2024, town, 5, str(600 + 0.05 * spending + 3 * income))
+            for town, _, _, income, _, _, spending, _ in profiles
+        ],
         "ano long, id_municipio long, rede long, media_portugues string",
     )
     scores = [(1100, 739), (1100, 737), (1100, 800), (1100, 600), (1200, 734), (1200, 732), (9900, 735)]
-    records = table(spark, "aluno", [(n, 2024, town, 1, 2, True, score) for n, (town, score) in enumerate(scores)])
+    records = table(
+        spark, "aluno", [(n, 2024, town, 1, 2, True, score) for n, (town, score) in enumerate(scores)]
+    )
     states = table(spark, "estados", [("11", "AA", "A", "Norte"), ("12", "BB", "B", "Sul")])
 
-    impacts = factors.intervention_impacts(published, table(spark, "municipio_perfil", profiles), records, states)
+    impacts = factors.intervention_impacts(
+        published, table(spark, "municipio_perfil", profiles), records, states
+    )
     is_spending = F.col("intervencao") == "gasto_mais_10pct"
     assert_same_rows(
-        rows_of(impacts.where(is_spending), "regiao", "ganho_proficiencia", "taxa_atual", "taxa_projetada", "prioridade"),
+        rows_of(
+            impacts.where(is_spending),
+            "regiao",
+            "ganho_proficiencia",
+            "taxa_atual",
+            "taxa_projetada",
+            "prioridade",
+        ),
         [("?", 9.975, 0, 100, 1), ("Sul", 10, 0, 50, 2), ("Norte", 5, 25, 50, 3)],
     )
     assert set(rows_of(impacts.where(~is_spending), "novos_alfabetizados")) == {(0,)}
@@ -110,7 +136,7 @@ def test_vulnerability_groups_are_as_tight_as_converged_k_means(spark, data_dir,
     columns = ["taxa", *similarity.VULNERABILITY_FACTORS]
     known = profiled.dropna(subset=columns)
     points = standardised(known[columns])
-    found = similarity.cluster_vulnerability(spark, data_dir).toArrow().to_pandas().sort_values("id_municipio")
+    found = similarity.cluster_vulnerability(spark, data_dir).orderBy("id_municipio").toPandas()
     assert found.id_municipio.tolist() == known.id_municipio.tolist()
     assert found.groupby("grupo").taxa.mean().sort_values().index.tolist() == [1, 2, 3, 4]
 
@@ -131,7 +157,13 @@ def test_groups_do_not_depend_on_the_order_of_rows(spark, data_dir, tmp_path):
     profiles = read_table(spark, data_dir, "municipio_perfil")
     rows = factors.profiled_rates(load_rates(spark, data_dir), profiles, similarity.VULNERABILITY_FACTORS)
     runs = [
-        dict(rows_of(similarity.group_by_vulnerability(each, VersionedTable(spark, str(tmp_path))), "id_municipio", "grupo"))
+        dict(
+            rows_of(
+                similarity.group_by_vulnerability(each, VersionedTable(spark, str(tmp_path))),
+                "id_municipio",
+                "grupo",
+            )
+        )
         for each in (rows, rows.repartition(7).sortWithinPartitions("taxa"))
     ]
     assert runs[0] == runs[1]
@@ -141,16 +173,23 @@ def test_two_distinct_points_make_two_groups_with_stored_centres(spark, tmp_path
     columns = {"taxa": F.when(F.col("id") < 3, 80.0).otherwise(20.0)}
     columns |= dict.fromkeys(similarity.VULNERABILITY_FACTORS, F.lit(7.0))
     centres = VersionedTable(spark, str(tmp_path))
-    groups = similarity.group_by_vulnerability(spark.range(10).withColumns(columns).toDF("id_municipio", *columns), centres)
+    groups = similarity.group_by_vulnerability(
+        spark.range(10).withColumns(columns).toDF("id_municipio", *columns), centres
+    )
     assert_same_rows(set(rows_of(groups, "grupo", "taxa", "distancia")), [(1, 20, 0), (2, 80, 0)])
-    assert rows_of(centres.read(), "grupo", "municipios", "taxa", factors.INCOME) == [(1, 7, 20, 7), (2, 3, 80, 7)]
+    assert rows_of(
+        centres.read(), "grupo", "municipios", "taxa", factors.INCOME
+    ) == [(1, 7, 20, 7), (2, 3, 80, 7)]
 
 
 def test_predicted_rates_beat_repeating_the_last_year(spark, data_dir):
     predicted = next_year.predict_next_year_rate(spark, data_dir).toArrow().to_pandas()
     assert len(predicted) == len(run_sql(data_dir, "FROM ${municipal_rates} WHERE ano = 2024"))
     assert predicted.prevista_2025.between(0, 100).all()
-    error, naive = (((predicted[guess] - predicted.taxa_2025) ** 2).mean() ** 0.5 for guess in ("prevista_2025", "taxa_2024"))
+    error, naive = (
+        ((predicted[guess] - predicted.taxa_2025) ** 2).mean() ** 0.5
+        for guess in ("prevista_2025", "taxa_2024")
+    )
     assert error <= 0.95 * naive
 
 
@@ -165,9 +204,14 @@ def test_risks_rank_well_and_beat_expecting_no_change(spark, data_dir):
 
 @pytest.mark.parametrize("predict", [next_year.predict_rates, next_year.predict_risks])
 def test_later_results_and_row_order_change_no_prediction(spark, small_data_dir, tmp_path, predict):
-    everything, profiles = load_rates(spark, small_data_dir), read_table(spark, small_data_dir, "municipio_perfil")
+    everything, profiles = load_rates(spark, small_data_dir), read_table(
+        spark, small_data_dir, "municipio_perfil"
+    )
     runs = [
-        {row[:3] for row in rows_of(predict(next_year.history_features(each, profiles), str(tmp_path / name)))}
+        {
+            row[:3]
+            for row in rows_of(predict(next_year.history_features(each, profiles), str(tmp_path / name)))
+        }
         for name, each in (("all", everything), ("past", everything.where("ano <= 2024").repartition(5)))
     ]
     assert runs[0] == runs[1]
@@ -177,6 +221,10 @@ def test_later_results_and_row_order_change_no_prediction(spark, small_data_dir,
 def test_models_cope_with_hardly_any_history(spark, tmp_path, years):
     series = rates(spark, [(town, year, rate) for town, rate in ((1, 10.0), (2, 90.0)) for year in years])
     history = next_year.history_features(series, table(spark, "municipio_perfil", []))
-    assert_same_rows(rows_of(next_year.predict_rates(history, str(tmp_path / "rate")), "prevista"), [(10,), (90,)])
-    risks = dict(rows_of(next_year.predict_risks(history, str(tmp_path / "risk")), "id_municipio", "probabilidade"))
+    assert_same_rows(
+        rows_of(next_year.predict_rates(history, str(tmp_path / "rate")), "prevista"), [(10,), (90,)]
+    )
+    risks = dict(
+        rows_of(next_year.predict_risks(history, str(tmp_path / "risk")), "id_municipio", "probabilidade")
+    )
     assert risks[1] > 0.9 and risks[2] < 0.1

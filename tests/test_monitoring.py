@@ -20,7 +20,10 @@ def points(spark, rows):
     return table(
         spark,
         "metricas",
-        [("n", metric, value, "Count", NOON + timedelta(hours=at), dimensions(name)) for metric, value, at, name in rows],
+        [
+            ("n", metric, value, "Count", NOON + timedelta(hours=at), dimensions(name))
+            for metric, value, at, name in rows
+        ],
     )
 
 
@@ -30,7 +33,9 @@ def four_hours(spark):
     loads = [(1, 0, "uf"), (1, 1.1, "uf"), (0, 1.2, "municipio"), (0, 1.2, "municipio"), (0, 1.3, None)]
     return points(
         spark,
-        [(metrics.CHECKS_FAILED, *row, None) for row in failures] + [(metrics.INGESTION_SUCCEEDED, *row) for row in loads],
+        [
+            (metrics.CHECKS_FAILED, *row, None) for row in failures
+        ] + [(metrics.INGESTION_SUCCEEDED, *row) for row in loads],
     )
 
 
@@ -64,7 +69,12 @@ def test_runs_give_only_the_metrics_they_have_figures_for(spark):
 
 def test_a_point_on_the_hour_opens_it_and_silence_is_no_breach(four_hours):
     timeline = alarm_timeline(four_hours, QUALITY_ALARM).orderBy("hora")
-    assert rows_of(timeline, "pontos", "valor", "estado") == [(2, 0, "OK"), (1, 1, "ALARM"), (0, None, "OK"), (1, 0, "OK")]
+    assert rows_of(timeline, "pontos", "valor", "estado") == [
+        (2, 0, "OK"),
+        (1, 1, "ALARM"),
+        (0, None, "OK"),
+        (1, 0, "OK"),
+    ]
 
 
 def test_the_ingestion_alarm_looks_across_dimensions(four_hours):
@@ -93,7 +103,9 @@ def test_rules_are_checked_when_they_are_made(four_hours):
 
 def test_a_quiet_or_silent_hour_ends_an_episode(spark):
     values = [(1, 0), (0.5, 1), (0.5, 1.5), (0, 2), (2, 3), (1, 5)]
-    found = episodes(alarm_states(points(spark, [(metrics.CHECKS_FAILED, *row, None) for row in values]), STANDARD_ALARMS))
+    found = episodes(
+        alarm_states(points(spark, [(metrics.CHECKS_FAILED, *row, None) for row in values]), STANDARD_ALARMS)
+    )
     assert rows_of(found.orderBy("inicio"), "horas", "pontos") == [(2, 3), (1, 1), (1, 1)]
 
 

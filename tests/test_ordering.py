@@ -17,7 +17,9 @@ def skewed(spark):
     """Most rows in one group, most of those tied, with null groups and null values."""
     draw = random.Random(1).choice
     groups, values = ["hot"] * 8 + ["a", "b", None], [5.0] * 9 + [1.0, 2.0, 7.5, None]
-    return small_frame(spark, [(key, draw(groups), draw(values)) for key in range(600)], "id long, g string, v double")
+    return small_frame(
+        spark, [(key, draw(groups), draw(values)) for key in range(600)], "id long, g string, v double"
+    )
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -57,12 +59,18 @@ def test_first_rows_cut_ties(skewed):
     first = ordering.first_rows(skewed, [F.desc_nulls_last("v"), F.col("id")], 3)
     assert rows_of(first, "posicao", "v") == [(1, 7.5), (2, 7.5), (3, 7.5)]
     per_group = ordering.first_rows_per_group(skewed, ["g"], ["v", "id"], 2)
-    assert_same_rows(rows_of(per_group, "g", "posicao"), [(g, n) for g in ("hot", "a", "b", None) for n in (1, 2)])
+    assert_same_rows(
+        rows_of(per_group, "g", "posicao"), [(g, n) for g in ("hot", "a", "b", None) for n in (1, 2)]
+    )
 
 
 def test_the_latest_row_wins_even_with_null_values(spark):
-    rows = small_frame(spark, [("k", 1, 5.0), ("k", 2, None), (None, 1, 1.0)], "key string, seq long, v double")
-    assert_same_rows(rows_of(ordering.latest_per_key(rows, ["key"], ["seq"])), [("k", 2, None), (None, 1, 1.0)])
+    rows = small_frame(
+        spark, [("k", 1, 5.0), ("k", 2, None), (None, 1, 1.0)], "key string, seq long, v double"
+    )
+    assert_same_rows(
+        rows_of(ordering.latest_per_key(rows, ["key"], ["seq"])), [("k", 2, None), (None, 1, 1.0)]
+    )
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)

@@ -4,6 +4,7 @@ import pytest
 
 from cartilha import sql
 from cartilha.reports import REPORTS
+from tests.rough_data import write_empty, write_rough
 from tests.support import assert_same_table, run_sql
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -16,3 +17,17 @@ def test_report_equals_its_definition(spark, data_dir, capsys, name):
     plan = capsys.readouterr().out
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     assert_same_table(result.toArrow(), run_sql(data_dir, sql.definition(name)))
+
+
+@pytest.fixture(scope="module", params=[write_empty, write_rough])
+def damaged_dir(request, small_data_dir, tmp_path_factory):
+    if not request.config.getoption("--thorough"):
+        pytest.skip("needs --thorough")
+    return request.param(small_data_dir, tmp_path_factory.mktemp("tables"))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_on_damaged_tables(spark, damaged_dir, name):
+    result = REPORTS[name](spark, damaged_dir).toArrow()
+    if sql.has_definition(name):
+        assert_same_table(result, run_sql(damaged_dir, sql.definition(name)))

@@ -66,7 +66,9 @@ def test_history_bridges_changes_of_schema_and_skips_other_dates(spark, lake):
     lake.bronze.write("t", EARLIER, spark.sql("SELECT 1.5D AS rate, 2 AS grade"), "test")
     lake.bronze.write("t", DAY, spark.sql("SELECT 's/d' AS rate"), "test")
     history = lake.bronze.history("t")
-    assert_same_rows(rows_of(history, "ingestao_date", "rate", "grade"), [(EARLIER, "1.5", 2), (DAY, "s/d", None)])
+    assert_same_rows(
+        rows_of(history, "ingestao_date", "rate", "grade"), [(EARLIER, "1.5", 2), (DAY, "s/d", None)]
+    )
     assert all(str(DAY) in file for file in history.where(F.col("ingestao_date") == DAY).inputFiles())
 
 
