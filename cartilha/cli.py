@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -202,7 +203,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartilha").setLevel(logging.INFO)
     spark = spark or (local_session(args.local) if args.local else cluster_session())
-    return args.command(spark, args) or 0
+    try:
+        return args.command(spark, args) or 0
+    except FileNotFoundError as missing:
+        print(missing, file=sys.stderr)
+        return 1
 
 
 def _parser() -> ArgumentParser:

@@ -1,7 +1,7 @@
 """Whole batch runs: one delivery through all layers, and backfills over many."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -83,7 +83,8 @@ def run_backfill(
 def batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the newest complete delivery from its CSV files to gold, then list every gold row."""
     archive = load_archive(spark, data_dir)
-    complete = [day for day, files in archive.deliveries().items() if not _missing_tables(files, DATASETS)]
+    delivered = archive.tables_by_date()
+    complete = [day for day, tables in delivered.items() if not _missing_tables(tables, DATASETS)]
     if not complete:
         return small_frame(spark, [], _OVERVIEW_SCHEMA)
     lake, inbox, day = scratch_lake(spark), scratch_folder(spark, "inbox"), max(complete)
@@ -114,5 +115,5 @@ def _tables(datasets: Sequence[Dataset]) -> list[str]:
     return [table for level in _levels(datasets) for table in level.tables]
 
 
-def _missing_tables(delivery: Delivery, datasets: Sequence[Dataset]) -> list[str]:
-    return [table for table in _tables(datasets) if table not in delivery]
+def _missing_tables(delivered: Container[str], datasets: Sequence[Dataset]) -> list[str]:
+    return [table for table in _tables(datasets) if table not in delivered]

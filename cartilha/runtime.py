@@ -59,13 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, through Parquet, for loops of joins.
+def written(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, but as Parquet, optionally in folders by some columns.
 
-    A checkpoint keeps Spark's estimate of its size, which every further join would square.
+    Filters then skip what they do not need, and Spark learns the true size. A checkpoint keeps
+    the old estimate, which a loop of joins would square at every step.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,19 +10,24 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.literacy import BRONZE_TABLES
 from cartilha.operators.projection import with_costly_columns
-from cartilha.runtime import shuffle_partitions, small_frame
+from cartilha.runtime import shuffle_partitions, small_frame, written
 from cartilha.sources.csv_files import read_fields, with_types, without_null_token
 from cartilha.sources.files import Location
 
+_FILE = ("data_entrega", "tabela")
 _DATE_FOLDER = "data_entrega="
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# Rewriting the archive costs about as much as this many scans of it.
+_MAX_SCANS = 24
+
 # A restored file holds between this few and this many records, fewer only if its delivery does.
 _RECORDS_PER_FILE = (25_000, 2_000_000)
 
@@ -75,13 +80,21 @@ class Archive:
         self._records = records
         self._files = sorted(records.groupBy("data_entrega", "tabela", "cabecalho").count().collect())
 
-    def deliveries(self) -> Deliveries:
-        """The deliveries, oldest first, read straight from the archive's records."""
+    def tables_by_date(self) -> dict[date, list[str]]:
+        by_date = groupby(self._files, key=lambda file: file.data_entrega)
+        return {day: [file.tabela for file in files] for day, files in by_date}
+
+    def deliveries(self, max_scans: int = _MAX_SCANS) -> Deliveries:
+        """The deliveries, oldest first, read straight from the archive's records.
+
+        Each file costs a filtered scan. With more than `max_scans` files, one pass first sorts
+        the records into a folder per file, so that no scan reads more than its own.
+        """
+        records = self._records if len(self._files) <= max_scans else written(self._records, _FILE)
         found = defaultdict(dict)
         for day, table, header, _ in self._files:
-            found[day][table] = DeliveredFile(
-                f"archive:{table}/{day}", partial(self._fields, day, table, header)
-            )
+            read = partial(_archived_fields, records, day, table, header)
+            found[day][table] = DeliveredFile(f"archive:{table}/{day}", read)
         return dict(found)
 
     def restore(
@@ -96,7 +109,7 @@ class Archive:
         A large file is written as many parts with a header each, to be written and read in parallel.
         """
         spark = self._records.sparkSession
-        days = list(self.deliveries()) if days is None else days
+        days = list(self.tables_by_date()) if days is None else days
         fewest, most = records_per_file
         plan, tasks = [], 0
         for day, table, header, records in self._files:
@@ -105,29 +118,23 @@ class Archive:
                 plan.append((day, table, header, tasks, parts))
                 tasks += parts
 
-        file = ["data_entrega", "tabela"]
         files = small_frame(
             spark, plan, "data_entrega date, tabela string, header string, first int, parts int"
         )
         every_part = F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1))
         own_part = (F.col("first") + F.pmod(F.xxhash64("id_linha"), "parts")).cast("int")
-        headers = files.select(*file, every_part, F.lit(False), "header")
+        headers = files.select(*_FILE, every_part, F.lit(False), "header")
         lines = (
             self._records.where(F.col("tabela").isin(*tables) & F.col("data_entrega").isin(days))
-            .join(F.broadcast(files), file)
-            .select(*file, own_part.alias("task"), F.lit(True).alias("is_record"), "linha")
+            .join(F.broadcast(files), list(_FILE))
+            .select(*_FILE, own_part.alias("task"), F.lit(True).alias("is_record"), "linha")
             .union(headers)
             .repartitionById(max(tasks, 1), "task")
-            .sortWithinPartitions(*file, "is_record")
+            .sortWithinPartitions(*_FILE, "is_record")
         )
-        lines.select(*file, "linha").write.partitionBy(*file).text(inbox, compression="gzip")
+        lines.select(*_FILE, "linha").write.partitionBy(*_FILE).text(inbox, compression="gzip")
         return {day: folder_delivery(spark, inbox_folder(inbox, day)) for day in days}
 
-    def _fields(self, day: date, table: str, header: str) -> DataFrame:
-        records = self._records.where((F.col("data_entrega") == day) & (F.col("tabela") == table))
-        split = with_costly_columns(records, {"fields": _split_line()})
-        return split.select([_field(str(index)).alias(name) for index, name in enumerate(header.split(","))])
-
 
 def archived_records(records: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
     """Some typed fields of all of a table's archived records, found by header name, in one scan."""
@@ -146,6 +153,12 @@ def archived_cells(records: DataFrame) -> DataFrame:
     return texts.withColumn("valor", without_null_token("valor"))
 
 
+def _archived_fields(records: DataFrame, day: date, table: str, header: str) -> DataFrame:
+    own = records.where((F.col("data_entrega") == day) & (F.col("tabela") == table))
+    split = with_costly_columns(own, {"fields": _split_line()})
+    return split.select([_field(str(index)).alias(name) for index, name in enumerate(header.split(","))])
+
+
 def _split_line() -> Column:
     """The record's fields, still quoted. Most records have no quotes and need no pattern."""
     line = F.col("linha")

@@ -18,11 +18,13 @@ def run(spark, capsys):
 def test_the_stages_one_by_one(run, lake, tmp_path):
     where = ("--lake", lake.root, "--date", DAY)
     run("ingest", *where, "--input", write_delivery(tmp_path / "partial", uf=None), exit_code=1)
+    run("silver", *where, exit_code=1)
     run("ingest", *where, "--input", write_delivery(tmp_path / "whole"))
     run("silver", *where)
-    run("gold", "--lake", lake.root, "--source-date", DAY)
+    run("gold", "--lake", lake.root, "--source-date", DAY, "--years", 2024, 2025)
     assert "4 of 8 checks passed" in run("quality", *where, "--strict", exit_code=1)
-    assert lake.gold.catalogue().count() == 3
+    assert "analise_municipal" in run("catalogue", "--lake", lake.root)
+    assert "taxa_2025" in lake.gold.history("evolucao_temporal").columns
 
 
 def test_monitoring_and_backfill(run, lake, tmp_path):

@@ -45,7 +45,7 @@ def test_the_archive_reads_like_the_files_restored_from_it(spark, tmp_path):
 
     restored = Archive(records).restore(str(tmp_path / "inbox"), records_per_file=(1, 2))
     assert len(restored[DAY]["uf"].read_fields().inputFiles()) == 5
-    for deliveries in (restored, Archive(records).deliveries()):
+    for deliveries in (restored, Archive(records).deliveries(), Archive(records).deliveries(max_scans=0)):
         assert_same_rows(rows_of(scan_deliveries(spark, deliveries, "uf", TYPES), *TYPES), RECORDS.values())
 
 
