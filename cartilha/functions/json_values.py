@@ -1,27 +1,28 @@
 """Strict JSON parsing, and members read only when they have the JSON type asked for."""
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import finite
 
+# A member name that no sender can know.
+_SEAL = f"end{uuid.uuid4().hex}"
+
 
-def with_parsed_json(rows: DataFrame, source: str, name: str) -> DataFrame:
-    """Add the variant `name`, null unless `source` is exactly one JSON value without repeated names.
+def parse_document(text: Column | str) -> Column:
+    """The text as a `document` for the functions below.
 
     Spark's parser stops after the first value and ignores what follows. To notice a tail, the
-    text is parsed as the first item of a list whose second item is the text's own hash.
+    text is parsed as the first item of a list whose second item is a seal.
     """
-    seal = F.xxhash64(source)
-    sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
-    value = F.when(
-        F.try_variant_get(name, "$[1]", "long") == seal, F.try_variant_get(name, "$[0]", "variant")
-    )
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, value)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
 
 
-def _kind(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+def is_strict_json(document: Column) -> Column:
+    """Whether the text was exactly one JSON value, without repeated names."""
+    return F.try_variant_get(document, f"$[1].{_SEAL}", "variant").isNotNull()
 
 
 def is_object(document: Column, path: str) -> Column:
@@ -30,19 +31,27 @@ def is_object(document: Column, path: str) -> Column:
 
 def is_absent(document: Column, path: str) -> Column:
     """Whether the member is missing or an explicit null."""
-    return F.try_variant_get(document, path, "string").isNull()
+    return _member(document, path, "string").isNull()
 
 
 def string_at(document: Column, path: str) -> Column:
-    return F.when(_kind(document, path) == "STRING", F.try_variant_get(document, path, "string"))
+    return F.when(_kind(document, path) == "STRING", _member(document, path, "string"))
 
 
 def integer_at(document: Column, path: str) -> Column:
     """A number written without fraction or exponent that fits 64 bits."""
-    return F.when(_kind(document, path) == "BIGINT", F.try_variant_get(document, path, "long"))
+    return F.when(_kind(document, path) == "BIGINT", _member(document, path, "long"))
 
 
 def number_at(document: Column, path: str) -> Column:
     """Any number that fits a double. Quoted numbers and booleans are not numbers."""
     is_number = ~_kind(document, path).isin("STRING", "BOOLEAN")
-    return finite(F.when(is_number, F.try_variant_get(document, path, "double")))
+    return finite(F.when(is_number, _member(document, path, "double")))
+
+
+def _member(document: Column, path: str, kind: str) -> Column:
+    return F.try_variant_get(document, path.replace("$", "$[0]", 1), kind)
+
+
+def _kind(document: Column, path: str) -> Column:
+    return F.schema_of_variant(_member(document, path, "variant"))

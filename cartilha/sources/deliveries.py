@@ -28,7 +28,7 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 # Rewriting the archive costs about as much as this many scans of it.
 _MAX_SCANS = 24
 
-# A restored file holds between this few and this many records, fewer only if its delivery does.
+# The fewest and the most records that are worth a part of their own in a restored file.
 _RECORDS_PER_FILE = (25_000, 2_000_000)
 
 

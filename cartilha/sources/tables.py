@@ -62,10 +62,10 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> di
 def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table on all cores, for parsing or formatting that costs more than a shuffle.
 
-    A small table is spread by its first column, a unique id. A large one is read as it lies.
+    A small table's rows are dealt out in turn. A large one is read as it lies.
     """
     rows = read_table(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
     if Location(spark, table_path(data_dir, table)).size() < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
+        return rows.repartition(cores)
     return rows

@@ -74,6 +74,11 @@ def replay(rows: DataFrame, arrival: Column, consumers: Sequence[Consumer], wave
     """Feed rows to consumers through a queue of their own, one micro-batch per wave, in `arrival` order."""
     spark = rows.sparkSession
     queue = AppendLog(spark, scratch_folder(spark, "replay"), rows.schema)
+    if any(consumer.needs_order for consumer in consumers):
+        # Where a folder is renamed file by file, a running stream could see half a wave.
+        for _ in queue.append_in_waves(rows, arrival, waves):
+            drain(consumers, queue.stream())
+        return
     with running(consumers, queue.stream()) as queries:
         for _ in queue.append_in_waves(rows, arrival, waves):
             for query in queries:

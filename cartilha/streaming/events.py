@@ -10,9 +10,10 @@ from cartilha.functions.json_values import (
     integer_at,
     is_absent,
     is_object,
+    is_strict_json,
     number_at,
+    parse_document,
     string_at,
-    with_parsed_json,
 )
 from cartilha.functions.numbers import finite
 from cartilha.functions.times import from_iso_text, iso_text
@@ -73,7 +74,7 @@ def inspect_messages(messages: DataFrame, fallback_state: Column | None = None)
     that is missing or mistyped. Optional members of the wrong type are null. `fallback_state`
     stands in for a state that the body lacks.
     """
-    parsed = with_parsed_json(messages, "body", "_event")
+    parsed = messages.withColumn("_event", parse_document("body"))
     event = F.col("_event")
 
     state = string_at(event, "$.dados.sigla_uf")
@@ -94,9 +95,10 @@ def inspect_messages(messages: DataFrame, fallback_state: Column | None = None)
         PUPILS_TESTED: integer_at(event, f"$.dados.{PUPILS_TESTED}"),
         "fonte": string_at(event, "$.dados.fonte"),
     }
+    # Telling that something is an object is costly, and needless once a member was found in it.
     lacks_id, lacks_state = F.col("evento_id").isNull(), F.col("uf").isNull()
     reason = (
-        F.when(lacks_id & ~is_object(event, "$"), "json")
+        F.when(~is_strict_json(event) | (lacks_id & ~is_object(event, "$")), "json")
         .when(lacks_id, "evento_id")
         .when(F.col("carimbo").isNull(), "timestamp")
         .when(lacks_state & ~is_object(event, "$.dados"), "dados")

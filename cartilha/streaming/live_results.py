@@ -22,10 +22,6 @@ from cartilha.streaming.events import EVENT_KEY, PUPILS_TESTED, valid_events
 # A batch that touches more days than this looks for earlier deliveries in all days.
 _MAX_LISTED_DAYS = 1000
 
-# An event whose rate times pupils is beyond this is summed apart from the others. Otherwise it
-# would swallow their last digits, and taking it back would not restore them.
-_LARGEST_USUAL_POINTS = 1e7
-
 # Weighted means that agree to this many decimals differ only by the order of a sum.
 _TIE_DECIMALS = 10
 
@@ -50,7 +46,7 @@ class HourlyRates(Consumer):
         self._totals = MergedTable(
             spark,
             f"{folder}/totals",
-            f"ano long, uf string, unusual double, eventos long, {figures}",
+            f"ano long, uf string, magnitude long, eventos long, {figures}",
             self._sum_totals,
         )
 
@@ -95,7 +91,9 @@ class HourlyRates(Consumer):
         deliveries = union_all([arrived, earlier.withColumn("earlier_seq", F.col("seq"))])
         entries = F.array(winner("seq", 1), winner("earlier_seq", -1)).alias("entries")
         signed = {
-            "unusual": F.when(F.abs("pontos") > _LARGEST_USUAL_POINTS, F.col("pontos")),
+            # Figures a thousand times apart are summed apart. A mistyped one would otherwise swallow
+            # the last digits of the others, and taking it back would not restore them.
+            "magnitude": F.floor(F.log(1000.0, F.abs("pontos") + 1)),
             "alunos": F.col("eventos") * F.col("alunos"),
             "pontos": F.col("eventos") * F.col("pontos"),
         }
@@ -119,7 +117,7 @@ class HourlyRates(Consumer):
     @staticmethod
     def _sum_totals(totals: DataFrame) -> DataFrame:
         sums = [F.try_sum(name).alias(name) for name in ("eventos", "alunos", "pontos")]
-        return totals.groupBy("ano", "uf", "hora", "unusual").agg(*sums)
+        return totals.groupBy("ano", "uf", "hora", "magnitude").agg(*sums)
 
 
 class LiveRanking(HourlyRates):

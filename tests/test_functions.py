@@ -4,7 +4,8 @@ from datetime import UTC, date, datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartilha.functions import json_values, labels, numbers, text, times
+from cartilha.functions import labels, numbers, text, times
+from cartilha.functions.json_values import is_strict_json, parse_document
 from cartilha.literacy import NETWORK_LABELS
 from cartilha.runtime import small_frame
 
@@ -113,5 +114,5 @@ def test_json_is_parsed_strictly(spark):
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},2', '{"a":1}]', '{"a":1,"a":2}', "{'a':1}", '{"a":NaN}']
     broken += ['{"a":1,}', '{"a":01}', '{"a":"\n"}', '{"a":{"b":1,"b":1}}', '{"a":', '"', "[", ""]
     expected = dict.fromkeys(broken, False) | {' {"a": [1, {}]}\n': True, "42": True}
-    parsed = json_values.with_parsed_json(small_frame(spark, zip(expected), "body string"), "body", "value")
-    assert dict(parsed.select("body", F.col("value").isNotNull()).collect()) == expected
+    strict = evaluate(spark, lambda body: is_strict_json(parse_document(body)), expected)
+    assert strict == expected

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from cartilha.literacy import MUNICIPALITIES, STATES
 from cartilha.operators.cleaning import clean
 from cartilha.plans import gold
-from cartilha.plans.silver import build_silver, result_rules, target_rules
+from cartilha.plans.silver import build_silver, result_rules, rules_by_table, target_rules
 from cartilha.runtime import small_frame
 from cartilha.sources.tables import read_table
+from cartilha.sql import definition
 from tests.builders import results, targets
-from tests.support import assert_same_rows, assert_same_table, rows_of
+from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 STATE = "sigla_uf string"
 
@@ -73,6 +74,14 @@ def test_cleaning_twice_changes_nothing(spark, small_data_dir, table, rules):
     assert_same_table(clean(once, rules(MUNICIPALITIES)).toArrow(), once.toArrow())
 
 
+@pytest.mark.parametrize(
+    ("table", "name"), [("uf", "clean_state_results"), ("meta_uf", "clean_state_targets")]
+)
+def test_the_same_cleaning_serves_the_states(spark, small_data_dir, table, name):
+    cleaned = clean(read_table(spark, small_data_dir, table), rules_by_table(STATES)[table])
+    assert_same_table(cleaned.toArrow(), run_sql(small_data_dir, definition(name)))
+
+
 def test_null_keys_match_and_rival_targets_multiply(spark):
     raw = results(spark, [(2024, None, 5, "10"), (2024, 1, 5, "20"), (2024, 2, 5, "30")])
     goals = targets(
