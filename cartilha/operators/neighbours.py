@@ -15,7 +15,7 @@ from cartilha.operators import boxes
 from cartilha.operators.ordering import first_rows_per_group
 from cartilha.operators.sampling import uniform
 from cartilha.operators.skew import join_lookup
-from cartilha.runtime import materialize, shuffle_partitions
+from cartilha.runtime import materialize, tasks_for
 
 # The tasks' code travels with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(boxes)
@@ -40,7 +40,7 @@ def nearest_neighbours(
     candidates = first_rows_per_group(located, ["point"], ["key"], with_self)
     candidates = materialize(candidates.select("key", "point", (F.col("posicao") == 1).alias("searches")))
     axes, cuts = _cut_space(candidates, points_per_box)
-    tasks = min(len(axes), shuffle_partitions(rows.sparkSession))
+    tasks = min(len(axes), tasks_for(rows))
 
     def by_box(boxed: DataFrame) -> GroupedData:
         return boxed.repartition(tasks, "box").groupBy("box")

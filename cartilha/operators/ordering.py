@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import join_null_safe
-from cartilha.runtime import materialize, shuffle_partitions
+from cartilha.runtime import materialize, tasks_for
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -128,7 +128,7 @@ def _sliced_window(
     window = Window.partitionBy("_slice", *group).orderBy(*order)
     sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     # Left to itself, the window would hash the slices and put several into one task.
-    sliced = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    sliced = sliced.repartitionById(tasks_for(rows), "_slice")
     is_end = F.lead("_slice").over(window).isNull()
     # The cuts come from a sample, so both readers below must see one and the same run.
     sliced = materialize(sliced.withColumns({"_is_end": is_end, **local(window)}))

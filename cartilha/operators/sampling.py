@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.ordering import with_ranks
 from cartilha.operators.skew import join_lookup
-from cartilha.runtime import shuffle_partitions
+from cartilha.runtime import tasks_for
 
 
 def uniform(*key: Column | str) -> Column:
@@ -61,7 +61,7 @@ def bootstrap_ratio_error(
 
     kind = [*group, part, whole]
     # Each kind turns into hundreds of draws, so its small size must not decide the parallelism.
-    kinds = clusters.groupBy(*kind).count().repartition(shuffle_partitions(clusters.sparkSession), *kind)
+    kinds = clusters.groupBy(*kind).count().repartition(tasks_for(clusters), *kind)
     draws = kinds.select("*", F.posexplode(times_drawn(F.xxhash64(*kind, F.lit(seed)), "count")))
 
     def total(name: str, times: str) -> Column:

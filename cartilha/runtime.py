@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BYTES_PER_TASK = 4 << 20
+
 _checkpoint_lock = threading.Lock()
 
 
@@ -53,6 +55,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to give `rows` where Spark cannot adapt that number by itself.
+
+    It is the session's number of shuffle partitions, but no more than the cores for small data.
+    """
+    spark = rows.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_TASK)
+    return min(shuffle_partitions(spark), worthwhile)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor cannot touch them."""
     shared_folder(rows.sparkSession)

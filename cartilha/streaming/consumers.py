@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartilha.runtime import overridden, scratch_folder
+from cartilha.runtime import overridden, scratch_folder, tasks_for
 from cartilha.sources.append_log import AppendLog
 from cartilha.sources.files import Location
 from cartilha.sources.tables import SCHEMAS, read_spread, table_path
@@ -74,15 +74,17 @@ def replay(rows: DataFrame, arrival: Column, consumers: Sequence[Consumer], wave
     """Feed rows to consumers through a queue of their own, one micro-batch per wave, in `arrival` order."""
     spark = rows.sparkSession
     queue = AppendLog(spark, scratch_folder(spark, "replay"), rows.schema)
-    if any(consumer.needs_order for consumer in consumers):
-        # Where a folder is renamed file by file, a running stream could see half a wave.
-        for _ in queue.append_in_waves(rows, arrival, waves):
-            drain(consumers, queue.stream())
-        return
-    with running(consumers, queue.stream()) as queries:
-        for _ in queue.append_in_waves(rows, arrival, waves):
-            for query in queries:
-                query.processAllAvailable()
+    arrivals = queue.append_in_waves(rows, arrival, waves)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(tasks_for(rows))}):
+        if any(consumer.needs_order for consumer in consumers):
+            # Where a folder is renamed file by file, a running stream could see half a wave.
+            for _ in arrivals:
+                drain(consumers, queue.stream())
+        else:
+            with running(consumers, queue.stream()) as queries:
+                for _ in arrivals:
+                    for query in queries:
+                        query.processAllAvailable()
 
 
 def replay_table(
