@@ -34,6 +34,7 @@ def enrolled_pupils(records: DataFrame, *known: str) -> DataFrame:
 
 
 def scored_pupils(records: DataFrame, *known: str) -> DataFrame:
+    """The `enrolled_pupils` who have a score."""
     return enrolled_pupils(records.where(is_scored()), *known)
 
 
@@ -66,7 +67,8 @@ def compare_with_published(records: DataFrame, rates: DataFrame) -> DataFrame:
             percent(F.count_if(is_literate()), F.count("*")).alias("taxa_calculada"),
         )
     )
-    published = rates.join(records.select("ano").distinct(), "ano", "left_semi")
+    years = F.broadcast(records.select("ano").distinct())
+    published = rates.join(years, "ano", "left_semi")
     sources = F.when(F.col("taxa").isNull(), "so_alunos").when(F.col("avaliados").isNull(), "so_publicada")
     return computed.join(published, ["ano", "id_municipio"], "full").select(
         "ano",

@@ -56,8 +56,9 @@ def final_targets(targets: DataFrame, place: str = "id_municipio") -> DataFrame:
 
 def with_region(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add `cod_uf` and `regiao` to rows of municipalities; an unknown state's region is `?`."""
-    located = rows.withColumn("cod_uf", state_code())
-    return located.join(states.select("cod_uf", "regiao"), "cod_uf", "left").fillna({"regiao": UNKNOWN})
+    # One row per two-character state code, which bounds the broadcast.
+    regions = F.broadcast(states.select("cod_uf", "regiao"))
+    return rows.withColumn("cod_uf", state_code()).join(regions, "cod_uf", "left").fillna({"regiao": UNKNOWN})
 
 
 def and_everywhere(area: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 Whole years rise and fall together, so the models learn how a municipality moves relative to the
 nation. They start from the `carried` rate, which a municipality would have if it moved exactly
-with the nation; for the year ahead, the nation is taken to keep its average past pace.
+with the nation; for the year ahead, the nation is taken to keep the pace of its past trend.
 """
 
 import logging
@@ -134,12 +134,10 @@ def classify_at_risk(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 
 def _national_path(rates: DataFrame) -> DataFrame:
     """One row per year: the `national` mean rate, and the next year's, known or extrapolated."""
-    ordered = Window.orderBy("ano")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rise, span = (F.last(name).over(whole) - F.first(name).over(whole) for name in ("national", "ano"))
-    expected = F.col("national") + F.coalesce(F.try_divide(rise, span), F.lit(0.0))
+    pace = rates.agg(F.coalesce(F.regr_slope("taxa", "ano"), F.lit(0.0))).scalar()
+    following = F.lead("national").over(Window.orderBy("ano"))
     means = rates.groupBy("ano").agg(F.avg("taxa").alias("national"))
-    return means.withColumn("national_next", F.coalesce(F.lead("national").over(ordered), expected))
+    return means.withColumn("national_next", F.coalesce(following, F.col("national") + pace))
 
 
 def _train_and_score(

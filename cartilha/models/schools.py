@@ -38,9 +38,8 @@ def shrink_school_means(records: DataFrame) -> DataFrame:
     for year, *totals in sizes.collect():
         by_year[year].append(totals)
     fits = [(year, *_fit(*np.array(sorted(rows), dtype=float).T)) for year, rows in by_year.items()]
-    fitted = schools.join(
-        small_frame(records.sparkSession, fits, "ano long, national double, ratio double"), "ano"
-    )
+    per_year = small_frame(records.sparkSession, fits, "ano long, national double, ratio double")
+    fitted = schools.join(F.broadcast(per_year), "ano")
 
     reliability = 1 - 1 / (1 + F.col("avaliados") * F.col("ratio"))
     adjusted = F.col("national") + reliability * (F.col("media") - F.col("national"))

@@ -51,7 +51,7 @@ def group_by_vulnerability(
 
     offsets = [F.col("point")[axis] - F.col("centro_padronizado")[axis] for axis in range(len(features))]
     numbered = centres.read().select("cluster", "grupo", "centro_padronizado")
-    return assigned.join(numbered, "cluster").select(
+    return assigned.join(F.broadcast(numbered), "cluster").select(
         "id_municipio", "taxa", "grupo", F.sqrt(sum(offset * offset for offset in offsets)).alias("distancia")
     )
 

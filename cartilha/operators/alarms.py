@@ -50,6 +50,7 @@ class AlarmRule:
         return _COMPARISONS[self.comparison](value, self.threshold)
 
     def state(self, measured: Column) -> Column:
+        """`ALARM` or `OK` for a period's statistic, which is null if the period had no points."""
         breached = F.coalesce(self.is_breached_by(measured), F.lit(self.silence_breaches))
         return F.when(breached, ALARM).otherwise(OK)
 

@@ -51,6 +51,7 @@ class SilverOutcome:
 
 
 def result_rules(level: Level) -> CleaningRules:
+    """A missing level share counts as 0; a missing rate or score stays missing."""
     return replace(
         _KEY_RULES,
         text_keys=(level.place,),
@@ -60,6 +61,7 @@ def result_rules(level: Level) -> CleaningRules:
 
 
 def target_rules(level: Level) -> CleaningRules:
+    """Every yearly target is a measure, however many years an edition has. Nothing is filled in."""
     return replace(
         _KEY_RULES,
         text_keys=(level.place,),

@@ -21,6 +21,9 @@ from cartilha.sources.files import Location
 # Field texts that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
+# A doubled quote is the only escape. Without the last option, Spark drops NUL characters in quotes.
+_DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Inferred types, from the narrowest to the widest.
 _INFERRED_TYPES = ("bigint", "double", "string")
 
@@ -94,6 +97,5 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 
 def _text_reader(spark: SparkSession, header: str) -> DataFrameReader:
     names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
-    return spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(
-        header=True, enforceSchema=False, multiLine=True, escape='"', recursiveFileLookup=True
-    )
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.schema(schema).options(enforceSchema=False, recursiveFileLookup=True, **_DIALECT)

@@ -109,6 +109,7 @@ class Layer:
         return " ".join(versions)
 
     def is_built_from(self, table: str, day: date, origin: str) -> bool:
+        """Whether the snapshot is complete and was made from exactly this origin."""
         manifest = self.manifest(table, day)
         return manifest is not None and manifest.notes["origin"] == origin
 

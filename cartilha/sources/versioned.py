@@ -80,6 +80,7 @@ class VersionedTable:
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
     def replace(self, rows: DataFrame, **notes) -> Manifest:
+        """Make `rows` the table's whole contents. They may be computed from the current ones."""
         return self.publish([self.stage(rows)], rows.schema, **notes)
 
     def adopt(self, path: str, **notes) -> Manifest:

@@ -17,6 +17,14 @@ from cartilha.streaming.events import valid_events
 
 _SERIES = ("ano", "uf", "rede")
 
+# State that grows with the traffic is kept on disk, and a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class DropAlerts(Consumer):
     """Alerts for readings at least `points` below the one before in their series.
@@ -27,13 +35,7 @@ class DropAlerts(Consumer):
     """
 
     needs_order = True
-
-    # The digests grow with the traffic, so they are kept on disk instead of in the executors' memory.
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        )
-    }
+    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, points: float = 19):
         super().__init__(spark, folder)
@@ -96,6 +98,8 @@ class AlarmStates(Consumer):
     With `lateness`, such as "2 days", older periods are closed and their state is released.
     """
 
+    settings = _STATE_ON_DISK
+
     def __init__(
         self,
         spark: SparkSession,

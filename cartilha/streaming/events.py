@@ -120,6 +120,7 @@ def valid_events(messages: DataFrame, fallback_state: Column | None = None) -> D
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `valid_events` in a data folder's message history."""
     return valid_events(read_spread(spark, data_dir, "mensagens"))
 
 

@@ -89,6 +89,7 @@ class EventStore(Consumer):
         return latest_per_key(self.deliveries(**folder), EVENT_KEY, ["seq"])
 
     def deliveries(self, **folder: str | int) -> DataFrame:
+        """Every stored delivery, repaired and replaced ones included."""
         return union_all([self._landed.read(**folder), self._repaired.read(**folder)])
 
     def repair(self, rejects: Quarantine) -> None:
@@ -99,6 +100,7 @@ class EventStore(Consumer):
         drain([self._repaired], rejects.stream().where(F.col("motivo") == "sigla_uf"))
 
     def repairs(self) -> DataFrame:
+        """The deliveries that `repair` took in. Their `evento` is still the body as it was sent."""
         return self._repaired.read()
 
     def compact(self, path: str, **folder: str | int) -> DataFrame:

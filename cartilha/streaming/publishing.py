@@ -32,6 +32,7 @@ class Publication:
 
 
 def message_queue(spark: SparkSession, path: str) -> AppendLog:
+    """The folder to which results are published, and from which consumers stream them."""
     return AppendLog(spark, path, MESSAGE_SCHEMA)
 
 

@@ -228,3 +228,12 @@ def test_models_cope_with_hardly_any_history(spark, tmp_path, years):
         rows_of(next_year.predict_risks(history, str(tmp_path / "risk")), "id_municipio", "probabilidade")
     )
     assert risks[1] > 0.9 and risks[2] < 0.1
+
+
+def test_risks_are_near_zero_where_nobody_was_ever_critical(spark, tmp_path):
+    series = rates(
+        spark, [(town, year, 60.0 + town + year % 3) for town in range(9) for year in (2023, 2024)]
+    )
+    history = next_year.history_features(series, table(spark, "municipio_perfil", []))
+    risks = next_year.predict_risks(history, str(tmp_path / "risk"))
+    assert [0 <= row.probabilidade < 0.01 for row in risks.collect()] == [True] * 9

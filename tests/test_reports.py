@@ -1,5 +1,8 @@
 """Every report with an exact result against its SQL definition, and the shape of its plan."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from cartilha import sql
@@ -10,6 +13,11 @@ from tests.support import assert_same_table, run_sql
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def test_every_report_is_documented():
+    listing = (Path(__file__).parents[1] / "REPORTS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(REPORTS)
+
+
 @pytest.mark.parametrize("name", [name for name in REPORTS if sql.has_definition(name)])
 def test_report_equals_its_definition(spark, data_dir, capsys, name):
     result = REPORTS[name](spark, data_dir)
