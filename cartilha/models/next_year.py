@@ -19,7 +19,7 @@ from cartilha.functions.text import state_code
 from cartilha.literacy import CRITICAL_RATE, RATE_RANGE, REPORT_YEAR
 from cartilha.models.factors import FACTORS
 from cartilha.operators.regression import standard_scores
-from cartilha.runtime import materialize, scratch_folder
+from cartilha.runtime import cached, materialize, scratch_folder
 from cartilha.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -150,7 +150,8 @@ def _train_and_score(
         log.warning("There is no history before %d to learn from", base_year)
         return latest.withColumn("prediction", untrained)
     learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
-    learner.fit(examples.select("features", label.cast("double").alias("label"))).save(model_path)
+    with cached(examples.select("features", label.cast("double").alias("label"))) as training:
+        learner.fit(training).save(model_path)
     return GeneralizedLinearRegressionModel.load(model_path).transform(latest)
 
 

@@ -1,13 +1,15 @@
 """Rule-driven cleaning: standard types and labels, then one copy of each row."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from cartilha.functions.numbers import as_number, as_required_integer
-from cartilha.functions.text import as_key_text, recode
+from cartilha.functions.text import as_key_text, named, recode
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,27 @@ def standardise(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return rows.withColumns(columns)
 
 
+def standardise_matching(rows: DataFrame, rules: CleaningRules, keys: Mapping[str, int | str]) -> DataFrame:
+    """The standardised rows that have the given values in some of their key columns.
+
+    A condition on a cleaned value cannot reach the files. Where a column's type allows, it is
+    therefore also put to the raw values, and the scan skips the files and row groups without them.
+    """
+    for name, value in keys.items():
+        labels = rules.labels.get(name, {})
+        spellings = [str(value), *(code for code in labels if labels[code] == value)]
+        kind = rows.schema[name].dataType
+        if isinstance(kind, IntegralType):
+            numbers = [int(each) for each in spellings if re.fullmatch("-?[0-9]+", each)]
+            rows = rows.where(named(name).isin(numbers))
+        elif isinstance(kind, StringType) and name not in rules.required_integers:
+            rows = rows.where(named(name).isin(spellings))
+    rows = standardise(rows, rules)
+    for name, value in keys.items():
+        rows = rows.where(named(name) == value)
+    return rows
+
+
 def clean(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """Standardise, then drop rows that have become equal. Rival rows for one key all stay."""
     return standardise(rows, rules).distinct()

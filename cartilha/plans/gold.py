@@ -49,7 +49,7 @@ def rank_states(states: DataFrame) -> DataFrame:
     by_rate = Window.partitionBy("ano").orderBy(F.desc_nulls_last(RATE))
     rank = F.when(F.col(RATE).isNotNull(), F.rank().over(by_rate).cast("long"))
     return (
-        states.where(_all_networks())
+        _overall(states)
         .select("ano", "sigla_uf", RATE, MEAN_SCORE, FINAL_TARGET, GAP, PARTICIPATION)
         .withColumns({"ranking_nacional": rank, "situacao_meta_2030": standing(F.col(GAP))})
         .orderBy(*map(F.asc_nulls_last, ("ano", "ranking_nacional", "sigla_uf")))
@@ -58,7 +58,7 @@ def rank_states(states: DataFrame) -> DataFrame:
 
 def compare_years(states: DataFrame, earlier: int = BASE_YEAR, later: int = REPORT_YEAR) -> DataFrame:
     """How each state's rate moved between two years, the largest gain first."""
-    pairs = join_periods(states.where(_all_networks()), ["sigla_uf"], "ano", earlier, later)
+    pairs = join_periods(_overall(states), ["sigla_uf"], "ano", earlier, later)
     before, after = F.col("earlier")[RATE], F.col("later")[RATE]
     target = F.col("later")[FINAL_TARGET]
     return pairs.select(
@@ -84,7 +84,8 @@ def change_columns(before: Column, after: Column) -> list[Column]:
 def municipal_statistics(municipalities: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Per state, unrounded: its municipalities' rates, the critical ones and those on target."""
     return (
-        municipalities.where(_all_networks(year))
+        _overall(municipalities)
+        .where(F.col("ano") == year)
         .groupBy(state_code())
         .agg(
             F.count("*").alias("total_municipios"),
@@ -197,17 +198,18 @@ def gold_overview(lake: Lake, day: date, year: int = REPORT_YEAR) -> DataFrame:
 
 def state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states ranked by literacy rate in every year, with their standing against 2030."""
-    return rank_states(load_silver(spark, data_dir, STATES, _all_networks()))
+    return rank_states(load_silver(spark, data_dir, STATES, {"rede": ALL_NETWORKS_LABEL}))
 
 
 def state_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's rate in 2023 and 2024, the change and its direction."""
-    return compare_years(load_silver(spark, data_dir, STATES, _all_networks()))
+    return compare_years(load_silver(spark, data_dir, STATES, {"rede": ALL_NETWORKS_LABEL}))
 
 
 def municipal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2024 municipal results summarised per state."""
-    return summarise_municipalities(load_silver(spark, data_dir, MUNICIPALITIES, _all_networks(REPORT_YEAR)))
+    needed = {"ano": REPORT_YEAR, "rede": ALL_NETWORKS_LABEL}
+    return summarise_municipalities(load_silver(spark, data_dir, MUNICIPALITIES, needed))
 
 
 def top_ranked_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +230,5 @@ def gold_job(spark: SparkSession, data_dir: str, day: date = CURRENT_EDITION) ->
     return gold_overview(lake, day)
 
 
-def _all_networks(year: int | None = None) -> Column:
-    overall = F.col("rede") == ALL_NETWORKS_LABEL
-    return overall if year is None else overall & (F.col("ano") == year)
+def _overall(silver: DataFrame) -> DataFrame:
+    return silver.where(F.col("rede") == ALL_NETWORKS_LABEL)

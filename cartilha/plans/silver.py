@@ -1,11 +1,11 @@
 """Silver: cleaned results side by side with their targets, and the gap to the 2030 target."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.text import named
@@ -24,7 +24,7 @@ from cartilha.literacy import (
     YEARLY_TARGETS,
     Level,
 )
-from cartilha.operators.cleaning import CleaningRules, clean, measure_columns, standardise
+from cartilha.operators.cleaning import CleaningRules, clean, measure_columns, standardise_matching
 from cartilha.operators.joins import union_all
 from cartilha.operators.skew import frequent_keys, join_salted
 from cartilha.plans.bronze import CURRENT_EDITION, lake_over_tables
@@ -78,7 +78,7 @@ def build_silver(
     results: DataFrame,
     targets: DataFrame,
     level: Level,
-    keys: Column | None = None,
+    keys: Mapping[str, int | str] | None = None,
     counters: Sequence[Observation] = (),
 ) -> DataFrame:
     """Clean raw results and targets, left-join them and add the gap to the 2030 target.
@@ -86,13 +86,14 @@ def build_silver(
     A target brings all its measures but its own rate, and rival targets for one key each give a
     row. A result column that has the name of a target column gets the suffix `_resultado`.
 
-    `keys` is a condition on the cleaned key columns. It filters both inputs before they are
-    shuffled, which Spark cannot work out for a join that matches nulls. Two `counters` observe
-    the number of distinct `rows` in the results and in the targets.
+    `keys` keeps only rows with these cleaned key values. It filters both inputs as they are read,
+    which Spark cannot work out for a join that matches nulls. Two `counters` observe the number
+    of distinct `rows` in the results and in the targets.
     """
-    sides = [standardise(results, result_rules(level)), standardise(targets, target_rules(level))]
-    if keys is not None:
-        sides = [side.where(keys) for side in sides]
+    sides = [
+        standardise_matching(results, result_rules(level), keys or {}),
+        standardise_matching(targets, target_rules(level), keys or {}),
+    ]
     frequent = frequent_keys(sides[0], level.key)
     sides = [side.distinct() for side in sides]
     for index, counter in enumerate(counters):
@@ -106,7 +107,7 @@ def build_silver(
 
 
 def load_silver(
-    spark: SparkSession, data_dir: str, level: Level, keys: Column | None = None
+    spark: SparkSession, data_dir: str, level: Level, keys: Mapping[str, int | str] | None = None
 ) -> DataFrame:
     """`build_silver` on the tables of a data folder, without storing anything."""
     results, targets = read_tables(spark, data_dir, level.tables).values()

@@ -92,8 +92,8 @@ class Archive:
         """
         records = self._records if len(self._files) <= max_scans else written(self._records, _FILE)
         found = defaultdict(dict)
-        for day, table, header, _ in self._files:
-            read = partial(_archived_fields, records, day, table, header)
+        for day, table, header, count in self._files:
+            read = partial(_archived_fields, records, day, table, header, count)
             found[day][table] = DeliveredFile(f"archive:{table}/{day}", read)
         return dict(found)
 
@@ -153,8 +153,12 @@ def archived_cells(records: DataFrame) -> DataFrame:
     return texts.withColumn("valor", without_null_token("valor"))
 
 
-def _archived_fields(records: DataFrame, day: date, table: str, header: str) -> DataFrame:
+def _archived_fields(records: DataFrame, day: date, table: str, header: str, count: int) -> DataFrame:
     own = records.where((F.col("data_entrega") == day) & (F.col("tabela") == table))
+    cores, (fewest, most) = records.sparkSession.sparkContext.defaultParallelism, _RECORDS_PER_FILE
+    if 2 * fewest <= count < cores * most:
+        # A file of this size may lie in fewer row groups than there are cores.
+        own = own.repartition(min(cores, count // fewest), "id_linha")
     split = with_costly_columns(own, {"fields": _split_line()})
     return split.select([_field(str(index)).alias(name) for index, name in enumerate(header.split(","))])
 

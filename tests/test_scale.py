@@ -9,6 +9,7 @@ from cartilha.analytics.municipalities import municipal_evolution, weakest_munic
 from cartilha.literacy import MUNICIPALITIES
 from cartilha.operators.checks import run_checks
 from cartilha.operators.skew import join_lookup
+from cartilha.plans.gold import municipal_summary
 from cartilha.plans.quality import STANDARD_CHECKS
 from cartilha.plans.silver import build_silver
 from cartilha.runtime import overridden
@@ -34,6 +35,14 @@ def test_rates_read_four_columns_of_one_network(spark, small_data_dir, plan_of):
     assert "ReadSchema: struct<ano:bigint,id_municipio:bigint,rede:bigint,taxa_alfabetizacao:string>" in plan
 
 
+def test_the_summary_reads_one_year_and_network_of_both_tables(spark, small_data_dir, plan_of):
+    results, goals = re.findall(
+        r"PushedFilters: (.*), Read", plan_of(municipal_summary(spark, small_data_dir))
+    )
+    assert "EqualTo(ano,2024)" in results and "EqualTo(rede,5)" in results
+    assert "EqualTo(ano,2024)" in goals and "In(rede, [5,Total])" in goals
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, small_data_dir, plan_of):
     plan = plan_of(weakest_municipalities_per_state(spark, small_data_dir))
     assert re.search(r"WindowGroupLimit .*10, Partial", plan)
