@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.bpe import decode_documents, encode_documents
 from cartilha.llm.context_tree import code_length_lookup, fit_context_tree
+from cartilha.llm.extraction import extract_main_text
 from cartilha.llm.frames import read_corpus
 from cartilha.llm.language import fit_language_model, identify_languages
 from cartilha.llm.lookups import look_up
+from cartilha.llm.near_duplicates import similarity_classes
 from cartilha.llm.packing import pack_documents
 from cartilha.llm.quality import fit_quality_model, judge_quality
+from cartilha.llm.secret_scan import find_secrets, fit_secret_model
 from cartilha.llm.toxicity import fit_toxicity_model, score_toxicity
 from cartilha.llm.unigrams import unigram_lookup
+from cartilha.llm.vector_search import build_index, search
 from cartilha.llm.vocabulary import Vocabulary, tokenizer_file
 from cartilha.sources.tables import read_table
 
@@ -34,6 +38,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each candidate credential lies and whether it is a secret. Values appear only as digests."""
+    docs = read_corpus(spark, data_dir)
+    findings = find_secrets(docs, fit_secret_model(docs), path="source")
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return findings.select("doc_id", "start", "length", digest, "score", "is_secret")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, by a model that has not seen the held-out third."""
     held_out = in_fold(1, 3)
@@ -51,6 +63,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, its content share, and whether it is kept."""
     model = fit_quality_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -73,6 +90,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *base, score, "bits_per_byte")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and its number of links."""
+    return similarity_classes(read_corpus(spark, data_dir))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
@@ -83,3 +105,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest among all embeddings, for every fiftieth of them."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0))
