@@ -14,7 +14,7 @@ from cartilha.llm.lookups import look_up
 from cartilha.llm.near_duplicates import similarity_classes
 from cartilha.llm.packing import pack_documents
 from cartilha.llm.quality import fit_quality_model, judge_quality
-from cartilha.llm.secret_scan import find_secrets, fit_secret_model
+from cartilha.llm.secret_scan import find_secrets, starter_model
 from cartilha.llm.toxicity import fit_toxicity_model, score_toxicity
 from cartilha.llm.unigrams import unigram_lookup
 from cartilha.llm.vector_search import build_index, search
@@ -25,6 +25,14 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def packing_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    return Vocabulary.from_tokenizer_json(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+
+
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    return Vocabulary.from_rank_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of `doc_id` puts a row in this fold. A row without an id is in every fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
@@ -38,10 +46,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_findings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each candidate credential lies and whether it is a secret. Values appear only as digests."""
-    docs = read_corpus(spark, data_dir)
-    findings = find_secrets(docs, fit_secret_model(docs), path="source")
+    model = starter_model(spark, multilingual_vocabulary(tokenizer_dir).common_words())
+    findings = find_secrets(read_corpus(spark, data_dir), model, path="source")
     digest = F.sha2("value", 256).alias("value_sha256")
     return findings.select("doc_id", "start", "length", digest, "score", "is_secret")
 
@@ -57,8 +65,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the 1,024-token sequences, with a checksum of its ids."""
-    vocabulary = Vocabulary.from_tokenizer_json(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    pieces = pack_documents(read_corpus(spark, data_dir), vocabulary)
+    pieces = pack_documents(read_corpus(spark, data_dir), packing_vocabulary(tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
@@ -97,7 +104,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    vocabulary = Vocabulary.from_rank_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
+    vocabulary = multilingual_vocabulary(tokenizer_dir)
     decoded = decode_documents(encode_documents(read_corpus(spark, data_dir), vocabulary), vocabulary)
     return decoded.select(
         "doc_id",

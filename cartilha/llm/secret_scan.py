@@ -8,7 +8,7 @@ document's path and the neighbouring words. Every step but the offsets stays wit
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.llm.forest import forest_sql
@@ -56,29 +56,19 @@ class SecretModel:
     secret_from: float = 0.5
 
 
-def common_words(docs: DataFrame, size: int = 2000) -> list[str]:
-    """The `size` commonest words of three or more letters from a to z, counted over all texts."""
-    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    counts = words.where(F.octet_length("word").between(3, 12)).groupBy("word").count()
-    commonest = counts.where(F.col("word").rlike(r"^[a-z]+\z")).orderBy(F.desc("count"), "word")
-    return [row.word for row in commonest.take(size)]
-
-
 def fit_secret_model(
-    docs: DataFrame,
-    findings: DataFrame | None = None,
+    findings: DataFrame,
+    words: Sequence[str],
     trees: int = 20,
     depth: int = 7,
     max_findings: int = 20_000,
 ) -> SecretModel:
-    """Take the dictionary from `docs`, and train the forest on at most `max_findings` findings.
+    """Train the forest on at most `max_findings` findings, with lower-case `words` as the dictionary.
 
     `findings` has `path`, `before`, `value`, `after` and the boolean `is_secret`: reviewed rows of
-    `find_secrets`. Those without a value or a verdict are left out. The default is `starter_findings`.
+    `find_secrets`. Those without a value or a verdict are left out.
     """
-    dictionary = tuple(sorted({*CODE_WORDS, *common_words(docs)}))
-    if findings is None:
-        findings = written(starter_findings(docs.sparkSession, dictionary))
+    dictionary = tuple(sorted({*CODE_WORDS, *words}))
     parts = [F.coalesce(name, F.lit("")) for name in ("path", "before", "value", "after")]
     features = _features(*parts, dictionary)
     sample = written(
@@ -93,6 +83,11 @@ def fit_secret_model(
     return SecretModel(dictionary, forest_sql(sample.select("candidate.*", "label"), names, "candidate", trees, depth))
 
 
+def starter_model(spark: SparkSession, words: Sequence[str]) -> SecretModel:
+    """A model for teams that have reviewed no findings yet, trained on the `starter_findings`."""
+    return fit_secret_model(written(starter_findings(spark, [*CODE_WORDS, *words])), words)
+
+
 def find_secrets(docs: DataFrame, model: SecretModel, path: str | None = None) -> DataFrame:
     """Every candidate in every whole text, with the forest's verdict.
 
@@ -100,8 +95,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, path: str | None = None) -
     so named), `before`, `value`, `after`, `score` and `is_secret`. A null or empty text has no
     candidate. Rows that repeat id, path and text are reported once.
     """
-    located = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    texts = docs.where(F.col("text").rlike(_ANY_SIGN)).select("doc_id", located.alias("path"), "text")
+    texts = docs.where(F.col("text").rlike(_ANY_SIGN)).select("doc_id", _path(path), "text")
     document = ("doc_id", "path", "digest")
     candidates = (
         _scanned(texts, model)
@@ -123,8 +117,7 @@ def mask_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, m
 
     A null text stays null. Nothing is shuffled.
     """
-    located = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    scanned = _scanned(docs.select(F.struct("*").alias("doc"), located.alias("path"), "text"), model)
+    scanned = _scanned(docs.select(F.struct("*").alias("doc"), _path(path), "text"), model)
 
     def shown(found: Column) -> Column:
         return F.concat(found["gap"], F.when(found["score"] >= model.secret_from, mask).otherwise(found["value"]))
@@ -133,6 +126,10 @@ def mask_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, m
     return scanned.select(F.inline(F.array(F.col("doc").withField("text", masked))))
 
 
+def _path(column: str | None) -> Column:
+    return (F.coalesce(F.col(column).cast("string"), F.lit("")) if column else F.lit("")).alias("path")
+
+
 def _scanned(texts: DataFrame, model: SecretModel) -> DataFrame:
     """Add `gaps`, the text around the candidates, and `found`: each with its gap, context and score."""
     text, gaps = F.col("text"), F.col("gaps")
@@ -177,7 +174,7 @@ def _features(path: Column, before: Column, value: Column, after: Column, dictio
         "dictionary_coverage": F.length(F.array_join(words, "")) / length,
         "sample_path": path.rlike(r"(?i)(\b|_)(tests?|spec|examples?|samples?|fixtures?|docs?)(\b|_)"),
         "settings_path": path.rlike(r"(?i)\.(env|ya?ml|json|ini|toml|properties|conf)$"),
-        "named_credential": name.rlike(f"({_CREDENTIAL}|bearer)$"),
+        "named_credential": name.rlike(f"({_CREDENTIAL}|bearer)$") | before.rlike(r"://[\w.-]+:$"),
         "named_harmless": name.rlike(_HARMLESS),
         "assigned": before.rlike(f"{_ASSIGNED}$"),
         "quoted": after.rlike("^[\"']"),

@@ -72,6 +72,11 @@ class Vocabulary:
         by_id = {rank: token for token, rank in self.ranks.items()}
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
 
+    def common_words(self, count: int = 3000) -> list[str]:
+        """The first tokens that are a space and three or more letters from a to z: a small dictionary."""
+        tokens = sorted(self.ranks, key=self.ranks.get)
+        return [token[1:].decode() for token in filter(regex.compile(rb" [a-z]{3,}").fullmatch, tokens)][:count]
+
     def merger(self, pattern: str) -> tiktoken.Encoding:
         """What applies the merges within each match of `pattern`."""
         return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
