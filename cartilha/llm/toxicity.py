@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.arrays import as_lists, as_numpy, count_bytes, owners, row_reduce, row_sums, split_words
+from cartilha.llm.arrays import as_lists, as_numpy, count_bytes, owners, row_sums, split_words
 from cartilha.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
 from cartilha.llm.frames import labelled_sample, text_spans, with_text_columns
 from cartilha.llm.lexicon import Lexicon, learn_lexicons, plain_words
@@ -34,8 +34,9 @@ SECOND_PERSON = (
 _NEAR_WORDS = 4
 _FOLDS = 5
 
-# The weights from which a term counts as suspect, likely and near certain.
-_TIERS = (0.25, 0.5, 0.75)
+# A text's terms are described by the weights at these ranks, and by sums of these powers of all.
+_RANKS = (1, 2, 4)
+_POWERS = (4, 8)
 
 
 def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
@@ -63,13 +64,20 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         rate(count_bytes(tokens.distinct, string.punctuation.encode())),
         rate(disguised),
     ]
+    word_ids = as_numpy(words.dictionary_encode().indices)
     of_word, of_stem = lexicon.weigh(words)
     for of_token in (of_word, of_stem, np.maximum(of_word, of_stem)):
         hits = np.flatnonzero((of_token > 0)[tokens.indices])
         weights, offsets = of_token[tokens.indices[hits]], hits.searchsorted(tokens.offsets)
-        columns += [row_reduce(np.maximum, weights, offsets), row_sums(weights * addressed[hits], offsets)]
-        for evidence in (weights**4, *(weights >= tier for tier in _TIERS)):
-            total = row_sums(evidence, offsets)
+        columns += [row_sums(weights**4, offsets) * per_word, row_sums(weights * addressed[hits], offsets)]
+
+        # The same hits with each word once, the weightiest of each text first.
+        _, once = np.unique(text[hits].astype(np.int64) << 32 | word_ids[tokens.indices[hits]], return_index=True)
+        once = once[np.lexsort((-weights[once], text[hits[once]]))]
+        weights, offsets = weights[once], text[hits[once]].searchsorted(np.arange(len(texts) + 1))
+        rank = np.arange(len(once)) - offsets[owners(offsets)] + 1
+        columns += [row_sums(weights * (rank == wanted), offsets) for wanted in _RANKS]
+        for total in (row_sums(weights**power, offsets) for power in _POWERS):
             columns += [total, total * per_word]
     return np.column_stack(columns)
 
