@@ -12,10 +12,9 @@ from cartilha.llm.frames import spread
 from cartilha.llm.near_duplicates import drop_near_duplicates
 from cartilha.llm.packing import pack_documents
 from cartilha.llm.quality import fit_quality_model, judge_quality
-from cartilha.llm.queries import PACKING_TOKENIZER
-from cartilha.llm.secret_scan import fit_secret_model, mask_secrets
+from cartilha.llm.queries import multilingual_vocabulary, packing_vocabulary
+from cartilha.llm.secret_scan import mask_secrets, starter_model
 from cartilha.llm.toxicity import fit_toxicity_model, score_toxicity
-from cartilha.llm.vocabulary import Vocabulary, tokenizer_file
 from cartilha.runtime import written
 from cartilha.sources.tables import read_table
 
@@ -39,15 +38,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and keep every document. `n_chars` is measured again, null for a null text."""
-    docs = spread(docs)
-    masked = mask_secrets(docs, fit_secret_model(docs), path="source")
+    model = starter_model(spark, multilingual_vocabulary().common_words())
+    masked = mask_secrets(spread(docs), model, path="source")
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens: one row for each piece, with its ids."""
-    vocabulary = Vocabulary.from_tokenizer_json(tokenizer_file(PACKING_TOKENIZER))
-    return pack_documents(spread(docs), vocabulary).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(spread(docs), packing_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
