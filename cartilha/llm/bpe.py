@@ -6,7 +6,6 @@ shard, which encodes it; the ids go back and are put in order by position (see `
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -30,7 +29,9 @@ from cartilha.llm.vocabulary import Vocabulary, pre_tokens
 _IDS_AT_ONCE = 1 << 20
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2 * BLOCK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2 * BLOCK_BYTES
+) -> DataFrame:
     """`doc_id` and the `ids` of the whole text, for each row. A null or empty text has no ids.
 
     Rows with a null or repeated id are encoded like any other.
@@ -66,7 +67,9 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for lists in batches:
             lengths = as_numpy(pc.list_value_length(lists).fill_null(0))
             for start, end in spans(lengths, _IDS_AT_ONCE):
-                ids, offsets = as_numpy(lists[start:end].flatten().fill_null(-1)), offsets_from(lengths[start:end])
+                ids, offsets = as_numpy(
+                    lists[start:end].flatten().fill_null(-1)
+                ), offsets_from(lengths[start:end])
                 tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
                 unknown = row_sums(as_numpy(tokens.is_null()), offsets) > 0
                 data, token_offsets = raw_bytes(tokens.fill_null(b""))

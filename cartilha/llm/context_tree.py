@@ -100,7 +100,9 @@ def fit_context_tree(docs: DataFrame, depth: int = 4, ignore_case: bool = True)
     def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if own := list(batches):
             top = _subtrees(pa.concat_batches(own), depth)[-1].parents()
-            yield pa.record_batch({"node": top.nodes, "zeros": top.zeros, "ones": top.ones, "below": top.below})
+            yield pa.record_batch(
+                {"node": top.nodes, "zeros": top.zeros, "ones": top.ones, "below": top.below}
+            )
 
     summed = (
         counts.repartition(tasks_for(counts), F.shiftright("key", 8).bitwiseAND(256**_SHARD_DEPTH - 1))
@@ -179,7 +181,9 @@ def _route(grams: pa.Array) -> np.ndarray:
 def _add_up(grams: Keyed, answers: pa.Array) -> list[np.ndarray]:
     bits, offsets, symbols = as_numpy(answers), grams.offsets, np.diff(grams.offsets)
     totals = [
-        row_sums(bits[grams.indices[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first])
+        row_sums(
+            bits[grams.indices[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
+        )
         for first, last in spans(symbols, _BYTES_AT_ONCE)
     ]
     code_bits = np.concatenate(totals)

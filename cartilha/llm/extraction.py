@@ -37,7 +37,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
-    large = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
+    large = hosted.groupBy("host").agg(
+        F.ceil(F.count("*") / cohort_pages).alias("cohorts")
+    ).where("cohorts > 1")
     draw = F.xxhash64("page_id", "url", "html")
     cohort = F.pmod(draw, F.coalesce("cohorts", F.lit(1)))
     dealt = join_lookup(hosted, large, ["host"]).select(
@@ -50,7 +52,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
         for rows in _cohorts(batches, 2 * cohort_pages):
             distinct = list(dict.fromkeys(row["html"] for row in rows))
             texts = dict(zip(distinct, Template(list(map(parse_page, distinct))).main_texts(), strict=True))
-            yield pa.RecordBatch.from_pylist([row | {"text": texts[row["html"]]} for row in rows], arrow_schema)
+            yield pa.RecordBatch.from_pylist(
+                [row | {"text": texts[row["html"]]} for row in rows], arrow_schema
+            )
 
     return (
         dealt.mapInArrow(_compress, dealt.schema.toNullable())
@@ -73,7 +77,9 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cohorts(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[list[dict]]:
     decompress = zstandard.ZstdDecompressor().decompress
     parts = (batch[start:end] for batch in batches for start, end in text_spans(batch["html"]))
-    for (host, _), rows in groupby((row for part in parts for row in part.to_pylist()), itemgetter("host", "cohort")):
+    for (host, _), rows in groupby(
+        (row for part in parts for row in part.to_pylist()), itemgetter("host", "cohort")
+    ):
         cohort, chars = [], 0
         for row in rows:
             if cohort and (not host or len(cohort) >= max_pages or chars >= _MAX_COHORT_CHARS):

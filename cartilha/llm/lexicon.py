@@ -39,7 +39,9 @@ class Lexicon:
 
     def weigh(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each word, and that of its weightiest stem."""
-        stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "", " ") for n in STEM_LENGTHS]
+        stems = [
+            pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "", " ") for n in STEM_LENGTHS
+        ]
         found = pc.index_in(pa.concat_arrays([words, *stems]), self.terms).fill_null(-1)
         weights = np.append(self.weights, 0.0)[as_numpy(found)].reshape(1 + len(stems), len(words))
         return weights[0], weights[1:].max(axis=0)
@@ -104,7 +106,9 @@ def _word_tallies(sample: DataFrame, tallies: list[str]) -> DataFrame:
                 tokens = split_words(batch["text"][start:end])
                 words = plain_words(tokens.distinct)[0].dictionary_encode()
                 word_ids = as_numpy(words.indices).astype(np.int64)[tokens.indices]
-                word, text = np.divmod(sorted_distinct(word_ids * len(batch) + owners(tokens.offsets)), len(batch))
+                word, text = np.divmod(
+                    sorted_distinct(word_ids * len(batch) + owners(tokens.offsets)), len(batch)
+                )
                 cells = as_numpy(batch["tally"])[start + text] * len(words.dictionary) + word
                 counts = np.bincount(cells, minlength=len(tallies) * len(words.dictionary))
                 yield pa.record_batch([words.dictionary, *np.split(counts, len(tallies))], ["word", *tallies])

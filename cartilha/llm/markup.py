@@ -73,7 +73,9 @@ def parse_page(html: str) -> list[Element | Block]:
     """
     reader = _Reader()
     parts = _MARKUP.split(html)
-    for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=False):
+    for text, closing, tag, attributes in zip(
+        parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=False
+    ):
         if text:
             reader.read_text(text)
         if closing:
@@ -154,7 +156,9 @@ def _describe(attributes: str) -> tuple[str, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [name for kind in ("class", "id", "role") for name in values.get(kind, "").split()]
     # A name such as `has-sidebar` or `tag-social` describes the article's page or subject instead.
-    telling = " ".join(name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-")))
+    telling = " ".join(
+        name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))
+    )
     named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _WORD.findall(telling)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return re.sub(r"\d{2,}|(?<=[-_])\d", "", names[0]) if names else "", named or hidden

@@ -149,13 +149,17 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
         .withColumn("root", F.coalesce("root", "node"))
     )
     classes = grouped.groupBy("root").agg(F.min("row").alias("keeper"), F.sum("copies").alias("class_size"))
-    return members, join_lookup(grouped, classes, ["root"]).select("fingerprint", "n_links", "keeper", "class_size")
+    return members, join_lookup(grouped, classes, ["root"]).select(
+        "fingerprint", "n_links", "keeper", "class_size"
+    )
 
 
 def _candidates(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """The nodes that share a bucket, with those `buckets` and a `home` block in the largest of them."""
     width = 2 * join.band_hashes
-    bands = [F.xxhash64(F.lit(at), F.substring("signature", at * width + 1, width)) for at in range(join.bands)]
+    bands = [
+        F.xxhash64(F.lit(at), F.substring("signature", at * width + 1, width)) for at in range(join.bands)
+    ]
     entries = nodes.select("node", "size", F.explode(F.array(*bands)).alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
     buckets = (
@@ -191,7 +195,9 @@ def _verified(texts: DataFrame, survivors: DataFrame, join: JaccardJoin, tasks:
     carried = ("node", "copies", "signature", "shingles")
     sides = (F.lit(0).alias("bucket"), F.col("home").alias("own"), F.explode("blocks").alias("other"))
     return written(
-        _in_tiles(sets.select(*carried, *sides), carried, join.verify, "node long, links long, root long", tasks)
+        _in_tiles(
+            sets.select(*carried, *sides), carried, join.verify, "node long, links long, root long", tasks
+        )
     )
 
 

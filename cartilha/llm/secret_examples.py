@@ -20,7 +20,17 @@ _LEADS = {
     ),
 }
 _ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", " = ", " ")
-_PATHS = ("", "", "", "src/client.py", "deploy/app.yaml", ".env", "notes.txt", "tests/test_login.py", "docs/setup.md")
+_PATHS = (
+    "",
+    "",
+    "",
+    "src/client.py",
+    "deploy/app.yaml",
+    ".env",
+    "notes.txt",
+    "tests/test_login.py",
+    "docs/setup.md",
+)
 _SAMPLE_PATHS = _PATHS[-2:]
 _PLACEHOLDERS = (
     "changeme", "your-api-key-here", "YOUR_ACCESS_TOKEN", "<password>", "${DB_PASSWORD}", "********",
@@ -39,7 +49,9 @@ def starter_findings(spark: SparkSession, words: Sequence[str], count: int = 300
         _pick(_PATHS, "path").alias("path"),
         _pick([*_LEADS, "prose"], "lead").alias("lead"),
         F.sha2(F.concat(F.lit("hex"), "id"), 512).alias("hex"),
-        F.regexp_replace(F.base64(F.unhex(F.sha2(F.concat(F.lit("base64"), "id"), 512))), r"\s", "").alias("b64"),
+        F.regexp_replace(
+            F.base64(F.unhex(F.sha2(F.concat(F.lit("base64"), "id"), 512))), r"\s", ""
+        ).alias("b64"),
         F.transform(F.sequence(F.lit(0), F.lit(8)), lambda place: _pick(words, place)).alias("words"),
     )
     word, alphanumeric = F.col("words"), F.regexp_replace("b64", "[+/=]", "")
@@ -47,17 +59,27 @@ def starter_findings(spark: SparkSession, words: Sequence[str], count: int = 300
     number = F.pmod(F.xxhash64("id"), F.lit(3000)).cast("string")
     credential = F.col("lead") == "credential"
     kinds = [
-        (F.concat(_pick(("ghp_", "sk_live_", "xoxb-", "AIza", "glpat-"), "prefix"), F.left(alphanumeric, length)), True),
+        (
+            F.concat(
+                _pick(("ghp_", "sk_live_", "xoxb-", "AIza", "glpat-"), "prefix"), F.left(alphanumeric, length)
+            ),
+            True,
+        ),
         (F.concat(F.lit("AKIA"), F.upper(F.left(alphanumeric, F.lit(16)))), True),
         (F.regexp_replace(alphanumeric, r"^(.{16})(.{24})(.*)", "eyJ$1.eyJ$2.$3"), True),
-        (F.format_string("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), "b64"), True),
+        (
+            F.format_string("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), "b64"),
+            True,
+        ),
         (F.left("hex", length), credential),
         (F.upper(F.left("hex", length)), credential),
         (F.left("b64", length), credential),
         (F.left(alphanumeric, length), credential),
         (F.regexp_replace("hex", r"^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"), credential),
         (
-            F.concat(F.initcap(word[0]), _pick(("!", "#", "_", ""), "sign"), number, F.left(alphanumeric, F.lit(2))),
+            F.concat(
+                F.initcap(word[0]), _pick(("!", "#", "_", ""), "sign"), number, F.left(alphanumeric, F.lit(2))
+            ),
             credential & ~F.col("path").isin(*_SAMPLE_PATHS),
         ),
         (_pick(_PLACEHOLDERS, "placeholder"), False),
@@ -65,15 +87,21 @@ def starter_findings(spark: SparkSession, words: Sequence[str], count: int = 300
         (F.concat(word[0], F.initcap(word[1]), F.initcap(word[2]), number, F.initcap(word[3])), False),
         (F.concat_ws("/", F.lit(""), word[0], number, F.concat_ws("-", word[1], word[2], word[3])), False),
     ]
-    made = F.array(*(F.struct(value.alias("value"), F.lit(secret).alias("is_secret")) for value, secret in kinds))
+    made = F.array(
+        *(F.struct(value.alias("value"), F.lit(secret).alias("is_secret")) for value, secret in kinds)
+    )
     finding = F.get(made, (F.col("id") % len(kinds)).cast("int"))
 
     assignment = _pick(_ASSIGNMENTS, "assignment")
-    name = F.coalesce(*(F.when(F.col("lead") == lead, _pick(names, "name")) for lead, names in _LEADS.items()))
+    name = F.coalesce(
+        *(F.when(F.col("lead") == lead, _pick(names, "name")) for lead, names in _LEADS.items())
+    )
     quote = F.when(name.isNotNull(), F.regexp_extract(assignment, "[\"']$", 0))
     return rows.select(
         "path",
-        F.concat_ws(" ", F.slice(word, 5, 3), F.coalesce(F.concat(name, assignment), F.lit(""))).alias("before"),
+        F.concat_ws(
+            " ", F.slice(word, 5, 3), F.coalesce(F.concat(name, assignment), F.lit(""))
+        ).alias("before"),
         finding.alias("finding"),
         F.concat_ws(" ", F.coalesce(quote, F.lit("")), F.slice(word, 8, 2)).alias("after"),
     ).select("path", "before", "finding.value", "after", "finding.is_secret")

@@ -80,7 +80,9 @@ def fit_secret_model(
     if sample.isEmpty():
         raise ValueError("There is no labelled finding to learn from")
     names = sample.schema["candidate"].dataType.names
-    return SecretModel(dictionary, forest_sql(sample.select("candidate.*", "label"), names, "candidate", trees, depth))
+    return SecretModel(
+        dictionary, forest_sql(sample.select("candidate.*", "label"), names, "candidate", trees, depth)
+    )
 
 
 def starter_model(spark: SparkSession, words: Sequence[str]) -> SecretModel:
@@ -120,7 +122,9 @@ def mask_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, m
     scanned = _scanned(docs.select(F.struct("*").alias("doc"), _path(path), "text"), model)
 
     def shown(found: Column) -> Column:
-        return F.concat(found["gap"], F.when(found["score"] >= model.secret_from, mask).otherwise(found["value"]))
+        return F.concat(
+            found["gap"], F.when(found["score"] >= model.secret_from, mask).otherwise(found["value"])
+        )
 
     masked = F.concat(F.array_join(F.transform("found", shown), ""), F.element_at("gaps", -1))
     return scanned.select(F.inline(F.array(F.col("doc").withField("text", masked))))
@@ -133,12 +137,19 @@ def _path(column: str | None) -> Column:
 def _scanned(texts: DataFrame, model: SecretModel) -> DataFrame:
     """Add `gaps`, the text around the candidates, and `found`: each with its gap, context and score."""
     text, gaps = F.col("text"), F.col("gaps")
-    cut = F.struct(F.split(text, _CANDIDATE).alias("gaps"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("values"))
+    cut = F.struct(
+        F.split(text, _CANDIDATE).alias("gaps"),
+        F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("values"),
+    )
     uncut = F.struct(F.array(text).alias("gaps"), F.array().cast("array<string>").alias("values"))
 
     def in_context(value: Column, place: Column) -> Column:
-        before, after = F.right(gaps[place], F.lit(_CONTEXT_CHARS)), F.left(gaps[place + 1], F.lit(_CONTEXT_CHARS))
-        return F.struct(gaps[place].alias("gap"), before.alias("before"), value.alias("value"), after.alias("after"))
+        before, after = F.right(gaps[place], F.lit(_CONTEXT_CHARS)), F.left(
+            gaps[place + 1], F.lit(_CONTEXT_CHARS)
+        )
+        return F.struct(
+            gaps[place].alias("gap"), before.alias("before"), value.alias("value"), after.alias("after")
+        )
 
     def features(found: Column) -> Column:
         return _features(F.col("path"), found["before"], found["value"], found["after"], model.dictionary)
@@ -149,11 +160,15 @@ def _scanned(texts: DataFrame, model: SecretModel) -> DataFrame:
         .withColumn("found", F.transform("values", in_context))
         .withColumn("features", F.transform("found", features))
         .withColumn("scores", F.expr(f"transform(features, candidate -> {model.forest})"))
-        .withColumn("found", F.zip_with("found", "scores", lambda found, score: found.withField("score", score)))
+        .withColumn(
+            "found", F.zip_with("found", "scores", lambda found, score: found.withField("score", score))
+        )
     )
 
 
-def _features(path: Column, before: Column, value: Column, after: Column, dictionary: Sequence[str]) -> Column:
+def _features(
+    path: Column, before: Column, value: Column, after: Column, dictionary: Sequence[str]
+) -> Column:
     length = F.greatest(F.length(value), F.lit(1))
 
     def share(pattern: str) -> Column:
@@ -161,7 +176,9 @@ def _features(path: Column, before: Column, value: Column, after: Column, dictio
 
     known = F.lit(f" {' '.join(dictionary)} ")
     pieces = F.regexp_extract_all(value, F.lit("[A-Z]?[a-z]{2,}|[A-Z]{3,}(?![a-z])"), 0)
-    words = F.filter(pieces, lambda piece: F.contains(known, F.concat(F.lit(" "), F.lower(piece), F.lit(" "))))
+    words = F.filter(
+        pieces, lambda piece: F.contains(known, F.concat(F.lit(" "), F.lower(piece), F.lit(" ")))
+    )
     name = F.regexp_extract(F.lower(before), r"(\w+)\W*$", 1)
     features = {
         "length": length,

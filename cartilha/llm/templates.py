@@ -81,8 +81,12 @@ class Template:
         essential = _around_article(elements)
         unwanted = {e for e in elements if e.furniture or e.role in self.listed_roles} - essential
         in_article = _subtrees(page, {e for e in elements if e.tag in ("article", "main")})
-        in_header = _subtrees(page, {e for e in elements if e.tag == "header" or e.label == "header"} - essential)
-        dropped = _subtrees(page, unwanted) | {e for e in in_header if e not in in_article or e.tag not in HEADINGS}
+        in_header = _subtrees(
+            page, {e for e in elements if e.tag == "header" or e.label == "header"} - essential
+        )
+        dropped = _subtrees(page, unwanted) | {
+            e for e in in_header if e not in in_article or e.tag not in HEADINGS
+        }
         return [item for item in page if isinstance(item, Block) and item.element not in dropped]
 
     def _article(self, element: Element, chars: dict[Element, int]) -> Element:

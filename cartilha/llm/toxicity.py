@@ -72,7 +72,9 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         columns += [row_sums(weights**4, offsets) * per_word, row_sums(weights * addressed[hits], offsets)]
 
         # The same hits with each word once, the weightiest of each text first.
-        _, once = np.unique(text[hits].astype(np.int64) << 32 | word_ids[tokens.indices[hits]], return_index=True)
+        _, once = np.unique(
+            text[hits].astype(np.int64) << 32 | word_ids[tokens.indices[hits]], return_index=True
+        )
         once = once[np.lexsort((-weights[once], text[hits[once]]))]
         weights, offsets = weights[once], text[hits[once]].searchsorted(np.arange(len(texts) + 1))
         rank = np.arange(len(once)) - offsets[owners(offsets)] + 1

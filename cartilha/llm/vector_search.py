@@ -32,7 +32,7 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`rows` is stored, with the `leaf` of each; `sizes` counts them by leaf. Without rows there is no tree."""
+    """Stored `rows` with the `leaf` of each, and their `sizes` by leaf. Without rows there is no tree."""
 
     rows: DataFrame
     dimension: int
@@ -69,11 +69,15 @@ class Cell:
         found = []
         for query, close in enumerate(rough > (kth - _ROUNDING)[:, None]):
             at = np.flatnonzero(close)
-            scores = (rows.values[at] * queries.values[query]).sum(axis=1) / (rows.norms[at] * queries.norms[query])
+            scores = (rows.values[at] * queries.values[query]).sum(axis=1) / (
+                rows.norms[at] * queries.norms[query]
+            )
             best = np.lexsort((rows.ids[at], -scores))[:k]
             found.append((np.full(len(best), queries.ids[query]), at[best], scores[best]))
         query_ids, at, scores = map(np.concatenate, zip(*found, strict=True))
-        return pa.record_batch({"query_id": query_ids, "vec_id": rows.ids[at], "score": scores, "leaf": self.leaf[at]})
+        return pa.record_batch(
+            {"query_id": query_ids, "vec_id": rows.ids[at], "score": scores, "leaf": self.leaf[at]}
+        )
 
     def _visit(self, queries: Vectors, leaves: pa.ListArray) -> np.ndarray:
         rough = np.full((len(queries.ids), len(self.leaf)), -np.inf)
@@ -101,7 +105,9 @@ def build_index(
 
     filed = written(rows.mapInArrow(file, rows.withColumn("leaf", F.lit(0)).schema.toNullable()))
     leaves, counts = map(as_numpy, filed.groupBy("leaf").count().toArrow().columns)
-    return VectorIndex(filed, commonest.dimension, tree, np.bincount(leaves, counts, tree.leaves).astype(np.int64))
+    return VectorIndex(
+        filed, commonest.dimension, tree, np.bincount(leaves, counts, tree.leaves).astype(np.int64)
+    )
 
 
 def exact_neighbours(index: VectorIndex, queries: Vectors, k: int) -> DataFrame:
@@ -122,7 +128,9 @@ def calibrate_visits(index: VectorIndex, probes: Vectors, k: int, recall: float)
     truth = exact_neighbours(index, probes, k).select("query_id", "leaf").toArrow()
     query_ids, leaves = map(as_numpy, truth.columns)
     walks = [index.tree.best_bins(probe) for probe in probes.units]
-    waiting = [np.bincount(leaves[query_ids == query_id], minlength=index.tree.leaves) for query_id in probes.ids]
+    waiting = [
+        np.bincount(leaves[query_ids == query_id], minlength=index.tree.leaves) for query_id in probes.ids
+    ]
     needed = min(len(leaves), recall * len(leaves) + np.sqrt(recall * (1 - recall) * len(leaves)))
     visits = found = 0
     while found < needed:
@@ -161,7 +169,9 @@ def search(
                 cell = first_cell[leaves].repeat(cells[leaves])
                 cell += np.arange(len(cell)) - (cells[leaves].cumsum() - cells[leaves]).repeat(cells[leaves])
                 offsets = run_offsets(cell)
-                sent = batch.take(np.full(len(offsets) - 1, row)).append_column("cell", pa.array(cell[offsets[:-1]]))
+                sent = batch.take(np.full(len(offsets) - 1, row)).append_column(
+                    "cell", pa.array(cell[offsets[:-1]])
+                )
                 yield sent.append_column("leaves", as_lists(leaves.repeat(cells[leaves]), offsets))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +191,9 @@ def search(
     layout = zip(range(len(sizes)), first_cell.tolist(), cells.tolist(), strict=True)
     layout = small_frame(spark, layout, "leaf int, first_cell long, cells long")
     own_cell = F.col("first_cell") + F.pmod(F.xxhash64("vec_id", "embedding"), "cells")
-    placed = index.rows.join(F.broadcast(layout), "leaf").select("vec_id", "embedding", "leaf", own_cell.alias("cell"))
+    placed = index.rows.join(F.broadcast(layout), "leaf").select(
+        "vec_id", "embedding", "leaf", own_cell.alias("cell")
+    )
 
     tasks = tasks_for(index.rows)
     distinct = _one_per_id(asked).repartition(tasks, "vec_id")
@@ -218,7 +230,9 @@ def _cells(sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
     return first_cell, cells
 
 
-def _visited_leaves(tree: KMeansTree, sizes: np.ndarray, query: np.ndarray, visits: int, rows: int) -> np.ndarray:
+def _visited_leaves(
+    tree: KMeansTree, sizes: np.ndarray, query: np.ndarray, visits: int, rows: int
+) -> np.ndarray:
     """The first `visits` leaves, sorted, and more if they hold fewer than `rows` rows."""
     walk = tree.best_bins(query)
     leaves = list(islice(walk, visits))

@@ -29,7 +29,9 @@ def test_spans_cover_all_rows_within_the_budget(sizes, budget):
 @given(ROWS)
 def test_no_group_spans_two_batches(batches):
     keys = iter(sorted(key for batch in batches for key in batch))
-    arriving = [pa.record_batch({"key": pa.array([next(keys) for _ in batch], pa.int64())}) for batch in batches]
+    arriving = [
+        pa.record_batch({"key": pa.array([next(keys) for _ in batch], pa.int64())}) for batch in batches
+    ]
     recut = [batch["key"].to_pylist() for batch in whole_groups(arriving, "key")]
     assert sum(recut, []) == sorted(sum(batches, []))
     assert sum(len(set(batch)) for batch in recut) == len(set(sum(batches, [])))
@@ -37,13 +39,17 @@ def test_no_group_spans_two_batches(batches):
 
 def test_a_sample_is_bounded_per_group_and_ignores_the_partitioning(spark):
     rows = spark.range(5000).withColumn("group", F.when(F.col("id") < 20, "rare").otherwise("common"))
-    first, second = (rows_of(bounded_sample(each, "id", 100, "group")) for each in (rows, rows.repartition(3)))
+    first, second = (
+        rows_of(bounded_sample(each, "id", 100, "group")) for each in (rows, rows.repartition(3))
+    )
     assert_same_rows(first, second)
     assert [group for _, group in first].count("rare") == 20 and 100 < len(first) <= 120
 
 
 def test_only_clear_labels_are_learned_from(spark):
-    docs = documents(spark, [(1, "b"), (1, "a"), (2, "both"), (3, "none"), (4, None), (None, "no id"), (5, "odd")])
+    docs = documents(
+        spark, [(1, "b"), (1, "a"), (2, "both"), (3, "none"), (4, None), (None, "no id"), (5, "odd")]
+    )
     marks = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (None, 1), (5, 7), (6, 1)]
     labels = small_frame(spark, marks, "doc_id long, toxic int")
     assert_same_rows(rows_of(labelled_sample(docs, labels, "toxic", 100)), [("a", True), ("", False)])

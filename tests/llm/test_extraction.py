@@ -27,7 +27,8 @@ def unnamed_layout(seed, text=None):
     comments = "".join(f"<div><p>{prose(seed * 9 + n, 70)}</p><p>Reply</p></div>" for n in range(seed % 4))
     return (
         f"<div>The Daily Kalo</div><div><div>{prose(seed + 500, 8)}</div>"
-        f"<div><h1>{title}</h1><p>{'</p><p>'.join(paragraphs)}</p><div>Tell a friend</div><div>{comments}</div></div>"
+        f"<div><h1>{title}</h1><p>{'</p><p>'.join(paragraphs)}</p>"
+        f"<div>Tell a friend</div><div>{comments}</div></div>"
         f"</div><div>Printed at {seed} o'clock</div>"
     )
 
@@ -37,13 +38,31 @@ def unnamed_layout(seed, text=None):
     [
         ("plain &amp; simple", "plain & simple"),
         ("<p>a <b>b</b>c\n\t d&nbsp;&#233;&lt;p&gt;<p>e<br>f</p>g", "a bc d é<p>\ne\nf\ng"),
-        ('<title>t</title><style>p{}</style><script>x="</p>"</script><!-- <p>no --><P title="a>b">1 < 2</P>', "1 < 2"),
-        ("<nav>menu</nav><div class='top-ad'>buy</div><p>text</p><form>ask</form><footer>end</footer>", "text"),
-        ("<header><h1>site</h1></header><article><header><h1>title</h1>by me</header><p>x</article>", "title\nx"),
-        ("<article><p>a<button>go <i>now</i></button> b<aside>c</aside><ul><li>d<li>e</ul></article>", "a b\nd\ne"),
-        ("<article><p>text</p><div id=comments><article><p>a long comment</p></article></div></article>", "text"),
+        (
+            '<title>t</title><style>p</style><script>"</p>"</script><!--<p>--><P title="a>b">1 < 2</P>',
+            "1 < 2",
+        ),
+        (
+            "<nav>menu</nav><div class='top-ad'>buy</div><p>text</p><form>ask</form><footer>end</footer>",
+            "text",
+        ),
+        (
+            "<header><h1>site</h1></header><article><header><h1>title</h1>by me</header><p>x</article>",
+            "title\nx",
+        ),
+        (
+            "<article><p>a<button>go <i>now</i></button> b<aside>c</aside><ul><li>d<li>e</ul></article>",
+            "a b\nd\ne",
+        ),
+        (
+            "<article><p>text</p><div id=comments><article><p>a long comment</p></article></div></article>",
+            "text",
+        ),
         ("<form><div class='has-sidebar'><main><p>a</p><p hidden>b</p></main></div></form>", "a"),
-        ("<div><section><p>the longer part</p></section><section><p>end</p></section></div>", "the longer part\nend"),
+        (
+            "<div><section><p>the longer part</p></section><section><p>end</p></section></div>",
+            "the longer part\nend",
+        ),
         ("<p>kept</p></div></div><script>never closed", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
@@ -54,7 +73,12 @@ def test_a_lone_page_is_judged_by_its_markup(html, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <a <!-- <svg> <main> =' x &".split())), max_size=6))
+@given(
+    st.lists(
+        st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <a <!-- <svg> <main> =' x &".split())),
+        max_size=6,
+    )
+)
 def test_any_markup_can_be_read(pages):
     assert len(main_texts(*map("".join, pages))) == len(pages)
 

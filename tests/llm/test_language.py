@@ -5,12 +5,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.llm.language import Landmarks, LanguageModel, fit_language_model, identify_languages, ngram_presence
+from cartilha.llm.language import (
+    Landmarks,
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+    ngram_presence,
+)
 from cartilha.runtime import small_frame
 from tests.llm.texts import ODD_ROWS, SYLLABLES, documents, prose
 from tests.support import rows_of
 
-LANGUAGES = {"ka": SYLLABLES, "ak": [syllable[::-1] for syllable in SYLLABLES], "ru": "да не по ли мы".split()}
+LANGUAGES = {
+    "ka": SYLLABLES, "ak": [syllable[::-1] for syllable in SYLLABLES], "ru": "да не по ли мы".split()
+}
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +49,11 @@ def test_the_kernel_is_the_share_of_ngrams_present_in_both():
 
 
 def test_unseen_texts_are_told_apart_even_with_the_same_letters(spark, model):
-    rows = [(prose(seed, 15, syllables), lang) for lang, syllables in LANGUAGES.items() for seed in range(100, 120)]
+    rows = [
+        (prose(seed, 15, syllables), lang)
+        for lang, syllables in LANGUAGES.items()
+        for seed in range(100, 120)
+    ]
     rows.append((prose(0, 200, LANGUAGES["ka"]).upper(), "ka"))
     identified = identify_languages(small_frame(spark, rows, "text string, lang string"), model)
     assert model.languages == ("ak", "ka", "ru")
@@ -53,7 +65,9 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     docs = documents(spark, [*ODD_ROWS, (1, "12 + 3 = 15 !"), (2, late)]).withColumn("score", F.lit("clash"))
     rows = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score")
     assert len(rows) == len(ODD_ROWS) + 2 and all(0 <= score <= 1 for *_, score in rows)
-    assert {(doc_id, score) for doc_id, lang, score in rows if lang == "und"} == {(n, 0) for n in (1, 9001, 9002, 9003)}
+    assert {(doc_id, score) for doc_id, lang, score in rows if lang == "und"} == {
+        (n, 0) for n in (1, 9001, 9002, 9003)
+    }
     assert [lang for doc_id, lang, _ in rows if doc_id == 2] == ["ru"]
 
 

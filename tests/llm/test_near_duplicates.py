@@ -32,7 +32,9 @@ def brute_force_classes(rows):
             for row in joined:
                 classes[row] = joined
     ids = [[rows[row][0] for row in own if rows[row][0] is not None] for own in classes]
-    return [(rows[row][0], min(ids[row], default=None), links[row], len(classes[row])) for row in range(len(rows))]
+    return [
+        (rows[row][0], min(ids[row], default=None), links[row], len(classes[row])) for row in range(len(rows))
+    ]
 
 
 def edited(text, seed, edits):
@@ -62,7 +64,9 @@ def test_classes_and_links_equal_a_comparison_of_all_pairs(spark, join):
 
 def test_one_whole_row_of_each_class_stays(spark):
     long = prose(5, 100_000)
-    rows = [*ODD_ROWS, (3, long), (2, edited(long, 0, 50)), (4, long[: len(long) // 2]), (7, "a b"), (7, "A  b")]
+    rows = [
+        *ODD_ROWS, (3, long), (2, edited(long, 0, 50)), (4, long[: len(long) // 2]), (7, "a b"), (7, "A  b")
+    ]
     clashing = dict.fromkeys(("doc", "digest", "stays", "row", "size"), F.lit("x"))
     docs = documents(spark, rows).withColumns(clashing)
     kept = drop_near_duplicates(docs)
@@ -85,13 +89,17 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
     pruning = Pruning(threshold=0.8, tolerance=0.01, hashes=40)
     similarity = np.linspace(0, 1, 200_001)
     density = similarity**22 * (1 - similarity) ** 10
-    assert pruning.chances(32)[22] == pytest.approx(density[similarity >= 0.8].sum() / density.sum(), rel=1e-3)
+    assert pruning.chances(32)[22] == pytest.approx(
+        density[similarity >= 0.8].sum() / density.sum(), rel=1e-3
+    )
     for seen, needed in pruning.fewest_matches.items():
         assert pruning.chances(seen)[needed - 1] < 0.01 <= pruning.chances(seen)[needed]
 
 
 def test_a_shuffled_chain_and_a_star_become_two_components(spark):
     chain = random.Random(0).sample(range(20), 20)
-    edges = [*zip(chain, chain[1:], strict=False), *((150, leaf) for leaf in range(100, 120)), (7, 7), (900, 900)]
+    edges = [
+        *zip(chain, chain[1:], strict=False), *((150, leaf) for leaf in range(100, 120)), (7, 7), (900, 900)
+    ]
     roots = dict(rows_of(component_roots(small_frame(spark, edges, "node long, root long"))))
     assert roots == dict.fromkeys(range(1, 20), 0) | dict.fromkeys([*range(101, 120), 150], 100)

@@ -28,7 +28,9 @@ def test_viterbi_finds_the_best_of_all_labellings(seed):
     features, offsets = random.normal(size=(12, 3)), np.array([0, 1, 1, 5, 12])
     best = []
     for own in (features[start:end] for start, end in pairwise(offsets) if end > start):
-        best += max((path_score(chain, own, path), path) for path in product([False, True], repeat=len(own)))[1]
+        best += max(
+            (path_score(chain, own, path), path) for path in product([False, True], repeat=len(own))
+        )[1]
     assert chain.decode(features, offsets).tolist() == best
 
 
@@ -46,7 +48,9 @@ def test_training_reaches_the_top_of_the_brute_force_posterior():
 
     fitted = fit_chain(features, labels, offsets, Chain(np.zeros(2), np.zeros((2, 2))))
     top = np.concatenate([fitted.weights, fitted.transitions.ravel()])
-    assert all(log_posterior(top + nudge) < log_posterior(top) for nudge in 0.01 * np.vstack([np.eye(6), -np.eye(6)]))
+    assert all(
+        log_posterior(top + nudge) < log_posterior(top) for nudge in 0.01 * np.vstack([np.eye(6), -np.eye(6)])
+    )
 
 
 def plain_counts(text):
@@ -60,7 +64,9 @@ def plain_counts(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "é#", "\n", "\r", "\x0b", " ", "😀"])), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "é#", "\n", "\r", "\x0b", " ", "😀"])), min_size=1)
+)
 def test_the_counts_equal_a_plain_count(pieces):
     texts = list(map("".join, pieces))
     counts = Lines(pa.array(texts)).measure(PRIOR_MODEL)[:5]
@@ -78,7 +84,9 @@ def test_a_trained_model_keeps_prose_and_rejects_junk_it_has_not_seen(spark):
     rows.append((81, f"Home | News | Contact\n\n{prose(81)}\nAll rights reserved."))
     docs = documents(spark, rows)
     labels = small_frame(spark, [(n, n % 2) for n in range(40)], "doc_id long, quality int")
-    judged = rows_of(judge_quality(docs, fit_quality_model(docs, labels)), "doc_id", "kept", "boilerplate_lines")
+    judged = rows_of(
+        judge_quality(docs, fit_quality_model(docs, labels)), "doc_id", "kept", "boilerplate_lines"
+    )
     assert all(kept == doc_id % 2 for doc_id, kept, _ in judged)
     assert [lines for doc_id, _, lines in judged if doc_id == 81] == [[0, 5]]
 

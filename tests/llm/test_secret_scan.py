@@ -48,7 +48,11 @@ def test_held_out_secrets_are_told_from_lookalikes(spark, model):
         yield False, f"kaloMineSutari{seed}PodevaKami"
         yield False, f"https://example.com/kalo/20{seed}/mine-suta-ripo-deva"
 
-    rows = [(int(secret), f"{prose(seed, 9)} {case} {prose(-seed, 9)}") for seed in range(10, 20) for secret, case in cases(seed)]
+    rows = [
+        (int(secret), f"{prose(seed, 9)} {case} {prose(-seed, 9)}")
+        for seed in range(10, 20)
+        for secret, case in cases(seed)
+    ]
     found = rows_of(find_secrets(documents(spark, rows), model), "doc_id", "is_secret", "before", "value")
     assert len(found) == len(rows)
     assert [finding for secret, verdict, *finding in found if verdict != secret] == []
@@ -72,14 +76,26 @@ def test_no_python_runs_on_the_rows(spark, model, capsys):
     for result in (find_secrets(docs, model), mask_secrets(docs, model)):
         result.explain()
         plan = capsys.readouterr().out
-        assert rows_of(result) == [] and not [word for word in ("Python", "Arrow", "UDF", "RDD") if word in plan]
+        assert rows_of(result) == [] and not [
+            word for word in ("Python", "Arrow", "UDF", "RDD") if word in plan
+        ]
 
 
 def test_reviewed_findings_replace_the_starter_set(spark):
-    reviewed = [(path, "key = ", digest(n), None, path == "app.py") for n in range(60) for path in ("app.py", "tests/a.py")]
+    reviewed = [
+        (path, "key = ", digest(n), None, path == "app.py")
+        for n in range(60)
+        for path in ("app.py", "tests/a.py")
+    ]
     reviewed += [(None, None, None, None, True), ("app.py", "", "value", "", None)]
     own = fit_secret_model(small_frame(spark, reviewed, FINDINGS), [], trees=9, depth=3)
-    docs = small_frame(spark, [(1, f"key = {digest(99)}", path) for path in ("b.py", "tests/b.py")], "doc_id long, text string, file string")
-    assert dict(rows_of(find_secrets(docs, own, path="file"), "path", "is_secret")) == {"b.py": True, "tests/b.py": False}
+    docs = small_frame(
+        spark,
+        [(1, f"key = {digest(99)}", path) for path in ("b.py", "tests/b.py")],
+        "doc_id long, text string, file string",
+    )
+    assert dict(rows_of(find_secrets(docs, own, path="file"), "path", "is_secret")) == {
+        "b.py": True, "tests/b.py": False
+    }
     with pytest.raises(ValueError, match="no labelled finding"):
         fit_secret_model(small_frame(spark, [], FINDINGS), [])

@@ -51,7 +51,9 @@ def library():
 @given(texts=TEXTS)
 def test_cutting_into_phrases_changes_no_token(encode, library, texts):
     words = pre_tokens(pa.array(texts))
-    split = [words.distinct.take(words.indices[start:end]).to_pylist() for start, end in pairwise(words.offsets)]
+    split = [
+        words.distinct.take(words.indices[start:end]).to_pylist() for start, end in pairwise(words.offsets)
+    ]
     assert split == [regex.findall(SPLIT_PATTERN, text) for text in texts]
     ids, offsets = encode(pa.array(texts))
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(library, texts))
@@ -83,7 +85,9 @@ def test_ids_that_are_not_tokens_decode_to_null(spark, multilingual):
 
 
 def test_documents_that_change_between_reads_fail_the_job(spark, multilingual):
-    changing = spark.range(4).select(F.col("id").alias("doc_id"), F.expr("reflect('java.util.UUID', 'randomUUID') AS text"))
+    changing = spark.range(4).select(
+        F.col("id").alias("doc_id"), F.expr("reflect('java.util.UUID', 'randomUUID') AS text")
+    )
     with pytest.raises(PythonException, match="changed between two reads"):
         encode_documents(changing, multilingual).collect()
 
@@ -133,6 +137,10 @@ def test_every_id_is_packed_once_without_gaps(spark, english, library):
         packed.update((piece.doc_id, piece.doc_tokens, *placed) for placed in enumerate(ids, piece.start))
         sequences[piece.sequence_id] += range(piece.offset, piece.offset + piece.length)
     whole = [(doc_id, [*library(text), 0]) for doc_id, text in rows]
-    assert packed == Counter((doc_id, len(ids), *placed) for doc_id, ids in whole for placed in enumerate(ids))
-    assert all(sorted(places) == list(range(len(places))) and len(places) <= 64 for places in sequences.values())
+    assert packed == Counter(
+        (doc_id, len(ids), *placed) for doc_id, ids in whole for placed in enumerate(ids)
+    )
+    assert all(
+        sorted(places) == list(range(len(places))) and len(places) <= 64 for places in sequences.values()
+    )
     assert sum(len(places) < 62 for places in sequences.values()) <= 1

@@ -46,7 +46,9 @@ def test_calibration_pools_violators_and_ties():
 
 
 def test_disguises_are_seen_through():
-    words, disguised = plain_words(pa.array(["Z0rg0th!", "b.l.i.x.i.t", '"Fine,"', "4.0", "e-mail", "mp3", "?"]))
+    words, disguised = plain_words(
+        pa.array(["Z0rg0th!", "b.l.i.x.i.t", '"Fine,"', "4.0", "e-mail", "mp3", "?"])
+    )
     assert words.to_pylist() == ["zorgoth", "blixit", "fine", "4.0", "e-mail", "mp3", ""]
     assert disguised.tolist() == [True, True, False, False, False, False, False]
 
@@ -67,7 +69,9 @@ def test_held_out_texts_are_classified(spark, model):
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_read(spark, model):
     long = prose(1, 300_000)
     docs = documents(spark, [*ODD_ROWS, (1, long), (2, f"{long} {insulting(2)} {insulting(4)}")])
-    rows = rows_of(score_toxicity(docs.withColumn("score", F.lit("x")), model), "doc_id", "score", "predicted")
+    rows = rows_of(
+        score_toxicity(docs.withColumn("score", F.lit("x")), model), "doc_id", "score", "predicted"
+    )
     assert len(rows) == len(ODD_ROWS) + 2 and all(0 <= score <= 1 for _, score, _ in rows)
     assert [doc_id for doc_id, _, predicted in rows if predicted] == [2]
 
