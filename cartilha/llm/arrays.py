@@ -30,8 +30,9 @@ def offsets_from(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
 
 
 def list_offsets(lists: pa.Array) -> np.ndarray:
-    """The offsets of a list array into its own `flatten()`."""
-    return offsets_from(as_numpy(pc.list_value_length(lists)))
+    """The offsets of a list array without nulls into its own `flatten()`."""
+    offsets = as_numpy(lists.offsets)
+    return offsets - offsets[0]
 
 
 def as_lists(flat: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

@@ -39,6 +39,9 @@ _LETTER_FIELDS = (("block", pa.int64()), ("shard", pa.int32()), ("payload", pa.b
 _KEYS_AT_ONCE = 500_000
 _LETTERS_AT_ONCE = 10_000
 
+# Results go back in small batches, since the JVM buffers each one outside its heap.
+_ROWS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -94,22 +97,27 @@ def look_up(docs: DataFrame, lookups: Sequence[Lookup], block_bytes: int = BLOCK
         for block_id, block in _blocks(batches, block_bytes):
             yield _letters([(block_id, None, block)])
 
+    def join_answers(letters: Iterable[dict]) -> pa.RecordBatch:
+        mail = {
+            number: pa.concat_batches([_unpack(letter["payload"]) for letter in own])
+            for number, own in groupby(letters, itemgetter("lookup"))
+        }
+        if len(mail) <= len(steps):
+            raise RuntimeError("The documents changed between two reads")
+        block, *answers = mail.values()
+        columns = [block["doc_id"]]
+        for (keys, route, combine), given in zip(steps, answers, strict=True):
+            found = keys(block["text"])
+            order, _ = _by_shard(found.distinct, route, tasks)
+            _return_memory()
+            columns += combine(found, given["answer"].take(np.argsort(order)))
+        return pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
+
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, own in groupby(_rows(batches), itemgetter("block")):
-            mail = {
-                number: pa.concat_batches([_unpack(letter["payload"]) for letter in letters])
-                for number, letters in groupby(own, itemgetter("lookup"))
-            }
-            if None not in mail:
-                raise RuntimeError("The documents changed between two reads")
-            columns = [mail[None]["doc_id"]]
-            for number, (keys, route, combine) in enumerate(steps):
-                found = keys(mail[None]["text"])
-                if number not in mail or len(mail[number]) != len(found.distinct):
-                    raise RuntimeError("The documents changed between two reads")
-                order, _ = _by_shard(found.distinct, route, tasks)
-                columns += combine(found, mail[number]["answer"].take(np.argsort(order)))
-            yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
+        for _, letters in groupby(_rows(batches), itemgetter("block")):
+            rows = join_answers(letters)
+            _return_memory()
+            yield from (rows.slice(start, _ROWS_AT_ONCE) for start in range(0, len(rows), _ROWS_AT_ONCE))
 
     parcels = texts.mapInArrow(wrap, _LETTER).withColumn("lookup", F.lit(None).cast("int"))
     answers = [
@@ -154,11 +162,14 @@ def _answers(texts: DataFrame, lookup: Lookup, shards: int, block_bytes: int) ->
                     (block_id, shard, given.take(asked.indices[start:end]))
                     for (block_id, shard, _), (start, end) in zip(several, parts, strict=True)
                 )
+        _return_memory()
 
     letters = texts.mapInArrow(ask, _LETTER)
     if lookup.table is not None:
         letters = letters.unionByName(lookup.table.mapInArrow(stock, _LETTER))
-    delivered = letters.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.asc_nulls_first("block"))
+    delivered = letters.repartitionById(shards, F.col("shard")).sortWithinPartitions(
+        F.asc_nulls_first("block")
+    )
     return delivered.mapInArrow(serve, _LETTER)
 
 
@@ -168,7 +179,15 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tup
     for batch in batches:
         for start, end in text_spans(batch["text"], block_bytes):
             place += 1
-            yield xxhash.xxh3_64_intdigest(raw_bytes(batch["text"][start:end])[0], place) >> 1, batch[start:end]
+            yield xxhash.xxh3_64_intdigest(
+                raw_bytes(batch["text"][start:end])[0], place
+            ) >> 1, batch[start:end]
+            _return_memory()
+
+
+def _return_memory() -> None:
+    """Arrow keeps what a block needed for later, which adds up over the workers of an executor."""
+    pa.default_memory_pool().release_unused()
 
 
 def _by_shard(keys: pa.Array, route: Callable, shards: int) -> tuple[np.ndarray, np.ndarray]:
