@@ -4,11 +4,11 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from cartilha.functions.numbers import as_number, as_required_integer
+from cartilha.functions.numbers import as_number, as_required_integer, to_integer
 from cartilha.functions.text import as_key_text, named, recode
 
 
@@ -19,6 +19,8 @@ class CleaningRules:
     Attributes:
         required_integers: become integers; a null or junk value fails the job.
         text_keys: become unpadded text.
+        integer_codes: text keys and codes in which ` 5` and `+5` are 5, even where a junk value
+            made the column text.
         labels: per column, the labels that replace its codes.
         measures: become doubles, null where they are junk.
         measure_families: as `measures`, for every column whose name contains one of these.
@@ -27,6 +29,7 @@ class CleaningRules:
 
     required_integers: tuple[str, ...] = ()
     text_keys: tuple[str, ...] = ()
+    integer_codes: tuple[str, ...] = ()
     labels: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     measures: tuple[str, ...] = ()
     measure_families: tuple[str, ...] = ()
@@ -46,11 +49,17 @@ def measure_columns(rows: DataFrame, rules: CleaningRules) -> list[str]:
 
 def standardise(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """Apply the rules in one projection, keeping every row and the order of the columns."""
+
+    def key_text(name: str) -> Column:
+        if name in rules.integer_codes and isinstance(rows.schema[name].dataType, StringType):
+            return F.coalesce(to_integer(name).cast("string"), named(name))
+        return as_key_text(rows, name)
+
     columns = {name: as_required_integer(rows, name) for name in rules.required_integers}
     for name in rules.text_keys:
-        columns[name] = as_key_text(rows, name)
+        columns[name] = key_text(name)
     for name, labels in rules.labels.items():
-        columns[name] = recode(as_key_text(rows, name), labels)
+        columns[name] = recode(key_text(name), labels)
     for name in measure_columns(rows, rules):
         columns[name] = as_number(rows, name)
     for name in column_family(rows, *rules.zero_filled_families):
@@ -71,7 +80,7 @@ def standardise_matching(rows: DataFrame, rules: CleaningRules, keys: Mapping[st
         if isinstance(kind, IntegralType):
             numbers = [int(each) for each in spellings if re.fullmatch("-?[0-9]+", each)]
             rows = rows.where(named(name).isin(numbers))
-        elif isinstance(kind, StringType) and name not in rules.required_integers:
+        elif isinstance(kind, StringType) and name not in (*rules.required_integers, *rules.integer_codes):
             rows = rows.where(named(name).isin(spellings))
     rows = standardise(rows, rules)
     for name, value in keys.items():

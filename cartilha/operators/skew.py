@@ -39,19 +39,22 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
 
 
 def join_salted(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], frequent: Sequence[tuple]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    frequent: Sequence[tuple],
+    frequent_right: Sequence[tuple] = (),
 ) -> DataFrame:
-    """A left join that spreads the left rows of `frequent_keys`, and copies their right rows along."""
-    if not frequent:
-        return join_null_safe(left, right, keys, "left")
-    schema = left.select(*keys, F.lit(1).alias("_ways")).schema.toNullable()
-    listed = F.broadcast(small_frame(left.sparkSession, frequent, schema))
-    ways = F.coalesce("_ways", F.lit(1))
-    # A row's salt is the partition it comes from, which is the same when a task is repeated.
-    left = join_null_safe(left, listed, keys, "left").withColumn("_salt", F.spark_partition_id() % ways)
-    right = join_null_safe(right, listed, keys, "left")
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_null_safe(left.drop("_ways"), right.drop("_ways"), [*keys, "_salt"], "left").drop("_salt")
+    """A left join that spreads the rows of each side's `frequent_keys`, and copies their partners along."""
+    if frequent:
+        left, right = _salted(left, right, keys, frequent, "_salt")
+    salted_keys = [*keys, "_salt"] if frequent else list(keys)
+    if not frequent_right:
+        return join_null_safe(left, right, salted_keys, "left").drop("_salt")
+    right, left = _salted(right.withColumn("_found", F.lit(True)), left, keys, frequent_right, "_pepper")
+    joined = join_null_safe(left, right, [*salted_keys, "_pepper"], "left")
+    # A copied left row has partners somewhere, so a copy that met none is no unmatched row.
+    return joined.where(F.col("_pepper").isNull() | F.col("_found")).drop("_salt", "_pepper", "_found")
 
 
 def join_lookup(
@@ -65,3 +68,19 @@ def join_lookup(
     if lookup.count() <= max_broadcast_rows:
         return join_null_safe(rows, F.broadcast(lookup), keys, "left")
     return join_salted(rows, lookup, keys, frequent_keys(rows, keys))
+
+
+def _salted(
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], frequent: Sequence[tuple], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of frequent keys one `salt` in `spread` and every one in `copied`; others get null."""
+    schema = spread.select(*keys, F.lit(1).alias("_ways")).schema.toNullable()
+    listed = F.broadcast(small_frame(spread.sparkSession, frequent, schema))
+    # A row's salt is the partition it comes from, which is the same when a task is repeated.
+    salts = (
+        F.spark_partition_id() % F.col("_ways"), F.explode_outer(F.sequence(F.lit(0), F.col("_ways") - 1))
+    )
+    return tuple(
+        join_null_safe(side, listed, keys, "left").withColumn(salt, own).drop("_ways")
+        for side, own in zip((spread, copied), salts, strict=True)
+    )

@@ -62,10 +62,13 @@ def run_backfill(
     last: date = date.max,
     datasets: Sequence[Dataset] = (MUNICIPAL_HISTORY,),
 ) -> Backfill:
-    """Build gold datasets for every delivery from `first` to `last` that does not have them yet."""
+    """Build gold datasets for every delivery from `first` to `last` that does not have them yet.
+
+    A date whose files were corrected since it was built is built again.
+    """
     backfill = Backfill(built=[], complete=[], skipped=[])
     for day in sorted(day for day in deliveries if first <= day <= last):
-        if all(lake.gold.manifest(dataset.name, day) for dataset in datasets):
+        if all(_is_up_to_date(lake, deliveries[day], day, dataset) for dataset in datasets):
             backfill.complete.append(day)
         elif missing := _missing_tables(deliveries[day], datasets):
             log.warning("%s: skipped, because it has no file for %s", day, ", ".join(missing))
@@ -96,7 +99,7 @@ def batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_municipal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal summary as each past delivery would have given it."""
     lake, nothing = scratch_lake(spark), small_frame(spark, [], _HISTORY_SCHEMA)
-    if not run_backfill(lake, load_archive(spark, data_dir).deliveries()).built:
+    if not run_backfill(lake, load_archive(spark, data_dir).deliveries(MUNICIPALITIES.tables)).built:
         return nothing
     return lake.gold.history(MUNICIPAL_HISTORY.name).select(nothing.columns)
 
@@ -107,6 +110,21 @@ def _run_layers(lake: Lake, delivery: Delivery, day: date, datasets: Sequence[Da
     run_gold(lake, day, day, datasets, resume)
 
 
+def _is_up_to_date(lake: Lake, delivery: Delivery, day: date, dataset: Dataset) -> bool:
+    """Whether each layer of a dataset was built from the current version of the one before."""
+    level = dataset.level
+    return (
+        lake.gold.manifest(dataset.name, day) is not None
+        and all(
+            lake.bronze.is_built_from(name, day, delivery[name].origin)
+            for name in level.tables
+            if name in delivery
+        )
+        and lake.silver.is_built_from(level.results, day, lake.bronze.lineage(level.tables, day))
+        and lake.gold.is_built_from(dataset.name, day, lake.silver.lineage((level.results,), day))
+    )
+
+
 def _levels(datasets: Sequence[Dataset]) -> list[Level]:
     return list(dict.fromkeys(dataset.level for dataset in datasets))
 

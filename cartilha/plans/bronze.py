@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import percent
+from cartilha.functions.text import named
 from cartilha.literacy import BRONZE_TABLES, LEVEL_SHARES, LEVELS
 from cartilha.runtime import concurrently, scratch_folder, small_frame
-from cartilha.sources.csv_files import typed_field, with_types, without_null_token
+from cartilha.sources.csv_files import infer_types, typed_field, with_types, without_null_token
 from cartilha.sources.deliveries import Archive, DeliveredFile, Deliveries, Delivery
 from cartilha.sources.lake import Lake, scratch_lake
 from cartilha.sources.tables import read_table, table_path
@@ -52,25 +53,32 @@ def expected_type(table: str, column: str) -> str:
     return "double" if LEVEL_SHARES in column else "string"
 
 
-def ingest_file(lake: Lake, table: str, day: date, file: DeliveredFile | None) -> Ingestion:
-    """Store one delivered file as the table's snapshot of `day`.
+def ingest_file(
+    lake: Lake, table: str, day: date, file: DeliveredFile | None, infer: bool = False
+) -> Ingestion:
+    """Store one delivered file as the table's snapshot of `day`. A malformed record stores nothing.
 
     Columns get their expected types, and the values that do not fit are counted on the way.
     Usually there are none and one pass is enough. Otherwise those columns are written again as
-    text, because bronze must not turn anything that was delivered into null.
+    text, because bronze must not turn anything that was delivered into null. With `infer`, a first
+    pass finds the narrowest type of every column instead, known or not.
     """
     if file is None:
         log.warning("%s: no file was delivered for %s", day, table)
         return Ingestion(table, day, None, 0.0)
     started = time.monotonic()
     snapshot, fields = lake.bronze.snapshot(table, day), file.read_fields()
-    types = {name: expected_type(table, name) for name in fields.columns}
-    counts = [_unfit_values(name, kind).alias(name) for name, kind in types.items() if kind != "string"]
+    types = infer_types(fields) if infer else {name: expected_type(table, name) for name in fields.columns}
+    typed = [name for name, kind in types.items() if kind != "string"]
+    unfit = F.array([_unfit_values(name, types[name]) for name in typed]).cast("array<long>")
+    spans_lines = F.count_if(named(fields.columns[-1]).rlike(r"[\r\n]"))
 
-    unfit = Observation()
-    rows = with_types(fields.observe(unfit, *counts) if counts else fields, types)
+    seen = Observation()
+    rows = with_types(fields.observe(seen, unfit.alias("unfit"), spans_lines.alias("spans_lines")), types)
     staged = snapshot.stage(rows)
-    if as_text := {name: "string" for name, count in (unfit.get if counts else {}).items() if count}:
+    if seen.get["spans_lines"]:
+        file.require_closed_quotes()
+    if as_text := {name: "string" for name, count in zip(typed, seen.get["unfit"], strict=True) if count}:
         log.warning("%s: %s keeps as text the columns %s", day, table, ", ".join(as_text))
         rows = with_types(fields, types | as_text)
         staged = snapshot.stage(rows)
@@ -84,6 +92,7 @@ def run_bronze(
     run_date: date,
     tables: Sequence[str] = BRONZE_TABLES,
     resume: bool = False,
+    infer: bool = False,
 ) -> list[Ingestion]:
     """Load the files of one delivery. A missing file is a failure that lets the others go on.
 
@@ -94,7 +103,7 @@ def run_bronze(
         file = delivery.get(table)
         if resume and file and lake.bronze.is_built_from(table, run_date, file.origin):
             return Ingestion(table, run_date, lake.bronze.manifest(table, run_date), 0.0)
-        return ingest_file(lake, table, run_date, file)
+        return ingest_file(lake, table, run_date, file, infer)
 
     outcomes = concurrently(lake.spark, ingest, tables)
     loaded = sum(outcome.succeeded for outcome in outcomes)

@@ -221,7 +221,7 @@ def result_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries one by one into a stored table of current municipal results."""
     current = CurrentResults(spark, scratch_folder(spark, "current-results"))
-    current.catch_up(load_archive(spark, data_dir).deliveries())
+    current.catch_up(load_archive(spark, data_dir).deliveries([_TABLE]))
     return current.read()
 
 

@@ -14,7 +14,7 @@ from cartilha.sources.tables import SCHEMAS, read_table
 # The stages that report, as named in a run's `etapa`.
 INGESTION, QUALITY, STREAMING = "ingestao", "qualidade", "streaming"
 
-# The published metric names, and the dimension that names an ingested table.
+# The published metric names, and the dimensions that name a point's table and delivery date.
 ROWS_INGESTED = "RegistrosIngeridos"
 INGESTION_SECONDS = "TempoIngestao"
 INGESTION_SUCCEEDED = "IngestaoSucesso"
@@ -25,6 +25,7 @@ EVENTS_SENT = "StreamingEventosEnviados"
 EVENTS_PROCESSED = "StreamingEventosProcessados"
 EVENTS_PROCESSED_RATE = "StreamingTaxaProcessamento"
 TABLE_DIMENSION = "Tabela"
+DELIVERY_DIMENSION = "Entrega"
 
 DEFAULT_NAMESPACE = "cartilha"
 
@@ -43,9 +44,9 @@ def metric_points(runs: DataFrame) -> DataFrame:
     """Three points for each finished run, laid out like `execucoes` or with some of its columns.
 
     A point whose figures were not reported is left out, except that an ingestion counts as a
-    success unless it says otherwise.
+    success unless it says otherwise. A column `data_entrega` becomes a dimension.
     """
-    runs = union_all([small_frame(runs.sparkSession, [], SCHEMAS["execucoes"]), runs])
+    runs = union_all([small_frame(runs.sparkSession, [], f"{SCHEMAS['execucoes']}, data_entrega date"), runs])
     checks, passed = F.col("checks_total").cast("double"), F.col("checks_ok")
     sent, processed = F.col("eventos_enviados"), F.col("eventos_processados")
     by_stage = {
@@ -67,13 +68,20 @@ def metric_points(runs: DataFrame) -> DataFrame:
     }
     stage = F.col("etapa")
     points = F.coalesce(*(F.when(stage == name, F.array(each)) for name, each in by_stage.items()))
-    table = F.struct(F.lit(TABLE_DIMENSION).alias("nome"), F.col("tabela").alias("valor"))
+    values = {
+        TABLE_DIMENSION: F.when(stage == INGESTION, F.col("tabela")),
+        DELIVERY_DIMENSION: F.col("data_entrega").cast("string"),
+    }
+    table, delivery = (
+        F.when(value.isNotNull(), F.array(F.struct(F.lit(name).alias("nome"), value.alias("valor"))))
+        for name, value in values.items()
+    )
     return runs.select(
         "id_execucao",
         "ambiente",
         F.inline(points),
         F.col("fim").alias("ts"),
-        F.when((stage == INGESTION) & F.col("tabela").isNotNull(), F.array(table)).alias("dimensoes"),
+        F.coalesce(F.concat(table, delivery), table, delivery).alias("dimensoes"),
     ).where(F.col("valor").isNotNull())
 
 

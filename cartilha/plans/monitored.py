@@ -1,8 +1,10 @@
 """Runs that watch themselves: ingestion, silver and quality, with their metrics and alarms."""
 
 import logging
+import time
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -10,14 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.times import utc_day
 from cartilha.literacy import BRONZE_TABLES
 from cartilha.operators.alarms import ALARM, OK, alarm_states
 from cartilha.operators.checks import summarise_checks
 from cartilha.operators.joins import union_all
 from cartilha.plans import metrics
 from cartilha.plans.alarms import INGESTION_ALARM, QUALITY_ALARM, STANDARD_ALARMS
-from cartilha.plans.bronze import Ingestion, ingest_file, load_archive
+from cartilha.plans.bronze import Ingestion, ingest_file, load_archive, run_bronze
 from cartilha.plans.quality import run_quality
 from cartilha.plans.silver import run_silver
 from cartilha.runtime import concurrently, small_frame
@@ -30,30 +31,80 @@ log = logging.getLogger(__name__)
 _RUN_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 
+@dataclass(frozen=True)
+class Monitor:
+    """Publishes the metrics of one run, each with the run's id, the real time and its delivery date."""
+
+    lake: Lake
+    namespace: str = metrics.DEFAULT_NAMESPACE
+    run_id: int = field(default_factory=lambda: time.time_ns() // 1000)
+
+    def ingest(
+        self, delivery: Delivery, day: date, resume: bool = False, infer: bool = False
+    ) -> list[Ingestion]:
+        """`run_bronze` with its metrics. A run that aborts is published as a failure of no table."""
+        try:
+            loads = run_bronze(self.lake, delivery, day, resume=resume, infer=infer)
+        except _RUN_ERRORS:
+            self._publish(small_frame(self.lake.spark, [(False,)], "sucesso boolean"), metrics.INGESTION, day)
+            raise
+        self.publish_loads(loads, day)
+        return loads
+
+    def check(self, bronze_date: date, silver_date: date) -> DataFrame:
+        """`run_quality` with its metrics."""
+        report = run_quality(self.lake, bronze_date, silver_date)
+        self.publish_checks(report, bronze_date)
+        return report
+
+    def publish_loads(self, loads: Sequence[Ingestion], day: date) -> None:
+        rows = [(load.table, load.rows, load.seconds, load.succeeded) for load in loads]
+        schema = "tabela string, registros long, tempo_segundos double, sucesso boolean"
+        self._publish(small_frame(self.lake.spark, rows, schema), metrics.INGESTION, day)
+
+    def publish_checks(self, report: DataFrame, day: date) -> None:
+        self._publish(summarise_checks(report), metrics.QUALITY, day)
+
+    def points(self) -> DataFrame:
+        """What this run has published, read back from the store."""
+        stored = metrics.metric_store(self.lake.spark, self.lake.metrics_path).read()
+        return stored.where(F.col("id_execucao") == self.run_id)
+
+    def _publish(self, figures: DataFrame, stage: str, day: date) -> None:
+        stamp = {
+            "id_execucao": self.run_id,
+            "ambiente": self.namespace,
+            "etapa": stage,
+            "fim": datetime.now(UTC),
+            "data_entrega": day,
+        }
+        runs = figures.withColumns({name: F.lit(value) for name, value in stamp.items()})
+        metrics.metric_store(self.lake.spark, self.lake.metrics_path).append(
+            metrics.metric_points(runs).coalesce(1)
+        )
+
+
 def run_monitored(
     lake: Lake, deliveries: Deliveries, namespace: str = metrics.DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Run each delivery up to its quality report, publish its metrics and judge both alarms.
 
-    Points are stamped with the start of their delivery's date, so that dates run together do not
-    share an alarm period. A date that fails is logged and leaves the others alone.
+    Each date is judged on this run's own points for it. One that fails is logged and leaves the
+    others alone.
     """
-    store = metrics.metric_store(lake.spark, lake.metrics_path)
-    run_id = int(datetime.now(UTC).timestamp() * 1_000_000)
+    monitor = Monitor(lake, namespace)
 
     def run(day: date) -> DataFrame | None:
         loads = concurrently(lake.spark, partial(_ingest, lake, deliveries[day], day), BRONZE_TABLES)
-        report = _check(lake, day) if all(load.succeeded for load in loads) else None
-        stamp = {
-            "id_execucao": F.lit(run_id),
-            "ambiente": F.lit(namespace),
-            "fim": F.lit(datetime.combine(day, time(), UTC)),
-        }
-        store.append(metrics.metric_points(_stages(lake.spark, loads, report).withColumns(stamp)))
-        return None if report is None else report.select(F.lit(day).alias("data_entrega"), "violacoes")
+        monitor.publish_loads(loads, day)
+        if not all(load.succeeded for load in loads):
+            return None
+        report = _check(lake, day)
+        monitor.publish_checks(report, day)
+        return report.select(F.lit(day).alias("data_entrega"), "violacoes")
 
     reports = [report for report in concurrently(lake.spark, run, deliveries) if report is not None]
-    return _daily_outcomes(store.read().where(F.col("id_execucao") == run_id), reports)
+    return _daily_outcomes(monitor.points(), reports)
 
 
 def monitored_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +131,6 @@ def _check(lake: Lake, day: date) -> DataFrame:
         return small_frame(lake.spark, [("execucao", None, False)], schema)
 
 
-def _stages(spark: SparkSession, loads: Sequence[Ingestion], report: DataFrame | None) -> DataFrame:
-    ingestions = small_frame(
-        spark,
-        [(metrics.INGESTION, load.table, load.rows, load.seconds, load.succeeded) for load in loads],
-        "etapa string, tabela string, registros long, tempo_segundos double, sucesso boolean",
-    )
-    if report is None:
-        return ingestions
-    return union_all([ingestions, summarise_checks(report).withColumn("etapa", F.lit(metrics.QUALITY))])
-
-
 def _daily_outcomes(points: DataFrame, reports: Sequence[DataFrame]) -> DataFrame:
     def total(metric: str) -> Column:
         return F.sum(F.when(F.col("nome") == metric, F.col("valor"))).cast("long")
@@ -99,10 +139,12 @@ def _daily_outcomes(points: DataFrame, reports: Sequence[DataFrame]) -> DataFram
         raised = F.bool_or((F.col("alarme") == alarm) & (F.col("estado") == ALARM))
         return F.when(raised, ALARM).otherwise(OK)
 
-    states = alarm_states(points, STANDARD_ALARMS)
+    # Each delivery date is judged as if it were a namespace of its own.
+    points = points.withColumn("ambiente", metrics.dimension(metrics.DELIVERY_DIMENSION))
+    day = F.col("ambiente").cast("date").alias("data_entrega")
     facts = [
-        points.select(utc_day(F.col("ts")).alias("data_entrega"), "nome", "valor"),
-        states.select(utc_day(F.col("hora")).alias("data_entrega"), "alarme", "estado"),
+        points.select(day, "nome", "valor"),
+        alarm_states(points, STANDARD_ALARMS).select(day, "alarme", "estado"),
         small_frame(points.sparkSession, [], "violacoes long"),
         *reports,
     ]

@@ -39,11 +39,7 @@ _KEY_RULES = CleaningRules(required_integers=("ano",), labels={"rede": NETWORK_L
 
 @dataclass(frozen=True)
 class SilverOutcome:
-    """The rows written to one silver table, and the duplicates dropped from each of its inputs.
-
-    Duplicates are counted in passing, so a stage that Spark has to repeat makes them look fewer.
-    `audits.silver_row_accounting` counts them exactly.
-    """
+    """The rows written to one silver table, and the duplicates dropped from each of its inputs."""
 
     table: str
     rows_written: int
@@ -55,6 +51,7 @@ def result_rules(level: Level) -> CleaningRules:
     return replace(
         _KEY_RULES,
         text_keys=(level.place,),
+        integer_codes=(MUNICIPALITIES.place, "rede"),
         measures=(RATE, MEAN_SCORE),
         zero_filled_families=(LEVEL_SHARES,),
     )
@@ -65,6 +62,7 @@ def target_rules(level: Level) -> CleaningRules:
     return replace(
         _KEY_RULES,
         text_keys=(level.place,),
+        integer_codes=(MUNICIPALITIES.place,),
         measures=(RATE, LITERACY_LEVEL, PARTICIPATION),
         measure_families=(YEARLY_TARGETS,),
     )
@@ -88,21 +86,23 @@ def build_silver(
 
     `keys` keeps only rows with these cleaned key values. It filters both inputs as they are read,
     which Spark cannot work out for a join that matches nulls. Two `counters` observe the number
-    of distinct `rows` in the results and in the targets.
+    of distinct `rows` in the results and in the targets, and the `copies` that they stand for.
     """
     sides = [
         standardise_matching(results, result_rules(level), keys or {}),
         standardise_matching(targets, target_rules(level), keys or {}),
     ]
-    frequent = frequent_keys(sides[0], level.key)
-    sides = [side.distinct() for side in sides]
+    frequent = [frequent_keys(side, level.key) for side in sides]
+    sides = [side.groupBy(*map(named, side.columns)).agg(F.count("*").alias("_copies")) for side in sides]
     for index, counter in enumerate(counters):
-        sides[index] = sides[index].observe(counter, F.count("*").alias("rows"))
+        sides[index] = sides[index].observe(
+            counter, F.count("*").alias("rows"), F.sum("_copies").alias("copies")
+        )
 
-    results, targets = sides
+    results, targets = (side.drop("_copies") for side in sides)
     brought = [name for name in measure_columns(targets, target_rules(level)) if name != RATE]
     results = results.withColumnsRenamed({name: f"{name}_resultado" for name in brought})
-    joined = join_salted(results, targets.select(*level.key, *map(named, brought)), level.key, frequent)
+    joined = join_salted(results, targets.select(*level.key, *map(named, brought)), level.key, *frequent)
     return joined.withColumn(GAP, F.col(FINAL_TARGET) - F.col(RATE))
 
 
@@ -185,12 +185,14 @@ def silver_job(spark: SparkSession, data_dir: str, day: date = CURRENT_EDITION)
 def _duplicates_removed(
     lake: Lake, level: Level, day: date, counters: Sequence[Observation]
 ) -> dict[str, int]:
-    read = [lake.bronze.manifest(table, day).rows for table in level.tables]
-    if all(read):
-        kept = [counter.get["rows"] for counter in counters]
-    else:
-        # Spark skips a join that has an empty side, and with it the counting on the way.
-        kept = [
-            clean(lake.bronze.read(table, day), own).count() for table, own in rules_by_table(level).items()
-        ]
-    return {table: before - after for table, before, after in zip(level.tables, read, kept, strict=True)}
+    """The counts taken in passing hold if they cover each input row once; else rows are counted again.
+
+    They do not when Spark repeats a stage, or skips a join that has an empty side.
+    """
+    read = {table: lake.bronze.manifest(table, day).rows for table in level.tables}
+    removed = {}
+    for (table, rules), counter in zip(rules_by_table(level).items(), counters, strict=True):
+        is_exact = all(read.values()) and counter.get["copies"] == read[table]
+        kept = counter.get["rows"] if is_exact else clean(lake.bronze.read(table, day), rules).count()
+        removed[table] = read[table] - kept
+    return removed

@@ -1,14 +1,23 @@
 """An append-only folder of Parquet segments that reads as a table or as a stream."""
 
+import json
+import math
+import time
 import uuid
-from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartilha.sources.files import Location
 
+# The most that one micro-batch takes from a log, unless a caller says otherwise.
+BATCH_BYTES = 256 << 20
+
+# A micro-batch takes whole files, so no file may be large.
+_FILE_ROWS = 250_000
+
+_SOURCES = "_sources.json"
+
 
 class AppendLog:
     """The message queue and the metric store.
@@ -25,36 +34,57 @@ class AppendLog:
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add a segment. Repeating a label adds nothing and gives False, so retries are safe."""
-        segment = self.location / f"segment-{label or uuid.uuid4().hex}"
-        if segment.exists():
+        if label and self.has(label):
             return False
         draft = self._draft()
-        rows.write.parquet(draft.uri)
-        draft.move_to(segment)
+        rows.write.option("maxRecordsPerFile", _FILE_ROWS).parquet(draft.uri)
+        draft.move_to(self._segment(label))
         return True
 
-    def append_in_waves(self, rows: DataFrame, arrival: Column, waves: int) -> Iterator[None]:
-        """Add `rows` as segments of similar size in order of `arrival`, pausing after each."""
-        shares = [wave / waves for wave in range(1, waves)]
-        arrivals = rows.select(arrival.alias("arrival"))
-        cuts = arrivals.approxQuantile("arrival", shares, 0.01) if shares else []
-        wave = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        draft = self._draft()
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(draft.uri)
-        written = [name for name in draft.names() if name.startswith("wave=")]
-        for name in sorted(written, key=lambda name: (len(name), name)):
-            (draft / name).move_to(self.location / f"segment-{uuid.uuid4().hex}")
-            yield
+    def has(self, label: str) -> bool:
+        return self._segment(label).exists()
+
+    def copy_table(self, path: str, order: str, file_rows: int, min_files: int = 1) -> None:
+        """Add the rows of those files of a Parquet table that were not copied before.
+
+        They go into files of at most `file_rows` rows, which a stream takes in `order`.
+        """
+        listings = (self.location / name / _SOURCES for name in self.location.names() if name[0] != "_")
+        copied = {
+            file for listing in listings if listing.exists() for file in json.loads(listing.first_line())
+        }
+        sources = [file.uri for file in Location(self.spark, path).data_files() if file.uri not in copied]
+        if not sources:
+            return
+        rows, draft = self.spark.read.schema(self.schema).parquet(*sources), self._draft()
+        ordered = rows.repartitionByRange(max(min_files, math.ceil(rows.count() / file_rows)), order)
+        ordered.sortWithinPartitions(order).write.option("maxRecordsPerFile", file_rows).parquet(draft.uri)
+
+        # Spark names its files in order of their rows, but streams them in order of modification.
+        parts = sorted((name for name in draft.names() if name.startswith("part-")), key=_part_number)
+        for moment, name in enumerate(parts, start=time.time_ns() // 1_000_000):
+            (draft / name).set_modified(moment)
+        draft.create(_SOURCES, json.dumps(sources))
+        draft.move_to(self._segment())
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(self.location.uri, recursiveFileLookup=True)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    def stream(self, batch_bytes: int = BATCH_BYTES, batch_files: int | None = None) -> DataFrame:
+        """The log in micro-batches of at most `batch_bytes`, or else `batch_files`, and at least a file."""
+        limit = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": batch_bytes}
+        reader = self.spark.readStream.schema(self.schema).options(**limit)
         return reader.parquet(self.location.uri, recursiveFileLookup=True)
 
+    def _segment(self, label: str | None = None) -> Location:
+        return self.location / f"segment-{label or uuid.uuid4().hex}"
+
     def _draft(self) -> Location:
         return self.location / f"_draft-{uuid.uuid4().hex}"
+
+
+def _part_number(name: str) -> tuple[int, int]:
+    """The task and the count within it, from a name like `part-00012-<job>-c003.snappy.parquet`."""
+    _, task, *_, count = name.partition(".")[0].split("-")
+    return int(task), int(count.removeprefix("c"))

@@ -8,7 +8,7 @@ import csv
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +24,13 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 # A doubled quote is the only escape. Without the last option, Spark drops NUL characters in quotes.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# Where Spark puts the text of a record that has fewer or more fields than the header.
+_UNEVEN = "_uneven_record"
+_STRICT = {
+    "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN, "unescapedQuoteHandling": "RAISE_ERROR"
+}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+
 # Inferred types, from the narrowest to the widest.
 _INFERRED_TYPES = ("bigint", "double", "string")
 
@@ -64,6 +71,9 @@ def read_fields(spark: SparkSession, path: str, one_header: bool = False) -> Dat
     Fields are matched by header name, so the files may differ in their columns and their order.
     With `one_header` only the first file is opened beforehand, which suits a folder of very many
     parts; the job then fails on a part whose header differs.
+
+    Fields that a short record lacks are null. A record with a surplus field or a stray quote fails
+    the job, since part of it would be lost; see also `require_closed_quotes`.
     """
     files = Location(spark, path).data_files()
     paths_by_header = defaultdict(list)
@@ -72,12 +82,25 @@ def read_fields(spark: SparkSession, path: str, one_header: bool = False) -> Dat
     else:
         for header, uri in concurrently(spark, lambda file: (file.first_line(), file.uri), files):
             paths_by_header[header].append(uri)
-    scans = [_text_reader(spark, header).csv(paths) for header, paths in paths_by_header.items() if header]
+    scans = [_scan(spark, header, paths) for header, paths in paths_by_header.items() if header]
     if not scans:
         raise ValueError(f"No CSV header found at {path}")
     return union_all(scans)
 
 
+def require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """ValueError if a file ends inside quotes. This costs a pass over the data.
+
+    A quote left open in the last column is the one defect that `read_fields` cannot see: the rest
+    of the file becomes that field, line breaks and all.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    counts = lines.groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if unclosed := counts.where(F.col("quotes") % 2 == 1).first():
+        raise ValueError(f"Malformed CSV record: a quote is never closed in {unclosed.file_path}")
+
+
 def infer_types(fields: DataFrame) -> dict[str, str]:
     """The type of every column, from all its values. This costs a pass over the data."""
     kinds = fields.agg(*map(inferred_type, fields.columns)).first()
@@ -90,12 +113,20 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     With declared `types` the result has exactly those columns, null where a file lacks one.
     Without them, all columns are kept and their types inferred.
     """
+    require_closed_quotes(spark, path)
     fields = read_fields(spark, path)
     types = types or infer_types(fields)
     return with_types(fields, types).select(*map(named, types))
 
 
-def _text_reader(spark: SparkSession, header: str) -> DataFrameReader:
+def _scan(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
     names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.schema(schema).options(enforceSchema=False, recursiveFileLookup=True, **_DIALECT)
+    schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)])
+    records = spark.read.schema(schema).options(recursiveFileLookup=True, **_DIALECT, **_STRICT).csv(paths)
+    uneven = F.col(_UNEVEN)
+    is_short = uneven.rlike(rf"\A[\r\n]*+{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}\s*+\z")
+    # Spark refuses a query that reads only the uneven text, so the message names a field too.
+    message = F.format_string("Malformed CSV record starting with %s: %.200s", named(names[0]), uneven)
+    return records.where(
+        F.when(uneven.isNull() | is_short, True).otherwise(F.raise_error(message))
+    ).drop(_UNEVEN)

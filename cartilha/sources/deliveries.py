@@ -5,7 +5,6 @@ row per delivered record: its table, date, header and line. Jobs take either as
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,26 +17,27 @@ from pyspark.sql import functions as F
 from cartilha.literacy import BRONZE_TABLES
 from cartilha.operators.projection import with_costly_columns
 from cartilha.runtime import shuffle_partitions, small_frame, written
-from cartilha.sources.csv_files import read_fields, with_types, without_null_token
+from cartilha.sources.csv_files import read_fields, require_closed_quotes, with_types, without_null_token
 from cartilha.sources.files import Location
 
 _FILE = ("data_entrega", "tabela")
 _DATE_FOLDER = "data_entrega="
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
-# Rewriting the archive costs about as much as this many scans of it.
-_MAX_SCANS = 24
-
 # The fewest and the most records that are worth a part of their own in a restored file.
 _RECORDS_PER_FILE = (25_000, 2_000_000)
 
 
 @dataclass(frozen=True)
 class DeliveredFile:
-    """One table of one delivery: where it lies, and how to get the raw text of its fields."""
+    """One table of one delivery, and how to get the raw text of its fields.
+
+    `origin` says where it lies, and changes when the file is corrected.
+    """
 
     origin: str
     read_fields: Callable[[], DataFrame]
+    require_closed_quotes: Callable[[], None] = lambda: None
 
 
 type Delivery = Mapping[str, DeliveredFile]
@@ -57,8 +57,12 @@ def folder_delivery(
         usual = (f"{table}.csv.gz", f"{table}.csv", f"tabela={table}", table)
         found = [name for name in ([file_names[table]] if table in file_names else usual) if name in present]
         if found:
-            path = (location / found[0]).uri
-            delivery[table] = DeliveredFile(path, partial(read_fields, spark, path, one_header=True))
+            file = location / found[0]
+            delivery[table] = DeliveredFile(
+                f"{file.uri}@{file.fingerprint()}",
+                partial(read_fields, spark, file.uri, one_header=True),
+                partial(require_closed_quotes, spark, file.uri),
+            )
     return delivery
 
 
@@ -84,18 +88,20 @@ class Archive:
         by_date = groupby(self._files, key=lambda file: file.data_entrega)
         return {day: [file.tabela for file in files] for day, files in by_date}
 
-    def deliveries(self, max_scans: int = _MAX_SCANS) -> Deliveries:
-        """The deliveries, oldest first, read straight from the archive's records.
+    def deliveries(self, tables: Sequence[str] = BRONZE_TABLES) -> Deliveries:
+        """Every delivery, oldest first, with its files of `tables` read from the archive's records.
 
-        Each file costs a filtered scan. With more than `max_scans` files, one pass first sorts
-        the records into a folder per file, so that no scan reads more than its own.
+        One pass sorts the records into a folder per file, so that no later scan reads more than its own.
         """
-        records = self._records if len(self._files) <= max_scans else written(self._records, _FILE)
-        found = defaultdict(dict)
+        records = written(self._records.where(F.col("tabela").isin(*tables)).drop("cabecalho"), _FILE)
+        digests = records.groupBy(*_FILE).agg(F.hex(F.bit_xor(F.xxhash64("id_linha", "linha")))).collect()
+        versions = {(day, table): digest for day, table, digest in digests}
+        found = {day: {} for day in self.tables_by_date()}
         for day, table, header, count in self._files:
-            read = partial(_archived_fields, records, day, table, header, count)
-            found[day][table] = DeliveredFile(f"archive:{table}/{day}", read)
-        return dict(found)
+            if table in tables:
+                read = partial(_archived_fields, records, day, table, header, count)
+                found[day][table] = DeliveredFile(f"archive:{table}/{day}@{versions[day, table]}", read)
+        return found
 
     def restore(
         self,

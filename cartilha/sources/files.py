@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -28,10 +29,6 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
-    def is_folder(self) -> bool:
-        system, path = self._resolve()
-        return system.getFileStatus(path).isDirectory()
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder does not exist."""
         system, path = self._resolve()
@@ -41,12 +38,20 @@ class Location:
 
     def data_files(self) -> Iterator["Location"]:
         """This file, or the files at any depth of this folder that Spark does not hide."""
-        if not self.is_folder():
-            yield self
-            return
-        for name in self.names():
-            if not name.startswith(("_", ".")):
-                yield from (self / name).data_files()
+        return (Location(self.spark, status.getPath().toString()) for status in self._data_statuses())
+
+    def fingerprint(self) -> str:
+        """Text that changes when one of the `data_files` comes, goes or is written again."""
+        digest = hashlib.sha256()
+        for status in self._data_statuses():
+            digest.update(
+                f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}/".encode()
+            )
+        return digest.hexdigest()[:16]
+
+    def set_modified(self, epoch_millis: int) -> None:
+        system, path = self._resolve()
+        system.setTimes(path, epoch_millis, -1)
 
     def size(self) -> int:
         """The bytes stored at or below this location."""
@@ -85,6 +90,21 @@ class Location:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def _data_statuses(self) -> Iterator:
+        """Hadoop's status of each data file, from one listing per folder."""
+        system, root = self._resolve()
+
+        def below(status) -> Iterator:
+            if not status.isDirectory():
+                yield status
+                return
+            children = {child.getPath().getName(): child for child in system.listStatus(status.getPath())}
+            for name in sorted(children):
+                if not name.startswith(("_", ".")):
+                    yield from below(children[name])
+
+        return below(system.getFileStatus(root))
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

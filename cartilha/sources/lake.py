@@ -1,7 +1,7 @@
 """The lake: layers of tables, each a history of full, dated snapshots.
 
-A snapshot lies in `<root>/<layer>/<table>/<date column>=<date>/`. Writing a date again replaces
-that snapshot as a whole, even with no rows, and leaves the other dates alone.
+A snapshot lies in `<root>/<layer>/<table>/<date column>=<date>/`, where any Parquet reader finds it.
+Writing a date again replaces that snapshot as a whole, even with no rows, and leaves the others alone.
 """
 
 from collections import defaultdict
@@ -15,7 +15,8 @@ from cartilha.functions.text import named
 from cartilha.operators.joins import union_all
 from cartilha.runtime import scratch_folder, small_frame
 from cartilha.sources.files import Location
-from cartilha.sources.versioned import Manifest, Part, VersionedTable
+from cartilha.sources.snapshots import Snapshot, snapshot_names
+from cartilha.sources.versioned import Manifest, Part
 
 
 class Layer:
@@ -26,8 +27,8 @@ class Layer:
         self.location = Location(spark, path)
         self.date_column = date_column
 
-    def snapshot(self, table: str, day: date) -> VersionedTable:
-        return VersionedTable(self.spark, (self.location / table / f"{self.date_column}={day}").uri)
+    def snapshot(self, table: str, day: date) -> Snapshot:
+        return Snapshot(self.location / table, f"{self.date_column}={day}")
 
     def write(self, table: str, day: date, rows: DataFrame, origin: str) -> Manifest:
         """Store `rows` as the snapshot of `day`, with a manifest that says where they came from."""
@@ -35,7 +36,7 @@ class Layer:
 
     def publish(self, table: str, day: date, staged: Part, schema: StructType, origin: str) -> Manifest:
         """Make rows that were staged in the snapshot's folder the snapshot."""
-        return self.snapshot(table, day).publish([staged], schema, table=table, date=str(day), origin=origin)
+        return self.snapshot(table, day).publish(staged, schema, table=table, date=str(day), origin=origin)
 
     def adopt(self, table: str, day: date, path: str) -> Manifest:
         """Register Parquet data that already lies at `path` as the snapshot of `day`."""
@@ -115,7 +116,7 @@ class Layer:
 
     def _started_dates(self, table: str) -> list[date]:
         prefix = f"{self.date_column}="
-        names = [name for name in (self.location / table).names() if name.startswith(prefix)]
+        names = [name for name in snapshot_names(self.location / table) if name.startswith(prefix)]
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
 

@@ -28,6 +28,14 @@ SCHEMAS = {
         "ambiente string, nome string, valor double, unidade string, ts timestamp, "
         "dimensoes array<struct<nome: string, valor: string>>"
     ),
+    "metricas_recebidas": (
+        "seq long, recebido_em timestamp, ambiente string, nome string, valor double, unidade string, "
+        "ts timestamp, dimensoes array<struct<nome: string, valor: string>>"
+    ),
+    "intervencoes": (
+        "id_intervencao long, ano long, id_municipio long, tipo string, alunos long, custo double, "
+        "taxa_atendidos double, taxa_controle double"
+    ),
     "aluno": (
         "id_aluno long, ano long, id_municipio long, id_escola long, rede long, "
         "presenca boolean, proficiencia double"

@@ -1,4 +1,4 @@
-"""Parquet tables that change atomically.
+"""Parquet tables that change atomically, in which streams and merges keep their results.
 
 Rows are always written to a new folder, and count only once a numbered manifest names that
 folder. A writer that stops half-way therefore leaves the previous version readable, and a
@@ -19,7 +19,7 @@ from cartilha.sources.files import Location
 
 _MANIFEST_PREFIX = "_manifest-"
 _DATA_PREFIX = "data-"
-_REMEMBERED_LABELS = 1000
+_NO_BATCHES = {"last_number": -1, "names": ()}
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,21 @@ class Manifest:
     def columns(self) -> list[str]:
         return [field["name"] for field in self.schema["fields"]]
 
+    @classmethod
+    def from_json(cls, text: str) -> "Manifest":
+        stored = json.loads(text)
+        return cls(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+
+def write_part(rows: DataFrame, parent: Location, name: str, folders: Sequence[str] = ()) -> Part:
+    """Write rows to a new folder, optionally in `folders` by some columns, counting them on the way."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*folders).parquet((parent / name).uri)
+    return Part(name, written.get["rows"], (parent / name).size())
+
 
 class VersionedTable:
     """A table whose contents change in one step."""
@@ -67,8 +82,7 @@ class VersionedTable:
         if seen is None or (self.location / _manifest_name(seen.version + 1)).exists():
             names = [name for name in self.location.names() if name.startswith(_MANIFEST_PREFIX)]
             if names:
-                stored = json.loads((self.location / names[-1]).first_line())
-                self._newest_seen = Manifest(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
+                self._newest_seen = Manifest.from_json((self.location / names[-1]).first_line())
         return self._newest_seen
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
@@ -83,17 +97,9 @@ class VersionedTable:
         """Make `rows` the table's whole contents. They may be computed from the current ones."""
         return self.publish([self.stage(rows)], rows.schema, **notes)
 
-    def adopt(self, path: str, **notes) -> Manifest:
-        """Make existing Parquet data the table's contents, without copying it."""
-        rows, source = self.spark.read.parquet(path), Location(self.spark, path)
-        return self.publish([Part(source.absolute_uri(), rows.count(), source.size())], rows.schema, **notes)
-
     def stage(self, rows: DataFrame) -> Part:
         """Write rows that no reader sees until they are published."""
-        folder = _DATA_PREFIX + uuid.uuid4().hex
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._path(folder))
-        return Part(folder, written.get["rows"], (self.location / folder).size())
+        return write_part(rows, self.location, _DATA_PREFIX + uuid.uuid4().hex)
 
     def publish(self, parts: Sequence[Part], schema: StructType, **notes) -> Manifest:
         """Make these parts the table's whole contents."""
@@ -111,7 +117,7 @@ class VersionedTable:
         return [self._path(name) for name in written if name not in in_use]
 
     def _path(self, folder: str) -> str:
-        return (self.location / folder).uri if folder.startswith(_DATA_PREFIX) else folder
+        return (self.location / folder).uri
 
 
 class MergedTable:
@@ -137,28 +143,26 @@ class MergedTable:
         self._merge = merge
         self._max_parts = max_parts
 
-    def has(self, label: str) -> bool:
-        """Whether the batch is among the last thousand that were added."""
+    def has(self, label: int | str) -> bool:
+        """Whether the batch was added. Numbered batches must come in rising order; named ones need not."""
         manifest = self._table.manifest()
-        return manifest is not None and label in manifest.notes["labels"]
+        notes = manifest.notes if manifest else _NO_BATCHES
+        return label <= notes["last_number"] if isinstance(label, int) else label in notes["names"]
 
-    def add(self, changes: DataFrame, label: str) -> None:
+    def add(self, changes: DataFrame, label: int | str) -> None:
         """Merge a batch into the table, unless one with this label is already in it."""
         if self.has(label):
             return
         manifest = self._table.manifest()
-        kept, labels = (list(manifest.parts), manifest.notes["labels"]) if manifest else ([], [])
+        kept, notes = (list(manifest.parts), manifest.notes) if manifest else ([], _NO_BATCHES)
         if len(kept) >= self._max_parts:
             absorbed = [kept.pop()]
             while kept and kept[-1].rows <= 2 * sum(part.rows for part in absorbed):
                 absorbed.append(kept.pop())
             changes = self._merge(changes.unionByName(self._table.read(absorbed)))
-        self._table.publish(
-            [*kept, self._table.stage(changes)],
-            changes.schema,
-            labels=[*labels, label][-_REMEMBERED_LABELS:],
-            is_merged=manifest is not None and not kept,
-        )
+        seen = {"last_number": label} if isinstance(label, int) else {"names": [*notes["names"], label]}
+        notes = notes | seen | {"is_merged": manifest is not None and not kept}
+        self._table.publish([*kept, self._table.stage(changes)], changes.schema, **notes)
 
     def read(self) -> DataFrame:
         manifest = self._table.manifest()

@@ -20,6 +20,8 @@ _REQUIRED = {
     "avaliacoes": ("id_avaliacao", "criado_em"),
     "execucoes": ("id_execucao", "ambiente", "etapa", "fim"),
     "metricas": ("ambiente", "nome", "valor", "unidade", "ts"),
+    "metricas_recebidas": ("seq", "recebido_em", "ambiente", "nome", "valor", "unidade", "ts"),
+    "intervencoes": ("id_intervencao", "ano"),
     "aluno": ("id_aluno", "ano"),
     "municipio_perfil": ("id_municipio", "nome"),
 }

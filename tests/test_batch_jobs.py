@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -5,9 +6,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from cartilha.literacy import BRONZE_TABLES
+from cartilha.plans import open_lake
 from cartilha.plans.batch import Backfill, run_backfill, run_batch
 from cartilha.plans.bronze import bronze_ingest_job, ingestion_report, run_bronze, snapshot_manifest
 from cartilha.plans.gold import gold_overview, run_gold
+from cartilha.plans.metrics import metric_store
 from cartilha.plans.monitored import run_monitored
 from cartilha.plans.quality import ACCEPTED, run_quality, run_screening
 from cartilha.plans.silver import SilverOutcome, run_silver
@@ -77,6 +80,56 @@ def test_bronze_keeps_values_that_do_not_fit_their_column(lake, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    "records",
+    [
+        '2024,11,57,3\n',
+        '2024,11,57,\n',
+        '2024,"11,1\n2024,12,2\n',
+        '2024,11,"1\n2024,12,2\n',
+        '2024,11,"1\n2024,12,"2"\n',
+    ],
+    ids=["surplus", "empty surplus", "open quote", "open last quote", "quote closed by the next"],
+)
+def test_a_malformed_record_aborts_the_load(lake, tmp_path, records):
+    # Broken on purpose for the test.
+    folder = write_delivery(tmp_path / "in", municipio=f"ano,id_municipio,nota\n2024,10\n{records}")
+    with pytest.raises((PySparkException, Py4JJavaError, ValueError), match="Malformed CSV|Unescaped quote"):
+        ingest(lake, folder, ["municipio"])
+    assert lake.bronze.dates("municipio") == []
+
+
+def test_a_junk_key_changes_no_other_row(lake, tmp_path):
+    header = DELIVERY["municipio"].splitlines()[0]
+    ingest(
+        lake,
+        write_delivery(tmp_path / "in", municipio=f"{header}\n2024, 1100002,+5,50,750\n2024,s/n,x,1,1\n"),
+    )
+    run_silver(lake, DAY, DAY)
+    silver = rows_of(lake.silver.read("municipio", DAY), "id_municipio", "rede", "meta_alfabetizacao_2030")
+    assert_same_rows(silver, [("1100002", "Total", 80.0), ("s/n", "x", None)])
+
+
+def test_the_open_lake_has_inferred_types_and_all_its_metrics(spark, small_data_dir, lake, monkeypatch):
+    monkeypatch.setattr(open_lake, "scratch_lake", lambda _: lake)
+    profile = open_lake.publish_open_lake(spark, small_data_dir)
+    typed = run_sql(
+        small_data_dir, "SELECT tabela, data_entrega AS data, coluna, tipo, nulos FROM ${infer_csv_schema}"
+    )
+    assert_same_table(profile.where("camada = 'bronze'").select(typed.column_names).toArrow(), typed)
+    assert {kind for (kind,) in rows_of(profile, "tipo")} == {"bigint", "double", "string"}
+
+    gold = run_sql(
+        small_data_dir, "SELECT conjunto, geracao_date, count(*) FROM ${batch_end_to_end} GROUP BY ALL"
+    )
+    assert {tuple(row.values()) for row in gold.to_pylist()} < set(
+        rows_of(profile, "tabela", "data", "registros")
+    )
+    published = Counter(name for (name,) in rows_of(metric_store(spark, lake.metrics_path).read(), "nome"))
+    assert published["QualidadeChecksTotal"] == len(lake.silver.dates("uf")) + 1
+    assert published["IngestaoSucesso"] == 4 * (len(set(typed["data"])) + 1)
+
+
 def test_a_stopped_run_resumes_without_redoing_what_is_complete(lake, tmp_path):
     folder = write_delivery(tmp_path / "in")
     ingest(lake, folder)
@@ -123,6 +176,20 @@ def test_a_backfill_builds_only_what_is_missing(spark, lake, tmp_path):
     assert run_backfill(lake, inbox) == Backfill([third], [first], [second])
 
 
+def test_a_backfill_picks_up_corrected_files(spark, lake, tmp_path):
+    def backfill(year):
+        write_delivery(
+            tmp_path / "inbox" / f"data_entrega={DAY}",
+            municipio=f"{DELIVERY['municipio']}{year},1100003,5,1,1\n",
+        )
+        run_backfill(lake, inbox_deliveries(spark, str(tmp_path / "inbox")))
+        return rows_of(lake.gold.read("historico_municipal", DAY).where("cod_uf = '11'"), "total_municipios")
+
+    with pytest.raises(PySparkException, match="ano is missing"):
+        backfill("soon")
+    assert (backfill(2024), backfill(2023)) == ([(3,)], [(2,)])
+
+
 def test_the_quality_report_is_stored_with_its_time_and_examples(lake, tmp_path):
     ingest(lake, write_delivery(tmp_path / "in"))
     run_silver(lake, DAY, DAY + timedelta(1))

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from cartilha.operators.changes import changes_between_dates, versions_over_dates
 from cartilha.plans.history import CurrentResults, describe_as_of, scan_deliveries, schema_drift
@@ -45,10 +46,18 @@ def test_the_archive_reads_like_the_files_restored_from_it(spark, tmp_path):
 
     restored = Archive(records).restore(str(tmp_path / "inbox"), records_per_file=(1, 2))
     assert len(restored[DAY]["uf"].read_fields().inputFiles()) == 5
-    for deliveries in (restored, Archive(records).deliveries(), Archive(records).deliveries(max_scans=0)):
+    for deliveries in (restored, Archive(records).deliveries()):
         assert_same_rows(rows_of(scan_deliveries(spark, deliveries, "uf", TYPES), *TYPES), RECORDS.values())
 
 
+def test_no_archived_file_is_read_by_scanning_the_others(spark):
+    days = (D1, D2, D3, D4)
+    deliveries = Archive(archive(spark, [("uf", day, "ano", ["2024"]) for day in days])).deliveries()
+    for day in days:
+        files = deliveries[day]["uf"].read_fields().select(F.input_file_name()).collect()
+        assert [f"data_entrega={day}/tabela=uf" in file for (file,) in files] == [True]
+
+
 def test_the_parts_of_one_file_must_share_their_header(spark, tmp_path):
     write_csv(tmp_path / "a.csv.gz", "x,y\n1,2\n")
     write_csv(tmp_path / "b.csv.gz", "y,x\n2,1\n")

@@ -2,12 +2,14 @@ import shutil
 from datetime import date, timedelta
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartilha import runtime
 from cartilha.sources.append_log import AppendLog
+from cartilha.sources.files import Location
 from cartilha.sources.lake import Lake
 from cartilha.sources.versioned import MergedTable, VersionedTable
 from tests.builders import DAY
@@ -35,6 +37,32 @@ def test_a_rerun_replaces_its_day_and_no_other(spark, lake):
     ]
 
 
+def test_any_parquet_reader_sees_only_the_current_rows(spark, lake):
+    folder = f"{lake.root}/bronze/t"
+    for size in (10, 4, 0):
+        lake.bronze.write("t", DAY, spark.range(size), "test")
+        with pytest.raises(PySparkException):
+            lake.bronze.write("t", DAY, failing_half_way(spark), "bad")
+        for path in (folder, f"{folder}/ingestao_date={DAY}"):
+            assert spark.read.parquet(path).count() == len(pq.read_table(path)) == size
+
+
+def test_a_writer_that_dies_while_swapping_leaves_the_old_snapshot(spark, lake, monkeypatch):
+    def move_out_only(source, target):
+        if "_staged" in source.uri and "_staged" not in target.uri:
+            raise OSError("storage is away")
+        move_to(source, target)
+
+    move_to = Location.move_to
+    lake.bronze.write("t", DAY, spark.range(5), "good")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_out_only)
+        lake.bronze.write("t", DAY, spark.range(1), "lost")
+    assert lake.bronze.read_as_of("t", LATER).count() == 5
+    assert lake.bronze.write("t", DAY, spark.range(2), "again").version == 2
+    assert lake.bronze.read("t", DAY).count() == 2
+
+
 def test_a_failed_write_is_never_read(spark, lake):
     lake.bronze.write("t", DAY, spark.range(5), "good")
     for day in (DAY, LATER):
@@ -95,7 +123,7 @@ def test_a_merged_table_takes_each_batch_once(spark, tmp_path, max_parts):
         return MergedTable(spark, str(tmp_path), "id long, n long", totals, max_parts)
 
     assert reopen().read().count() == 0
-    for label in "abbcdae":
+    for label in ("a", 0, 0, 1, 5000, "a", 0, "e"):
         reopen().add(ones(spark, 2), label)
     assert_same_rows(rows_of(reopen().read()), [(0, 5), (1, 5)])
 
@@ -119,14 +147,21 @@ def test_a_log_keeps_earlier_segments_and_ignores_retries_and_failures(spark, tm
     assert log.read().count() == 6
 
 
-def test_waves_reach_a_log_in_order_of_arrival(spark, tmp_path):
-    log = AppendLog(spark, str(tmp_path), "id long")
-    seen = [
-        tuple(log.read().agg(F.count("*"), F.max("id") + 1).first())
-        for _ in log.append_in_waves(spark.range(1200).repartition(3), F.col("id"), 12)
-    ]
-    assert len(seen) == 12 and seen[-1] == (1200, 1200)
-    assert all(count == end for count, end in seen)
+def test_a_copied_table_is_streamed_in_order_and_in_bounded_batches(spark, tmp_path):
+    spark.range(600).selectExpr(
+        "if(id % 3 = 0, 0, 599 - id) AS id"
+    ).coalesce(1).write.parquet(str(tmp_path / "t"))
+    log, batches = AppendLog(spark, str(tmp_path / "log"), "id long"), []
+    for _ in range(2):
+        log.copy_table(str(tmp_path / "t"), "id", file_rows=40)
+    writer = log.stream(batch_files=3).writeStream.foreachBatch(
+        lambda rows, _: batches.append(sorted(rows_of(rows)))
+    )
+    writer.option(
+        "checkpointLocation", str(tmp_path / "checkpoint")
+    ).trigger(availableNow=True).start().awaitTermination()
+    streamed = sum(batches, [])
+    assert len(streamed) == 600 and streamed == sorted(streamed) and max(map(len, batches)) <= 120
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
