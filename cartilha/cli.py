@@ -8,26 +8,29 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.literacy import BASE_YEAR, REPORT_YEAR, STATES
 from cartilha.operators.alarms import alarm_states, episodes
 from cartilha.operators.checks import summarise_checks
+from cartilha.operators.joins import union_all
 from cartilha.plans.alarms import STANDARD_ALARMS
 from cartilha.plans.batch import run_backfill, run_batch
-from cartilha.plans.bronze import ingestion_report, run_bronze
+from cartilha.plans.bronze import ingestion_report
 from cartilha.plans.gold import run_gold, standard_datasets
 from cartilha.plans.metrics import metric_store
-from cartilha.plans.monitored import run_monitored
-from cartilha.plans.quality import run_quality
+from cartilha.plans.monitored import Monitor, run_monitored
 from cartilha.plans.silver import run_silver
 from cartilha.reports import REPORTS
 from cartilha.session import cluster_session, local_session
+from cartilha.sources.append_log import BATCH_BYTES
 from cartilha.sources.deliveries import folder_delivery, inbox_deliveries
 from cartilha.sources.lake import Lake
 from cartilha.streaming.consumers import drain, running
 from cartilha.streaming.landing import event_store, quarantine
 from cartilha.streaming.live_results import LiveRanking
-from cartilha.streaming.publishing import message_queue, publish_results, run_landing
+from cartilha.streaming.publishing import message_queue, publish_results
+from cartilha.streaming.runs import Landing
 
 _SHOWN_ROWS = 30
 
@@ -35,7 +38,7 @@ _SHOWN_ROWS = 30
 def ingest(spark: SparkSession, args: Namespace) -> int:
     """Load one delivery of CSV files into bronze. Exits with 1 if a file is missing."""
     delivery = folder_delivery(spark, args.input, dict(args.file))
-    outcomes = run_bronze(Lake(spark, args.lake), delivery, args.date)
+    outcomes = Monitor(Lake(spark, args.lake)).ingest(delivery, args.date, infer=args.infer_types)
     _show(ingestion_report(spark, outcomes).drop("nomes_colunas"))
     return 0 if all(outcome.succeeded for outcome in outcomes) else 1
 
@@ -53,8 +56,9 @@ def gold(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Take one delivery through bronze, silver and gold."""
-    datasets = standard_datasets(*args.years)
-    run_batch(Lake(spark, args.lake), args.input, args.date, datasets, dict(args.file), args.resume)
+    lake, files = Lake(spark, args.lake), dict(args.file)
+    Monitor(lake).ingest(folder_delivery(spark, args.input, files), args.date, args.resume, args.infer_types)
+    run_batch(lake, args.input, args.date, standard_datasets(*args.years), files, resume=True)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -67,7 +71,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def quality(spark: SparkSession, args: Namespace) -> int:
     """Run the quality checks and store their report. With --strict, a failed check exits with 1."""
-    findings = run_quality(Lake(spark, args.lake), args.source_date or args.date, args.date)
+    findings = Monitor(Lake(spark, args.lake)).check(args.source_date or args.date, args.date)
     _show(findings.drop("tabela", "executado_em").orderBy("verificacao", "coluna"))
     summary = summarise_checks(findings).first()
     print(f"{summary.checks_ok} of {summary.checks_total} checks passed")
@@ -78,20 +82,26 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     """Ingest, clean and check deliveries, publish their metrics and judge both alarms."""
     found = inbox_deliveries(spark, args.inbox)
     chosen = {day: files for day, files in found.items() if args.first <= day <= args.last}
-    _show(run_monitored(Lake(spark, args.lake), chosen).orderBy("data_entrega"))
+    _show(run_monitored(Lake(spark, args.lake), chosen).orderBy("data_entrega", ascending=False), args.output)
 
 
 def catalogue(spark: SparkSession, args: Namespace) -> None:
     """List the stored snapshots of every layer, the latest first, with their size and origin."""
     lake = Lake(spark, args.lake)
-    for layer in (lake.bronze, lake.silver, lake.gold, lake.quality):
-        _show(layer.catalogue().orderBy(layer.date_column, ascending=False))
+    layers = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold, "quality": lake.quality}
+    snapshots = union_all(
+        layer.catalogue().withColumnRenamed(layer.date_column, "data").select(
+            F.lit(name).alias("camada"), "*"
+        )
+        for name, layer in layers.items()
+    )
+    _show(snapshots.orderBy(F.desc("data"), "camada", "tabela"), args.output)
 
 
 def alarms(spark: SparkSession, args: Namespace) -> None:
     """List the incidents in the lake's metrics, the latest first."""
     points = metric_store(spark, Lake(spark, args.lake).metrics_path).read()
-    _show(episodes(alarm_states(points, STANDARD_ALARMS)).orderBy("inicio", ascending=False))
+    _show(episodes(alarm_states(points, STANDARD_ALARMS)).orderBy("inicio", ascending=False), args.output)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -100,8 +110,10 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
-    """Store the events that wait in the queue, and reconcile them with those sent."""
-    _show(run_landing(Lake(spark, args.lake), message_queue(spark, args.queue)).orderBy("uf"))
+    """Store the events that wait in the queue, publish this run's counts, and list the runs."""
+    landing = Landing(Lake(spark, args.lake), message_queue(spark, args.queue))
+    landing.run(args.date, args.batch_bytes)
+    _show(landing.log().orderBy("execucao", ascending=False), args.output)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
@@ -109,13 +121,13 @@ def live(spark: SparkSession, args: Namespace) -> None:
     lake = Lake(spark, args.lake)
     targets = lake.bronze.read_as_of(STATES.targets, args.date)
     ranking = LiveRanking(spark, f"{lake.streams_path}/ranking", targets)
-    stream = message_queue(spark, args.queue).stream()
+    stream = message_queue(spark, args.queue).stream(args.batch_bytes)
     if args.every:
         with running([ranking], stream, processingTime=f"{args.every} seconds") as (query,):
             query.awaitTermination()
     else:
         drain([ranking], stream)
-    _show(ranking.read().orderBy("ano", "ranking"))
+    _show(ranking.read().orderBy(F.desc("ano"), "ranking"), args.output)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -127,17 +139,13 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Write the current events as a Parquet table, without the deliveries they replaced."""
-    event_store(Lake(spark, args.lake)).compact(args.to)
+    """Bring the Parquet table of current events up to date with what has landed."""
+    event_store(Lake(spark, args.lake)).compact()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made report on a folder of Parquet tables, and show or store the result."""
-    result = REPORTS[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(REPORTS[args.name](spark, args.data), args.output)
 
 
 _OPTIONS = {
@@ -148,8 +156,13 @@ _OPTIONS = {
     "--queue": {"required": True, "help": "folder of the message queue"},
     "--results": {"required": True, "help": "Parquet table laid out like avaliacoes"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per input table"},
-    "--to": {"required": True, "help": "new folder for the compacted table"},
-    "--output": {"help": "new folder in which to store the result as Parquet"},
+    "--output": {"help": "new folder in which to store the whole result as Parquet"},
+    "--batch-bytes": {
+        "type": int, "default": BATCH_BYTES, "help": "most bytes of the queue in one micro-batch"
+    },
+    "--infer-types": {
+        "action": "store_true", "help": "store each column in the narrowest type that holds it"
+    },
     "--date": {"type": date.fromisoformat, "help": "date to write under (default: today in UTC)"},
     "--source-date": {"type": date.fromisoformat, "help": "date of the inputs (default: --date)"},
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "first delivery date"},
@@ -175,20 +188,20 @@ _OPTIONS = {
 }
 
 _COMMANDS = {
-    ingest: ("--lake", "--input", "--date", "--file"),
+    ingest: ("--lake", "--input", "--date", "--file", "--infer-types"),
     silver: ("--lake", "--date", "--source-date"),
     gold: ("--lake", "--date", "--source-date", "--years"),
-    run: ("--lake", "--input", "--date", "--file", "--years", "--resume"),
+    run: ("--lake", "--input", "--date", "--file", "--years", "--resume", "--infer-types"),
     backfill: ("--lake", "--inbox", "--first", "--last"),
     quality: ("--lake", "--date", "--source-date", "--strict"),
-    monitor: ("--lake", "--inbox", "--first", "--last"),
-    catalogue: ("--lake",),
-    alarms: ("--lake",),
+    monitor: ("--lake", "--inbox", "--first", "--last", "--output"),
+    catalogue: ("--lake", "--output"),
+    alarms: ("--lake", "--output"),
     publish: ("--results", "--queue", "--label"),
-    land: ("--lake", "--queue"),
-    live: ("--lake", "--queue", "--date", "--every"),
+    land: ("--lake", "--queue", "--batch-bytes", "--output"),
+    live: ("--lake", "--queue", "--date", "--every", "--batch-bytes", "--output"),
     repair: ("--lake",),
-    compact: ("--lake", "--to"),
+    compact: ("--lake",),
     report: ("name", "--data", "--output"),
 }
 
@@ -227,5 +240,9 @@ def _summary(function: object) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=80)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Store all rows in the folder `output`, or else print the first of them."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=80)

@@ -8,9 +8,14 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
-_ISO_CLOCK = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+# A calendar date and a clock, both with their separators or both without, and an optional offset.
 _ISO_OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
-_SECONDS_POSITION = len("yyyy-mm-ddThh:mm") + 1
+_ISO_USUAL = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?"
+_ISO_ANY = (
+    r"\A(?=\d{4}-\d{2}-\d{2}T\d{2}(?::\d{2})*+(?!\d)|\d{8}T\d++(?!:))"
+    r"(\d{4})-?(\d{2})-?(\d{2})T(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
+    rf"({_ISO_OFFSET})?\z"
+)
 
 
 def period_number(moment: Column, seconds: int) -> Column:
@@ -43,8 +48,11 @@ def iso_text(moment: Column) -> Column:
 
 def from_iso_text(text: Column) -> Column:
     """The instant of an ISO 8601 date-time, UTC unless it has an offset; null for other text."""
-    has_seconds = F.substring(text, _SECONDS_POSITION, 1) == ":"
-    padded = F.overlay(text, F.lit(":00"), _SECONDS_POSITION, 0)
-    zone = F.when(text.rlike(_ISO_CLOCK + r"\z"), "Z")
-    zone = zone.when(text.rlike(_ISO_CLOCK + _ISO_OFFSET + r"\z"), "")
-    return F.concat(F.when(has_seconds, text).otherwise(padded), zone).try_cast("timestamp_ltz")
+    spelled_out = F.regexp_replace(text, _ISO_ANY, "$1-$2-$3T$4:$5:$6.$70$8")
+    usual = F.when(text.rlike(_ISO_ANY), F.regexp_replace(spelled_out, r":(?=[:.])", ":00"))
+    zoned = (
+        F.when(text.rlike(_ISO_USUAL + r"\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ISO_USUAL + _ISO_OFFSET + r"\z"), text)
+        .otherwise(F.regexp_replace(usual, r"\.\d+\z", "$0Z"))
+    )
+    return zoned.try_cast("timestamp_ltz")

@@ -76,6 +76,18 @@ def with_running_total(rows: DataFrame, group: Sequence[str], by: str, weight: s
     return _sliced_window(rows, group, [by], local, carried, completed)
 
 
+def with_running_max(rows: DataFrame, group: Sequence[str], by: str, value: str, name: str) -> DataFrame:
+    """Add as `name` the highest `value` up to and including each row; `by` must be unique in a group."""
+
+    def local(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.max(value).over(window.rowsBetween(_START, 0))}
+
+    def carried(ends: DataFrame, slices: WindowSpec) -> DataFrame:
+        return ends.withColumn("_before", F.max(name).over(slices.rowsBetween(_START, -1)))
+
+    return _sliced_window(rows, group, [by], local, carried, {name: F.greatest(name, "_before")})
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], by: str, columns: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of `columns` from the row before, null for a group's first row."""
     values = F.struct(*columns)

@@ -9,33 +9,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartilha.literacy import RATE
 from cartilha.operators.alarms import AlarmRule, alarm_states
 from cartilha.operators.ordering import latest_per_key, with_previous
+from cartilha.operators.skew import join_lookup
 from cartilha.plans.alarms import STANDARD_ALARMS
 from cartilha.runtime import materialize, scratch_folder
 from cartilha.sources.versioned import MergedTable
-from cartilha.streaming.consumers import Consumer, replay_messages, replay_table
+from cartilha.streaming.consumers import STATE_ON_DISK, Consumer, discard, replay_messages, replay_table
 from cartilha.streaming.events import valid_events
 
 _SERIES = ("ano", "uf", "rede")
 
-# State that grows with the traffic is kept on disk, and a batch saves only what it changed.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class DropAlerts(Consumer):
     """Alerts for readings at least `points` below the one before in their series.
 
-    A series is a year, state and network, in order of `seq`, and micro-batches must come in that
-    order too; the stream fails rather than skip a reading that does not. A body that was seen
-    before, however long ago, is not a new reading: Spark's state store remembers a digest of each.
+    A series is a year, state and network, in order of `seq`. A reading that arrives after a later
+    one of its series has been judged cannot take its place any more, and is kept in `overtaken`. A
+    body that was seen before, however long ago, is not a new reading: Spark's state store remembers
+    a digest of each.
     """
 
-    needs_order = True
-    settings = _STATE_ON_DISK
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, points: float = 19):
         super().__init__(spark, folder)
@@ -54,29 +47,39 @@ class DropAlerts(Consumer):
             f"{reading}, seq_anterior long, taxa_anterior double, taxa double, queda double",
             lambda alerts: alerts,
         )
+        self._overtaken = MergedTable(
+            spark, f"{folder}/overtaken", f"{reading}, taxa double", lambda late: late
+        )
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
+        # A micro-batch has one current time, which it keeps when it is repeated.
+        is_new = F.min("batch_time") == F.max("batch_time")
         first_deliveries = (
             valid_events(stream)
             .dropna(subset=["rede", RATE])
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(F.unhex(F.sha2("body", 256)).alias("digest"), *_SERIES)
-            .agg(F.min("seq").alias("seq"), F.min(RATE).alias("taxa"), F.count("*").alias("deliveries"))
+            .agg(F.min("seq").alias("seq"), F.min(RATE).alias("taxa"), is_new.alias("is_new"))
         )
         return first_deliveries.writeStream.outputMode("update").foreachBatch(self._add)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    def overtaken(self) -> DataFrame:
+        """The readings that came too late to be judged."""
+        return self._overtaken.read()
+
     def _add(self, first_deliveries: DataFrame, batch_id: int) -> None:
-        if self._last.has(str(batch_id)):
-            _discard(first_deliveries)
+        if self._last.has(batch_id):
+            discard(first_deliveries)
             return
         last = self._last.read()
-        newest = last.agg(F.max("seq")).first()[0]
-        is_new = F.lit(True) if newest is None else F.col("seq") > newest
-        was_overtaken = F.raise_error(F.format_string("Message %d arrived after later ones", "seq"))
-        is_fresh = F.when(is_new, True).when(F.col("deliveries") == 1, was_overtaken)
-        fresh = materialize(first_deliveries.where(is_fresh).select(last.columns))
+        heads = last.select(*_SERIES, F.col("seq").alias("head"))
+        arrived = materialize(join_lookup(first_deliveries.where("is_new"), heads, _SERIES))
+        is_late = F.coalesce(F.col("seq") < F.col("head"), F.lit(False))
+        self._overtaken.add(arrived.where(is_late).select(last.columns), batch_id)
+        fresh = arrived.where(~is_late).select(last.columns)
         followed = with_previous(fresh.unionByName(last), _SERIES, "seq", ["seq", "taxa"])
         alerts = followed.select(
             "seq",
@@ -87,8 +90,8 @@ class DropAlerts(Consumer):
             (F.col("previous.taxa") - F.col("taxa")).alias("queda"),
         )
         # Alerts go first: until the last readings move on, a retry finds the same alerts again.
-        self._alerts.add(alerts.where(F.col("queda") >= self._points), str(batch_id))
-        self._last.add(fresh, str(batch_id))
+        self._alerts.add(alerts.where(F.col("queda") >= self._points), batch_id)
+        self._last.add(fresh, batch_id)
 
 
 class AlarmStates(Consumer):
@@ -98,7 +101,7 @@ class AlarmStates(Consumer):
     With `lateness`, such as "2 days", older periods are closed and their state is released.
     """
 
-    settings = _STATE_ON_DISK
+    settings = STATE_ON_DISK
 
     def __init__(
         self,
@@ -126,26 +129,21 @@ class AlarmStates(Consumer):
         return self._states.read().drop("batch")
 
     def _add(self, states: DataFrame, batch_id: int) -> None:
-        if self._states.has(str(batch_id)):
-            _discard(states)
+        if self._states.has(batch_id):
+            discard(states)
         else:
-            self._states.add(states.withColumn("batch", F.lit(batch_id).cast("long")), str(batch_id))
+            self._states.add(states.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
 
 def stream_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history and list every fall of 19 points or more within a series."""
     alerts = DropAlerts(spark, scratch_folder(spark, "drop-alerts"))
-    replay_messages(spark, data_dir, alerts)
+    replay_messages(data_dir, alerts)
     return alerts.read()
 
 
 def stream_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric points and list the final state of both alarms in every hour with data."""
     states = AlarmStates(spark, scratch_folder(spark, "alarms"))
-    replay_table(spark, data_dir, "metricas", F.unix_seconds("ts"), [states])
+    replay_table(data_dir, "metricas", "ts", states)
     return states.read()
-
-
-def _discard(batch: DataFrame) -> None:
-    """Read a repeated micro-batch to its end, without which Spark's state store does not advance."""
-    batch.write.format("noop").mode("append").save()

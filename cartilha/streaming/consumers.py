@@ -3,21 +3,29 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from itertools import islice
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartilha.runtime import overridden, scratch_folder, tasks_for
+from cartilha.runtime import overridden
 from cartilha.sources.append_log import AppendLog
-from cartilha.sources.files import Location
-from cartilha.sources.tables import SCHEMAS, read_spread, table_path
+from cartilha.sources.tables import SCHEMAS, table_path
 
-WAVES = 3
+# The most rows in one micro-batch of a replay, unless a caller says otherwise.
+BATCH_ROWS = 1_000_000
 
-_FILES_PER_WAVE = 4
+# State that grows with the traffic is kept on disk, and a batch saves only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A batch is read from several files side by side, and even a short history commits a few times.
+_FILES_PER_BATCH = 8
+_MIN_BATCHES = 3
 
 
 class Consumer(ABC):
@@ -30,9 +38,6 @@ class Consumer(ABC):
     # Session settings that this kind of consumer runs with.
     settings: ClassVar[Mapping[str, str]] = {}
 
-    # Whether the result depends on micro-batches coming in the order in which their rows arrived.
-    needs_order: ClassVar[bool] = False
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -70,45 +75,26 @@ def drain(consumers: Sequence[Consumer], stream: DataFrame) -> None:
             query.awaitTermination()
 
 
-def replay(rows: DataFrame, arrival: Column, consumers: Sequence[Consumer], waves: int = WAVES) -> None:
-    """Feed rows to consumers through a queue of their own, one micro-batch per wave, in `arrival` order."""
-    spark = rows.sparkSession
-    queue = AppendLog(spark, scratch_folder(spark, "replay"), rows.schema)
-    arrivals = queue.append_in_waves(rows, arrival, waves)
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(tasks_for(rows))}):
-        if any(consumer.needs_order for consumer in consumers):
-            # Where a folder is renamed file by file, a running stream could see half a wave.
-            for _ in arrivals:
-                drain(consumers, queue.stream())
-        else:
-            with running(consumers, queue.stream()) as queries:
-                for _ in arrivals:
-                    for query in queries:
-                        query.processAllAvailable()
+def discard(batch: DataFrame) -> None:
+    """Read a repeated micro-batch to its end, without which Spark's state store does not advance."""
+    batch.write.format("noop").mode("append").save()
 
 
 def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    arrival: Column,
-    consumers: Sequence[Consumer],
-    waves: int = WAVES,
+    data_dir: str, table: str, arrival: str, consumer: Consumer, batch_rows: int = BATCH_ROWS
 ) -> None:
-    """Stream a stored table, which is how a new consumer catches up or a result is rebuilt.
+    """Stream a stored table in order of `arrival`, at most `batch_rows` rows at a time.
 
-    A table of many files is streamed where it lies. It is first copied into waves only if it has
-    too few files for several micro-batches, or if a consumer needs its rows in order.
+    This is how a new consumer catches up or a result is rebuilt. A table's files may be of any size
+    and order, so each is copied once to a queue beside the consumer's checkpoint. Calling this again
+    goes on where the last call stopped, and takes in the files that the table has gained.
     """
-    source = Location(spark, table_path(data_dir, table))
-    files = len(list(islice(source.data_files(), _FILES_PER_WAVE * waves)))
-    if files < _FILES_PER_WAVE * waves or any(consumer.needs_order for consumer in consumers):
-        replay(read_spread(spark, data_dir, table), arrival, consumers, waves)
-    else:
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", source.size() // waves)
-        drain(consumers, reader.parquet(source.uri))
+    files = min(_FILES_PER_BATCH, batch_rows)
+    queue = AppendLog(consumer.spark, f"{consumer.folder}/replayed", SCHEMAS[table])
+    queue.copy_table(table_path(data_dir, table), arrival, batch_rows // files, _MIN_BATCHES * files)
+    drain([consumer], queue.stream(batch_files=files))
 
 
-def replay_messages(spark: SparkSession, data_dir: str, *consumers: Consumer, waves: int = WAVES) -> None:
+def replay_messages(data_dir: str, consumer: Consumer, batch_rows: int = BATCH_ROWS) -> None:
     """Replay the message history of a data folder."""
-    replay_table(spark, data_dir, "mensagens", F.col("seq"), consumers, waves)
+    replay_table(data_dir, "mensagens", "seq", consumer, batch_rows)

@@ -1,27 +1,36 @@
 """The event store and its quarantine: every message ends up, whole, in exactly one of them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartilha.operators.joins import union_all
-from cartilha.operators.ordering import latest_per_key
-from cartilha.runtime import overridden, scratch_folder, small_frame
+from cartilha.operators.skew import join_lookup
+from cartilha.runtime import overridden
+from cartilha.sources.append_log import BATCH_BYTES
 from cartilha.sources.files import Location
 from cartilha.sources.lake import Lake, scratch_lake
+from cartilha.sources.snapshots import Snapshot
 from cartilha.streaming.consumers import Consumer, drain, replay_messages
 from cartilha.streaming.events import EVENT_KEY, FOLDER, inspect_messages, valid_events
 
-# A record holds its exact state and day. The folders `uf` and `data` hold them made safe as names.
-_RECORD_SCHEMA = (
-    "sigla_uf string, data_evento string, evento_id string, seq long, evento string, "
-    "ano long, uf string, data string"
-)
-_FOLDER_NAME_LENGTH = 32
+# A stored line is one JSON object: these members, and then the event itself as `evento`.
+_HEAD = {"seq": "seq", "evento_id": "evento_id", "uf": "sigla_uf", "data": "data_evento"}
+_HEAD_SCHEMA = "seq long, evento_id string, sigla_uf string, data_evento string"
+_BEFORE_EVENT = ',"evento":'
+
+# What every file system can hold as a folder name, once Spark has escaped it.
+_PLAIN_NAME = r"\A(?!_)[ -~]{1,64}\z"
 
 # Writing many folders costs by the file, not by the byte, so even a small shuffle needs all cores.
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# A place in an event log: the time of its newest files, in microseconds, and their paths.
+type Mark = tuple[int, list[str]]
+_START: Mark = (-1, [])
+
 
 class Quarantine(Consumer):
     """Rejected messages with their raw body, the reason and the state attribute they came with."""
@@ -32,18 +41,22 @@ class Quarantine(Consumer):
         attribute = F.col("sigla_uf") if "sigla_uf" in stream.columns else F.lit(None).cast("string")
         rejects = inspect_messages(stream).where(F.col("motivo").isNotNull())
         kept = rejects.select("seq", "motivo", "body", attribute.alias("sigla_uf"))
-        return kept.writeStream.format("parquet").option("path", f"{self.folder}/rejects")
+        return kept.writeStream.format("parquet").option("path", self._path())
 
     def read(self) -> DataFrame:
-        return _stored(self.spark, f"{self.folder}/rejects", "parquet", self._SCHEMA)
+        return self.spark.read.schema(self._SCHEMA).parquet(self._path())
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self._SCHEMA).parquet(f"{self.folder}/rejects")
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        reader = self.spark.readStream.schema(self._SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self._path())
 
     def unrepaired(self, store: "EventStore") -> DataFrame:
         """The rejects that `EventStore.repair` has not recovered."""
         return self.read().join(store.repairs(), "seq", "left_anti")
 
+    def _path(self) -> str:
+        return _existing_folder(self.spark, f"{self.folder}/rejects")
+
 
 class EventLog(Consumer):
     """Every valid delivery as a line of JSON, in folders by year, state and day.
@@ -58,64 +71,101 @@ class EventLog(Consumer):
         self._fallback_state = fallback_state
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        events = valid_events(stream, self._fallback_state)
-        records = _to_records(events.select(*EVENT_KEY, "seq", F.col("body").alias("evento")))
-        return records.writeStream.format("json").partitionBy(*FOLDER).option("path", f"{self.folder}/events")
+        head = F.to_json(F.struct(*(F.col(name).alias(member) for name, member in _HEAD.items())))
+        # In valid JSON a line break can only stand between values, where a space means the same.
+        event = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+        line = F.concat(F.rtrim(head, F.lit("}")), F.lit(_BEFORE_EVENT), event, F.lit("}"))
+        lines = _in_folders(valid_events(stream, self._fallback_state).select(*FOLDER, line.alias("value")))
+        return lines.writeStream.format("text").partitionBy(*FOLDER).option("path", f"{self.folder}/events")
 
     def read(self, **folder: str | int) -> DataFrame:
         """All deliveries, or those of some folders, as in `read(ano=2024, uf="CE")`."""
-        return _from_records(_stored(self.spark, f"{self.folder}/events", "json", _RECORD_SCHEMA), folder)
+        return _parsed(_within(self.lines(), folder))
+
+    def lines(self, after: Mark = _START) -> DataFrame:
+        """The lines stored by now in the files after a mark. Earlier files are not opened."""
+        reader = self.spark.read.schema("value string, ano long, uf string, data string")
+        # Whole lines, as a CSV whose separator JSON cannot hold: the text format refuses typed folders.
+        stored = reader.csv(_existing_folder(self.spark, f"{self.folder}/events"), sep="\x01", quote="")
+        written, file = F.unix_micros("_metadata.file_modification_time"), F.col("_metadata.file_path")
+        newer = stored.where((written >= after[0]) & ~file.isin(after[1]))
+        return newer.select("*", written.alias("written"), file.alias("file"))
 
 
 class EventStore(Consumer):
     """The current version of every event: of its deliveries, the one with the highest `seq`.
 
     Deliveries are only ever appended and the winner is chosen on reading, so the result does not
-    depend on how the stream was cut into batches or in which order they came.
+    depend on how the stream was cut into batches or in which order they came. Reading starts from
+    the table in `compacted`, and parses only the JSON that has landed since `compact` last ran.
     """
 
     settings = _MANY_FOLDERS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._landed = EventLog(spark, folder)
-        self._repaired = EventLog(spark, f"{folder}/repaired", fallback_state=F.col("sigla_uf"))
+        self._logs = {
+            "landed": EventLog(spark, folder),
+            "repaired": EventLog(spark, f"{folder}/repaired", fallback_state=F.col("sigla_uf")),
+        }
+        self._compacted = Snapshot(Location(spark, folder), "compacted")
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return self._landed.sink(stream)
+        return self._logs["landed"].sink(stream)
 
     def read(self, **folder: str | int) -> DataFrame:
         """All current events, or those of some folders, as in `read(ano=2024, uf="CE")`."""
-        return latest_per_key(self.deliveries(**folder), EVENT_KEY, ["seq"])
+        return self._current(self._uncompacted(), folder).drop("entregas")
 
     def deliveries(self, **folder: str | int) -> DataFrame:
         """Every stored delivery, repaired and replaced ones included."""
-        return union_all([self._landed.read(**folder), self._repaired.read(**folder)])
+        return union_all(log.read(**folder) for log in self._logs.values())
 
     def repair(self, rejects: Quarantine) -> None:
         """Take in the rejects that lack only their state, which their attribute supplies.
 
         They keep their `seq`, so they never replace a newer event. Each reject is looked at once.
         """
-        drain([self._repaired], rejects.stream().where(F.col("motivo") == "sigla_uf"))
+        drain([self._logs["repaired"]], rejects.stream().where(F.col("motivo") == "sigla_uf"))
 
     def repairs(self) -> DataFrame:
-        """The deliveries that `repair` took in. Their `evento` is still the body as it was sent."""
-        return self._repaired.read()
+        """The deliveries that `repair` took in. Their `evento` still lacks the state."""
+        return self._logs["repaired"].read()
 
-    def compact(self, path: str, **folder: str | int) -> DataFrame:
-        """Write the current events, with their number of `entregas`, as Parquet at a new `path`.
+    def compact(self) -> DataFrame:
+        """Bring the Parquet table of current events, with their number of `entregas`, up to date.
 
-        The landed JSON is left as it is. Returns the compacted table.
+        The landed JSON is left as it is, and nothing is written if none has landed since last time.
         """
-        current = self.deliveries(**folder).groupBy(*EVENT_KEY).agg(
-            F.max("seq").alias("seq"),
-            F.max_by("evento", "seq").alias("evento"),
-            F.count("*").alias("entregas"),
-        )
-        with overridden(self.spark, _MANY_FOLDERS):
-            _to_records(current).write.partitionBy(*FOLDER).parquet(path)
-        return read_compacted(self.spark, path)
+        lines = self._uncompacted()
+        if reached := {name: mark for name, own in lines.items() if (mark := _end_of(own))}:
+            exact = {_HEAD[name]: F.col(name) for name in ("uf", "data")}
+            with overridden(self.spark, _MANY_FOLDERS):
+                records = _in_folders(self._current(lines, {}).withColumns(exact))
+                self._compacted.replace(records, FOLDER, **self._marks() | reached)
+        return self._read_compacted({}) if self._marks() else self._current(lines, {})
+
+    def _marks(self) -> dict[str, Mark]:
+        manifest = self._compacted.manifest()
+        return manifest.notes if manifest else {}
+
+    def _uncompacted(self) -> dict[str, DataFrame]:
+        marks = self._marks()
+        return {name: log.lines(marks.get(name, _START)) for name, log in self._logs.items()}
+
+    def _read_compacted(self, folder: Mapping[str, str | int]) -> DataFrame:
+        key = (F.col(_HEAD.get(name, name)).alias(name) for name in EVENT_KEY)
+        return _within(self._compacted.read(), folder).select(*key, "seq", "evento", "entregas")
+
+    def _current(self, lines: Mapping[str, DataFrame], folder: Mapping[str, str | int]) -> DataFrame:
+        """Only the folders that have new deliveries are merged; the others are passed on as they lie."""
+        new = _parsed(_within(union_all(lines.values()), folder)).withColumn("entregas", F.lit(1))
+        if not self._marks():
+            return _winners(new)
+        marked = join_lookup(self._read_compacted(folder), new.groupBy(*FOLDER).count(), FOLDER)
+        untouched = F.col("count").isNull()
+        merged = _winners(marked.where(~untouched).drop("count").unionByName(new))
+        return marked.where(untouched).drop("count").unionByName(merged)
 
 
 def event_store(lake: Lake) -> EventStore:
@@ -126,30 +176,25 @@ def quarantine(lake: Lake) -> Quarantine:
     return Quarantine(lake.spark, f"{lake.streams_path}/quarantine")
 
 
-def read_compacted(spark: SparkSession, path: str, **folder: str | int) -> DataFrame:
-    """A table written by `EventStore.compact`, or some of its folders."""
-    return _from_records(spark.read.schema(f"entregas long, {_RECORD_SCHEMA}").parquet(path), folder)
-
-
 def land_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history into an event store and list the events it then holds."""
     store = event_store(scratch_lake(spark))
-    replay_messages(spark, data_dir, store)
+    replay_messages(data_dir, store)
     return store.read()
 
 
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history and list every message that cannot be stored, with the reason."""
     rejects = quarantine(scratch_lake(spark))
-    replay_messages(spark, data_dir, rejects)
+    replay_messages(data_dir, rejects)
     return rejects.read().select("seq", "motivo", "body")
 
 
 def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and compact the message history, and report per folder what compaction removed."""
     store = event_store(scratch_lake(spark))
-    replay_messages(spark, data_dir, store, waves=1)
-    return store.compact(scratch_folder(spark, "compacted")).groupBy(*FOLDER).agg(
+    replay_messages(data_dir, store)
+    return store.compact().groupBy(*FOLDER).agg(
         F.sum("entregas").alias("entregas"),
         F.count("*").alias("eventos"),
         F.sum(F.col("entregas") - 1).alias("removidos"),
@@ -162,35 +207,59 @@ def replay_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the rejects that lack only a state, and say which of them the store now serves."""
     lake = scratch_lake(spark)
     store, rejects = event_store(lake), quarantine(lake)
-    replay_messages(spark, data_dir, store, rejects, waves=1)
+    for consumer in (store, rejects):
+        replay_messages(data_dir, consumer)
     store.repair(rejects)
-    winners = store.deliveries().groupBy(*EVENT_KEY).agg(F.max("seq").alias("winner")).select("winner")
-    repairs = store.repairs().join(winners, F.col("seq") == F.col("winner"), "left")
-    return repairs.select("seq", *EVENT_KEY, F.col("winner").isNotNull().alias("vigente"))
+    repairs = store.repairs().select("seq", *EVENT_KEY)
+    rivals = join_lookup(
+        store.deliveries(), repairs.groupBy(*EVENT_KEY).count(), EVENT_KEY
+    ).dropna(subset="count")
+    winners = rivals.groupBy(*EVENT_KEY).agg(F.max("seq").alias("winner")).select("winner")
+    judged = repairs.join(winners, F.col("seq") == F.col("winner"), "left")
+    return judged.select(*repairs.columns, F.col("winner").isNotNull().alias("vigente"))
 
 
 def _folder_name(text: Column) -> Column:
-    """Senders choose these texts, and one that a file system refuses would fail its whole batch."""
-    return F.regexp_replace(F.substring(text, 1, _FOLDER_NAME_LENGTH), r"[^A-Za-z0-9-]|\A\z", "_")
+    """The text itself, or its digest where a file system might refuse it and so fail a whole batch."""
+    return F.when(text.rlike(_PLAIN_NAME), text).otherwise(F.concat(F.lit("_"), F.sha2(text, 256)))
 
 
-def _to_records(events: DataFrame) -> DataFrame:
+def _in_folders(events: DataFrame) -> DataFrame:
     """Rebalancing gives a quiet folder one file and splits a busy one over many tasks."""
-    exact = events.withColumnsRenamed({"uf": "sigla_uf", "data": "data_evento"})
-    names = {"uf": _folder_name(F.col("sigla_uf")), "data": _folder_name(F.col("data_evento"))}
-    return exact.withColumns(names).hint("rebalance", *FOLDER)
+    names = {name: _folder_name(F.col(name)) for name in ("uf", "data")}
+    return events.withColumns(names).hint("rebalance", *FOLDER)
 
 
-def _from_records(records: DataFrame, folder: dict[str, str | int]) -> DataFrame:
-    for name, value in folder.items():
-        records = records.where(F.col(name) == (value if name == "ano" else _folder_name(F.lit(value))))
-    events = records.drop("uf", "data").withColumnsRenamed({"sigla_uf": "uf", "data_evento": "data"})
+def _within(stored: DataFrame, folder: Mapping[str, str | int]) -> DataFrame:
     for name, value in folder.items():
-        events = events.where(F.col(name) == value)
-    return events.select(*EVENT_KEY, *(name for name in events.columns if name not in EVENT_KEY))
+        stored = stored.where(F.col(name) == (value if name == "ano" else _folder_name(F.lit(value))))
+    return stored
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Only the head of a line is parsed. The event is cut out as the text that it was sent as."""
+    text = F.substring_index("value", _BEFORE_EVENT, 1)
+    head = F.from_json(F.concat(text, F.lit("}")), _HEAD_SCHEMA)
+    start = F.length(text) + len(_BEFORE_EVENT) + 1
+    event = F.substring("value", start, F.length("value") - start)
+    members = lines.select("ano", event.alias("evento"), F.inline(F.array(head)))
+    return members.select(*(F.col(_HEAD.get(name, name)).alias(name) for name in EVENT_KEY), "seq", "evento")
+
+
+def _winners(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy(*EVENT_KEY).agg(
+        F.max("seq").alias("seq"), F.max_by(
+            "evento", "seq"
+        ).alias("evento"), F.sum("entregas").alias("entregas")
+    )
+
+
+def _end_of(lines: DataFrame) -> Mark | None:
+    """The mark after these lines, if there are any. A log's batches are written one after another."""
+    newest = lines.groupBy("written").agg(F.collect_set("file")).orderBy(F.desc("written")).first()
+    return newest and tuple(newest)
 
 
-def _stored(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
-    if not Location(spark, path).exists():
-        return small_frame(spark, [], schema)
-    return spark.read.schema(schema).format(file_format).load(path)
+def _existing_folder(spark: SparkSession, path: str) -> str:
+    Location(spark, path).make_folder()
+    return path

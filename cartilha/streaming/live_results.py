@@ -69,8 +69,8 @@ class HourlyRates(Consumer):
     def _add(self, readings: DataFrame, batch_id: int) -> None:
         with cached(self._newest_readings(readings)) as arrived:
             # Totals go first: until the log has the batch, a retry finds the same changes again.
-            self._totals.add(self._changes(arrived, self._earlier_deliveries(arrived)), str(batch_id))
-            self._readings.add(arrived, str(batch_id))
+            self._totals.add(self._changes(arrived, self._earlier_deliveries(arrived)), batch_id)
+            self._readings.add(arrived, batch_id)
 
     def _earlier_deliveries(self, arrived: DataFrame) -> DataFrame:
         logged, keys = self._readings.read_unmerged(), arrived.select(*EVENT_KEY)
@@ -188,7 +188,7 @@ class StateResults(Consumer):
         return self._results.read().drop("momento")
 
     def _add(self, results: DataFrame, batch_id: int) -> None:
-        self._results.add(results.dropna(), str(batch_id))
+        self._results.add(results.dropna(), batch_id)
 
     @staticmethod
     def _merge(results: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ class StateResults(Consumer):
 def stream_hourly_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history into hourly rates per state, with all corrections applied."""
     rates = HourlyRates(spark, scratch_folder(spark, "hourly-rates"))
-    replay_messages(spark, data_dir, rates)
+    replay_messages(data_dir, rates)
     return rates.read()
 
 
@@ -207,7 +207,7 @@ def stream_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking = LiveRanking(
         spark, scratch_folder(spark, "live-ranking"), read_table(spark, data_dir, STATES.targets)
     )
-    replay_messages(spark, data_dir, ranking)
+    replay_messages(data_dir, ranking)
     return ranking.read()
 
 
@@ -215,5 +215,5 @@ def stream_upsert_state_results(spark: SparkSession, data_dir: str) -> DataFrame
     """Start from the batch state results and upsert the streamed ones into them."""
     results = StateResults(spark, scratch_folder(spark, "state-results"))
     results.seed(read_table(spark, data_dir, STATES.results))
-    replay_messages(spark, data_dir, results)
+    replay_messages(data_dir, results)
     return results.read()

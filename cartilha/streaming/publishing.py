@@ -2,26 +2,19 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.numbers import percent_or_zero
-from cartilha.operators.joins import union_all
-from cartilha.plans import metrics
-from cartilha.runtime import materialize, scratch_folder, small_frame
-from cartilha.sources.append_log import AppendLog
-from cartilha.sources.lake import Lake, scratch_lake
+from cartilha.runtime import scratch_folder
+from cartilha.sources.append_log import BATCH_BYTES, AppendLog
+from cartilha.sources.lake import scratch_lake
 from cartilha.sources.tables import read_spread
-from cartilha.streaming.consumers import drain
-from cartilha.streaming.events import EVENT_KEY, MESSAGE_SCHEMA, encode_events
-from cartilha.streaming.landing import EventStore, Quarantine, event_store, quarantine
+from cartilha.streaming.events import MESSAGE_SCHEMA, encode_events
+from cartilha.streaming.runs import Landing
 
 log = logging.getLogger(__name__)
 
-_COUNTS = ("enviados", "processados", "erros", "armazenados")
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -48,42 +41,6 @@ def publish_results(results: DataFrame, queue: AppendLog, label: str | None = No
     return outcome
 
 
-def reconcile(messages: DataFrame, store: EventStore, rejects: Quarantine) -> DataFrame:
-    """Per state and in total (`*`): messages sent, processed and rejected, and events stored."""
-    state = F.col("sigla_uf").alias("uf")
-    events = store.deliveries().groupBy(*EVENT_KEY).count()
-    tallies = union_all(
-        [
-            messages.select(state, F.lit(1).alias("enviados")),
-            rejects.read().select(state, F.lit(1).alias("erros")),
-            events.select("uf", F.col("count").alias("processados"), F.lit(1).alias("armazenados")),
-        ]
-    )
-    everywhere = tallies.withColumn("uf", F.explode(F.array("uf", F.lit("*"))))
-    total_of_nothing = small_frame(store.spark, [("*",)], "uf string")
-    counts = union_all([everywhere, total_of_nothing]).groupBy("uf").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)
-    )
-    return counts.withColumn("taxa_processamento", percent_or_zero(F.col("processados"), F.col("enviados")))
-
-
-def run_landing(lake: Lake, queue: AppendLog, namespace: str = metrics.DEFAULT_NAMESPACE) -> DataFrame:
-    """Land what waits in the queue, reconcile all that was ever sent, and publish the totals."""
-    store, rejects = event_store(lake), quarantine(lake)
-    sent = queue.read()
-    drain([store, rejects], queue.stream())
-    counts = materialize(reconcile(sent, store, rejects))
-    run = counts.where(F.col("uf") == "*").select(
-        F.lit(namespace).alias("ambiente"),
-        F.lit(metrics.STREAMING).alias("etapa"),
-        F.lit(datetime.now(UTC)).alias("fim"),
-        F.col("enviados").alias("eventos_enviados"),
-        F.col("processados").alias("eventos_processados"),
-    )
-    metrics.metric_store(lake.spark, lake.metrics_path).append(metrics.metric_points(run))
-    return counts
-
-
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the waiting results and list the messages in the queue."""
     queue = message_queue(spark, scratch_folder(spark, "queue"))
@@ -91,8 +48,10 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.read().withColumnRenamed("seq", "id_avaliacao")
 
 
-def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_end_to_end(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Publish the waiting results, land them as a stream, and reconcile sent with processed."""
     queue = message_queue(spark, scratch_folder(spark, "queue"))
     publish_results(read_spread(spark, data_dir, "avaliacoes"), queue)
-    return run_landing(scratch_lake(spark), queue)
+    landing = Landing(scratch_lake(spark), queue)
+    landing.run(batch_bytes=batch_bytes)
+    return landing.reconciliation()

@@ -34,7 +34,7 @@ class BatchCounts(Consumer):
         return self._counts.read()
 
     def _add(self, tallies: DataFrame, batch_id: int) -> None:
-        self._counts.add(self._merge(tallies), str(batch_id))
+        self._counts.add(self._merge(tallies), batch_id)
 
     @staticmethod
     def _merge(counts: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ class SlidingErrorRate(Consumer):
         )
 
     def _add(self, tallies: DataFrame, batch_id: int) -> None:
-        self._counts.add(self._merge(tallies), str(batch_id))
+        self._counts.add(self._merge(tallies), batch_id)
 
     @staticmethod
     def _merge(counts: DataFrame) -> DataFrame:
@@ -77,14 +77,14 @@ class SlidingErrorRate(Consumer):
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history and count the outcomes of each delivered batch."""
     counts = BatchCounts(spark, scratch_folder(spark, "batch-counts"))
-    replay_messages(spark, data_dir, counts)
+    replay_messages(data_dir, counts)
     return counts.read()
 
 
 def stream_sliding_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message history into hour-long windows that start every quarter of an hour."""
     windows = SlidingErrorRate(spark, scratch_folder(spark, "error-rate"))
-    replay_messages(spark, data_dir, windows)
+    replay_messages(data_dir, windows)
     return windows.read()
 
 

@@ -1,8 +1,11 @@
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.cli import main
+from cartilha.plans.metrics import DELIVERY_DIMENSION, dimension, metric_store
 from cartilha.reports import REPORTS
-from cartilha.streaming.landing import read_compacted
 from tests.builders import DAY, NOON, table, write_delivery
 
 
@@ -15,8 +18,8 @@ def run(spark, capsys):
     return command
 
 
-def test_the_stages_one_by_one(run, lake, tmp_path):
-    where = ("--lake", lake.root, "--date", DAY)
+def test_the_stages_one_by_one(spark, run, lake, tmp_path):
+    where, started = ("--lake", lake.root, "--date", DAY), int(time.time())
     run("ingest", *where, "--input", write_delivery(tmp_path / "partial", uf=None), exit_code=1)
     run("silver", *where, exit_code=1)
     run("ingest", *where, "--input", write_delivery(tmp_path / "whole"))
@@ -25,6 +28,13 @@ def test_the_stages_one_by_one(run, lake, tmp_path):
     assert "4 of 8 checks passed" in run("quality", *where, "--strict", exit_code=1)
     assert "analise_municipal" in run("catalogue", "--lake", lake.root)
     assert "taxa_2025" in lake.gold.history("evolucao_temporal").columns
+    run("catalogue", "--lake", lake.root, "--output", tmp_path / "catalogue")
+    assert spark.read.parquet(str(tmp_path / "catalogue")).count() == 10
+
+    points = metric_store(spark, lake.metrics_path).read()
+    stamps = points.select("id_execucao", F.unix_seconds("ts"), dimension(DELIVERY_DIMENSION)).collect()
+    assert len(stamps) == 12 + 12 + 3 and len({run_id for run_id, _, _ in stamps}) == 3
+    assert all(started <= moment <= time.time() and day == str(DAY) for _, moment, day in stamps)
 
 
 def test_monitoring_and_backfill(run, lake, tmp_path):
@@ -44,8 +54,8 @@ def test_from_new_results_to_the_live_ranking(spark, run, lake, tmp_path):
     assert "50.0" in run("land", *where, *queue)
     assert "Crítico" in run("live", *where, *queue, "--date", DAY)
     assert "ano" in run("repair", *where)
-    run("compact", *where, "--to", tmp_path / "compacted")
-    assert read_compacted(spark, str(tmp_path / "compacted")).count() == 1
+    run("compact", *where)
+    assert spark.read.parquet(f"{lake.streams_path}/store/compacted").count() == 1
 
 
 def test_reports_are_listed_and_stored(spark, run, small_data_dir, tmp_path):

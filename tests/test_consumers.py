@@ -12,6 +12,7 @@ from cartilha.sources.append_log import AppendLog
 from cartilha.sources.tables import SCHEMAS, table_path
 from cartilha.sources.versioned import MergedTable
 from cartilha.streaming.alerts import AlarmStates, DropAlerts
+from cartilha.streaming.closing import ClosingAlarms
 from cartilha.streaming.consumers import drain, replay_messages
 from cartilha.streaming.landing import EventLog, Quarantine
 from cartilha.streaming.live_results import HourlyRates, LiveRanking, StateResults
@@ -181,19 +182,70 @@ def test_a_late_point_revises_its_hour_unless_that_was_closed(spark, consume, la
     )
 
 
-def test_drop_alerts_fail_rather_than_skip_a_reading_that_was_overtaken(spark, consume):
-    with pytest.raises(StreamingQueryException, match="Message 1 arrived after later ones"):
-        consume(DropAlerts, messages(spark, {2: reading("b", 10)}), messages(spark, {1: reading("a", 90)}))
+def test_an_overtaken_reading_is_kept_aside_and_stops_nothing(spark, consume, tmp_path):
+    late = {1: reading("a", 90), 2: reading("a", 90), 3: reading("c", 90, rede="Estadual")}
+    batches = ({5: reading("b", 10)}, late | {6: reading("d", 5, rede="Estadual")})
+    assert rows_of(
+        consume(DropAlerts, *(messages(spark, batch) for batch in batches)), "seq", "queda"
+    ) == [(6, 85)]
+    assert rows_of(DropAlerts(spark, str(tmp_path / "consumer")).overtaken(), "seq", "taxa") == [(1, 90)]
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
-    history = messages(spark, {seq: event() if seq % 3 else "{" for seq in range(60)})
-    history.repartition(15).write.parquet(table_path(str(tmp_path), "mensagens"))
-    rejects = Quarantine(spark, str(tmp_path / "rejects"))
-    replay_messages(spark, str(tmp_path), rejects)
-    assert sorted(row.seq for row in rejects.read().collect()) == list(range(0, 60, 3))
-    batches = list(tmp_path.glob("rejects/checkpoint/sources/0/[0-9]*"))
-    assert len(batches) >= 3 and all("mensagens.parquet" in batch.read_text() for batch in batches)
+@pytest.mark.parametrize("cuts", [(0, 7), (0, 2, 4, 7)])
+def test_hours_close_by_their_own_namespaces_clock(spark, consume, tmp_path, cuts):
+    sent = [
+        ("a", CHECKS_FAILED, 0, 0),
+        ("b", "other", 0, 900),
+        ("a", CHECKS_FAILED, 0, 59),
+        ("a", "other", 0, 120),
+    ]
+    sent += [("a", CHECKS_FAILED, 1, 30), ("a", INGESTION_SUCCEEDED, 0, 60), ("b", INGESTION_SUCCEEDED, 1, 0)]
+    rows = [
+        (seq, NOON, *point[:3], "Count", NOON + timedelta(minutes=point[3]), None)
+        for seq, point in enumerate(sent)
+    ]
+    states = consume(
+        ClosingAlarms, *(table(spark, "metricas_recebidas", rows[start:end]) for start, end in pairwise(cuts))
+    )
+    assert_same_rows(
+        rows_of(states.drop("hora")),
+        [
+            ("a", "qualidade", 2, 1, 0.0, "OK", True, True),
+            ("a", "ingestao", 1, 0, 0.0, "ALARM", False, False),
+            ("b", "ingestao", 0, 1, None, "OK", True, False),
+        ],
+    )
+    assert sorted(
+        rows_of(ClosingAlarms(spark, str(tmp_path / "consumer")).late_points(), "seq")
+    ) == [(4,), (6,)]
+
+
+@pytest.mark.parametrize(
+    ("make", "files"), [(BatchCounts, 1), (BatchCounts, 15), (Quarantine, 1), (EventLog, 15)]
+)
+def test_a_replay_that_was_stopped_goes_on_and_one_that_is_repeated_adds_nothing(
+    spark, tmp_path, monkeypatch, make, files
+):
+    def stop_half_way(consumers, stream):
+        drain(consumers, stream.where(F.assert_true(F.col("seq") < 30).isNull()))
+
+    history = messages(spark, {seq: event(str(seq)) if seq % 3 else "{" for seq in range(60)})
+    history.repartition(files).write.parquet(table_path(str(tmp_path), "mensagens"))
+    consumer = make(spark, str(tmp_path / "consumer"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("cartilha.streaming.consumers.drain", stop_half_way)
+        replay_messages(str(tmp_path), consumer)
+    partial = consumer.read().count()
+    for _ in range(2):
+        replay_messages(str(tmp_path), make(spark, consumer.folder))
+    found = make(spark, consumer.folder).read()
+    if make is BatchCounts:
+        assert sorted(rows_of(found, "lote_id", "recebidos")) == [(batch, 5) for batch in range(12)]
+    else:
+        assert sorted(rows_of(found, "seq")) == [
+            (seq,) for seq in range(60) if (seq % 3 > 0) == (make is EventLog)
+        ]
+    assert 0 < partial < found.count()
 
 
 @pytest.mark.parametrize(

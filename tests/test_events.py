@@ -6,19 +6,16 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from cartilha.plans.metrics import metric_store
-from cartilha.sources.tables import table_path
-from cartilha.streaming.consumers import replay
+from cartilha.sources.append_log import AppendLog
+from cartilha.sources.tables import SCHEMAS, table_path
+from cartilha.streaming.consumers import drain
 from cartilha.streaming.events import encode_events, inspect_messages, valid_events
 from cartilha.streaming.landing import event_store, quarantine
-from cartilha.streaming.publishing import (
-    Publication,
-    message_queue,
-    publish_events,
-    publish_results,
-    run_landing,
-)
+from cartilha.streaming.publishing import Publication, message_queue, publish_events, publish_results
+from cartilha.streaming.runs import Landing, stream_scheduled_runs
 from cartilha.streaming.traffic import lateness
 from tests.builders import ABSENT, NOON, event, messages, table
 from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
@@ -26,8 +23,9 @@ from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 def land(lake, bodies, state="AA"):
     store, rejects = event_store(lake), quarantine(lake)
-    rows = messages(lake.spark, bodies, state)
-    replay(rows, rows.seq, [store, rejects], waves=2)
+    queue = AppendLog(lake.spark, f"{lake.root}/queue", SCHEMAS["mensagens"])
+    queue.append(messages(lake.spark, bodies, state))
+    drain([store, rejects], queue.stream(batch_files=2))
     return store, rejects
 
 
@@ -111,17 +109,21 @@ def test_the_last_delivery_wins_within_its_own_day(lake):
 
     assert_same_rows(
         rows_of(store.read(), "data", "seq", "evento"),
-        [("2026-08-11", 2, bodies[1]), ("2026-08-12", 3, bodies[2]), ("2020-01-01", 4, late)],
+        [
+            ("2026-08-11", 2, bodies[1]),
+            ("2026-08-12", 3, bodies[2]),
+            ("2020-01-01", 4, late.replace("\n", " ")),
+        ],
     )
     assert_same_rows(
         rows_of(rejects.read(), "seq", "motivo"), [(5, "json"), (6, "sigla_uf"), (7, "timestamp")]
     )
-    (file,) = Path(store.folder).glob("events/ano=2024/uf=AA/data=2020-01-01/*.json")
-    assert json.loads(file.read_text(encoding="utf-8"))["evento"] == late
+    (file,) = Path(store.folder).glob("events/ano=2024/uf=AA/data=2020-01-01/part-*")
+    assert json.loads(file.read_text(encoding="utf-8"))["evento"] == json.loads(late)
     assert rows_of(store.read(ano=2024, uf="AA", data="2026-08-12"), "seq") == [(3,)]
 
 
-def test_any_text_can_be_a_state_or_a_day(lake, tmp_path):
+def test_any_text_can_be_a_state_or_a_day(lake):
     states = [
         "",
         " ",
@@ -138,19 +140,34 @@ def test_any_text_can_be_a_state_or_a_day(lake, tmp_path):
     store, _ = land(lake, {seq: event(timestamp=state, sigla_uf=state) for seq, state in enumerate(states)})
     expected = [(state, state[:10]) for state in states]
     assert_same_rows(rows_of(store.read(), "uf", "data"), expected)
-    assert_same_rows(rows_of(store.compact(str(tmp_path / "compacted")), "uf", "data"), expected)
+    assert_same_rows(rows_of(store.compact(), "uf", "data"), expected)
     assert rows_of(store.read(uf="AA "), "uf") == [("AA ",)]
+    for name in ("events", "compacted"):
+        folders = {folder.name for folder in Path(store.folder).glob(f"{name}/ano=2024/uf=*")}
+        assert len(folders) == len(states) and {"uf=AA ", "uf=AA_", "uf=a%3Db%2Fc"} < folders
 
 
-def test_compaction_keeps_whole_events_and_leaves_the_log_alone(lake, tmp_path):
-    store, _ = land(lake, {1: event(), 2: event(extra={"a": ["é"]}), 3: event("e2")})
-    for name in ("first", "second"):
-        compacted = store.compact(str(tmp_path / name))
-        assert_same_table(compacted.drop("entregas").toArrow(), store.read().toArrow())
-        assert len(compacted.inputFiles()) == 1
+def test_compaction_keeps_whole_events_and_leaves_the_log_alone(lake):
+    store, _ = land(lake, {1: event(), 2: event(extra={"a": ["é"], "evento": 1}), 3: event(',"evento":}')})
+    before = store.read().toArrow()
+    first, second = store.compact(), store.compact()
+    assert first.inputFiles() == second.inputFiles() and len(first.inputFiles()) == 1
+    assert_same_table(second.drop("entregas").toArrow(), before)
     assert store.deliveries().count() == 3
 
 
+def test_compacted_deliveries_are_never_parsed_again(lake):
+    store, _ = land(lake, {1: event(), 5: event("e2"), 6: event("e3", sigla_uf="BB")})
+    store.compact()
+    for file in Path(store.folder).glob("events/*/*/*/part-*"):
+        # Corrupted on purpose: reading this file would add a row of nulls.
+        file.write_text("x" * file.stat().st_size)
+    land(lake, {2: event(), 3: event("e2"), 4: event("e4")})
+    expected = [("e1", 2, 2), ("e2", 5, 2), ("e3", 6, 1), ("e4", 4, 1)]
+    assert_same_rows(rows_of(store.read(), "evento_id", "seq"), [row[:2] for row in expected])
+    assert_same_rows(rows_of(store.compact(), "evento_id", "seq", "entregas"), expected)
+
+
 def test_repairs_never_replace_newer_events_and_happen_once(lake):
     repairable = {2: event(sigla_uf=None), 3: event("e2", sigla_uf=ABSENT)}
     hopeless = {5: event(sigla_uf=7), 6: event(sigla_uf=None, ano=None), 7: "{bad"}
@@ -162,23 +179,39 @@ def test_repairs_never_replace_newer_events_and_happen_once(lake):
     assert {row.seq for row in rejects.unrepaired(store).collect()} == set(hopeless)
 
 
-def test_sent_and_processed_are_reconciled_across_runs(spark, lake, tmp_path):
+def test_sent_and_processed_are_reconciled_across_runs(spark, lake, tmp_path, monkeypatch):
     def publish(label, *rows):
         results = [(number, NOON, year, state, None, 50.0, None, 1, None) for number, year, state in rows]
         return publish_results(table(spark, "avaliacoes", results), queue, label)
 
     queue = message_queue(spark, str(tmp_path / "queue"))
-    assert rows_of(run_landing(lake, queue)) == [("*", 0, 0, 0, 0, 0)]
+    landing = Landing(lake, queue)
+    landing.run()
+    assert rows_of(landing.reconciliation()) == [("*", 0, 0, 0, 0, 0)]
     assert publish("first", (1, 2024, "AA"), (2, None, "AA"), (3, 2024, None)) == Publication(2, 1)
     assert publish("first", (1, 2024, "AA")) == Publication(0, 0)
-    run_landing(lake, queue)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        # The run is logged, but dies before its points are out.
+        patch.setattr("cartilha.plans.metrics.metric_points", None)
+        landing.run()
     publish("second", (9001, 2024, "AA"), (4, 2024, "BB"))
+    landing.run(batch_bytes=1)
+    landing.run()
     assert_same_rows(
-        rows_of(run_landing(lake, queue)),
+        rows_of(landing.reconciliation()),
         [("AA", 3, 2, 1, 1, 200 / 3), ("BB", 1, 1, 0, 1, 100.0), ("*", 4, 3, 1, 2, 75.0)],
     )
-    published = metric_store(spark, lake.metrics_path).read().where("unidade = 'Percent'")
-    assert rows_of(published.orderBy("ts"), "valor") == [(0,), (50,), (75,)]
+    runs = rows_of(landing.log().orderBy("publicado_em"), "execucao", "enviados", "armazenados", "lotes")
+    assert runs == [(1, 0, 0, 0), (2, 2, 1, 1), (3, 2, 2, 2), (4, 0, 2, 0)]
+    published = metric_store(
+        spark, lake.metrics_path
+    ).read().groupBy("id_execucao").pivot("nome").sum("valor")
+    assert_same_rows(rows_of(published), [(1, 0, 0, 0), (2, 2, 1, 50), (3, 2, 2, 100), (4, 0, 0, 0)])
+
+
+def test_daily_runs_count_their_own_messages(spark, small_data_dir):
+    runs = stream_scheduled_runs(spark, small_data_dir).drop("lotes", "publicado_em")
+    assert_same_table(runs.toArrow(), run_sql(small_data_dir, "FROM ${daily_landing_counts}"))
 
 
 def test_the_limits_of_lateness_are_inclusive(spark):

@@ -92,6 +92,9 @@ def test_iso_times_are_utc_unless_they_have_an_offset(spark):
     spellings = ["T10:00:00", "T10:00", "T10:00Z", "T07:00:00-03:00", "T15:30:00+0530", "T12:00+02"]
     other = ["2026-08-11", "11/08/2026 10:00:00", "2026-02-30T10:00:00", "2026-08-11T10:00:00 UTC", "now", ""]
     expected = {f"2026-08-11{clock}": ten for clock in spellings} | dict.fromkeys(other)
+    expected |= dict.fromkeys(["20260811T100000Z", "20260811T0700-03", "2026-08-11T10"], ten)
+    expected |= dict.fromkeys(["20260811T10:00:00", "2026-08-11T1000", "2026-08-11T10:00:00,"])
+    expected["2026-08-11T10:00:00,5"] = ten.replace(microsecond=500_000)
     expected["2026-08-11T10:00:00.00012"] = ten.replace(microsecond=120)
     assert evaluate(spark, times.from_iso_text, expected) == expected
 
