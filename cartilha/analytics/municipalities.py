@@ -6,27 +6,29 @@ from pyspark.sql import functions as F
 from cartilha.analytics.rates import load_rates, valid_rate, year_before
 from cartilha.functions.text import state_code
 from cartilha.literacy import ALL_NETWORKS, CRITICAL_RATE
-from cartilha.operators.ordering import first_rows_per_group, with_ranks
+from cartilha.operators.distributions import histogram
+from cartilha.operators.ordering import first_rows_per_group, with_ranks, with_running_total
+from cartilha.operators.skew import join_lookup
 from cartilha.plans.gold import change_columns
 from cartilha.sources.tables import read_table, read_tables
 
 
 def rank_municipalities(rates: DataFrame) -> DataFrame:
     """Each year's national and state rank by rate, and a national position without ties."""
-
-    def ranked(rows: DataFrame, *group: str) -> DataFrame:
-        return with_ranks(rows, group, "taxa", ["id_municipio"], descending=True).drop("group_size")
-
-    national = ranked(rates.withColumn("cod_uf", state_code()), "ano")
-    national = national.withColumnsRenamed({"rank": "ranking_nacional", "position": "posicao"})
-    return ranked(national, "ano", "cod_uf").select(
+    ranked = with_ranks(
+        rates, ["ano"], "taxa", ["id_municipio"], descending=True
+    ).withColumn("cod_uf", state_code())
+    state = ["ano", "cod_uf"]
+    totals = with_running_total(histogram(ranked, state, "taxa"), state, "taxa", "frequency")
+    above = totals.select(*state, "taxa", (F.col("group_total") - F.col("running_total")).alias("above"))
+    return join_lookup(ranked, above, [*state, "taxa"]).select(
         "ano",
         "id_municipio",
         "cod_uf",
         "taxa",
-        "ranking_nacional",
-        F.col("rank").alias("ranking_estadual"),
-        "posicao",
+        F.col("rank").alias("ranking_nacional"),
+        (F.col("above") + 1).alias("ranking_estadual"),
+        F.col("position").alias("posicao"),
     )
 
 

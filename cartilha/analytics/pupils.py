@@ -9,9 +9,14 @@ from cartilha.analytics.rates import UNKNOWN, and_everywhere, load_rates, with_r
 from cartilha.functions.numbers import percent
 from cartilha.functions.text import state_code
 from cartilha.literacy import ALL_NETWORKS_LABEL, CRITICAL_RATE, LITERATE_SCORE, SCORE_RANGE
-from cartilha.operators.distributions import approximate_percentiles, histogram
-from cartilha.operators.ordering import with_ranks, with_running_total
+from cartilha.operators.distributions import (
+    approximate_percentiles,
+    with_share_by_histogram,
+    with_share_by_window,
+)
+from cartilha.operators.ordering import with_ranks
 from cartilha.operators.skew import join_lookup
+from cartilha.runtime import written
 from cartilha.sources.tables import read_table
 
 SCORE = "proficiencia"
@@ -102,17 +107,13 @@ def rank_schools(records: DataFrame, min_pupils: int = 10) -> DataFrame:
 
 def score_percentiles(records: DataFrame) -> DataFrame:
     """For every scored pupil, the percentage who score no higher: nationally and in the municipality."""
-    pupils = scored_pupils(records).select("id_aluno", "ano", "id_municipio", SCORE)
-    ranked = with_ranks(pupils, ["ano", "id_municipio"], SCORE, ["id_aluno"], descending=True)
-    national = with_running_total(histogram(ranked, ["ano"], SCORE), ["ano"], SCORE, "frequency")
-    national = national.select(
-        "ano", SCORE, percent(F.col("running_total"), F.col("group_total")).alias("percentil_nacional")
-    )
-    local = percent(F.col("group_size") - F.col("rank") + 1, F.col("group_size"))
-    return join_lookup(ranked, national, ["ano", SCORE]).select(
+    pupils = written(scored_pupils(records).select("id_aluno", "ano", "id_municipio", SCORE))
+    shares = with_share_by_histogram(pupils, ["ano"], SCORE, "national")
+    shares = with_share_by_window(shares, ["ano", "id_municipio"], SCORE, "local")
+    return shares.select(
         *pupils.columns,
-        "percentil_nacional",
-        F.when(F.col("id_municipio").isNotNull(), local).alias("percentil_municipal"),
+        (F.col("national") * 100).alias("percentil_nacional"),
+        F.when(F.col("id_municipio").isNotNull(), F.col("local") * 100).alias("percentil_municipal"),
     )
 
 

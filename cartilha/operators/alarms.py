@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.times import HOUR, period_number, period_start
+from cartilha.runtime import tasks_for
 
 ALARM, OK = "ALARM", "OK"
 
 _STATISTICS = {"sum": F.sum, "min": F.min, "max": F.max, "mean": F.avg, "count": F.count}
 _COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
-# Silent periods are filled in blocks, so one stray timestamp cannot make a huge array.
+# Silent periods are filled in blocks, so one stray timestamp makes no huge array and no huge task.
 _FILL_BLOCK = 10_000
 
 
@@ -82,6 +83,7 @@ def alarm_timeline(
     filled = (
         active.withColumn("_until", F.coalesce(following - 1, "_period"))
         .withColumn("_block", F.explode(F.sequence("_period", "_until", F.lit(_FILL_BLOCK))))
+        .repartition(tasks_for(points), *by, "_block")
         .withColumn("_each", F.explode(F.sequence("_block", block_end)))
     )
 

@@ -20,6 +20,18 @@ def best_cut(points: np.ndarray) -> tuple[int, float]:
     return axis, float(cuts[axis])
 
 
+def subdivide(box: pa.Table) -> pa.Table:
+    """The cuts of a box and of its parts, so many `levels` deep, from a sample of its points."""
+    parts, found = [(box["box"][0].as_py(), _coordinates(box))], []
+    for _ in range(2 ** box["levels"][0].as_py() - 1):
+        node, inside = parts.pop(0)
+        axis, cut = best_cut(inside)
+        above = inside[:, axis] > cut
+        found.append({"node": node, "axis": axis, "cut": cut})
+        parts += [(2 * node, inside[~above]), (2 * node + 1, inside[above])]
+    return pa.Table.from_pylist(found)
+
+
 def visits(box: pa.Table, count: int, axes: np.ndarray, cuts: np.ndarray) -> pa.Table:
     """Each searching point with a `radius` that holds `count` points, once per box in its reach."""
     points = _coordinates(box)

@@ -6,10 +6,14 @@ spread out, and quantiles, means and the Gini index are ordinary aggregates over
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.ordering import with_running_total
+from cartilha.operators.skew import join_lookup
+
+# The most rows of one group that a plain window may sort in one task.
+MAX_WINDOW_ROWS = 200_000
 
 
 def histogram(rows: DataFrame, group: Sequence[Column | str], value: str) -> DataFrame:
@@ -23,6 +27,26 @@ def cumulate(frequencies: DataFrame, group: Sequence[str], value: str) -> DataFr
     return with_running_total(merged, group, value, "frequency")
 
 
+def with_share_by_histogram(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add as `name` the share of a row's group whose `value` is no higher. Only the histogram is sorted."""
+    totals = with_running_total(histogram(rows, group, value), group, value, "frequency")
+    shares = totals.select(*group, value, (F.col("running_total") / F.col("group_total")).alias(name))
+    return join_lookup(rows, shares, [*group, value])
+
+
+def with_share_by_window(
+    rows: DataFrame, group: Sequence[str], value: str, name: str, max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
+    """The same for many small groups, in one shuffle. A group too large for a window takes the histogram."""
+    crowded = rows.groupBy(*group).agg(F.count("*").alias("_crowd")).where(F.col("_crowd") > max_window_rows)
+    marked = join_lookup(rows, crowded, group)
+    share = F.cume_dist().over(Window.partitionBy(*group).orderBy(value))
+    small = marked.where(F.col("_crowd").isNull()).withColumn(name, share)
+    return small.unionByName(
+        with_share_by_histogram(marked.dropna(subset="_crowd"), group, value, name)
+    ).drop("_crowd")
+
+
 def variance(value: str) -> Column:
     """An aggregate over plain rows: the population variance, exactly 0 if all values are equal."""
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))

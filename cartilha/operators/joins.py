@@ -51,11 +51,6 @@ def join_as_of(left: DataFrame, right: DataFrame, key: str, period: str, name: s
     return timeline.withColumn(name, latest).where("_is_left").drop("_is_left")
 
 
-def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct values of a key as text, in the column `chave`."""
-    return rows.select(as_key_text(rows, key).alias("chave")).distinct()
-
-
 def missing_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The distinct keys of `child` that `parent` lacks, compared as text, in the column `chave`.
 

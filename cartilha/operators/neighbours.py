@@ -20,9 +20,9 @@ from cartilha.runtime import materialize, tasks_for
 # The tasks' code travels with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(boxes)
 
-# The cuts come from a sample of about 32 points per box, and there are at most 2**15 boxes.
+# In each pass, one task cuts a box this many levels deeper, from a sample of 32 points per new box.
+_LEVELS_PER_PASS = 10
 _SAMPLE_PER_BOX = 32
-_MAX_DEPTH = 15
 
 
 def nearest_neighbours(
@@ -70,16 +70,16 @@ def nearest_neighbours(
 def _cut_space(points: DataFrame, points_per_box: int) -> tuple[np.ndarray, np.ndarray]:
     """The axis and value of every cut. Node 1 is the root, and node n splits into 2n and 2n + 1."""
     total = points.count()
-    depth = min(_MAX_DEPTH, math.ceil(math.log2(max(1, total / points_per_box))))
+    depth = math.ceil(math.log2(max(1, total / points_per_box)))
     axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-    if depth:
-        sample = points.where(uniform("key") < 2**depth * _SAMPLE_PER_BOX / total).select("point")
-        members = {1: np.array([row.point for row in sample.collect()])}
-        for node in range(1, 2**depth):
-            inside = members.pop(node)
-            axes[node], cuts[node] = boxes.best_cut(inside)
-            above = inside[:, axes[node]] > cuts[node]
-            members[2 * node], members[2 * node + 1] = inside[~above], inside[above]
+    for reached in range(0, depth, _LEVELS_PER_PASS):
+        levels = min(_LEVELS_PER_PASS, depth - reached)
+        sample = points.where(uniform("key") < 2 ** (reached + levels) * _SAMPLE_PER_BOX / total)
+        boxed = sample.select("point", _box_of(axes[: 2**reached], cuts[: 2**reached]).alias("box"))
+        by_box = boxed.withColumn("levels", F.lit(levels)).groupBy("box")
+        found = by_box.applyInArrow(boxes.subdivide, "node long, axis long, cut double").toArrow()
+        nodes = found["node"].to_numpy()
+        axes[nodes], cuts[nodes] = found["axis"].to_numpy(), found["cut"].to_numpy()
     return axes, cuts
 
 

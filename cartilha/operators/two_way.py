@@ -1,49 +1,45 @@
-"""Two-way fits of very many units (municipalities) by a few levels (years, networks).
+"""Two-way fits of very many units (municipalities) by far fewer levels (years, networks).
 
 Given the levels' effects, each unit's own effect has a closed form. The units are therefore
 eliminated on the cluster, and only a levels-by-levels system is collected and solved. That takes
 one pass for an additive fit and a handful for raking, where alternating sweeps take dozens.
-Those sweeps remain as the way to fit more than `MAX_LEVELS` levels.
 """
 
-import math
-import operator
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.runtime import materialize, written
-
-MAX_LEVELS = 100
+from cartilha.runtime import materialize, small_frame
 
 _MAX_NEWTON_STEPS = 100
-_MAX_SWEEPS = 10_000
 _TOLERANCE = 1e-9
 
+# An expression over one entry of a unit's `cells`.
+type OfCell = Callable[[Column], Column]
+
 
 def additive_fit(cells: DataFrame, unit: str, level: str, value: str) -> DataFrame:
     """Least squares for `value` = unit effect + level effect, from one row per known cell.
 
     Gives every unit at every level, with `value` where it was known and `fitted` everywhere.
     """
-    cells = materialize(cells.select(unit, level, value))
-    levels = _levels(cells, level)
-    if not 0 < len(levels) <= MAX_LEVELS:
-        return _additive_fit_by_sweeps(cells, unit, level, value)
-    units = materialize(_widen(cells, [unit], level, levels, [value]))
-    values = _columns(value, levels)
-    known = [each.isNotNull().cast("double") for each in values]
-    centred = units.withColumn("mean", _total(values) / sum(known))
-    residuals = [each - F.col("mean") for each in values]
-    effects = _solve(*_level_systems(centred, F.lit(True), known, residuals)[True]).tolist()
-
-    own_effect = _total([each - effect for each, effect in zip(values, effects, strict=True)]) / sum(known)
-    fitted = [F.col("own_effect") + effect for effect in effects]
-    per_level = {level: _literals(cells, level, levels), value: values, "fitted": fitted}
-    return _narrow(units.withColumn("own_effect", own_effect), [unit], per_level)
+    levels, size, units = _by_unit(cells, [unit], [level], [value])
+    centred = units.withColumn("mean", _total(lambda cell: cell[value]) / F.size("cells"))
+    system = _level_system(centred, size, lambda _: F.lit(1.0), lambda cell: cell[value] - F.col("mean"))
+    effects = _literal(_solve(*system))
+    own_effect = _total(lambda cell: cell[value] - effects[cell["index"]]) / F.size("cells")
+    known = F.map_from_arrays("cells.index", F.col("cells")[value])
+    grid = units.select(unit, known.alias("known"), own_effect.alias("own")).select(
+        "*", F.posexplode(effects)
+    )
+    return grid.join(F.broadcast(levels), F.col("pos") == F.col("index")).select(
+        unit, level, F.try_element_at("known", "index").alias(value), (
+            F.col("own") + F.col("col")
+        ).alias("fitted")
+    )
 
 
 def rake(cells: DataFrame, problem: str, unit: str, level: str, observed: str, wanted: str) -> DataFrame:
@@ -52,130 +48,71 @@ def rake(cells: DataFrame, problem: str, unit: str, level: str, observed: str, w
     Within each `problem`, `observed` * `weight` then adds up to `wanted` over every unit and over
     every level, to nine digits. Both counts must be positive.
     """
-    cells = materialize(cells.select(problem, unit, level, observed, wanted))
-    levels = _levels(cells, level)
-    if not 0 < len(levels) <= MAX_LEVELS:
-        return _rake_by_sweeps(cells, problem, unit, level, observed, wanted)
-    units = materialize(_widen(cells, [problem, unit], level, levels, [observed, wanted], absent=0))
-    counts, goals, factors = (_columns(name, levels) for name in (observed, wanted, "factor"))
-    own_factor = sum(goals) / sum(map(operator.mul, counts, factors))
-    weights = [F.col("own_factor") * factor for factor in factors]
-    reached = list(map(operator.mul, counts, weights))
-    shortfalls = list(map(operator.sub, goals, reached))
-
-    log_factors = defaultdict(lambda: np.zeros(len(levels)))
+    levels, size, units = _by_unit(cells, [problem, unit], [problem, level], [observed, wanted])
+    log_factors = np.zeros(size)
+
+    def factor(cell: Column) -> Column:
+        return _literal(np.exp(log_factors))[cell["index"]]
+
+    def reached(cell: Column) -> Column:
+        return cell[observed] * factor(cell) * F.col("own")
+
     for _ in range(_MAX_NEWTON_STEPS):
-        current = {f"factor_{index}": _factor(problem, log_factors, index) for index in range(len(levels))}
-        weighted = units.withColumns(current).withColumn("own_factor", own_factor)
-        systems = _level_systems(weighted, F.col(problem), reached, shortfalls)
-        if all(np.all(abs(gaps) <= _TOLERANCE * links.sum(axis=1)) for links, gaps in systems.values()):
-            per_level = {
-                level: _literals(cells, level, levels),
-                observed: counts,
-                wanted: goals,
-                "weight": weights,
-            }
-            return _narrow(weighted, [problem, unit], per_level).where(F.col(observed) > 0)
-        for name, system in systems.items():
-            step = _solve(*system)
-            # This damping makes Newton's method converge from any start on a log-sum-exp objective
-            # (Sun and Tran-Dinh, "Generalized self-concordant functions", 2019).
-            length = np.ptp(step)
-            log_factors[name] += step * (np.log1p(length) / length if length else 1.0)
+        own_factor = _total(lambda cell: cell[wanted]) / _total(lambda cell: cell[observed] * factor(cell))
+        weighted = units.withColumn("own", own_factor)
+        links, gaps = _level_system(weighted, size, reached, lambda cell: cell[wanted] - reached(cell))
+        if np.all(abs(gaps) <= _TOLERANCE * links.sum(axis=1)):
+            each = weighted.select(unit, "own", F.explode("cells").alias("cell"))
+            each = each.select(unit, "cell.*", (F.col("own") * factor(F.col("cell"))).alias("weight"))
+            return each.join(F.broadcast(levels), "index").select(
+                problem, unit, level, observed, wanted, "weight"
+            )
+        step = _solve(links, gaps)
+        # This damping makes Newton's method converge from any start on a log-sum-exp objective
+        # (Sun and Tran-Dinh, "Generalized self-concordant functions", 2019).
+        length = np.ptp(step)
+        log_factors += step * (np.log1p(length) / length if length else 1.0)
     raise ArithmeticError(f"Raking did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
-def _additive_fit_by_sweeps(cells: DataFrame, unit: str, level: str, value: str) -> DataFrame:
-    fitted = F.col("unit_effect") + F.col("level_effect")
-    swept = _sweep(cells, [unit], [level], F.avg(F.col(value) - fitted))
-    levels = swept.groupBy(level).agg(F.max("level_effect").alias("level_effect"))
-    return (
-        swept.groupBy(unit)
-        .agg(F.max("unit_effect").alias("unit_effect"))
-        .withColumn("levels", levels.agg(F.collect_list(F.struct("*"))).scalar())
-        .select(unit, "unit_effect", F.inline("levels"))
-        .join(cells, [unit, level], "left")
-        .select(unit, level, value, fitted.alias("fitted"))
+def _by_unit(
+    cells: DataFrame, unit: Sequence[str], level: Sequence[str], values: Sequence[str]
+) -> tuple[DataFrame, int, DataFrame]:
+    """The levels with an `index`, their number, and each unit with its `cells`, one per level at most."""
+    cells = materialize(cells.select(*dict.fromkeys([*unit, *level, *values])))
+    found = sorted(cells.select(*level).dropna().distinct().collect())
+    schema = cells.select(*level, F.lit(0).alias("index")).schema
+    levels = small_frame(cells.sparkSession, [(*row, index) for index, row in enumerate(found)], schema)
+    indexed = cells.join(F.broadcast(levels), list(level))
+    units = indexed.groupBy(*unit).agg(
+        F.sort_array(F.collect_list(F.struct("index", *values))).alias("cells")
     )
+    return levels, len(found), materialize(units)
 
 
-def _rake_by_sweeps(
-    cells: DataFrame, problem: str, unit: str, level: str, observed: str, wanted: str
-) -> DataFrame:
-    weight = F.exp(F.col("unit_effect") + F.col("level_effect"))
-    log_ratio = F.log(F.sum(wanted) / F.sum(F.col(observed) * weight))
-    swept = _sweep(cells, [problem, unit], [problem, level], log_ratio)
-    return swept.select(*cells.columns, weight.alias("weight"))
-
-
-def _sweep(cells: DataFrame, unit: list[str], level: list[str], step: Column) -> DataFrame:
-    """Add the aggregate `step` to `unit_effect` and `level_effect` in turn, until neither moves."""
-    margins = {"unit_effect": unit, "level_effect": level}
-    cells = cells.withColumns(dict.fromkeys(margins, F.lit(0.0)))
-    for _ in range(_MAX_SWEEPS):
-        moved = 0.0
-        for effect, margin in margins.items():
-            steps = written(cells.groupBy(*margin).agg(step.alias("step")))
-            moved = max(moved, steps.agg(F.max(F.abs("step"))).first()[0] or 0.0)
-            stepped = cells.join(steps, margin).withColumn(effect, F.col(effect) + F.col("step"))
-            cells = written(stepped.drop("step"))
-        if moved <= _TOLERANCE:
-            return cells
-    raise ArithmeticError(f"The fit did not converge in {_MAX_SWEEPS} sweeps")
-
-
-def _levels(cells: DataFrame, level: str) -> list:
-    """All levels, or one more than `MAX_LEVELS` of them."""
-    return sorted(row[0] for row in cells.select(level).distinct().take(MAX_LEVELS + 1))
-
-
-def _widen(
-    cells: DataFrame,
-    unit: Sequence[str],
-    level: str,
-    levels: list,
-    values: Sequence[str],
-    absent: int | None = None,
-) -> DataFrame:
-    """One row per unit, with a column `<value>_<n>` for each value at the n-th level."""
-
-    def at(each: object, name: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col(level) == each, F.col(name))), F.lit(absent))
-
-    return cells.groupBy(*unit).agg(
-        *(at(each, name).alias(f"{name}_{index}") for name in values for index, each in enumerate(levels))
-    )
+def _level_system(
+    units: DataFrame, size: int, weight: OfCell, residual: OfCell
+) -> tuple[np.ndarray, np.ndarray]:
+    """How strongly the units link each two levels, and each level's total residual."""
 
+    def term(cell: Column) -> Column:
+        return F.struct(
+            cell["index"].alias("index"), weight(cell).alias("weight"), residual(cell).alias("residual")
+        )
 
-def _narrow(units: DataFrame, unit: Sequence[str], per_level: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """One row per unit and level again."""
-    arrays = [F.array(*columns).alias(name) for name, columns in per_level.items()]
-    return units.select(*unit, F.inline(F.arrays_zip(*arrays)))
-
-
-def _level_systems(
-    units: DataFrame, problem: Column, weights: Sequence[Column], residuals: Sequence[Column]
-) -> dict[object, tuple[np.ndarray, np.ndarray]]:
-    """Per problem: how strongly the units link each two levels, and each level's total residual."""
-    size = len(weights)
-    names = [f"weight_{index}" for index in range(size)]
-    units = units.withColumns({"problem": problem, **dict(zip(names, weights, strict=True))})
-    per_level = {
-        "index": [F.lit(index) for index in range(size)],
-        "own": list(map(F.col, names)),
-        "residual": residuals,
-    }
-    links = F.array([F.expr(f"sum(share * {name})") for name in names])
     sums = (
-        _narrow(units, ["problem", *names], per_level)
-        .withColumn("share", F.expr(f"own / ({' + '.join(names)})"))
-        .groupBy("problem", "index")
-        .agg(links, F.sum("residual"))
+        units.select(F.transform("cells", term).alias("terms"), _total(weight).alias("total"))
+        .select("*", F.inline("terms"))
+        .select("index", "residual", (F.col("weight") / F.col("total")).alias("share"), F.explode("terms"))
+        .groupBy("index", F.col("col.index").alias("other"))
+        .agg(F.sum(F.col("share") * F.col("col.weight")), F.sum("residual"))
     )
-    systems = defaultdict(lambda: (np.zeros((size, size)), np.zeros(size)))
-    for name, index, row, residual in sums.collect():
-        systems[name][0][index], systems[name][1][index] = row, residual
-    return dict(systems)
+    links, residuals = np.zeros((size, size)), np.zeros(size)
+    for index, other, link, total in sums.collect():
+        links[index, other] = link
+        if index == other:
+            residuals[index] = total
+    return links, residuals
 
 
 def _solve(links: np.ndarray, residuals: np.ndarray) -> np.ndarray:
@@ -187,18 +124,9 @@ def _solve(links: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     return scale * np.linalg.lstsq(laplacian, residuals * scale, rcond=1e-12)[0]
 
 
-def _columns(name: str, levels: list) -> list[Column]:
-    return [F.col(f"{name}_{index}") for index in range(len(levels))]
-
-
-def _literals(cells: DataFrame, level: str, levels: list) -> list[Column]:
-    return [F.lit(each).cast(cells.schema[level].dataType) for each in levels]
-
-
-def _total(values: Sequence[Column]) -> Column:
-    return sum(F.coalesce(value, F.lit(0.0)) for value in values)
+def _total(term: OfCell) -> Column:
+    return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + term(cell))
 
 
-def _factor(problem: str, log_factors: Mapping[object, np.ndarray], index: int) -> Column:
-    known = [F.when(F.col(problem) == name, math.exp(logs[index])) for name, logs in log_factors.items()]
-    return F.coalesce(*known, F.lit(1.0))
+def _literal(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")

@@ -10,7 +10,6 @@ from cartilha.operators.checks import (
     run_checks,
     summarise_checks,
 )
-from cartilha.operators.joins import distinct_keys
 from cartilha.operators.profiling import column_profile, repeated_keys, unreadable_numbers
 from cartilha.plans.audits import explain_target_matches, find_orphans
 from cartilha.runtime import small_frame
@@ -74,12 +73,6 @@ def test_range_report(spark):
     assert rows_of(report) == [("v", 4, 1, 1, 2, False), ("v", 4, 0, 0, 0, True)]
 
 
-def test_distinct_keys_are_text(spark):
-    assert_same_rows(
-        rows_of(distinct_keys(column(spark, [5.0, 5.0, None], "double"), "v")), [("5",), (None,)]
-    )
-
-
 def test_profiles_tell_missing_values_from_junk(spark):
     tables = {
         "numbers": column(spark, [0.0, -0.0, math.nan, None], "double"),

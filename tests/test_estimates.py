@@ -154,19 +154,23 @@ def test_estimates_are_limited_and_survive_unlinked_years(spark):
     assert (estimates[2, 2021], estimates[3, 2030]) == (100, 5)
 
 
-def test_sweeps_for_many_levels_agree_with_the_direct_fits(spark, monkeypatch):
-    cells = [(1, 1, 2, 1, 2), (1, 1, 3, 2, 12), (1, 2, 2, 3, 3), (1, 2, 3, 6, 18), (1, 3, 9, 1, 4)]
+def test_hundreds_of_levels_are_fitted_like_a_few(spark):
+    cells = [
+        (1, unit, level, 1, (1 + unit % 3) * (1 + level % 2))
+        for unit in range(150)
+        for level in (unit, unit + 1, 200)
+    ]
     rows = small_frame(spark, cells, "problem long, unit long, level long, observed long, wanted long")
-
-    def fits():
-        return [two_way.rake(rows, *rows.columns), two_way.additive_fit(rows, "unit", "level", "wanted")]
-
-    direct = [rows_of(fit.dropna()) for fit in fits()]
-    monkeypatch.setattr(two_way, "MAX_LEVELS", 2)
-    swept = fits()
-    assert [fit.count() for fit in swept] == [5, 9]
-    for fit, expected in zip(swept, direct, strict=True):
-        assert_same_rows(rows_of(fit.dropna()), expected)
+    assert all(
+        weight == pytest.approx(wanted)
+        for wanted, weight in rows_of(two_way.rake(rows, *rows.columns), "wanted", "weight")
+    )
+    fitted = rows_of(
+        two_way.additive_fit(rows.selectExpr("*", "2 * unit - level AS value"), "unit", "level", "value")
+    )
+    assert len(fitted) == 150 * 152 and all(
+        abs(fit - (2 * unit - level)) < 1e-6 for unit, level, _, fit in fitted
+    )
 
 
 def test_shrunken_means_equal_those_of_expectation_maximisation(spark, data_dir, scored):

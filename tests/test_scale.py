@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cartilha.analytics.municipalities import municipal_evolution, weakest_municipalities_per_state
 from cartilha.literacy import MUNICIPALITIES
+from cartilha.operators.alarms import alarm_timeline
 from cartilha.operators.checks import run_checks
+from cartilha.operators.distributions import with_share_by_window
 from cartilha.operators.skew import join_lookup
+from cartilha.plans.alarms import QUALITY_ALARM
 from cartilha.plans.gold import municipal_summary
 from cartilha.plans.quality import STANDARD_CHECKS
 from cartilha.plans.silver import build_silver
@@ -16,7 +19,7 @@ from cartilha.runtime import overridden
 from cartilha.sources.tables import read_table
 from cartilha.streaming.events import parse_events
 from cartilha.streaming.traffic import event_lateness
-from tests.builders import targets
+from tests.builders import NOON, results, table, targets
 
 
 @pytest.fixture
@@ -36,10 +39,10 @@ def test_rates_read_four_columns_of_one_network(spark, small_data_dir, plan_of):
 
 
 def test_the_summary_reads_one_year_and_network_of_both_tables(spark, small_data_dir, plan_of):
-    results, goals = re.findall(
+    rates, goals = re.findall(
         r"PushedFilters: (.*), Read", plan_of(municipal_summary(spark, small_data_dir))
     )
-    assert "EqualTo(ano,2024)" in results and "EqualTo(rede,5)" in results
+    assert "EqualTo(ano,2024)" in rates and "EqualTo(rede,5)" in rates
     assert "EqualTo(ano,2024)" in goals and "In(rede, [5,Total])" in goals
 
 
@@ -88,14 +91,47 @@ def test_a_lookup_is_broadcast_within_its_limit_and_salted_beyond(spark, plan_of
 
 @pytest.mark.usefixtures("no_automatic_help")
 def test_a_hot_key_in_the_silver_join_is_split_between_tasks(spark):
-    results = spark.range(600_000).selectExpr(
+    raw = spark.range(600_000).selectExpr(
         "2024L AS ano",
         "if(id % 3 = 0, NULL, id) AS id_municipio",
         "5L AS rede",
         "string(id / 1000) AS taxa_alfabetizacao",
     )
     goals = targets(spark, [(2024, None, "5", "80"), (2024, 1, "5", "70"), (2024, 1, "5", "90")])
-    silver = build_silver(results, goals, MUNICIPALITIES)
+    silver = build_silver(raw, goals, MUNICIPALITIES)
     _, sizes, matches = zip(*rows_and_matches_by_task(silver, "meta_alfabetizacao_2030"), strict=True)
     assert (sum(sizes), sum(matches)) == (600_001, 200_002)
     assert max(sizes) < sum(sizes) / 10
+
+
+@pytest.mark.usefixtures("no_automatic_help")
+def test_a_key_that_is_hot_only_in_the_targets_is_split_too(spark):
+    goals = spark.range(600_000).selectExpr(
+        "2024L AS ano",
+        "if(id % 3 = 0, NULL, id) AS id_municipio",
+        "'5' AS rede",
+        "string(id) AS meta_alfabetizacao_2030",
+    )
+    silver = build_silver(
+        results(spark, [(2024, town, 5, "50") for town in (None, 1, 3)]), goals, MUNICIPALITIES
+    )
+    _, sizes, matches = zip(*rows_and_matches_by_task(silver, "meta_alfabetizacao_2030"), strict=True)
+    assert (sum(sizes), sum(matches)) == (200_002, 200_001)
+    assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.usefixtures("no_automatic_help")
+def test_the_silent_hours_after_a_stray_point_are_filled_by_many_tasks(spark):
+    points = table(
+        spark, "metricas", [("n", "m", 1.0, "Count", ts, None) for ts in (NOON, NOON.replace(year=1970))]
+    )
+    _, sizes, _ = zip(*rows_and_matches_by_task(alarm_timeline(points, QUALITY_ALARM), "hora"), strict=True)
+    assert sum(sizes) > 490_000 and max(sizes) < sum(sizes) / 2
+
+
+def test_a_crowded_group_gets_its_shares_without_meeting_in_one_task(spark):
+    rows = spark.range(0, 6000, 1, 8).selectExpr("id", "if(id % 3 = 0, NULL, id % 100) AS g", "id % 7 AS v")
+    shares = with_share_by_window(rows, ["g"], "v", "share", max_window_rows=100)
+    plain = rows.selectExpr("*", "cume_dist() OVER (PARTITION BY g ORDER BY v)")
+    assert sorted(shares.collect()) == sorted(plain.collect())
+    assert len(rows_and_matches_by_task(shares.where("g IS NULL"), "share")) == 8
