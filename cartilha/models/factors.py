@@ -1,23 +1,19 @@
-"""How literacy goes with social and economic conditions, and what changing them might bring.
+"""How literacy goes with social and economic conditions.
 
 These are associations across municipalities with the other factors held fixed, not proven causes.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.analytics.pupils import SCORE, is_literate, scored_pupils
 from cartilha.analytics.rates import load_rates, with_region
-from cartilha.functions.numbers import as_number, finite, percent, within
-from cartilha.literacy import ALL_NETWORKS, LITERATE_SCORE, MEAN_SCORE, REPORT_YEAR, SCORE_RANGE
-from cartilha.operators.distributions import histogram
+from cartilha.functions.numbers import finite
+from cartilha.literacy import REPORT_YEAR
 from cartilha.operators.regression import fit_least_squares
-from cartilha.operators.skew import frequent_keys, join_salted
 from cartilha.runtime import small_frame
-from cartilha.sources.tables import read_table, read_tables
+from cartilha.sources.tables import read_table
 
 INCOME = "renda_per_capita"
 URBAN_SHARE = "pct_urbana"
@@ -27,22 +23,6 @@ CLASS_SIZE = "alunos_por_turma"
 FACTORS = (INCOME, URBAN_SHARE, ADULT_SCHOOLING, SPENDING, CLASS_SIZE)
 
 
-@dataclass(frozen=True)
-class Intervention:
-    """Changing one factor in every municipality by a share of its present value."""
-
-    name: str
-    factor: str
-    relative_change: float
-
-
-INTERVENTIONS = (
-    Intervention("gasto_mais_10pct", SPENDING, 0.10),
-    Intervention("turmas_menos_10pct", CLASS_SIZE, -0.10),
-    Intervention("estudo_adultos_mais_10pct", ADULT_SCHOOLING, 0.10),
-)
-
-
 def complete_profiles(profiles: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """The municipalities whose `factors` are all known and finite, with just those."""
     return profiles.select("id_municipio", *(finite(F.col(name)).alias(name) for name in factors)).dropna()
@@ -86,62 +66,6 @@ def split_regional_gaps(municipalities: DataFrame, states: DataFrame) -> DataFra
     )
 
 
-def intervention_impacts(
-    results: DataFrame,
-    profiles: DataFrame,
-    records: DataFrame,
-    states: DataFrame,
-    interventions: Sequence[Intervention] = INTERVENTIONS,
-    year: int = REPORT_YEAR,
-) -> DataFrame:
-    """Per intervention and region: the rate now and afterwards, and where it would gain the most.
-
-    A fit of the municipalities' mean scores on their factors gives the points that a change is
-    worth. Those points are added to each pupil's real score, so the gain in rate reflects how
-    many pupils stand just below the cut-off. A factor that is not known counts as average.
-    """
-    mean_scores = (
-        results.where((F.col("rede") == ALL_NETWORKS) & (F.col("ano") == year))
-        .groupBy("id_municipio")
-        .agg(F.max(within(as_number(results, MEAN_SCORE), *SCORE_RANGE)).alias(MEAN_SCORE))
-        .dropna()
-    )
-    fit = fit_least_squares(
-        mean_scores.join(complete_profiles(profiles), "id_municipio"), FACTORS, MEAN_SCORE
-    )
-    averages = dict(zip(FACTORS, fit.feature_means.tolist(), strict=True))
-    scenarios = [
-        F.struct(
-            F.lit(each.name).alias("intervencao"),
-            (
-                F.coalesce(finite(F.col(each.factor)), F.lit(averages[each.factor]))
-                * (each.relative_change * fit.slope(each.factor))
-            ).alias("points"),
-        )
-        for each in interventions
-    ]
-    records, key = records.where(F.col("ano") == year), ["id_municipio"]
-    scores = histogram(scored_pupils(records, *key), key, SCORE)
-    described = with_region(join_salted(scores, profiles, key, frequent_keys(records, key)), states)
-    outcomes = described.select("regiao", SCORE, "frequency", F.inline(F.array(scenarios)))
-
-    pupils = F.sum("frequency")
-    literate_now = F.sum(is_literate().cast("long") * F.col("frequency"))
-    literate_then = F.sum(
-        (F.col(SCORE) + F.col("points") >= LITERATE_SCORE).cast("long") * F.col("frequency")
-    )
-    impacts = outcomes.groupBy("intervencao", "regiao").agg(
-        pupils.alias("avaliados"),
-        (F.sum(F.col("points") * F.col("frequency")) / pupils).alias("ganho_proficiencia"),
-        percent(literate_now, pupils).alias("taxa_atual"),
-        percent(literate_then, pupils).alias("taxa_projetada"),
-        percent(literate_then - literate_now, pupils).alias("ganho_taxa"),
-        (literate_then - literate_now).alias("novos_alfabetizados"),
-    )
-    by_gain = Window.partitionBy("intervencao").orderBy(F.desc("ganho_taxa"), "regiao")
-    return impacts.withColumn("prioridade", F.row_number().over(by_gain).cast("long"))
-
-
 def socioeconomic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which social and economic factors go most strongly with the 2024 municipal rate."""
     return rank_factors(_load_profiled_rates(spark, data_dir))
@@ -152,11 +76,5 @@ def explain_regional_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_regional_gaps(_load_profiled_rates(spark, data_dir), read_table(spark, data_dir, "estados"))
 
 
-def intervention_impact_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What more spending, smaller classes or adult schooling would add to each region's rate."""
-    tables = read_tables(spark, data_dir, ("municipio", "municipio_perfil", "aluno", "estados"))
-    return intervention_impacts(*tables.values())
-
-
 def _load_profiled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiled_rates(load_rates(spark, data_dir), read_table(spark, data_dir, "municipio_perfil"))

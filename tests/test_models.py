@@ -75,44 +75,6 @@ def test_a_fit_that_is_not_unique_gives_no_rows(spark, flaw):
     ).count() == 0
 
 
-def test_a_planted_effect_of_spending_is_recovered(spark):
-    random = np.random.default_rng(0)
-    profiles = [
-        (1100 + n, "x", 1, *random.uniform(1, 9, 3), 1000.0 + 10 * n, random.uniform(10, 30))
-        for n in range(200)
-    ]
-    published = small_frame(
-        spark,
-        [
-            (2024, town, 5, str(600 + 0.05 * spending + 3 * income))
-            for town, _, _, income, _, _, spending, _ in profiles
-        ],
-        "ano long, id_municipio long, rede long, media_portugues string",
-    )
-    scores = [(1100, 739), (1100, 737), (1100, 800), (1100, 600), (1200, 734), (1200, 732), (9900, 735)]
-    records = table(
-        spark, "aluno", [(n, 2024, town, 1, 2, True, score) for n, (town, score) in enumerate(scores)]
-    )
-    states = table(spark, "estados", [("11", "AA", "A", "Norte"), ("12", "BB", "B", "Sul")])
-
-    impacts = factors.intervention_impacts(
-        published, table(spark, "municipio_perfil", profiles), records, states
-    )
-    is_spending = F.col("intervencao") == "gasto_mais_10pct"
-    assert_same_rows(
-        rows_of(
-            impacts.where(is_spending),
-            "regiao",
-            "ganho_proficiencia",
-            "taxa_atual",
-            "taxa_projetada",
-            "prioridade",
-        ),
-        [("?", 9.975, 0, 100, 1), ("Sul", 10, 0, 50, 2), ("Norte", 5, 25, 50, 3)],
-    )
-    assert set(rows_of(impacts.where(~is_spending), "novos_alfabetizados")) == {(0,)}
-
-
 def test_peers_are_the_true_nearest(spark, data_dir):
     columns = list(similarity.PEER_FACTORS)
     known = run_sql(data_dir, "FROM municipio_perfil").to_pandas().dropna(subset=columns)
@@ -121,7 +83,8 @@ def test_peers_are_the_true_nearest(spark, data_dir):
 
 
 @pytest.mark.parametrize(("size", "points_per_box"), [(900, 40), (60, 2), (3, 40), (1, 40)])
-def test_neighbours_are_exact_across_boxes_copies_ties_and_outliers(spark, size, points_per_box):
+def test_neighbours_are_exact_across_boxes_copies_ties_and_outliers(spark, monkeypatch, size, points_per_box):
+    monkeypatch.setattr("cartilha.operators.neighbours._LEVELS_PER_PASS", 3)
     random = np.random.default_rng(size)
     points = random.normal(size=(size, 3))
     points[::3] = 0.5
