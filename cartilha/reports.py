@@ -5,9 +5,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.analytics import municipalities, pupils, regions, targets
-from cartilha.models import factors, measurement, next_year, schools, series, similarity
-from cartilha.plans import alarms, audits, batch, bronze, gold, history, metrics, monitored, quality, silver
-from cartilha.streaming import alerts, events, landing, live_results, publishing, throughput, traffic
+from cartilha.models import factors, interventions, measurement, next_year, schools, series, similarity
+from cartilha.plans import (
+    alarms,
+    audits,
+    batch,
+    bronze,
+    gold,
+    history,
+    metrics,
+    monitored,
+    open_lake,
+    quality,
+    silver,
+)
+from cartilha.streaming import (
+    alerts,
+    closing,
+    events,
+    landing,
+    live_results,
+    publishing,
+    runs,
+    throughput,
+    traffic,
+)
 
 type Report = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +49,7 @@ _ALL = (
     gold.gold_job,
     batch.batch_end_to_end,
     batch.backfill_municipal_summary,
+    open_lake.publish_open_lake,
     history.scan_csv_gzip,
     history.infer_csv_schema,
     history.read_snapshot_as_of,
@@ -57,6 +80,7 @@ _ALL = (
     events.parse_events,
     publishing.publish_events,
     publishing.stream_end_to_end,
+    runs.stream_scheduled_runs,
     landing.land_events_stream,
     landing.quarantine_events,
     landing.compact_event_store,
@@ -68,6 +92,7 @@ _ALL = (
     live_results.stream_upsert_state_results,
     alerts.stream_drop_alerts,
     alerts.stream_alarms,
+    closing.stream_closed_alarms,
     traffic.overwritten_events,
     traffic.event_lateness,
     traffic.approx_distinct_events,
@@ -103,7 +128,8 @@ _ALL = (
     series.fill_missing_years,
     factors.socioeconomic_drivers,
     factors.explain_regional_gap,
-    factors.intervention_impact_model,
+    interventions.intervention_impact_model,
+    interventions.allocate_intervention_budget,
     similarity.cluster_vulnerability,
     similarity.peer_municipalities,
     next_year.predict_next_year_rate,

@@ -12,6 +12,13 @@ from tests.support import assert_same_table, run_sql
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The jobs that run every day meet empty tables in every test run, the other reports with --thorough.
+DAILY_JOBS = (
+    "bronze_ingest_job silver_job gold_job batch_end_to_end quality_suite_job publish_events "
+    "land_events_stream quarantine_events stream_batch_counts publish_run_metrics alarm_quality "
+    "alarm_ingestion"
+).split()
+
 
 def test_every_report_is_documented():
     listing = (Path(__file__).parents[1] / "REPORTS.md").read_text(encoding="utf-8")
@@ -27,6 +34,11 @@ def test_report_equals_its_definition(spark, data_dir, capsys, name):
     assert_same_table(result.toArrow(), run_sql(data_dir, sql.definition(name)))
 
 
+@pytest.mark.parametrize("name", DAILY_JOBS)
+def test_daily_job_on_empty_tables(spark, small_data_dir, tmp_path, name):
+    test_report_on_damaged_tables(spark, write_empty(small_data_dir, tmp_path), name)
+
+
 @pytest.fixture(scope="module", params=[write_empty, write_rough])
 def damaged_dir(request, small_data_dir, tmp_path_factory):
     if not request.config.getoption("--thorough"):
