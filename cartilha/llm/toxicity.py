@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.arrays import as_lists, as_numpy, count_bytes, owners, row_sums, split_words
+from cartilha.llm.arrays import (
+    as_lists,
+    as_numpy,
+    count_bytes,
+    offsets_from,
+    owners,
+    row_reduce,
+    row_sums,
+    split_words,
+)
 from cartilha.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
 from cartilha.llm.frames import labelled_sample, text_spans, with_text_columns
 from cartilha.llm.lexicon import Lexicon, learn_lexicons, plain_words
@@ -37,6 +46,10 @@ _FOLDS = 5
 # A text's terms are described by the weights at these ranks, and by sums of these powers of all.
 _RANKS = (1, 2, 4)
 _POWERS = (4, 8)
+_PASSAGE_WORDS = 500
+
+# Sums are taken in whole thousandths, so that they do not depend on the texts before in a slice.
+_GRAINS = 1000
 
 
 def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
@@ -68,19 +81,11 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     of_word, of_stem = lexicon.weigh(words)
     for of_token in (of_word, of_stem, np.maximum(of_word, of_stem)):
         hits = np.flatnonzero((of_token > 0)[tokens.indices])
-        weights, offsets = of_token[tokens.indices[hits]], hits.searchsorted(tokens.offsets)
-        columns += [row_sums(weights**4, offsets) * per_word, row_sums(weights * addressed[hits], offsets)]
-
-        # The same hits with each word once, the weightiest of each text first.
-        _, once = np.unique(
-            text[hits].astype(np.int64) << 32 | word_ids[tokens.indices[hits]], return_index=True
-        )
-        once = once[np.lexsort((-weights[once], text[hits[once]]))]
-        weights, offsets = weights[once], text[hits[once]].searchsorted(np.arange(len(texts) + 1))
-        rank = np.arange(len(once)) - offsets[owners(offsets)] + 1
-        columns += [row_sums(weights * (rank == wanted), offsets) for wanted in _RANKS]
-        for total in (row_sums(weights**power, offsets) for power in _POWERS):
-            columns += [total, total * per_word]
+        aimed = of_token[tokens.indices[hits]] * addressed[hits]
+        columns.append(row_sums(aimed, hits.searchsorted(tokens.offsets)))
+        own_word = text[hits].astype(np.int64) << 32 | word_ids[tokens.indices[hits]]
+        firsts = np.sort(hits[np.unique(own_word, return_index=True)[1]])
+        columns += _term_features(firsts, of_token[tokens.indices[firsts]], tokens.offsets)
     return np.column_stack(columns)
 
 
@@ -151,6 +156,25 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= toxic_from).cast("int"))
 
 
+def _term_features(places: np.ndarray, weights: np.ndarray, word_offsets: np.ndarray) -> list[np.ndarray]:
+    """From where each text first uses each term: the top weights, their sums and their peak densities.
+
+    A density is that of the worst passage, so a long text cannot dilute an insult.
+    """
+    offsets = places.searchsorted(word_offsets)
+    text = owners(offsets)
+    rank = np.arange(len(places)) - offsets[text] + 1
+    descending = weights[np.lexsort((-weights, text))]
+    columns = [row_sums(descending * (rank == wanted), offsets) for wanted in _RANKS]
+
+    passage_start = np.maximum(places.searchsorted(places - _PASSAGE_WORDS, "right"), offsets[text])
+    for evidence in (np.rint(weights**power * _GRAINS).astype(np.int64) for power in _POWERS):
+        running = offsets_from(evidence)
+        peak = row_reduce(np.maximum, running[1:] - running[passage_start], offsets)
+        columns += [row_sums(evidence, offsets), peak / np.diff(word_offsets).clip(1, _PASSAGE_WORDS)]
+    return columns
+
+
 def _smallest_shingles(texts: pa.Array) -> list[np.ndarray]:
     """One MinHash value per text, which most of its near copies share."""
     return [np.array([shingles[:1].sum() for shingles in shingle_sets(texts)], np.uint64).view(np.int64)]
