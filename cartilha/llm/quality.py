@@ -26,6 +26,7 @@ from cartilha.llm.arrays import (
 )
 from cartilha.llm.chain import Chain, fit_chain
 from cartilha.llm.frames import labelled_sample, text_spans, whole_text, with_text_columns
+from cartilha.runtime import written
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -192,8 +193,14 @@ def fit_line_model(labelled: DataFrame, max_runs: int = 4000) -> Chain:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_docs: int = 2000) -> Chain:
-    """Learn the line model from at most `max_training_docs` documents with a `labels.quality`."""
-    return fit_line_model(weak_line_labels(labelled_sample(docs, labels, "quality", max_training_docs)))
+    """Learn the line model from at most `max_training_docs` documents with a `labels.quality`.
+
+    Unless there are both good and bad ones among them, the result is `PRIOR_MODEL`.
+    """
+    sample = written(labelled_sample(docs, labels, "quality", max_training_docs))
+    if sample.select("label").distinct().count() < 2:
+        return PRIOR_MODEL
+    return fit_line_model(weak_line_labels(sample))
 
 
 def judge_quality(docs: DataFrame, model: Chain = PRIOR_MODEL, min_content_share: float = 0.5) -> DataFrame:
