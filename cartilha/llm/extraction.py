@@ -37,12 +37,10 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
-    large = hosted.groupBy("host").agg(
-        F.ceil(F.count("*") / cohort_pages).alias("cohorts")
-    ).where("cohorts > 1")
+    hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     draw = F.xxhash64("page_id", "url", "html")
     cohort = F.pmod(draw, F.coalesce("cohorts", F.lit(1)))
-    dealt = join_lookup(hosted, large, ["host"]).select(
+    dealt = join_lookup(hosted, hosts.where("cohorts > 1"), ["host"]).select(
         "page_id", "url", "host", cohort.alias("cohort"), draw.alias("draw"), F.col("html").cast("binary")
     )
     schema = hosted.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
@@ -52,9 +50,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
         for rows in _cohorts(batches, 2 * cohort_pages):
             distinct = list(dict.fromkeys(row["html"] for row in rows))
             texts = dict(zip(distinct, Template(list(map(parse_page, distinct))).main_texts(), strict=True))
-            yield pa.RecordBatch.from_pylist(
-                [row | {"text": texts[row["html"]]} for row in rows], arrow_schema
-            )
+            extracted = [row | {"text": texts[row["html"]]} for row in rows]
+            yield pa.RecordBatch.from_pylist(extracted, arrow_schema)
 
     return (
         dealt.mapInArrow(_compress, dealt.schema.toNullable())
@@ -66,7 +63,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages cross the shuffle in Zstandard, at two thirds of the size that its own codec gives."""
+    """Pages cross the shuffle in Zstandard, which packs text tighter than its own codec does."""
     compress = zstandard.ZstdCompressor().compress
     for batch in batches:
         for part in (batch[start:end] for start, end in text_spans(batch["html"])):
@@ -77,9 +74,8 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cohorts(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[list[dict]]:
     decompress = zstandard.ZstdDecompressor().decompress
     parts = (batch[start:end] for batch in batches for start, end in text_spans(batch["html"]))
-    for (host, _), rows in groupby(
-        (row for part in parts for row in part.to_pylist()), itemgetter("host", "cohort")
-    ):
+    arriving = (row for part in parts for row in part.to_pylist())
+    for (host, _), rows in groupby(arriving, itemgetter("host", "cohort")):
         cohort, chars = [], 0
         for row in rows:
             if cohort and (not host or len(cohort) >= max_pages or chars >= _MAX_COHORT_CHARS):

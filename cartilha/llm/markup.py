@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import batched
 
 # Elements by the part they play in the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,6 +35,9 @@ _FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# A name such as `has-sidebar` or `tag-social` describes the article's page or subject instead.
+_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
         |({_UNPARSED})(?=[\s/>])[^>]*+(?:(?<=/)>|.*?(?:</\1\s*>|\Z))
@@ -73,9 +77,7 @@ def parse_page(html: str) -> list[Element | Block]:
     """
     reader = _Reader()
     parts = _MARKUP.split(html)
-    for text, closing, tag, attributes in zip(
-        parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=False
-    ):
+    for text, _, closing, tag, attributes in batched(parts[:-1], 1 + _MARKUP.groups):
         if text:
             reader.read_text(text)
         if closing:
@@ -155,10 +157,7 @@ def _describe(attributes: str) -> tuple[str, bool]:
         return "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [name for kind in ("class", "id", "role") for name in values.get(kind, "").split()]
-    # A name such as `has-sidebar` or `tag-social` describes the article's page or subject instead.
-    telling = " ".join(
-        name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))
-    )
+    telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
     named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _WORD.findall(telling)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return re.sub(r"\d{2,}|(?<=[-_])\d", "", names[0]) if names else "", named or hidden

@@ -54,15 +54,12 @@ class Template:
     def __init__(self, pages: Sequence[Page]):
         _assign_roles(pages)
         classes = valid_classes([list(map(_token, page)) for page in pages])
-        tokens = {token for valid in classes for token in valid.tokens}
         # A repeating class with fixed words, such as "Reply", is a list of comments or teasers.
         worded = (valid for valid in classes if any(isinstance(token, tuple) for token in valid.tokens))
         self.listed_roles = {valid.tokens[0] for valid in worded if valid.repeats}
+        self.pages, self.declared = pages, list(map(_declared_article, pages))
 
-        readable = list(map(self._readable, pages))
-        slots = [[block for block in blocks if _token(block) not in tokens] for blocks in readable]
-        self.pages = pages
-        self.slots = slots if _chars(slots) >= MIN_SLOT_SHARE * _chars(readable) else readable
+        self.slots = _slots(list(map(self._readable, pages, self.declared)), classes)
         self.chars = list(map(_chars_within, pages, self.slots))
         self.slot_chars = Counter()
         for own in self.chars:
@@ -71,42 +68,43 @@ class Template:
 
     def main_texts(self) -> Iterator[str]:
         """The article of each page: the slots within its article element."""
-        for page, slots, chars in zip(self.pages, self.slots, self.chars, strict=True):
-            inside = _subtrees(page, {self._article(page[0], chars)})
+        for page, marked, slots, chars in zip(self.pages, self.declared, self.slots, self.chars, strict=True):
+            inside = _subtrees(page, {self._article(page[0], marked, chars)})
             yield "\n".join(block.text for block in slots if block.element in inside)
 
-    def _readable(self, page: Page) -> list[Block]:
+    def _readable(self, page: Page, declared: set[Element]) -> list[Block]:
         """The blocks outside furniture. Of a header, only an article's own headings are readable."""
-        elements = [item for item in page if isinstance(item, Element)]
-        essential = _around_article(elements)
-        unwanted = {e for e in elements if e.furniture or e.role in self.listed_roles} - essential
-        in_article = _subtrees(page, {e for e in elements if e.tag in ("article", "main")})
-        in_header = _subtrees(
-            page, {e for e in elements if e.tag == "header" or e.label == "header"} - essential
-        )
-        dropped = _subtrees(page, unwanted) | {
-            e for e in in_header if e not in in_article or e.tag not in HEADINGS
-        }
+        elements = {item for item in page if isinstance(item, Element)}
+        furniture = {e for e in elements if e.furniture or e.role in self.listed_roles}
+        headers = {e for e in elements if "header" in (e.tag, e.label)}
+        articles = {e for e in elements if e.tag in ("article", "main")}
+        titles = {e for e in _subtrees(page, articles) if e.tag in HEADINGS}
+        dropped = _subtrees(page, furniture - declared) | (_subtrees(page, headers - declared) - titles)
         return [item for item in page if isinstance(item, Block) and item.element not in dropped]
 
-    def _article(self, element: Element, chars: dict[Element, int]) -> Element:
+    def _article(self, element: Element, declared: set[Element], chars: dict[Element, int]) -> Element:
         """Descend to the child with most of the site's slot text, while that leaves no prose behind."""
         while element.tag != "article":
             filled = [child for child in element.children if child in chars]
             best = max(filled, key=lambda child: (self.slot_chars[child.role], chars[child]), default=None)
-            if best is None or best.tag not in _WRAPPERS:
+            if on_the_way := declared.intersection(element.children):
+                (element,) = on_the_way
+            elif best and (best.tag == "article" or self._holds_all_prose(best, filled, chars)):
+                element = best
+            else:
                 break
-            others = [child for child in filled if child is not best and chars[child]]
-            if best.tag not in ("article", "main"):
-                loose = chars[element] > sum(chars[child] for child in filled)
-                named = best.label or best.tag == "section"
-                kin = named and any((child.tag, child.label) == (best.tag, best.label) for child in others)
-                prose = any(child.tag in PROSE or child.role == best.role for child in others)
-                if loose or kin or prose or 2 * self.slot_chars[best.role] < self.slot_chars[element.role]:
-                    break
-            element = best
         return element
 
+    def _holds_all_prose(self, child: Element, filled: list[Element], chars: dict[Element, int]) -> bool:
+        parent = child.parent
+        if child.tag not in _WRAPPERS or 2 * self.slot_chars[child.role] < self.slot_chars[parent.role]:
+            return False
+        if chars[parent] > sum(chars[each] for each in filled):
+            return False
+        kind = (child.tag, child.label) if child.label or child.tag == "section" else None
+        others = (other for other in filled if other is not child and chars[other])
+        return not any(o.tag in PROSE or o.role == child.role or (o.tag, o.label) == kind for o in others)
+
 
 def valid_classes(pages: Sequence[Sequence[Hashable]]) -> list[TokenClass]:
     """The valid classes of pages of tokens, outermost first. Texts are tuples; all else is markup."""
@@ -172,21 +170,37 @@ def _subtrees(page: Page, roots: set[Element]) -> set[Element]:
     return found
 
 
-def _around_article(elements: list[Element]) -> set[Element]:
-    """The page's `main`, or else the article with its main heading, and all that encloses it.
+def _declared_article(page: Page) -> set[Element]:
+    """The `article` with the page's first heading, or else its `main`, and all that encloses it.
 
     These are never furniture, even where a site wraps whole pages in a form.
     """
-    headed = (e.parent for e in elements if e.tag == "h1" and e.parent.tag == "article")
-    element, around = next((e for e in elements if e.tag == "main"), None) or next(headed, None), set()
+    elements = [item for item in page if isinstance(item, Element)]
+    in_articles = _subtrees(page, {e for e in elements if e.tag == "article"})
+    element = next((e for e in elements if e.tag == "h1" and e in in_articles), None)
+    while element and element.tag != "article":
+        element = element.parent
+    element, around = element or next((e for e in elements if e.tag == "main"), None), set()
     while element:
         around.add(element)
         element = element.parent
     return around
 
 
-def _chars(pages: list[list[Block]]) -> int:
-    return sum(len(block.text) - block.link_chars for blocks in pages for block in blocks)
+def _slots(pages: list[list[Block]], classes: list[TokenClass]) -> list[list[Block]]:
+    """Each page's blocks without those of the template, unless that is just a much-copied article."""
+    fixed = {token for valid in classes for token in valid.tokens}
+    everywhere = {token for valid in classes if len(valid.positions) == len(pages) for token in valid.tokens}
+    slots = []
+    for blocks in pages:
+        varying = [block for block in blocks if _token(block) not in everywhere]
+        own = [block for block in varying if _token(block) not in fixed]
+        slots.append(own if _chars(own) >= MIN_SLOT_SHARE * _chars(varying) else varying)
+    return slots if sum(map(_chars, slots)) >= MIN_SLOT_SHARE * sum(map(_chars, pages)) else pages
+
+
+def _chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks)
 
 
 def _chars_within(page: Page, blocks: list[Block]) -> dict[Element, int]:

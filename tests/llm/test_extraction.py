@@ -104,6 +104,17 @@ def test_copies_of_one_article_keep_it():
     assert all(text in found for found in main_texts(*(unnamed_layout(4 * seed, text) for seed in range(8))))
 
 
+def test_a_much_copied_article_is_no_template_even_with_markup_of_its_own():
+    copies = [unnamed_layout(4 * seed, f"{article(1)}<blockquote>Quoted") for seed in range(6)]
+    found = main_texts(*copies, *(unnamed_layout(4 * seed) for seed in range(6)))
+    assert all(article(1) in text for text in found[:6])
+
+
+def test_a_declared_article_wins_over_a_longer_neighbour():
+    page = f"<div><p>{prose(1)}</div><div><article><div><h1>title</h1></div><p>short</article></div>"
+    assert main_texts(page) == ["title\nshort"]
+
+
 def test_every_row_comes_back_from_a_hot_host_and_from_none(spark):
     rows = [(n, f"https://user@Kalo.example:{n}/{n}", unnamed_layout(n), article(n)) for n in range(1, 200)]
     long = prose(1, 100_000)
