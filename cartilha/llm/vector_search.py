@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.llm.arrays import as_lists, as_numpy, list_offsets, owners, run_offsets
+from cartilha.llm.arrays import as_lists, as_numpy, list_offsets, offsets_from, owners, run_offsets
 from cartilha.llm.frames import bounded_sample
 from cartilha.llm.kmeans_tree import KMeansTree, grow_tree
 from cartilha.runtime import small_frame, tasks_for, written
@@ -69,9 +69,8 @@ class Cell:
         found = []
         for query, close in enumerate(rough > (kth - _ROUNDING)[:, None]):
             at = np.flatnonzero(close)
-            scores = (rows.values[at] * queries.values[query]).sum(axis=1) / (
-                rows.norms[at] * queries.norms[query]
-            )
+            products = (rows.values[at] * queries.values[query]).sum(axis=1)
+            scores = products / (rows.norms[at] * queries.norms[query])
             best = np.lexsort((rows.ids[at], -scores))[:k]
             found.append((np.full(len(best), queries.ids[query]), at[best], scores[best]))
         query_ids, at, scores = map(np.concatenate, zip(*found, strict=True))
@@ -105,9 +104,8 @@ def build_index(
 
     filed = written(rows.mapInArrow(file, rows.withColumn("leaf", F.lit(0)).schema.toNullable()))
     leaves, counts = map(as_numpy, filed.groupBy("leaf").count().toArrow().columns)
-    return VectorIndex(
-        filed, commonest.dimension, tree, np.bincount(leaves, counts, tree.leaves).astype(np.int64)
-    )
+    sizes = np.bincount(leaves, counts, tree.leaves).astype(np.int64)
+    return VectorIndex(filed, commonest.dimension, tree, sizes)
 
 
 def exact_neighbours(index: VectorIndex, queries: Vectors, k: int) -> DataFrame:
@@ -153,55 +151,63 @@ def search(
     of the index are separate neighbours; of queries that share an id, the smallest vector is asked.
     With no query or no row, the result is empty. At most `max_probes` queries are collected.
     """
-    spark = queries.sparkSession
     asked = _usable(queries).where(F.size("embedding") == index.dimension)
     probes = _collect_sample(asked, max_probes)
     if probes is None:
-        return _ranked(small_frame(spark, [], _FOUND), k).drop("leaf")
+        return _ranked(small_frame(queries.sparkSession, [], _FOUND), k).drop("leaf")
     visits = calibrate_visits(index, Vectors(probes), k, recall)
+    tasks, layout = tasks_for(index.rows), _cells(index.sizes, cell_rows)
+    routed = _routed(_one_per_id(asked).repartition(tasks, "vec_id"), index, *layout, visits, k + 1)
+    met = _placed(index, *layout).unionByName(routed, allowMissingColumns=True).repartition(tasks, "cell")
+    in_order = met.sortWithinPartitions("cell", F.col("leaves").isNotNull())
+    return _ranked(in_order.mapInArrow(lambda batches: _search_cells(batches, k), _FOUND), k).drop("leaf")
+
+
+def _placed(index: VectorIndex, first_cell: np.ndarray, cells: np.ndarray) -> DataFrame:
+    """The indexed rows with their `cell`. Their places in the files deal even identical rows evenly."""
+    entries = zip(range(len(cells)), first_cell.tolist(), cells.tolist(), strict=True)
+    layout = small_frame(index.rows.sparkSession, entries, "leaf int, first_cell long, cells long")
+    drawn = index.rows.withColumn("draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    cell = (F.col("first_cell") + F.pmod("draw", "cells")).alias("cell")
+    return drawn.join(F.broadcast(layout), "leaf").select("vec_id", "embedding", "leaf", cell)
+
+
+def _routed(
+    queries: DataFrame, index: VectorIndex, first_cell: np.ndarray, cells: np.ndarray, visits: int, rows: int
+) -> DataFrame:
+    """Each query once for every `cell` that it goes to, with the `leaves` that it visits there."""
     tree, sizes = index.tree, index.sizes
-    first_cell, cells = _cells(sizes, cell_rows)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, query in enumerate(Vectors(batch).units):
-                leaves = _visited_leaves(tree, sizes, query, visits, k + 1)
-                cell = first_cell[leaves].repeat(cells[leaves])
-                cell += np.arange(len(cell)) - (cells[leaves].cumsum() - cells[leaves]).repeat(cells[leaves])
+                visited = _visited_leaves(tree, sizes, query, visits, rows)
+                own = offsets_from(cells[visited])
+                leaves = visited[owners(own)]
+                cell = first_cell[leaves] + np.arange(len(leaves)) - own[owners(own)]
                 offsets = run_offsets(cell)
-                sent = batch.take(np.full(len(offsets) - 1, row)).append_column(
-                    "cell", pa.array(cell[offsets[:-1]])
-                )
-                yield sent.append_column("leaves", as_lists(leaves.repeat(cells[leaves]), offsets))
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A cell's rows come first and are held; its queries, of any number, stream past."""
-        number, held, cell = None, [], None
-        for batch in batches:
-            for start, end in pairwise(run_offsets(as_numpy(batch["cell"])).tolist()):
-                if number != batch["cell"][start]:
-                    number, held, cell = batch["cell"][start], [], None
-                middle = start + batch["leaves"][start:end].null_count
-                held += [batch[start:middle]] if middle > start else []
-                for at in range(middle, end, _QUERIES_AT_ONCE) if held else ():
-                    cell = cell or Cell(pa.concat_batches(held))
-                    block = batch[at : min(at + _QUERIES_AT_ONCE, end)]
-                    yield cell.nearest(Vectors(block), k, block["leaves"])
-
-    layout = zip(range(len(sizes)), first_cell.tolist(), cells.tolist(), strict=True)
-    layout = small_frame(spark, layout, "leaf int, first_cell long, cells long")
-    own_cell = F.col("first_cell") + F.pmod(F.xxhash64("vec_id", "embedding"), "cells")
-    placed = index.rows.join(F.broadcast(layout), "leaf").select(
-        "vec_id", "embedding", "leaf", own_cell.alias("cell")
-    )
-
-    tasks = tasks_for(index.rows)
-    distinct = _one_per_id(asked).repartition(tasks, "vec_id")
-    routes = {"cell": F.lit(0).cast("long"), "leaves": F.array(F.lit(0))}
-    routed = distinct.mapInArrow(route, distinct.withColumns(routes).schema.toNullable())
-    met = placed.unionByName(routed, allowMissingColumns=True).repartition(tasks, "cell")
-    found = met.sortWithinPartitions("cell", F.col("leaves").isNotNull()).mapInArrow(look, _FOUND)
-    return _ranked(found, k).drop("leaf")
+                copies = batch.take(np.full(len(offsets) - 1, row))
+                addressed = copies.append_column("cell", pa.array(cell[offsets[:-1]]))
+                yield addressed.append_column("leaves", as_lists(leaves, offsets))
+
+    added = {"cell": F.lit(0).cast("long"), "leaves": F.array(F.lit(0))}
+    return queries.mapInArrow(route, queries.withColumns(added).schema.toNullable())
+
+
+def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """A cell's rows come first and are held; its queries, of any number, stream past."""
+    number, held, cell = None, [], None
+    for batch in batches:
+        for start, end in pairwise(run_offsets(as_numpy(batch["cell"])).tolist()):
+            if number != batch["cell"][start]:
+                number, held, cell = batch["cell"][start], [], None
+            middle = start + batch["leaves"][start:end].null_count
+            if middle > start:
+                held.append(batch[start:middle])
+            for at in range(middle, end, _QUERIES_AT_ONCE) if held else ():
+                cell = cell or Cell(pa.concat_batches(held))
+                block = batch[at : min(at + _QUERIES_AT_ONCE, end)]
+                yield cell.nearest(Vectors(block), k, block["leaves"])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -48,9 +48,8 @@ def test_recall_is_reached_with_a_sampled_tree_and_a_hot_vector(spark):
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (2, [3e200, 3e200]), (1, [3e200, 3e200]), (3, [-1e-200, 0])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]
-    rows = embeddings(
-        spark, [*usable, *enumerate(unusable, start=10), (None, [1, 0])]
-    ).withColumn("leaf", F.lit("x"))
+    rows = embeddings(spark, [*usable, *enumerate(unusable, start=10), (None, [1, 0])])
+    rows = rows.withColumn("leaf", F.lit("x"))
     found = search(build_index(rows, leaf_rows=1), rows.where("vec_id = 0 OR vec_id >= 10"))
     assert_same_rows(rows_of(found), [(0, 1, 1, math.sqrt(0.5)), (0, 2, 2, math.sqrt(0.5)), (0, 3, 3, -1.0)])
 
