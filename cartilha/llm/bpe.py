@@ -67,9 +67,8 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for lists in batches:
             lengths = as_numpy(pc.list_value_length(lists).fill_null(0))
             for start, end in spans(lengths, _IDS_AT_ONCE):
-                ids, offsets = as_numpy(
-                    lists[start:end].flatten().fill_null(-1)
-                ), offsets_from(lengths[start:end])
+                ids = as_numpy(lists[start:end].flatten().fill_null(-1))
+                offsets = offsets_from(lengths[start:end])
                 tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
                 unknown = row_sums(as_numpy(tokens.is_null()), offsets) > 0
                 data, token_offsets = raw_bytes(tokens.fill_null(b""))

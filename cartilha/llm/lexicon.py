@@ -106,9 +106,8 @@ def _word_tallies(sample: DataFrame, tallies: list[str]) -> DataFrame:
                 tokens = split_words(batch["text"][start:end])
                 words = plain_words(tokens.distinct)[0].dictionary_encode()
                 word_ids = as_numpy(words.indices).astype(np.int64)[tokens.indices]
-                word, text = np.divmod(
-                    sorted_distinct(word_ids * len(batch) + owners(tokens.offsets)), len(batch)
-                )
+                uses = sorted_distinct(word_ids * len(batch) + owners(tokens.offsets))
+                word, text = np.divmod(uses, len(batch))
                 cells = as_numpy(batch["tally"])[start + text] * len(words.dictionary) + word
                 counts = np.bincount(cells, minlength=len(tallies) * len(words.dictionary))
                 yield pa.record_batch([words.dictionary, *np.split(counts, len(tallies))], ["word", *tallies])

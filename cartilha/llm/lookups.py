@@ -178,10 +178,8 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tup
     place = TaskContext.get().partitionId() << 32
     for batch in batches:
         for start, end in text_spans(batch["text"], block_bytes):
-            place += 1
-            yield xxhash.xxh3_64_intdigest(
-                raw_bytes(batch["text"][start:end])[0], place
-            ) >> 1, batch[start:end]
+            block, place = batch[start:end], place + 1
+            yield xxhash.xxh3_64_intdigest(raw_bytes(block["text"])[0], place) >> 1, block
             _return_memory()
 
 

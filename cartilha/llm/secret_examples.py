@@ -15,23 +15,14 @@ _LEADS = {
         "token", "auth_token", "credentials",
     ),
     "harmless": (
-        "commit", "sha256", "md5", "checksum", "digest", "etag", "uuid", "request_id", "version",
+        "commit", "sha256", "md5", "checksum", "digest", "etag", "uuid", "request_id", "hash",
         "integrity", "cache_key", "public_key",
     ),
 }
 _ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", " = ", " ")
-_PATHS = (
-    "",
-    "",
-    "",
-    "src/client.py",
-    "deploy/app.yaml",
-    ".env",
-    "notes.txt",
-    "tests/test_login.py",
-    "docs/setup.md",
-)
-_SAMPLE_PATHS = _PATHS[-2:]
+_PREFIXES = ("ghp_", "sk_live_", "xoxb-", "AIza", "glpat-")
+_SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md")
+_PATHS = ("", "", "", "src/client.py", "deploy/app.yaml", ".env", "notes.txt", *_SAMPLE_PATHS)
 _PLACEHOLDERS = (
     "changeme", "your-api-key-here", "YOUR_ACCESS_TOKEN", "<password>", "${DB_PASSWORD}", "********",
     "xxxxxxxxxxxxxxxxxxxxxxxx", "os.environ.get(", "settings.SECRET_KEY", "required", "example",
@@ -39,72 +30,56 @@ _PLACEHOLDERS = (
 
 
 def starter_findings(spark: SparkSession, words: Sequence[str], count: int = 3000) -> DataFrame:
-    """`path`, `before`, `value`, `after` and `is_secret` of made-up findings among these `words`.
-
-    A value in a credential's own format is always a secret. A random string is one if it is named
-    as a credential, and a chosen password if it is so named outside tests and documentation.
-    """
+    """`path`, `before`, `value`, `after` and `is_secret` of made-up findings among these `words`."""
+    noise = F.sha2(F.col("id").cast("string"), 512)
     rows = spark.range(count, numPartitions=1).select(
-        F.col("id"),
+        "id",
         _pick(_PATHS, "path").alias("path"),
         _pick([*_LEADS, "prose"], "lead").alias("lead"),
-        F.sha2(F.concat(F.lit("hex"), "id"), 512).alias("hex"),
-        F.regexp_replace(
-            F.base64(F.unhex(F.sha2(F.concat(F.lit("base64"), "id"), 512))), r"\s", ""
-        ).alias("b64"),
+        noise.alias("hex"),
+        F.regexp_replace(F.base64(F.unhex(noise)), r"\s", "").alias("base64"),
         F.transform(F.sequence(F.lit(0), F.lit(8)), lambda place: _pick(words, place)).alias("words"),
     )
-    word, alphanumeric = F.col("words"), F.regexp_replace("b64", "[+/=]", "")
+    name = F.coalesce(*(F.when(F.col("lead") == lead, _pick(own, "name")) for lead, own in _LEADS.items()))
+    lead = F.coalesce(F.concat(name, _pick(_ASSIGNMENTS, "assignment")), F.lit(""))
+    before = F.concat_ws(" ", F.slice("words", 5, 3), lead)
+    after = F.concat_ws(" ", F.regexp_extract(lead, "[\"']$", 0), F.slice("words", 8, 2))
+
+    kinds = [F.struct(value.alias("value"), F.lit(secret).alias("is_secret")) for value, secret in _values()]
+    finding = F.get(F.array(kinds), (F.col("id") % len(kinds)).cast("int"))
+    made = rows.withColumns({"before": before, "after": after, "finding": finding})
+    return made.select("path", "before", "finding.value", "after", "finding.is_secret")
+
+
+def _values() -> list[tuple[Column, Column | bool]]:
+    """Each kind of value, and when it is a secret.
+
+    One in a credential's own format always is. A random string is if it is named as a credential,
+    and a chosen password if it is so named outside tests and documentation.
+    """
+    word, named = F.col("words"), F.col("lead") == "credential"
     length = _pick(("20", "24", "32", "40", "48", "64"), "length").cast("int")
+    letters = F.regexp_replace("base64", "[+/=]", "")
     number = F.pmod(F.xxhash64("id"), F.lit(3000)).cast("string")
-    credential = F.col("lead") == "credential"
-    kinds = [
-        (
-            F.concat(
-                _pick(("ghp_", "sk_live_", "xoxb-", "AIza", "glpat-"), "prefix"), F.left(alphanumeric, length)
-            ),
-            True,
-        ),
-        (F.concat(F.lit("AKIA"), F.upper(F.left(alphanumeric, F.lit(16)))), True),
-        (F.regexp_replace(alphanumeric, r"^(.{16})(.{24})(.*)", "eyJ$1.eyJ$2.$3"), True),
-        (
-            F.format_string("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), "b64"),
-            True,
-        ),
-        (F.left("hex", length), credential),
-        (F.upper(F.left("hex", length)), credential),
-        (F.left("b64", length), credential),
-        (F.left(alphanumeric, length), credential),
-        (F.regexp_replace("hex", r"^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"), credential),
-        (
-            F.concat(
-                F.initcap(word[0]), _pick(("!", "#", "_", ""), "sign"), number, F.left(alphanumeric, F.lit(2))
-            ),
-            credential & ~F.col("path").isin(*_SAMPLE_PATHS),
-        ),
+    sign = _pick(("!", "#", "_", ""), "sign")
+    password = F.concat(F.initcap(word[0]), sign, number, F.substring(letters, 1, 2))
+    block = F.format_string("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), "base64")
+    return [
+        (F.concat(_pick(_PREFIXES, "prefix"), F.left(letters, length)), True),
+        (F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), True),
+        (F.regexp_replace(letters, r"^(.{16})(.{24})(.*)", "eyJ$1.eyJ$2.$3"), True),
+        (block, True),
+        (F.left("hex", length), named),
+        (F.upper(F.left("hex", length)), named),
+        (F.left("base64", length), named),
+        (F.left(letters, length), named),
+        (F.regexp_replace("hex", r"^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"), named),
+        (password, named & ~F.col("path").isin(*_SAMPLE_PATHS)),
         (_pick(_PLACEHOLDERS, "placeholder"), False),
         (F.concat_ws("_", word[0], word[1]), False),
         (F.concat(word[0], F.initcap(word[1]), F.initcap(word[2]), number, F.initcap(word[3])), False),
         (F.concat_ws("/", F.lit(""), word[0], number, F.concat_ws("-", word[1], word[2], word[3])), False),
     ]
-    made = F.array(
-        *(F.struct(value.alias("value"), F.lit(secret).alias("is_secret")) for value, secret in kinds)
-    )
-    finding = F.get(made, (F.col("id") % len(kinds)).cast("int"))
-
-    assignment = _pick(_ASSIGNMENTS, "assignment")
-    name = F.coalesce(
-        *(F.when(F.col("lead") == lead, _pick(names, "name")) for lead, names in _LEADS.items())
-    )
-    quote = F.when(name.isNotNull(), F.regexp_extract(assignment, "[\"']$", 0))
-    return rows.select(
-        "path",
-        F.concat_ws(
-            " ", F.slice(word, 5, 3), F.coalesce(F.concat(name, assignment), F.lit(""))
-        ).alias("before"),
-        finding.alias("finding"),
-        F.concat_ws(" ", F.coalesce(quote, F.lit("")), F.slice(word, 8, 2)).alias("after"),
-    ).select("path", "before", "finding.value", "after", "finding.is_secret")
 
 
 def _pick(choices: Sequence[str], purpose: str | Column) -> Column:

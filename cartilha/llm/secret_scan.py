@@ -35,7 +35,7 @@ _ANY_SIGN = r"[\d:=-]|AKIA|eyJ"
 
 _CONTEXT_CHARS = 32
 
-# Words of placeholders and identifiers, which a corpus of prose may not show.
+# Words of placeholders and identifiers, which a dictionary of prose may lack.
 CODE_WORDS = (
     "access api auth change changeme client config data default dummy env environ example get here "
     "key name none null pass password placeholder required sample secret settings string test token "
@@ -44,7 +44,9 @@ CODE_WORDS = (
 
 # How the credentials of well-known services begin.
 _KNOWN_FORMAT = r"^(-----BEGIN|eyJ.*\.eyJ|AKIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abpr]-)"
-_HARMLESS = "commit|sha|md5|checksum|digest|hash|etag|uuid|_id|version|integrity|cache|public"
+
+# Parts of a name that say its value is no secret.
+_HARMLESS = r"(\b|_)(commit|sha\d*|md5|checksum|digest|hash|etag|uuid|id|integrity|cache|public)(\b|_)"
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,8 @@ def fit_secret_model(
     if sample.isEmpty():
         raise ValueError("There is no labelled finding to learn from")
     names = sample.schema["candidate"].dataType.names
-    return SecretModel(
-        dictionary, forest_sql(sample.select("candidate.*", "label"), names, "candidate", trees, depth)
-    )
+    forest = forest_sql(sample.select("candidate.*", "label"), names, "candidate", trees, depth)
+    return SecretModel(dictionary, forest)
 
 
 def starter_model(spark: SparkSession, words: Sequence[str]) -> SecretModel:
@@ -122,9 +123,8 @@ def mask_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, m
     scanned = _scanned(docs.select(F.struct("*").alias("doc"), _path(path), "text"), model)
 
     def shown(found: Column) -> Column:
-        return F.concat(
-            found["gap"], F.when(found["score"] >= model.secret_from, mask).otherwise(found["value"])
-        )
+        is_secret = found["score"] >= model.secret_from
+        return F.concat(found["gap"], F.when(is_secret, mask).otherwise(found["value"]))
 
     masked = F.concat(F.array_join(F.transform("found", shown), ""), F.element_at("gaps", -1))
     return scanned.select(F.inline(F.array(F.col("doc").withField("text", masked))))
@@ -144,11 +144,11 @@ def _scanned(texts: DataFrame, model: SecretModel) -> DataFrame:
     uncut = F.struct(F.array(text).alias("gaps"), F.array().cast("array<string>").alias("values"))
 
     def in_context(value: Column, place: Column) -> Column:
-        before, after = F.right(gaps[place], F.lit(_CONTEXT_CHARS)), F.left(
-            gaps[place + 1], F.lit(_CONTEXT_CHARS)
-        )
         return F.struct(
-            gaps[place].alias("gap"), before.alias("before"), value.alias("value"), after.alias("after")
+            gaps[place].alias("gap"),
+            F.right(gaps[place], F.lit(_CONTEXT_CHARS)).alias("before"),
+            value.alias("value"),
+            F.left(gaps[place + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
         )
 
     def features(found: Column) -> Column:
@@ -160,9 +160,7 @@ def _scanned(texts: DataFrame, model: SecretModel) -> DataFrame:
         .withColumn("found", F.transform("values", in_context))
         .withColumn("features", F.transform("found", features))
         .withColumn("scores", F.expr(f"transform(features, candidate -> {model.forest})"))
-        .withColumn(
-            "found", F.zip_with("found", "scores", lambda found, score: found.withField("score", score))
-        )
+        .withColumn("found", F.zip_with("found", "scores", lambda own, score: own.withField("score", score)))
     )
 
 
@@ -176,9 +174,7 @@ def _features(
 
     known = F.lit(f" {' '.join(dictionary)} ")
     pieces = F.regexp_extract_all(value, F.lit("[A-Z]?[a-z]{2,}|[A-Z]{3,}(?![a-z])"), 0)
-    words = F.filter(
-        pieces, lambda piece: F.contains(known, F.concat(F.lit(" "), F.lower(piece), F.lit(" ")))
-    )
+    words = F.filter(pieces, lambda piece: known.contains(F.concat(F.lit(" "), F.lower(piece), F.lit(" "))))
     name = F.regexp_extract(F.lower(before), r"(\w+)\W*$", 1)
     features = {
         "length": length,

@@ -52,16 +52,13 @@ class Pruning:
 
     def survivors(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of rows that share a tile and outlast every step, a bounded number at a time."""
-        signatures = np.frombuffer(
-            raw_bytes(tiles["signature"])[0].tobytes(), np.uint16
-        ).reshape(-1, self.hashes)
+        signatures = raw_bytes(tiles["signature"])[0].copy().view(np.uint16).reshape(-1, self.hashes)
         steps = [np.ascontiguousarray(part) for part in np.hsplit(signatures, list(self.fewest_matches)[:-1])]
         for left, right in _pairs(as_numpy(tiles["tile"]), as_numpy(tiles["side"])):
             matches = np.zeros(len(left), np.int16)
             for values, needed in zip(steps, self.fewest_matches.values(), strict=True):
-                matches += (
-                    values.take(left, axis=0) == values.take(right, axis=0)
-                ).sum(axis=1, dtype=np.int16)
+                equal = values.take(left, axis=0) == values.take(right, axis=0)
+                matches += equal.sum(axis=1, dtype=np.int16)
                 alive = matches >= needed
                 left, right, matches = left[alive], right[alive], matches[alive]
             yield left, right

@@ -74,10 +74,8 @@ class Vocabulary:
 
     def common_words(self, count: int = 3000) -> list[str]:
         """The first tokens that are a space and three or more letters from a to z: a small dictionary."""
-        tokens = sorted(self.ranks, key=self.ranks.get)
-        return [
-            token[1:].decode() for token in filter(regex.compile(rb" [a-z]{3,}").fullmatch, tokens)
-        ][:count]
+        words = filter(regex.compile(rb" [a-z]{3,}").fullmatch, self.ranks)
+        return [word[1:].decode() for word in sorted(words, key=self.ranks.get)[:count]]
 
     def merger(self, pattern: str) -> tiktoken.Encoding:
         """What applies the merges within each match of `pattern`."""

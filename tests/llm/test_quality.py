@@ -28,9 +28,8 @@ def test_viterbi_finds_the_best_of_all_labellings(seed):
     features, offsets = random.normal(size=(12, 3)), np.array([0, 1, 1, 5, 12])
     best = []
     for own in (features[start:end] for start, end in pairwise(offsets) if end > start):
-        best += max(
-            (path_score(chain, own, path), path) for path in product([False, True], repeat=len(own))
-        )[1]
+        paths = product([False, True], repeat=len(own))
+        best += max((path_score(chain, own, path), path) for path in paths)[1]
     assert chain.decode(features, offsets).tolist() == best
 
 

@@ -58,9 +58,8 @@ def test_held_out_toxicity(spark, data_dir):
     found = queries.toxicity_scores(spark, data_dir).toPandas().merge(stored(data_dir, "labels"))
     assert found.held_out.tolist() == [remainder(doc_id, 3) == 1 for doc_id in found.doc_id]
     unseen = found[found.held_out]
-    assert unseen.toxic[
-        unseen.predicted == 1
-    ].mean() >= 0.9 and unseen.predicted[unseen.toxic == 1].mean() >= 0.7
+    assert unseen.toxic[unseen.predicted == 1].mean() >= 0.9
+    assert unseen.predicted[unseen.toxic == 1].mean() >= 0.7
 
 
 def test_quality_counts_equal_their_definition(spark, data_dir):
