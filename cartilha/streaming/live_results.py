@@ -1,6 +1,6 @@
 """Literacy rates kept current from the stream: by hour, as a ranking and as a table of results."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,11 +16,10 @@ from cartilha.operators.skew import MAX_BROADCAST_ROWS
 from cartilha.runtime import cached, scratch_folder, small_frame
 from cartilha.sources.tables import read_table
 from cartilha.sources.versioned import MergedTable, VersionedTable
-from cartilha.streaming.consumers import Consumer, replay_messages
+from cartilha.streaming.consumers import STATE_ON_DISK, Consumer, replay_messages
 from cartilha.streaming.events import EVENT_KEY, PUPILS_TESTED, valid_events
 
-# A batch that touches more days than this looks for earlier deliveries in all days.
-_MAX_LISTED_DAYS = 1000
+_FIGURES = ("hora", "alunos", "pontos")
 
 # Weighted means that agree to this many decimals differ only by the order of a sum.
 _TIE_DECIMALS = 10
@@ -30,18 +29,21 @@ class HourlyRates(Consumer):
     """Pupil-weighted rates per state and UTC hour of event time.
 
     Each micro-batch adds its events to running totals and takes back the deliveries they replace,
-    which may lie in another hour. Those are looked up in a narrow log of all readings, of which
-    only the days that the batch touches are read, so no event is too late.
+    which may lie in another hour. Spark's state store keeps each event's first and current delivery,
+    so no event is too late and no history is read. Only corrections are logged as well, for when
+    they are corrected in turn.
     """
 
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         figures = "hora timestamp, alunos long, pontos double"
-        self._readings = MergedTable(
+        self._corrections = MergedTable(
             spark,
-            f"{folder}/readings",
+            f"{folder}/corrections",
             f"ano long, uf string, data string, evento_id string, seq long, {figures}",
-            self._newest_readings,
+            lambda corrections: latest_per_key(corrections, EVENT_KEY, ["seq"]),
         )
         self._totals = MergedTable(
             spark,
@@ -53,43 +55,41 @@ class HourlyRates(Consumer):
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         counts = F.col(RATE).isNotNull() & (F.col(PUPILS_TESTED) > 0)
         pupils = F.when(counts, F.col(PUPILS_TESTED))
-        readings = valid_events(stream).select(
-            *EVENT_KEY,
-            "seq",
+        figures = (
             utc_hour(F.col("momento")).alias("hora"),
             pupils.alias("alunos"),
             (F.col(RATE) * pupils).alias("pontos"),
         )
-        return readings.writeStream.foreachBatch(self._add)
+        # A micro-batch has one current time, which it keeps when it is repeated.
+        events = valid_events(stream).withColumn("batch", F.current_timestamp()).groupBy(*EVENT_KEY).agg(
+            F.min(F.struct("batch", F.bitwise_not("seq").alias("age"), *figures)).alias("first"),
+            F.max(F.struct("seq", "batch", *figures)).alias("current"),
+            F.max("batch").alias("batch"),
+        )
+        return events.writeStream.outputMode("update").foreachBatch(self._add)
 
     def read(self) -> DataFrame:
         rates = self._weighted_rates("uf", "hora").where(F.col("hora").isNotNull())
         return rates.withColumnRenamed("taxa", "taxa_ponderada")
 
-    def _add(self, readings: DataFrame, batch_id: int) -> None:
-        with cached(self._newest_readings(readings)) as arrived:
+    def _add(self, events: DataFrame, batch_id: int) -> None:
+        with cached(events.where(F.col("current.batch") == F.col("batch"))) as changed:
+            corrected = changed.where(F.col("first.batch") != F.col("batch"))
             # Totals go first: until the log has the batch, a retry finds the same changes again.
-            self._totals.add(self._changes(arrived, self._earlier_deliveries(arrived)), batch_id)
-            self._readings.add(arrived, batch_id)
-
-    def _earlier_deliveries(self, arrived: DataFrame) -> DataFrame:
-        logged, keys = self._readings.read_unmerged(), arrived.select(*EVENT_KEY)
-        per_day = dict(arrived.groupBy("data").count().take(_MAX_LISTED_DAYS + 1))
-        if len(per_day) <= _MAX_LISTED_DAYS:
-            logged = logged.where(F.col("data").isin(list(per_day)))
-            if sum(per_day.values()) <= MAX_BROADCAST_ROWS:
-                keys = F.broadcast(keys)
-        return logged.join(keys, list(EVENT_KEY), "left_semi")
-
-    def _changes(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Totals of plus each event's winning delivery now, and minus the one that won before."""
-
-        def winner(seq: str, sign: int) -> Column:
-            figures = [F.max_by(name, seq).alias(name) for name in ("hora", "alunos", "pontos")]
-            return F.struct(F.lit(sign).alias("eventos"), *figures)
-
-        deliveries = union_all([arrived, earlier.withColumn("earlier_seq", F.col("seq"))])
-        entries = F.array(winner("seq", 1), winner("earlier_seq", -1)).alias("entries")
+            self._totals.add(self._changes(_version(changed, "current"), self._replaced(corrected)), batch_id)
+            self._corrections.add(_version(corrected, "current", "seq"), batch_id)
+
+    def _replaced(self, corrected: DataFrame) -> DataFrame:
+        """What counted for these events until now: their last correction, or else their first delivery."""
+        keys = corrected.select(*EVENT_KEY)
+        if keys.count() <= MAX_BROADCAST_ROWS:
+            keys = F.broadcast(keys)
+        logged = self._corrections.read_unmerged().join(keys, list(EVENT_KEY), "left_semi")
+        firsts = _version(corrected, "first").withColumn("was_logged", F.lit(False))
+        versions = union_all([firsts, logged.withColumn("was_logged", F.lit(True))])
+        return latest_per_key(versions, EVENT_KEY, ["was_logged", "seq"])
+
+    def _changes(self, added: DataFrame, replaced: DataFrame) -> DataFrame:
         signed = {
             # Figures a thousand times apart are summed apart. A mistyped one would otherwise swallow
             # the last digits of the others, and taking it back would not restore them.
@@ -97,7 +97,7 @@ class HourlyRates(Consumer):
             "alunos": F.col("eventos") * F.col("alunos"),
             "pontos": F.col("eventos") * F.col("pontos"),
         }
-        events = deliveries.groupBy(*EVENT_KEY).agg(entries).select("ano", "uf", F.inline("entries"))
+        events = union_all([added.withColumn("eventos", F.lit(1)), replaced.withColumn("eventos", F.lit(-1))])
         return self._sum_totals(events.dropna(subset="alunos").withColumns(signed))
 
     def _weighted_rates(self, *group: str) -> DataFrame:
@@ -109,11 +109,6 @@ class HourlyRates(Consumer):
             .agg(F.sum("eventos").alias("eventos"), F.try_sum("alunos").alias("alunos"), rate.alias("taxa"))
         )
 
-    @staticmethod
-    def _newest_readings(readings: DataFrame) -> DataFrame:
-        """Sorted by day, so that the statistics of the log's files let a lookup skip other days."""
-        return latest_per_key(readings, EVENT_KEY, ["seq"]).sortWithinPartitions("data")
-
     @staticmethod
     def _sum_totals(totals: DataFrame) -> DataFrame:
         sums = [F.try_sum(name).alias(name) for name in ("eventos", "alunos", "pontos")]
@@ -135,8 +130,8 @@ class LiveRanking(HourlyRates):
     def read(self) -> DataFrame:
         return self._ranking.read() if self._ranking.manifest() else small_frame(self.spark, [], self._SCHEMA)
 
-    def _add(self, readings: DataFrame, batch_id: int) -> None:
-        super()._add(readings, batch_id)
+    def _add(self, events: DataFrame, batch_id: int) -> None:
+        super()._add(events, batch_id)
         by_rate = Window.partitionBy("ano").orderBy(F.round("taxa", _TIE_DECIMALS).desc())
         ranking = (
             self._weighted_rates("ano", "uf")
@@ -217,3 +212,7 @@ def stream_upsert_state_results(spark: SparkSession, data_dir: str) -> DataFrame
     results.seed(read_table(spark, data_dir, STATES.results))
     replay_messages(data_dir, results)
     return results.read()
+
+
+def _version(events: DataFrame, which: str, *others: str) -> DataFrame:
+    return events.select(*EVENT_KEY, *(f"{which}.{name}" for name in (*others, *_FIGURES)))

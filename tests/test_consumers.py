@@ -99,6 +99,13 @@ def test_a_replaced_event_leaves_no_trace_in_the_hourly_rates(spark, consume):
     )
 
 
+def test_a_correction_can_be_corrected_again(spark, consume):
+    batches = [{1: reading("a", 10), 2: reading("a", 20)}, {5: reading("a", 30)}, {4: reading("a", 40)}]
+    batches.append({6: reading("a", 50), 7: reading("b", 70)})
+    rates = consume(HourlyRates, *(messages(spark, batch) for batch in batches))
+    assert rows_of(rates, "eventos", "alunos", "taxa_ponderada") == [(2, 200, 60)]
+
+
 def test_the_live_ranking_follows_corrections_and_sees_true_ties(spark, consume):
     goals = targets(
         spark, [(2024, "AA", "Total", "80"), (2024, "AA", "5", "70"), (2024, "BB", "2", "99")], STATE
@@ -185,9 +192,8 @@ def test_a_late_point_revises_its_hour_unless_that_was_closed(spark, consume, la
 def test_an_overtaken_reading_is_kept_aside_and_stops_nothing(spark, consume, tmp_path):
     late = {1: reading("a", 90), 2: reading("a", 90), 3: reading("c", 90, rede="Estadual")}
     batches = ({5: reading("b", 10)}, late | {6: reading("d", 5, rede="Estadual")})
-    assert rows_of(
-        consume(DropAlerts, *(messages(spark, batch) for batch in batches)), "seq", "queda"
-    ) == [(6, 85)]
+    alerts = consume(DropAlerts, *(messages(spark, batch) for batch in batches))
+    assert rows_of(alerts, "seq", "queda") == [(6, 85)]
     assert rows_of(DropAlerts(spark, str(tmp_path / "consumer")).overtaken(), "seq", "taxa") == [(1, 90)]
 
 
@@ -215,9 +221,8 @@ def test_hours_close_by_their_own_namespaces_clock(spark, consume, tmp_path, cut
             ("b", "ingestao", 0, 1, None, "OK", True, False),
         ],
     )
-    assert sorted(
-        rows_of(ClosingAlarms(spark, str(tmp_path / "consumer")).late_points(), "seq")
-    ) == [(4,), (6,)]
+    late = ClosingAlarms(spark, str(tmp_path / "consumer")).late_points()
+    assert sorted(rows_of(late, "seq")) == [(4,), (6,)]
 
 
 @pytest.mark.parametrize(
@@ -249,19 +254,20 @@ def test_a_replay_that_was_stopped_goes_on_and_one_that_is_repeated_adds_nothing
 
 
 @pytest.mark.parametrize(
-    ("make", "column", "expected"), [(HourlyRates, "taxa_ponderada", 10), (DropAlerts, "queda", 80)]
+    ("make", "tables", "column", "expected"),
+    [(HourlyRates, 2, "taxa_ponderada", 10), (DropAlerts, 3, "queda", 80)],
 )
-def test_a_stop_between_a_batchs_two_tables_does_no_harm(
-    spark, tmp_path, monkeypatch, make, column, expected
+def test_a_stop_before_a_batchs_last_table_does_no_harm(
+    spark, tmp_path, monkeypatch, make, tables, column, expected
 ):
     add, calls = MergedTable.add, count(1)
 
-    def fail_the_fourth_time(*arguments):
-        if next(calls) == 4:
+    def fail_the_second_batch(*arguments):
+        if next(calls) == 2 * tables:
             raise OSError("storage is away")
         add(*arguments)
 
-    monkeypatch.setattr(MergedTable, "add", fail_the_fourth_time)
+    monkeypatch.setattr(MergedTable, "add", fail_the_second_batch)
     queue = AppendLog(spark, str(tmp_path / "queue"), SCHEMAS["mensagens"])
     consumer = make(spark, str(tmp_path / "consumer"))
     queue.append(messages(spark, {1: reading("a", 90)}))
