@@ -15,9 +15,8 @@ from cartilha.sources.tables import read_table, read_tables
 
 def rank_municipalities(rates: DataFrame) -> DataFrame:
     """Each year's national and state rank by rate, and a national position without ties."""
-    ranked = with_ranks(
-        rates, ["ano"], "taxa", ["id_municipio"], descending=True
-    ).withColumn("cod_uf", state_code())
+    located = rates.withColumn("cod_uf", state_code())
+    ranked = with_ranks(located, ["ano"], "taxa", ["id_municipio"], descending=True)
     state = ["ano", "cod_uf"]
     totals = with_running_total(histogram(ranked, state, "taxa"), state, "taxa", "frequency")
     above = totals.select(*state, "taxa", (F.col("group_total") - F.col("running_total")).alias("above"))

@@ -198,12 +198,11 @@ def _fit_kind(sums: Sequence[Row], regions: Sequence[str]) -> Iterator[tuple]:
 
     moments = trained + held_out
     coefficients, inverse = _ridge(moments)
+    unexplained = _squares(moments, coefficients)
     freedom = moments[0, 0] - np.trace(inverse @ moments[:-1, :-1])
     for region, layout in layouts.items():
         own = layout[:-1, :-1]
-        covariance = (
-            own.T @ inverse @ own * _squares(moments, coefficients) / freedom
-        ).tolist() if freedom >= 1 else None
+        covariance = (own.T @ inverse @ own * unexplained / freedom).tolist() if freedom >= 1 else None
         yield region, (coefficients @ own).tolist(), covariance, counts[region], *errors
 
 

@@ -42,9 +42,8 @@ def with_share_by_window(
     marked = join_lookup(rows, crowded, group)
     share = F.cume_dist().over(Window.partitionBy(*group).orderBy(value))
     small = marked.where(F.col("_crowd").isNull()).withColumn(name, share)
-    return small.unionByName(
-        with_share_by_histogram(marked.dropna(subset="_crowd"), group, value, name)
-    ).drop("_crowd")
+    large = with_share_by_histogram(marked.dropna(subset="_crowd"), group, value, name)
+    return small.unionByName(large).drop("_crowd")
 
 
 def variance(value: str) -> Column:

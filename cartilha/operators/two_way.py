@@ -36,9 +36,10 @@ def additive_fit(cells: DataFrame, unit: str, level: str, value: str) -> DataFra
         "*", F.posexplode(effects)
     )
     return grid.join(F.broadcast(levels), F.col("pos") == F.col("index")).select(
-        unit, level, F.try_element_at("known", "index").alias(value), (
-            F.col("own") + F.col("col")
-        ).alias("fitted")
+        unit,
+        level,
+        F.try_element_at("known", "index").alias(value),
+        (F.col("own") + F.col("col")).alias("fitted"),
     )
 
 

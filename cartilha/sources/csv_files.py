@@ -127,6 +127,5 @@ def _scan(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
     is_short = uneven.rlike(rf"\A[\r\n]*+{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}\s*+\z")
     # Spark refuses a query that reads only the uneven text, so the message names a field too.
     message = F.format_string("Malformed CSV record starting with %s: %.200s", named(names[0]), uneven)
-    return records.where(
-        F.when(uneven.isNull() | is_short, True).otherwise(F.raise_error(message))
-    ).drop(_UNEVEN)
+    is_whole = F.when(uneven.isNull() | is_short, True).otherwise(F.raise_error(message))
+    return records.where(is_whole).drop(_UNEVEN)

@@ -37,9 +37,11 @@ class ClosingAlarms(Consumer):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: Sequence[
-            AlarmRule
-        ] = STANDARD_ALARMS, delay_seconds: int = HOUR
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: Sequence[AlarmRule] = STANDARD_ALARMS,
+        delay_seconds: int = HOUR,
     ):
         super().__init__(spark, folder)
         self._rules, self._delay = rules, delay_seconds
@@ -57,12 +59,10 @@ class ClosingAlarms(Consumer):
 
     def read(self) -> DataFrame:
         """Every period with a point, and whether its late points hide an alarm (`alarme_perdido`)."""
-        still_open = self._judged(
-            self._read_open().dropna(subset="alarme")
-        ).withColumn("fechada", F.lit(False))
+        still_open = self._read_open().dropna(subset="alarme").withColumn("fechada", F.lit(False))
         late = _as_totals(self.late_points()).withColumn("atrasados", F.lit(1))
         periods = _merged(
-            union_all([self.closed_periods(), still_open, late]),
+            union_all([self.closed_periods(), self._judged(still_open), late]),
             F.count("atrasados").alias("atrasados"),
             F.max("valor").alias("valor"),
             F.coalesce(F.max("estado"), F.lit(OK)).alias("estado"),
@@ -98,10 +98,8 @@ class ClosingAlarms(Consumer):
         arrived = union_all(
             [before, _as_totals(watched.where(~is_closed)), timed.select("ambiente", "clock")]
         )
-        periods = _merged(arrived, F.max("clock").alias("clock"))
-        periods = materialize(
-            periods.withColumn("clock", F.max("clock").over(Window.partitionBy("ambiente")))
-        )
+        latest = F.max("clock").over(Window.partitionBy("ambiente"))
+        periods = materialize(_merged(arrived, F.max("clock").alias("clock")).withColumn("clock", latest))
 
         # The open periods go last: until they move on, a retry finds the same rows again.
         self._late.add(watched.where(is_closed).drop("clock"), batch_id)
@@ -109,9 +107,9 @@ class ClosingAlarms(Consumer):
         self._open.replace(periods.where(~is_closed), batch=batch_id)
 
     def _read_open(self) -> DataFrame:
-        return self._open.read() if self._open.manifest() else small_frame(
-            self.spark, [], f"{_TOTALS}, clock timestamp"
-        )
+        if self._open.manifest():
+            return self._open.read()
+        return small_frame(self.spark, [], f"{_TOTALS}, clock timestamp")
 
     def _judged(self, totals: DataFrame) -> DataFrame:
         measured = totals.withColumn("valor", self._by_rule(_statistic))
@@ -140,7 +138,11 @@ def _merged(totals: DataFrame, *others: Column) -> DataFrame:
 
 def _statistic(rule: AlarmRule) -> Column:
     formulas = {
-        "sum": "soma", "min": "minimo", "max": "maximo", "mean": "soma / pontos", "count": "double(pontos)"
+        "sum": "soma",
+        "min": "minimo",
+        "max": "maximo",
+        "mean": "soma / pontos",
+        "count": "double(pontos)",
     }
     return F.expr(formulas[rule.statistic])
 

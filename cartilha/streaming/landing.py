@@ -211,9 +211,8 @@ def replay_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
         replay_messages(data_dir, consumer)
     store.repair(rejects)
     repairs = store.repairs().select("seq", *EVENT_KEY)
-    rivals = join_lookup(
-        store.deliveries(), repairs.groupBy(*EVENT_KEY).count(), EVENT_KEY
-    ).dropna(subset="count")
+    repaired_keys = repairs.groupBy(*EVENT_KEY).count()
+    rivals = join_lookup(store.deliveries(), repaired_keys, EVENT_KEY).dropna(subset="count")
     winners = rivals.groupBy(*EVENT_KEY).agg(F.max("seq").alias("winner")).select("winner")
     judged = repairs.join(winners, F.col("seq") == F.col("winner"), "left")
     return judged.select(*repairs.columns, F.col("winner").isNotNull().alias("vigente"))
@@ -248,9 +247,9 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 def _winners(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(*EVENT_KEY).agg(
-        F.max("seq").alias("seq"), F.max_by(
-            "evento", "seq"
-        ).alias("evento"), F.sum("entregas").alias("entregas")
+        F.max("seq").alias("seq"),
+        F.max_by("evento", "seq").alias("evento"),
+        F.sum("entregas").alias("entregas"),
     )
 
 

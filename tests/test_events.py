@@ -203,9 +203,8 @@ def test_sent_and_processed_are_reconciled_across_runs(spark, lake, tmp_path, mo
     )
     runs = rows_of(landing.log().orderBy("publicado_em"), "execucao", "enviados", "armazenados", "lotes")
     assert runs == [(1, 0, 0, 0), (2, 2, 1, 1), (3, 2, 2, 2), (4, 0, 2, 0)]
-    published = metric_store(
-        spark, lake.metrics_path
-    ).read().groupBy("id_execucao").pivot("nome").sum("valor")
+    points = metric_store(spark, lake.metrics_path).read()
+    published = points.groupBy("id_execucao").pivot("nome").sum("valor")
     assert_same_rows(rows_of(published), [(1, 0, 0, 0), (2, 2, 1, 50), (3, 2, 2, 100), (4, 0, 0, 0)])
 
 

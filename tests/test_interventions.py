@@ -86,10 +86,9 @@ def test_the_allocation_is_priced_and_keeps_to_its_budget(spark, small_data_dir)
     priced = run_sql(small_data_dir, "FROM ${intervention_costs}").to_pylist()
     assert_same_rows([(*row[:3], row.custo) for row in rows], map(dict.values, priced))
 
-    budget = 100 * sum(dict((row.id_municipio, row.matriculados) for row in rows).values())
+    budget = 100 * sum({row.id_municipio: row.matriculados for row in rows}.values())
     funded = [row for row in rows if row.escolhida]
-    assert sum(row.custo for row in funded) <= budget and len(
-        {row.id_municipio for row in funded}
-    ) == len(funded)
+    assert sum(row.custo for row in funded) <= budget
+    assert len({row.id_municipio for row in funded}) == len(funded)
     at_most = best_gain([(row.id_municipio, math.floor(row.custo), row.ganho) for row in rows], budget)
     assert sum(row.ganho for row in funded) >= 0.98 * at_most > 0

@@ -148,18 +148,15 @@ def test_a_log_keeps_earlier_segments_and_ignores_retries_and_failures(spark, tm
 
 
 def test_a_copied_table_is_streamed_in_order_and_in_bounded_batches(spark, tmp_path):
-    spark.range(600).selectExpr(
-        "if(id % 3 = 0, 0, 599 - id) AS id"
-    ).coalesce(1).write.parquet(str(tmp_path / "t"))
+    unordered = spark.range(600).selectExpr("if(id % 3 = 0, 0, 599 - id) AS id")
+    unordered.coalesce(1).write.parquet(str(tmp_path / "t"))
     log, batches = AppendLog(spark, str(tmp_path / "log"), "id long"), []
     for _ in range(2):
         log.copy_table(str(tmp_path / "t"), "id", file_rows=40)
     writer = log.stream(batch_files=3).writeStream.foreachBatch(
         lambda rows, _: batches.append(sorted(rows_of(rows)))
     )
-    writer.option(
-        "checkpointLocation", str(tmp_path / "checkpoint")
-    ).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
     streamed = sum(batches, [])
     assert len(streamed) == 600 and streamed == sorted(streamed) and max(map(len, batches)) <= 120
 
