@@ -26,6 +26,7 @@ from cartilha.llm.components import component_roots, local_roots
 from cartilha.llm.frames import broadcast_if_few, with_text_columns
 from cartilha.llm.shingles import SHINGLE_WORDS, minhashes, shingle_sets
 from cartilha.llm.tiles import BOTH, LEFT, RIGHT, Overlaps, Pruning
+from cartilha.operators.joins import join_null_safe
 from cartilha.operators.skew import join_lookup
 from cartilha.runtime import tasks_for, written
 
@@ -191,7 +192,9 @@ def _verified(texts: DataFrame, survivors: DataFrame, join: JaccardJoin, tasks:
     needed = broadcast_if_few(survivors.select(F.col("row.digest").alias("digest")))
     chosen = texts.select("text", F.col("row.digest").alias("digest")).join(needed, "digest", "semi")
     schema = "fingerprint binary, size long, signature binary, shingles binary"
-    sets = with_text_columns(chosen.distinct(), join.sketch, schema).join(survivors, "fingerprint")
+    sets = with_text_columns(chosen.distinct(), join.sketch, schema)
+    # A plain join would test fingerprints for null at the scan, and so shingle every text once more.
+    sets = join_null_safe(sets, survivors, ["fingerprint"], "inner")
     carried = ("node", "copies", "signature", "shingles")
     sides = (F.lit(0).alias("bucket"), F.col("home").alias("own"), F.explode("blocks").alias("other"))
     return written(
