@@ -98,11 +98,12 @@ def find_secrets(docs: DataFrame, model: SecretModel, path: str | None = None) -
     so named), `before`, `value`, `after`, `score` and `is_secret`. A null or empty text has no
     candidate. Rows that repeat id, path and text are reported once.
     """
-    texts = docs.where(F.col("text").rlike(_ANY_SIGN)).select("doc_id", _path(path), "text")
+    digest = F.xxhash64("text").alias("digest")
+    texts = docs.where(F.col("text").rlike(_ANY_SIGN)).select("doc_id", _path(path), digest, "text")
     document = ("doc_id", "path", "digest")
     candidates = (
         _scanned(texts, model)
-        .select("doc_id", "path", F.xxhash64("text").alias("digest"), F.posexplode_outer("found"))
+        .select(*document, F.posexplode_outer("found"))
         .where(F.col("pos").isNotNull())
         .select(*document, "pos", F.length("col.gap").alias("skipped"), "col.*")
         .drop("gap")

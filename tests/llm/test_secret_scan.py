@@ -71,6 +71,13 @@ def test_offsets_point_at_the_values_and_masking_touches_nothing_else(spark, mod
     assert_same_rows(rows_of(hidden, "doc_id", "text"), [*ODD_ROWS, (1, masked), (1, masked)])
 
 
+def test_a_text_may_be_nothing_but_candidates(spark, model):
+    found = find_secrets(documents(spark, [(1, "\n".join(map(digest, range(20_000))))]), model)
+    assert rows_of(found.agg(F.count("*"), F.max("start"), F.max("is_secret"))) == [
+        (20_000, 41 * 19_999, False)
+    ]
+
+
 def test_no_python_runs_on_the_rows(spark, model, capsys):
     docs = spark.range(0).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     for result in (find_secrets(docs, model), mask_secrets(docs, model)):
