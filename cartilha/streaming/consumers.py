@@ -23,9 +23,11 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A batch is read from several files side by side, and even a short history commits a few times.
+# Even a short history commits this often, so that a stop loses only part of the work.
+MIN_BATCHES = 3
+
+# A batch is read from this many files side by side.
 _FILES_PER_BATCH = 8
-_MIN_BATCHES = 3
 
 
 class Consumer(ABC):
@@ -91,7 +93,7 @@ def replay_table(
     """
     files = min(_FILES_PER_BATCH, batch_rows)
     queue = AppendLog(consumer.spark, f"{consumer.folder}/replayed", SCHEMAS[table])
-    queue.copy_table(table_path(data_dir, table), arrival, batch_rows // files, _MIN_BATCHES * files)
+    queue.copy_table(table_path(data_dir, table), arrival, batch_rows // files, MIN_BATCHES * files)
     drain([consumer], queue.stream(batch_files=files))
 
 

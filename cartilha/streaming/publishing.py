@@ -10,6 +10,7 @@ from cartilha.runtime import scratch_folder
 from cartilha.sources.append_log import BATCH_BYTES, AppendLog
 from cartilha.sources.lake import scratch_lake
 from cartilha.sources.tables import read_spread
+from cartilha.streaming.consumers import MIN_BATCHES
 from cartilha.streaming.events import MESSAGE_SCHEMA, encode_events
 from cartilha.streaming.runs import Landing
 
@@ -53,5 +54,5 @@ def stream_end_to_end(spark: SparkSession, data_dir: str, batch_bytes: int = BAT
     queue = message_queue(spark, scratch_folder(spark, "queue"))
     publish_results(read_spread(spark, data_dir, "avaliacoes"), queue)
     landing = Landing(scratch_lake(spark), queue)
-    landing.run(batch_bytes=batch_bytes)
+    landing.run(batch_bytes=min(batch_bytes, queue.location.size() // MIN_BATCHES + 1))
     return landing.reconciliation()

@@ -5,7 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.analytics.municipalities import municipal_evolution, weakest_municipalities_per_state
+from cartilha.analytics.municipalities import (
+    municipal_evolution,
+    municipal_ranking,
+    weakest_municipalities_per_state,
+)
+from cartilha.analytics.pupils import pupil_percentiles
 from cartilha.literacy import MUNICIPALITIES
 from cartilha.operators.alarms import alarm_timeline
 from cartilha.operators.checks import run_checks
@@ -51,6 +56,12 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, small_data_dir, plan_of):
     assert re.search(r"WindowGroupLimit .*10, Partial", plan)
 
 
+@pytest.mark.parametrize(("report", "shuffles"), [(pupil_percentiles, 1), (municipal_ranking, 0)])
+def test_ranks_from_histograms_come_back_without_a_shuffle(spark, small_data_dir, plan_of, report, shuffles):
+    plan = plan_of(report(spark, small_data_dir))
+    assert "BroadcastHashJoin" in plan and len(re.findall(r"\bExchange ", plan)) == shuffles
+
+
 @pytest.mark.parametrize("report", [parse_events, event_lateness])
 def test_each_body_is_parsed_once(spark, small_data_dir, plan_of, report):
     assert plan_of(report(spark, small_data_dir)).count("parseJson") == 1
