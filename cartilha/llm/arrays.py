@@ -126,6 +126,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def return_memory() -> None:
+    """Arrow keeps freed memory for later, which adds up over the workers of an executor, idle ones too."""
+    pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer key, so that no group spans two of them."""
     waiting: list[pa.RecordBatch] = []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cartilha.llm.arrays import as_numpy, spans
+from cartilha.llm.arrays import as_numpy, return_memory, spans
 from cartilha.operators.skew import MAX_BROADCAST_ROWS
 from cartilha.runtime import estimated_bytes
 from cartilha.sources.tables import read_table
@@ -53,6 +53,7 @@ def with_text_columns(
                 columns = zip(compute(texts[start:end]), fields, strict=True)
                 arrays = [pa.array(values).cast(field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            return_memory()
 
     derived = derive(whole_text())
     return docs.withColumns({name: derived[name] for name in struct.names})

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.arrays import as_numpy, owners, sorted_distinct, split_words
+from cartilha.llm.arrays import as_numpy, owners, return_memory, sorted_distinct, split_words
 from cartilha.llm.frames import SLICE_BYTES, text_spans
 
 # A word's first letters stand for its other forms, which a small sample may never show.
@@ -111,6 +111,7 @@ def _word_tallies(sample: DataFrame, tallies: list[str]) -> DataFrame:
                 cells = as_numpy(batch["tally"])[start + text] * len(words.dictionary) + word
                 counts = np.bincount(cells, minlength=len(tallies) * len(words.dictionary))
                 yield pa.record_batch([words.dictionary, *np.split(counts, len(tallies))], ["word", *tallies])
+                return_memory()
 
     numbered = sample.select("text", (2 * F.col("fold") + F.col("label").cast("long")).alias("tally"))
     return numbered.mapInArrow(count, ", ".join(["word string", *(f"{name} long" for name in tallies)]))

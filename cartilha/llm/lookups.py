@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartilha.llm.arrays import Keyed, offsets_from, raw_bytes, run_offsets
+from cartilha.llm.arrays import Keyed, offsets_from, raw_bytes, return_memory, run_offsets
 from cartilha.llm.frames import text_spans, whole_text
 from cartilha.runtime import tasks_for, written
 
@@ -109,14 +109,14 @@ def look_up(docs: DataFrame, lookups: Sequence[Lookup], block_bytes: int = BLOCK
         for (keys, route, combine), given in zip(steps, answers, strict=True):
             found = keys(block["text"])
             order, _ = _by_shard(found.distinct, route, tasks)
-            _return_memory()
+            return_memory()
             columns += combine(found, given["answer"].take(np.argsort(order)))
         return pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, letters in groupby(_rows(batches), itemgetter("block")):
             rows = join_answers(letters)
-            _return_memory()
+            return_memory()
             yield from (rows.slice(start, _ROWS_AT_ONCE) for start in range(0, len(rows), _ROWS_AT_ONCE))
 
     parcels = texts.mapInArrow(wrap, _LETTER).withColumn("lookup", F.lit(None).cast("int"))
@@ -162,7 +162,7 @@ def _answers(texts: DataFrame, lookup: Lookup, shards: int, block_bytes: int) ->
                     (block_id, shard, given.take(asked.indices[start:end]))
                     for (block_id, shard, _), (start, end) in zip(several, parts, strict=True)
                 )
-        _return_memory()
+        return_memory()
 
     letters = texts.mapInArrow(ask, _LETTER)
     if lookup.table is not None:
@@ -180,12 +180,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tup
         for start, end in text_spans(batch["text"], block_bytes):
             block, place = batch[start:end], place + 1
             yield xxhash.xxh3_64_intdigest(raw_bytes(block["text"])[0], place) >> 1, block
-            _return_memory()
-
-
-def _return_memory() -> None:
-    """Arrow keeps what a block needed for later, which adds up over the workers of an executor."""
-    pa.default_memory_pool().release_unused()
+            return_memory()
 
 
 def _by_shard(keys: pa.Array, route: Callable, shards: int) -> tuple[np.ndarray, np.ndarray]:

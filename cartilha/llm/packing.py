@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.llm.arrays import return_memory
 from cartilha.llm.frames import SLICE_BYTES, text_spans, whole_text
 from cartilha.llm.vocabulary import Vocabulary
 from cartilha.runtime import written
@@ -136,6 +137,7 @@ def pack_documents(
                 for doc_id, own in zip(batch["doc_id"][start:end].to_pylist(), texts, strict=True):
                     packer.add(Piece(doc_id, 0, len(own), own.tobytes()))
                 yield _rows(packer.take_closed(), sequence_ids, leftover=False)
+                return_memory()
         yield _rows(packer.open, sequence_ids, leftover=True)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
