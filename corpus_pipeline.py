@@ -3,6 +3,9 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables. Models learn
 from that folder's labelled documents; decisions are made on `docs`. Every stage's result is stored
 in the shared folder before the next reads it, so a lost executor repeats only part of one stage.
+
+Unless the session sets `spark.sql.execution.arrow.maxBytesPerBatch`, the stages lower it. `run`
+puts it back; a stage that is called by itself cannot, since its result is computed later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +18,14 @@ from cartilha.llm.quality import fit_quality_model, judge_quality
 from cartilha.llm.queries import multilingual_vocabulary, packing_vocabulary
 from cartilha.llm.secret_scan import mask_secrets, starter_model
 from cartilha.llm.toxicity import fit_toxicity_model, score_toxicity
-from cartilha.runtime import written
+from cartilha.runtime import overridden, written
 from cartilha.sources.tables import read_table
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A batch on its way to Python is held several times over, all outside the executor's heap.
+_ARROW_BATCH_BYTES = 6 << 20
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or mostly boilerplate, and those without text."""
@@ -33,7 +41,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies. Texts without a word all stay."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_in_small_batches(docs))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +53,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens: one row for each piece, with its ids."""
-    return pack_documents(spread(docs), packing_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(_in_small_batches(docs), packing_vocabulary())
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -60,11 +69,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the documents in `sf_dir` that pass every stage; none if none passes."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    with overridden(spark, {ARROW_BATCH_SETTING: _batch_bytes(spark)}):
+        for _, stage in STAGES:
+            docs = written(stage(spark, docs, sf_dir))
     return docs
 
 
+def _batch_bytes(spark: SparkSession) -> str:
+    return spark.conf.get(ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """The documents spread over all cores, in a session that sends Python a few megabytes at a time."""
+    docs.sparkSession.conf.set(ARROW_BATCH_SETTING, _batch_bytes(docs.sparkSession))
+    return spread(docs)
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each row as one struct beside its text, so that a judgement overwrites none of its columns."""
-    return spread(docs).select(F.struct("*").alias("doc"), "text")
+    return _in_small_batches(docs).select(F.struct("*").alias("doc"), "text")
