@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from duckdb import connect
 
 import corpus_pipeline
@@ -151,3 +152,25 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_a_pipeline_with_nothing_to_keep_packs_nothing(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, ODD_ROWS[:3], []))) == []
+
+
+@pytest.mark.parametrize(("own_limit", "most_bytes"), [(None, 7 << 20), ("1048576", 2 << 20)])
+def test_the_pipeline_sends_python_small_batches_and_leaves_the_session_as_it_was(
+    spark, tmp_path, monkeypatch, own_limit, most_bytes
+):
+    def batch_sizes(docs):
+        def measure(batches):
+            return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+        return docs.coalesce(1).mapInArrow(measure, "bytes long")
+
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(corpus_pipeline.ARROW_BATCH_SETTING, own_limit)
+    monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates", batch_sizes)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", corpus_pipeline.deduplicate)])
+    data_dir = write_tables(tmp_path, [(n, "word " * 20_000) for n in range(100)], [])
+
+    sizes = [size for (size,) in rows_of(corpus_pipeline.run(session, data_dir))]
+    assert max(sizes) <= most_bytes < sum(sizes)
+    assert session.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) == own_limit
