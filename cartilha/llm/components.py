@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.skew import join_lookup
+from cartilha.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from cartilha.runtime import written
 
 
@@ -19,7 +19,7 @@ def local_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every `node` but the smallest of its component, with that smallest one as its `root`.
 
     `edges` has the same two columns, in either order. Large-star and small-star steps alternate
@@ -28,7 +28,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     larger, smaller = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     edges = written(edges.where(F.col("node") != F.col("root")).select(larger, smaller).distinct())
     while not _is_forest_of_stars(edges):
-        edges = written(_small_star(written(_large_star(edges))))
+        edges = written(_large_star(edges, max_broadcast_rows))
+        edges = written(_small_star(edges, max_broadcast_rows))
     return edges
 
 
@@ -36,16 +37,17 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, max_broadcast_rows: int) -> DataFrame:
     """Pass each node's larger neighbours on to its smallest."""
-    passed = join_lookup(edges, _lowest_roots(edges).withColumnRenamed("node", "root"), ["root"])
+    lowest = _lowest_roots(edges).withColumnRenamed("node", "root")
+    passed = join_lookup(edges, lowest, ["root"], max_broadcast_rows)
     return passed.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, max_broadcast_rows: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     tied = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = join_lookup(edges, _lowest_roots(edges), ["node"])
+    joined = join_lookup(edges, _lowest_roots(edges), ["node"], max_broadcast_rows)
     return joined.select(tied.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

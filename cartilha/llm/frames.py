@@ -69,9 +69,9 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spread(read_table(spark, data_dir, table))
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
+def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow, stored table for broadcast if its count allows that; else a join shuffles."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int, by: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from cartilha.llm.frames import broadcast_if_few, with_text_columns
 from cartilha.llm.shingles import SHINGLE_WORDS, minhashes, shingle_sets
 from cartilha.llm.tiles import BOTH, LEFT, RIGHT, Overlaps, Pruning
 from cartilha.operators.joins import join_null_safe
-from cartilha.operators.skew import join_lookup
+from cartilha.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from cartilha.runtime import tasks_for, written
 
 
@@ -38,6 +38,7 @@ class JaccardJoin:
     With the defaults, a pair exactly at the threshold shares no band 3 times in a million and is
     pruned about as rarely; both risks vanish quickly above it. No link below it is ever reported.
     A part or block holds about `part_nodes` nodes, and a block about `block_shingles` shingles.
+    Narrow tables are counted, and joined by a shuffle if they have over `max_broadcast_rows` rows.
     """
 
     threshold: float = 0.8
@@ -47,6 +48,7 @@ class JaccardJoin:
     tolerance: float = 1e-6
     part_nodes: int = 1024
     block_shingles: int = 500_000
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     @property
     def pruning(self) -> Pruning:
@@ -95,7 +97,8 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     linked to nothing.
     """
     members, grouped = _classes(docs, join)
-    return join_lookup(members.select("doc_id", "fingerprint"), grouped, ["fingerprint"]).select(
+    members = members.select("doc_id", "fingerprint")
+    return join_lookup(members, grouped, ["fingerprint"], join.max_broadcast_rows).select(
         "doc_id",
         F.coalesce("keeper.doc_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -106,14 +109,15 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep, with all its columns, one row of each of the `similarity_classes`: that of the smallest id."""
     members, grouped = _classes(docs, join)
-    classed = join_lookup(members.select("fingerprint", "row"), grouped, ["fingerprint"])
+    members = members.select("fingerprint", "row")
+    classed = join_lookup(members, grouped, ["fingerprint"], join.max_broadcast_rows)
     verdicts = (
         classed.where(F.col("keeper").isNotNull())
         .groupBy(F.col("row.digest").alias("digest"))
         .agg(F.bool_or(F.col("row.digest") == F.col("keeper.digest")).alias("stays"))
     )
     rows = docs.select(F.struct("*").alias("doc"), _digest().alias("digest"))
-    judged = join_lookup(rows, verdicts, ["digest"])
+    judged = join_lookup(rows, verdicts, ["digest"], join.max_broadcast_rows)
     keepers = judged.where("stays").groupBy("digest").agg(F.any_value("doc").alias("doc"))
     return judged.where(F.col("stays").isNull()).select("doc.*").unionByName(keepers.select("doc.*"))
 
@@ -146,11 +150,11 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
         .join(links, "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         .where(F.col("n_links") > 0)
-        .join(component_roots(linked.select("node", "root")), "node", "left")
+        .join(component_roots(linked.select("node", "root"), join.max_broadcast_rows), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     classes = grouped.groupBy("root").agg(F.min("row").alias("keeper"), F.sum("copies").alias("class_size"))
-    return members, join_lookup(grouped, classes, ["root"]).select(
+    return members, join_lookup(grouped, classes, ["root"], join.max_broadcast_rows).select(
         "fingerprint", "n_links", "keeper", "class_size"
     )
 
@@ -163,8 +167,9 @@ def _candidates(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     ]
     entries = nodes.select("node", "size", F.explode(F.array(*bands)).alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
+    shared = shared.where(F.col("nodes") > 1)
     buckets = (
-        join_lookup(entries.drop("size"), shared.where(F.col("nodes") > 1), ["bucket"])
+        join_lookup(entries.drop("size"), shared, ["bucket"], join.max_broadcast_rows)
         .where(F.col("nodes").isNotNull())
         .groupBy("node")
         .agg(F.collect_list(F.struct("nodes", "bucket", "shingles")).alias("buckets"))
@@ -189,7 +194,7 @@ def _survivors(candidates: DataFrame, join: JaccardJoin, tasks: int) -> DataFram
 
 def _verified(texts: DataFrame, survivors: DataFrame, join: JaccardJoin, tasks: int) -> DataFrame:
     """Shingle one text of each surviving node again, which is cheaper than storing all shingles."""
-    needed = broadcast_if_few(survivors.select(F.col("row.digest").alias("digest")))
+    needed = broadcast_if_few(survivors.select(F.col("row.digest").alias("digest")), join.max_broadcast_rows)
     chosen = texts.select("text", F.col("row.digest").alias("digest")).join(needed, "digest", "semi")
     schema = "fingerprint binary, size long, signature binary, shingles binary"
     sets = with_text_columns(chosen.distinct(), join.sketch, schema)

@@ -12,7 +12,7 @@ from cartilha.llm.components import component_roots
 from cartilha.llm.near_duplicates import JaccardJoin, drop_near_duplicates, similarity_classes
 from cartilha.llm.shingles import minhashes, shingle_sets
 from cartilha.llm.tiles import Pruning
-from cartilha.runtime import small_frame
+from cartilha.runtime import overridden, small_frame
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -62,6 +62,15 @@ def test_classes_and_links_equal_a_comparison_of_all_pairs(spark, join):
     assert_same_rows(rows_of(similarity_classes(documents(spark, rows), join)), brute_force_classes(rows))
 
 
+def test_the_same_rows_stay_when_every_table_is_too_large_to_broadcast(spark):
+    rows = [row for row in corpus() if row not in ODD_ROWS]
+    expected = {(class_id,) for _, class_id, _, _ in brute_force_classes(rows)}
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, rows), JaccardJoin(max_broadcast_rows=0))
+        assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(rows_of(kept, "doc_id"), list(expected))
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     long = prose(5, 100_000)
     rows = [
