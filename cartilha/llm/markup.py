@@ -48,6 +48,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Python refuses numbers of thousands of digits. Eight digits already lie beyond Unicode, and decode alike.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -101,7 +104,7 @@ class _Reader:
 
     def read_text(self, text: str) -> None:
         if not self.muted_depth:
-            self.pieces.append(unescape(text))
+            self.pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self.link_chars += self.in_link * len(self.pieces[-1])
 
     def end_block(self) -> None:

@@ -72,6 +72,11 @@ def test_a_lone_page_is_judged_by_its_markup(html, text):
     assert main_texts(html) == [text]
 
 
+def test_character_references_of_any_length_are_decoded():
+    page = f"<p>&#{'9' * 5000}; &#{'0' * 5000}233; &#{'0' * 5000}; &#000128512;"
+    assert main_texts(page) == ["\ufffd é \ufffd 😀"]
+
+
 @settings(deadline=None)
 @given(
     st.lists(
