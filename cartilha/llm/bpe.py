@@ -24,7 +24,7 @@ from cartilha.llm.arrays import (
     spans,
 )
 from cartilha.llm.lookups import BLOCK_BYTES, Lookup, look_up
-from cartilha.llm.vocabulary import Vocabulary, pre_tokens
+from cartilha.llm.vocabulary import UNSPLIT_PATTERN, Vocabulary, pre_tokens
 
 _IDS_AT_ONCE = 1 << 20
 
@@ -38,7 +38,7 @@ def encode_documents(
     """
 
     def open_shard(_: None) -> Callable[[pa.Array], pa.Array]:
-        encode = vocabulary.merger(r"[\s\S]+").encode_ordinary
+        encode = vocabulary.merger(UNSPLIT_PATTERN).encode_ordinary
         known, encodings = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
         def answer(words: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,9 @@ from cartilha.llm.arrays import (
 # How byte-level BPE cuts a text into pre-tokens, which no token crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern for a text that is one pre-token already.
+UNSPLIT_PATTERN = r"[\s\S]+"
+
 # The bytes that a tokenizer file writes as themselves. The others follow in order from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -86,14 +90,22 @@ class Vocabulary:
         merger = self.merger(SPLIT_PATTERN)
         token_lengths = np.diff(raw_bytes(self.token_bytes().fill_null(b""))[1])
 
+        def encode_run(run: str) -> np.ndarray:
+            try:
+                return merger.encode_to_numpy(run, disallowed_special=())
+            except ValueError:
+                # The library's matcher runs out of stack on about a million spaces in a row.
+                encode_word = self.merger(UNSPLIT_PATTERN).encode_ordinary
+                words = regex.findall(SPLIT_PATTERN, run)
+                return np.fromiter(chain.from_iterable(map(encode_word, words)), np.uint32)
+
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             phrases = _phrases(texts)
             data, offsets = raw_bytes(phrases.distinct)
             # Phrases that meet at a safe cut are encoded in one call, then told apart by their bytes.
             runs = offsets[np.append(~_safe_cuts(data)[offsets[:-1]], True)]
             joined = as_numpy(as_binaries(data, runs).cast(pa.large_string()))
-            encoded = (merger.encode_to_numpy(run, disallowed_special=()) for run in joined)
-            ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
+            ids = np.concatenate([np.zeros(0, np.uint32), *map(encode_run, joined)])
             return _in_text_order(phrases, ids, offsets_from(token_lengths[ids]).searchsorted(offsets))
 
         return encode

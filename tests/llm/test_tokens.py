@@ -59,6 +59,12 @@ def test_cutting_into_phrases_changes_no_token(encode, library, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(library, texts))
 
 
+def test_a_million_spaces_in_a_row_are_encoded_like_any_text(encode, library):
+    texts = ["before it", "a" + " " * 1_100_000 + "b's end", "after it"]
+    ids, offsets = encode(pa.array(texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(library, texts))
+
+
 def test_the_dictionary_starts_with_the_commonest_words(english):
     assert english.common_words(3) == ["the", "and", "that"]
 
