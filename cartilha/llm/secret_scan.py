@@ -19,9 +19,16 @@ MASK = "[SECRET]"
 
 _CREDENTIAL = "pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?"
 _ASSIGNED = r"""[:=][ \t]{0,3}["']?"""
+
+# A private key may have headers, lie in a string literal with escaped line ends, or be cut off.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BREAK = r"(?:\s|\\[rn])++"
+_KEY_HEADER = rf"{_KEY_BREAK}(?:Proc-Type|DEK-Info|Version|Comment): (?:[^\r\n\\-]++|-(?!-))*+"
+_KEY_BODY = rf"""[A-Za-z0-9+/=\s\\"']++-----END {_KEY_LABEL}|(?:{_KEY_BREAK}[A-Za-z0-9+/=]{{20,}}+)++"""
+
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        f"-----BEGIN {_KEY_LABEL}(?:{_KEY_HEADER})*+(?:{_KEY_BODY})",
         r"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|AKIA[A-Z0-9]{16}\b"
         # The password in a URL; a value given to a credential's name; a long run of letters and digits.
         r"|(?<=:)(?<=://[\w.-]{1,40}:)[^\s@/:]{4,}+(?=@)"

@@ -71,6 +71,25 @@ def test_offsets_point_at_the_values_and_masking_touches_nothing_else(spark, mod
     assert_same_rows(rows_of(hidden, "doc_id", "text"), [*ODD_ROWS, (1, masked), (1, masked)])
 
 
+def test_a_private_key_is_masked_whole_however_it_is_written(spark, model):
+    def key(label, line_end="\n", headers=(), ended=True):
+        lines = [f"-----BEGIN {label}-----", *headers, *(noise(seed, 64) for seed in range(25))]
+        return line_end.join([*lines, "AbC1==", f"-----END {label}-----"] if ended else lines)
+
+    cases = [
+        ('{"private_key": "%s\\n", "client": "kalo"}', key("PRIVATE KEY", "\\n")),
+        ('pem = "%s";', key("EC PRIVATE KEY", '\\n" +\n    "')),
+        ("%s", key("RSA PRIVATE KEY", headers=["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""])),
+        ("Mine: %s", key("PGP PRIVATE KEY BLOCK", "\r\n", ["Version: Kalo v2.0 (test)", ""])),
+        ("%s\nand here the page was cut off", key("OPENSSH PRIVATE KEY", ended=False)),
+        ("%s", key("PRIVATE KEY", ended=False) + f"\n{noise(0, 64)}" * 20_000),
+    ]
+    mention = "It opens with -----BEGIN PRIVATE KEY-----, and closes with -----END PRIVATE KEY-----."
+    docs = documents(spark, enumerate([*(around % secret for around, secret in cases), mention]))
+    expected = [*(around % MASK for around, _ in cases), mention]
+    assert [text[:200] for _, text in sorted(rows_of(mask_secrets(docs, model)))] == expected
+
+
 def test_a_text_may_be_nothing_but_candidates(spark, model):
     found = find_secrets(documents(spark, [(1, "\n".join(map(digest, range(20_000))))]), model)
     assert rows_of(found.agg(F.count("*"), F.max("start"), F.max("is_secret"))) == [
