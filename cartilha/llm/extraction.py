@@ -5,9 +5,10 @@ page, and each cohort finds the template for itself, so no task depends on the s
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -17,28 +18,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cartilha.llm.arrays import as_numpy
 from cartilha.llm.frames import text_spans, whole_text
 from cartilha.llm.markup import parse_page
-from cartilha.llm.templates import Template
+from cartilha.llm.templates import MIN_PAGES, Template
 from cartilha.operators.skew import join_lookup
 from cartilha.runtime import tasks_for
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
-# A cohort of unusually large pages is cut further, after this many characters.
-_MAX_COHORT_CHARS = 16 << 20
+# Where a cohort is cut, this many pages count on both sides, so that neither has too few for a template.
+_SHARED_PAGES = 2 * MIN_PAGES
 
+_ROWS_AT_ONCE = 32
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, cohort_pages: int = 128, cohort_chars: int = 16 << 20) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: its id and URL, its `text` and that text's `n_chars`.
 
     The text is the article's blocks, one to a line, with character references decoded and white
     space collapsed. It is empty if the html is null or holds no article. A page without a host, or
     with too few others on it, has no template and is judged by its own markup. Repeated rows are
-    all returned, but equal pages count once in a deduction.
+    all returned, with the same text, but equal pages count once in a deduction. A cohort of
+    unusually large pages is worked through in parts of about `cohort_chars` characters.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
-    hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     draw = F.xxhash64("page_id", "url", "html")
+    hosts = hosted.groupBy("host").agg(F.ceil(F.count_distinct(draw) / cohort_pages).alias("cohorts"))
     cohort = F.pmod(draw, F.coalesce("cohorts", F.lit(1)))
     dealt = join_lookup(hosted, hosts.where("cohorts > 1"), ["host"]).select(
         "page_id", "url", "host", cohort.alias("cohort"), draw.alias("draw"), F.col("html").cast("binary")
@@ -47,14 +51,15 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _cohorts(batches, 2 * cohort_pages):
+        for rows in _cohorts(batches, 2 * cohort_pages, cohort_chars):
             distinct = list(dict.fromkeys(row["html"] for row in rows))
             texts = dict(zip(distinct, Template(list(map(parse_page, distinct))).main_texts(), strict=True))
-            extracted = [row | {"text": texts[row["html"]]} for row in rows]
-            yield pa.RecordBatch.from_pylist(extracted, arrow_schema)
+            extracted = (row | {"text": texts[row["html"]]} for row in rows for _ in range(row["copies"]))
+            for some in batched(extracted, _ROWS_AT_ONCE):
+                yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     return (
-        dealt.mapInArrow(_compress, dealt.schema.toNullable())
+        dealt.mapInArrow(_compress, dealt.schema.toNullable().add("copies", "long"))
         .repartition(tasks_for(pages), "host", "cohort")
         .sortWithinPartitions("host", "cohort", "draw")
         .mapInArrow(extract, schema)
@@ -63,24 +68,38 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages cross the shuffle in Zstandard, which packs text tighter than its own codec does."""
+    """Each row of a slice once, with its `copies`, in Zstandard, which beats the shuffle's own codec."""
     compress = zstandard.ZstdCompressor().compress
-    for batch in batches:
-        for part in (batch[start:end] for start, end in text_spans(batch["html"])):
-            packed = pa.array(map(compress, as_numpy(part["html"])), part["html"].type)
-            yield part.set_column(part.schema.get_field_index("html"), "html", packed)
+    for part in _slices(batches):
+        _, firsts, copies = np.unique(as_numpy(part["draw"]), return_index=True, return_counts=True)
+        rows = part.take(firsts).append_column("copies", pa.array(copies))
+        packed = pa.array(map(compress, as_numpy(rows["html"])), rows["html"].type)
+        yield rows.set_column(rows.schema.get_field_index("html"), "html", packed)
 
 
-def _cohorts(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[list[dict]]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts = (batch[start:end] for batch in batches for start, end in text_spans(batch["html"]))
-    arriving = (row for part in parts for row in part.to_pylist())
-    for (host, _), rows in groupby(arriving, itemgetter("host", "cohort")):
-        cohort, chars = [], 0
+def _cohorts(batches: Iterable[pa.RecordBatch], max_pages: int, max_chars: int) -> Iterator[list[dict]]:
+    """The rows of one deduction at a time. Those shared with the deduction before have no `copies` left."""
+    for (host, _), rows in groupby(_distinct_rows(batches), itemgetter("host", "cohort")):
+        shared, own, chars = [], [], 0
         for row in rows:
-            if cohort and (not host or len(cohort) >= max_pages or chars >= _MAX_COHORT_CHARS):
-                yield cohort
-                cohort, chars = [], 0
-            cohort.append(row | {"html": decompress(row["html"]).decode()})
-            chars += len(cohort[-1]["html"])
-        yield cohort
+            is_full = len(own) >= _SHARED_PAGES and (len(own) >= max_pages or chars >= max_chars)
+            if is_full or (own and not host):
+                yield shared + own
+                shared, own, chars = [page | {"copies": 0} for page in own[-_SHARED_PAGES:] if host], [], 0
+            own.append(row)
+            chars += len(row["html"])
+        yield shared + own
+
+
+def _distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each sorted row once, with its plain `html` and all its `copies`."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    arriving = (row for part in _slices(batches) for row in part.to_pylist())
+    for _, repeats in groupby(arriving, itemgetter("draw", "page_id", "url")):
+        row = next(repeats)
+        copies = row["copies"] + sum(repeat["copies"] for repeat in repeats)
+        yield row | {"html": decompress(row["html"]).decode(), "copies": copies}
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[start:end] for batch in batches for start, end in text_spans(batch["html"]))

@@ -129,3 +129,16 @@ def test_every_row_comes_back_from_a_hot_host_and_from_none(spark):
     extracted = extract_main_text(pages.withColumn("host", F.lit("x")), cohort_pages=50)
     assert_same_rows(rows_of(extracted), [(page_id, url, text, len(text)) for page_id, url, _, text in rows])
     assert rows_of(extract_main_text(pages.limit(0))) == []
+
+
+def test_a_row_repeated_beyond_the_size_of_a_cohort_keeps_its_template(spark):
+    rows = [(n, f"kalo.example/{n}", unnamed_layout(n)) for n in [*range(1, 13), *[4] * 600]]
+    extracted = extract_main_text(small_frame(spark, rows, "page_id long, url string, html string"))
+    assert_same_rows(rows_of(extracted, "page_id", "text"), [(n, article(n)) for n, _, _ in rows])
+
+
+def test_pages_too_large_to_be_held_together_keep_their_template(spark):
+    rows = [(n, f"kalo.example/{n}", unnamed_layout(n)) for n in range(4, 104, 4)]
+    pages = small_frame(spark, rows, "page_id long, url string, html string")
+    extracted = extract_main_text(pages, cohort_chars=100)
+    assert_same_rows(rows_of(extracted, "page_id", "text"), [(n, article(n)) for n, _, _ in rows])
