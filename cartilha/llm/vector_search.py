@@ -10,7 +10,7 @@ vector is null, zero, holds a null or non-finite component, or has another lengt
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice, pairwise
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cartilha.llm.arrays import as_lists, as_numpy, list_offsets, offsets_from, owners, run_offsets
 from cartilha.llm.frames import bounded_sample
 from cartilha.llm.kmeans_tree import KMeansTree, grow_tree
+from cartilha.operators.skew import join_lookup
 from cartilha.runtime import small_frame, tasks_for, written
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
@@ -32,7 +33,7 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored `rows` with the `leaf` of each, and their `sizes` by leaf. Without rows there is no tree."""
+    """Stored `rows` with a `leaf` and a random `draw`, and their `sizes` by leaf. No rows give no tree."""
 
     rows: DataFrame
     dimension: int
@@ -103,9 +104,27 @@ def build_index(
             yield batch.append_column("leaf", pa.array(tree.leaf_of(Vectors(batch).units)))
 
     filed = written(rows.mapInArrow(file, rows.withColumn("leaf", F.lit(0)).schema.toNullable()))
-    leaves, counts = map(as_numpy, filed.groupBy("leaf").count().toArrow().columns)
-    sizes = np.bincount(leaves, counts, tree.leaves).astype(np.int64)
-    return VectorIndex(filed, commonest.dimension, tree, sizes)
+    # Their places in the files deal even identical rows evenly.
+    drawn = filed.withColumn("draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return VectorIndex(drawn, commonest.dimension, tree, _leaf_sizes(filed, tree))
+
+
+def contenders(index: VectorIndex, k: int) -> VectorIndex:
+    """The part of an index that can be among any query's `k` nearest. It gives the same neighbours.
+
+    Equal vectors tie for every query, and ties go to the smaller id. So only the `k` + 1 smallest
+    ids of a vector can be returned, one of which may be the query's own. Without this step, a vector
+    that many rows and queries share would cost a comparison for each pair of them.
+    """
+    digest = {"digest": F.xxhash64("embedding"), "checksum": F.hash("embedding")}
+    rows, vector = index.rows.withColumns(digest), ["leaf", *digest]
+    place = F.row_number().over(Window.partitionBy(*vector).orderBy("last_id"))
+    ids = rows.select(*vector, F.col("vec_id").alias("last_id")).distinct()
+    last_ids = written(ids.withColumn("place", place).where(F.col("place") == k + 1).drop("place"))
+    if last_ids.isEmpty():
+        return index
+    kept = join_lookup(rows, last_ids, vector).where(F.col("vec_id") <= F.coalesce("last_id", "vec_id"))
+    return replace(index, rows=kept.select(index.rows.columns), sizes=_leaf_sizes(kept, index.tree))
 
 
 def exact_neighbours(index: VectorIndex, queries: Vectors, k: int) -> DataFrame:
@@ -155,21 +174,25 @@ def search(
     probes = _collect_sample(asked, max_probes)
     if probes is None:
         return _ranked(small_frame(queries.sparkSession, [], _FOUND), k).drop("leaf")
-    visits = calibrate_visits(index, Vectors(probes), k, recall)
-    tasks, layout = tasks_for(index.rows), _cells(index.sizes, cell_rows)
+    tasks, index = tasks_for(index.rows), contenders(index, k)
+    visits, layout = calibrate_visits(index, Vectors(probes), k, recall), _cells(index.sizes, cell_rows)
     routed = _routed(_one_per_id(asked).repartition(tasks, "vec_id"), index, *layout, visits, k + 1)
     met = _placed(index, *layout).unionByName(routed, allowMissingColumns=True).repartition(tasks, "cell")
     in_order = met.sortWithinPartitions("cell", F.col("leaves").isNotNull())
     return _ranked(in_order.mapInArrow(lambda batches: _search_cells(batches, k), _FOUND), k).drop("leaf")
 
 
+def _leaf_sizes(rows: DataFrame, tree: KMeansTree) -> np.ndarray:
+    leaves, counts = map(as_numpy, rows.groupBy("leaf").count().toArrow().columns)
+    return np.bincount(leaves, counts, tree.leaves).astype(np.int64)
+
+
 def _placed(index: VectorIndex, first_cell: np.ndarray, cells: np.ndarray) -> DataFrame:
-    """The indexed rows with their `cell`. Their places in the files deal even identical rows evenly."""
+    """The indexed rows with their `cell`."""
     entries = zip(range(len(cells)), first_cell.tolist(), cells.tolist(), strict=True)
     layout = small_frame(index.rows.sparkSession, entries, "leaf int, first_cell long, cells long")
-    drawn = index.rows.withColumn("draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     cell = (F.col("first_cell") + F.pmod("draw", "cells")).alias("cell")
-    return drawn.join(F.broadcast(layout), "leaf").select("vec_id", "embedding", "leaf", cell)
+    return index.rows.join(F.broadcast(layout), "leaf").select("vec_id", "embedding", "leaf", cell)
 
 
 def _routed(

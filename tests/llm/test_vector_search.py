@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha.llm.kmeans_tree import grow_tree
-from cartilha.llm.vector_search import build_index, search
+from cartilha.llm.vector_search import build_index, contenders, search
 from cartilha.runtime import small_frame
 from tests.support import assert_same_rows, rows_of
 
@@ -45,6 +45,16 @@ def test_recall_is_reached_with_a_sampled_tree_and_a_hot_vector(spark):
     assert sorted(row[1:3] for row in found if row[0] == 10) == list(enumerate([1, 4, 7, 13, 16], start=1))
 
 
+def test_a_much_copied_vector_is_compared_only_under_the_ids_that_can_win(spark):
+    copies = [(vec_id, [1.0, 2.0]) for vec_id in [0, 0, 0, *range(2000)]]
+    rows = embeddings(spark, [*copies, (5000, [2.0, 1.0])])
+    index = build_index(rows)
+    assert (index.sizes.sum(), contenders(index, 2).sizes.sum()) == (2004, 7)
+    found = search(index, rows.where("vec_id IN (0, 1, 1999, 5000)"), k=2)
+    expected = [(0, 1, 1), (0, 2, 2), *((query, rank, 0) for query in (1, 1999, 5000) for rank in (1, 2))]
+    assert sorted(rows_of(found, "query_id", "rank", "vec_id")) == expected
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (2, [3e200, 3e200]), (1, [3e200, 3e200]), (3, [-1e-200, 0])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]
