@@ -161,6 +161,27 @@ def pack_documents(
     return pieces.where(F.col("leftover") == 0).unionByName(written(merged)).drop("leftover")
 
 
+def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """Put the pieces of `pack_documents` together: one row for each sequence, as a trainer reads it.
+
+    The columns are `sequence_id`, `ids`, `n_tokens` (without padding), and the `doc_ids` and
+    `offsets` of its pieces, from which attention masks follow. `ids` is padded to `capacity` unless
+    its length is a power of two already. No pieces give no rows.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, own: F.concat(before, own))
+    places = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
+    width = (F.greatest(places, "n_tokens") * ID_BYTES).cast("int")
+    return sequences.select(
+        "sequence_id",
+        F.rpad(ids, width, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def _sequence_ids(merged: bool) -> Iterator[int]:
     task = TaskContext.get().partitionId()
     return iter(range((task << _TASK_SHIFT) + merged, (task + 1) << _TASK_SHIFT, 2))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartilha.llm.bpe import decode_documents, encode_documents
-from cartilha.llm.packing import ID_BYTES, Packer, Piece, pack_documents
+from cartilha.llm.packing import ID_BYTES, Packer, Piece, assemble_sequences, pack_documents
 from cartilha.llm.queries import MULTILINGUAL_RANKS, PACKING_TOKENIZER
 from cartilha.llm.vocabulary import SPLIT_PATTERN, Vocabulary, pre_tokens, tokenizer_file
 from cartilha.runtime import small_frame
@@ -150,3 +150,16 @@ def test_every_id_is_packed_once_without_gaps(spark, english, library):
         sorted(places) == list(range(len(places))) and len(places) <= 64 for places in sequences.values()
     )
     assert sum(len(places) < 62 for places in sequences.values()) <= 1
+
+
+def test_sequences_are_assembled_in_order_and_padded_except_at_a_power_of_two(spark):
+    def packed(*ids):
+        return np.array(ids, "<u4").tobytes()
+
+    rows = [(1, 2, 1, 7, packed(3)), (1, 0, 2, None, packed(1, 2)), (2, 0, 4, 8, packed(4, 5, 6, 7))]
+    pieces = small_frame(spark, rows, "sequence_id long, offset long, length long, doc_id long, ids binary")
+    assert sorted(rows_of(assemble_sequences(pieces, capacity=6, pad_id=300))) == [
+        (1, packed(1, 2, 3, 300, 300, 300), 3, [None, 7], [0, 2]),
+        (2, packed(4, 5, 6, 7), 4, [8], [0]),
+    ]
+    assert rows_of(assemble_sequences(pieces.limit(0))) == []
