@@ -6,19 +6,26 @@ in the shared folder before the next reads it, so a lost executor repeats only p
 
 Unless the session sets `spark.sql.execution.arrow.maxBytesPerBatch`, the stages lower it. `run`
 puts it back; a stage that is called by itself cannot, since its result is computed later.
+
+As a script, it stores whole training sequences: `corpus_pipeline.py --data FOLDER --output FOLDER`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.llm.frames import spread
 from cartilha.llm.near_duplicates import drop_near_duplicates
-from cartilha.llm.packing import pack_documents
+from cartilha.llm.packing import assemble_sequences, pack_documents
 from cartilha.llm.quality import fit_quality_model, judge_quality
 from cartilha.llm.queries import multilingual_vocabulary, packing_vocabulary
 from cartilha.llm.secret_scan import mask_secrets, starter_model
 from cartilha.llm.toxicity import fit_toxicity_model, score_toxicity
 from cartilha.runtime import overridden, written
+from cartilha.session import cluster_session, local_session
+from cartilha.sources.files import Location
 from cartilha.sources.tables import read_table
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -75,6 +82,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run all stages and store the padded sequences, in `spark` or else in a session of its own."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(arguments)
+    spark = spark or (local_session(args.local) if args.local else cluster_session())
+    if Location(spark, args.output).exists():
+        parser.error(f"{args.output} exists already")
+    assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
 def _batch_bytes(spark: SparkSession) -> str:
     return spark.conf.get(ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
 
@@ -88,3 +108,7 @@ def _in_small_batches(docs: DataFrame) -> DataFrame:
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each row as one struct beside its text, so that a judgement overwrites none of its columns."""
     return _in_small_batches(docs).select(F.struct("*").alias("doc"), "text")
+
+
+if __name__ == "__main__":
+    main()
