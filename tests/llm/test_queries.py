@@ -154,6 +154,19 @@ def test_a_pipeline_with_nothing_to_keep_packs_nothing(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, ODD_ROWS[:3], []))) == []
 
 
+def test_the_script_stores_whole_sequences_and_refuses_a_used_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    output = str(tmp_path / "sequences")
+    arguments = ["--data", write_tables(tmp_path, [(1, prose(1, 20))], []), "--output", output]
+    corpus_pipeline.main(arguments, spark)
+    ids = queries.packing_vocabulary().merger(SPLIT_PATTERN).encode_ordinary(prose(1, 20))
+    (sequence,) = spark.read.parquet(output).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [0] * (1024 - len(ids))
+    assert (sequence.n_tokens, sequence.doc_ids) == (len(ids) + 1, [1])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments, spark)
+
+
 @pytest.mark.parametrize(("own_limit", "most_bytes"), [(None, 7 << 20), ("1048576", 2 << 20)])
 def test_the_pipeline_sends_python_small_batches_and_leaves_the_session_as_it_was(
     spark, tmp_path, monkeypatch, own_limit, most_bytes
