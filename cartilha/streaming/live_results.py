@@ -31,7 +31,7 @@ class HourlyRates(Consumer):
     Each micro-batch adds its events to running totals and takes back the deliveries they replace,
     which may lie in another hour. Spark's state store keeps each event's first and current delivery,
     so no event is too late and no history is read. Only corrections are logged as well, for when
-    they are corrected in turn.
+    they are corrected in turn, and a batch reads that log only back to the oldest event it corrects.
     """
 
     settings = STATE_ON_DISK
@@ -80,11 +80,16 @@ class HourlyRates(Consumer):
             self._corrections.add(_version(corrected, "current", "seq"), batch_id)
 
     def _replaced(self, corrected: DataFrame) -> DataFrame:
-        """What counted for these events until now: their last correction, or else their first delivery."""
+        """What counted for these events until now: their last correction, or else their first delivery.
+
+        A correction has a higher `seq` than the first delivery, so Parquet skips the log before that.
+        """
+        events, first_seq = corrected.agg(F.count("*"), F.min(F.bitwise_not("first.age"))).first()
         keys = corrected.select(*EVENT_KEY)
-        if keys.count() <= MAX_BROADCAST_ROWS:
+        if events <= MAX_BROADCAST_ROWS:
             keys = F.broadcast(keys)
-        logged = self._corrections.read_unmerged().join(keys, list(EVENT_KEY), "left_semi")
+        recent = self._corrections.read_unmerged().where(F.col("seq") >= first_seq)
+        logged = recent.join(keys, list(EVENT_KEY), "left_semi")
         firsts = _version(corrected, "first").withColumn("was_logged", F.lit(False))
         versions = union_all([firsts, logged.withColumn("was_logged", F.lit(True))])
         return latest_per_key(versions, EVENT_KEY, ["was_logged", "seq"])

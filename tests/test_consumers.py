@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartilha.plans.metrics import CHECKS_FAILED, INGESTION_SUCCEEDED
+from cartilha.runtime import overridden
 from cartilha.sources.append_log import AppendLog
 from cartilha.sources.tables import SCHEMAS, table_path
 from cartilha.sources.versioned import MergedTable
@@ -106,6 +107,24 @@ def test_a_correction_can_be_corrected_again(spark, consume):
     assert rows_of(rates, "eventos", "alunos", "taxa_ponderada") == [(2, 200, 60)]
 
 
+def test_corrections_are_looked_up_only_back_to_the_first_delivery(spark, tmp_path, monkeypatch):
+    add, plans = MergedTable.add, []
+
+    def note_the_plan(merged, changes, label):
+        with overridden(changes.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        add(merged, changes, label)
+
+    monkeypatch.setattr(MergedTable, "add", note_the_plan)
+    queue = AppendLog(spark, str(tmp_path / "queue"), SCHEMAS["mensagens"])
+    for batch in ({1: reading("a", 10)}, {2: reading("a", 20), 70: reading("b", 30)}, {80: reading("b", 60)}):
+        queue.append(messages(spark, batch).coalesce(1))
+    rates = HourlyRates(spark, str(tmp_path / "consumer"))
+    drain([rates], queue.stream(batch_files=1))
+    assert rows_of(rates.read(), "eventos", "taxa_ponderada") == [(2, 40)]
+    assert any("GreaterThanOrEqual(seq,70)" in plan for plan in plans)
+
+
 def test_the_live_ranking_follows_corrections_and_sees_true_ties(spark, consume):
     goals = targets(
         spark, [(2024, "AA", "Total", "80"), (2024, "AA", "5", "70"), (2024, "BB", "2", "99")], STATE
