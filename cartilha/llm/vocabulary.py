@@ -96,7 +96,7 @@ class Vocabulary:
             except ValueError:
                 # The library's matcher runs out of stack on about a million spaces in a row.
                 encode_word = self.merger(UNSPLIT_PATTERN).encode_ordinary
-                words = regex.findall(SPLIT_PATTERN, run)
+                words = _splitter(run)(run)
                 return np.fromiter(chain.from_iterable(map(encode_word, words)), np.uint32)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,12 +114,30 @@ class Vocabulary:
 def pre_tokens(texts: pa.Array) -> Keyed:
     """The matches of `SPLIT_PATTERN` in each text."""
     phrases = _phrases(texts)
-    find = regex.compile(SPLIT_PATTERN).findall
+    data, _ = raw_bytes(phrases.distinct)
+    find = _splitter(data[data > 0x7F].tobytes().decode())
     matches = pa.array(map(find, as_numpy(phrases.distinct.cast(pa.large_string()))), pa.list_(pa.string()))
     words = keyed(matches.flatten(), list_offsets(matches))
     return Keyed(words.distinct, *_in_text_order(phrases, words.indices, words.offsets))
 
 
+def _splitter(characters: str) -> Callable[[str], list[str]]:
+    """What finds the pre-tokens in texts of ASCII and these characters, exactly as `tiktoken` does.
+
+    `regex` may know a later Unicode, whose new letters and digits are mere signs to `tiktoken`.
+    """
+    present, alphanumeric = "".join(set(characters)), r"[\p{L}\p{N}]"
+    single_bytes = Vocabulary({bytes([byte]): byte for byte in range(256)})
+    known = bytes(single_bytes.merger(alphanumeric).encode_ordinary(present)).decode()
+    as_signs = dict.fromkeys(map(ord, set(regex.findall(alphanumeric, present)) - set(known)), "?")
+    pattern = regex.compile(SPLIT_PATTERN)
+
+    def split(text: str) -> list[str]:
+        return [text[match.start() : match.end()] for match in pattern.finditer(text.translate(as_signs))]
+
+    return split if as_signs else pattern.findall
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Where a space follows a character that is not white space. No pre-token crosses such a place.
 

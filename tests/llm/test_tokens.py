@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from cartilha.llm.bpe import decode_documents, encode_documents
 from cartilha.llm.packing import ID_BYTES, Packer, Piece, assemble_sequences, pack_documents
 from cartilha.llm.queries import MULTILINGUAL_RANKS, PACKING_TOKENIZER
-from cartilha.llm.vocabulary import SPLIT_PATTERN, Vocabulary, pre_tokens, tokenizer_file
+from cartilha.llm.vocabulary import SPLIT_PATTERN, UNSPLIT_PATTERN, Vocabulary, pre_tokens, tokenizer_file
 from cartilha.runtime import small_frame
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import rows_of
@@ -104,6 +104,14 @@ def test_empty_tables(spark, english):
     assert rows_of(pack_documents(nothing, english)) == []
 
 
+def test_letters_of_any_unicode_version_are_split_as_the_library_splits_them(multilingual):
+    points = [*range(0x80, 0x1000), *range(0x11D00, 0x11E00), *range(0x12000, 0x40000, 61)]
+    text = "".join(f"a{chr(point)}'s 1{chr(point)}'d " for point in points)
+    found, encode = pre_tokens(pa.array([text])), multilingual.merger(UNSPLIT_PATTERN).encode_ordinary
+    ids = [token for word in found.distinct.take(found.indices).to_pylist() for token in encode(word)]
+    assert ids == multilingual.merger(SPLIT_PATTERN).encode_ordinary(text)
+
+
 def fill(packer, lengths):
     for number, length in enumerate(lengths):
         packer.add(Piece(number, 0, length, bytes(ID_BYTES * length)))
