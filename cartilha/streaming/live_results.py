@@ -138,11 +138,13 @@ class LiveRanking(HourlyRates):
     def _add(self, events: DataFrame, batch_id: int) -> None:
         super()._add(events, batch_id)
         by_rate = Window.partitionBy("ano").orderBy(F.round("taxa", _TIE_DECIMALS).desc())
+        # Left to itself, Spark would collect and broadcast the targets anew for every micro-batch.
+        targets = self._targets.hint("merge")
         ranking = (
             self._weighted_rates("ano", "uf")
             .drop("alunos")
             .withColumn("ranking", F.rank().over(by_rate).cast("long"))
-            .join(self._targets, ["ano", "uf"], "left")
+            .join(targets, ["ano", "uf"], "left")
             .withColumn("situacao", standing(F.col("meta_2030") - F.col("taxa")))
         )
         self._ranking.replace(ranking)

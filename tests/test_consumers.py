@@ -1,5 +1,6 @@
 """Consumers across batches, restarts and repeated batches. All messages are made up."""
 
+from collections import defaultdict
 from datetime import timedelta
 from itertools import count, pairwise
 
@@ -11,7 +12,7 @@ from cartilha.plans.metrics import CHECKS_FAILED, INGESTION_SUCCEEDED
 from cartilha.runtime import overridden
 from cartilha.sources.append_log import AppendLog
 from cartilha.sources.tables import SCHEMAS, table_path
-from cartilha.sources.versioned import MergedTable
+from cartilha.sources.versioned import MergedTable, VersionedTable
 from cartilha.streaming.alerts import AlarmStates, DropAlerts
 from cartilha.streaming.closing import ClosingAlarms
 from cartilha.streaming.consumers import drain, replay_messages
@@ -46,6 +47,20 @@ def consume(spark, tmp_path):
     return feed
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the rows that are stored, by the name of their table's folder."""
+    stage, plans = VersionedTable.stage, defaultdict(list)
+
+    def note_the_plan(stored, rows):
+        name = stored.location.uri.rpartition("/")[2]
+        plans[name].append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(stored, rows)
+
+    monkeypatch.setattr(VersionedTable, "stage", note_the_plan)
+    return plans
+
+
 def reading(event_id, rate, **members):
     return event(event_id, taxa_alfabetizacao=rate, **members)
 
@@ -143,6 +158,39 @@ def test_the_live_ranking_follows_corrections_and_sees_true_ties(spark, consume)
     )
 
 
+def test_refreshing_the_ranking_broadcasts_nothing(spark, consume, stored_plans):
+    goals = targets(spark, [(2024, "AA", "Total", "80")], STATE)
+    ranking = consume(lambda *place: LiveRanking(*place, goals), messages(spark, {1: reading("a", 90)}))
+    assert rows_of(ranking, "uf", "ranking", "meta_2030") == [("AA", 1, 80)]
+    (plan,) = stored_plans["ranking"]
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(("of_session", "of_consumer", "used"), [(40, None, 8), (2, None, 2), (2, 10, 10)])
+def test_a_batchs_tasks_do_not_grow_with_the_sessions_partitions(
+    spark, consume, tmp_path, of_session, of_consumer, used
+):
+    setting = "spark.sql.shuffle.partitions"
+
+    class Rates(HourlyRates):
+        settings = HourlyRates.settings | ({setting: str(of_consumer)} if of_consumer else {})
+
+    with overridden(spark, {setting: str(of_session)}):
+        rates = consume(Rates, messages(spark, {1: reading("a", 10), 2: reading("b", 30)}))
+        assert spark.conf.get(setting) == str(of_session)
+    assert rows_of(rates, "eventos", "taxa_ponderada") == [(2, 20)]
+    assert len(list(tmp_path.glob("consumer/checkpoint/state/0/[0-9]*"))) == used
+
+
+def test_a_checkpoint_with_more_partitions_than_a_batch_needs_is_resumed(spark, consume):
+    class WideRates(HourlyRates):
+        settings = HourlyRates.settings | {"spark.sql.shuffle.partitions": "10"}
+
+    consume(WideRates, messages(spark, {seq: reading(str(seq), 10) for seq in range(20)}))
+    rates = consume(HourlyRates, messages(spark, {20 + seq: reading(str(seq), 30) for seq in range(20)}))
+    assert rows_of(rates, "eventos", "taxa_ponderada") == [(20, 30)]
+
+
 def test_an_older_event_never_replaces_a_newer_result(spark, consume):
     def seeded(*place):
         consumer = StateResults(*place)
