@@ -12,8 +12,7 @@ from cartilha.functions.times import utc_hour
 from cartilha.literacy import NETWORK_LABELS, RATE, STATES
 from cartilha.operators.joins import union_all
 from cartilha.operators.ordering import latest_per_key
-from cartilha.operators.skew import MAX_BROADCAST_ROWS
-from cartilha.runtime import cached, scratch_folder, small_frame
+from cartilha.runtime import cached, materialize, scratch_folder, small_frame
 from cartilha.sources.tables import read_table
 from cartilha.sources.versioned import MergedTable, VersionedTable
 from cartilha.streaming.consumers import STATE_ON_DISK, Consumer, replay_messages
@@ -74,7 +73,8 @@ class HourlyRates(Consumer):
 
     def _add(self, events: DataFrame, batch_id: int) -> None:
         with cached(events.where(F.col("current.batch") == F.col("batch"))) as changed:
-            corrected = changed.where(F.col("first.batch") != F.col("batch"))
+            # A plan that names a micro-batch twice misses its cache, and updates the state once more.
+            corrected = materialize(changed.where(F.col("first.batch") != F.col("batch")))
             # Totals go first: until the log has the batch, a retry finds the same changes again.
             self._totals.add(self._changes(_version(changed, "current"), self._replaced(corrected)), batch_id)
             self._corrections.add(_version(corrected, "current", "seq"), batch_id)
@@ -83,16 +83,17 @@ class HourlyRates(Consumer):
         """What counted for these events until now: their last correction, or else their first delivery.
 
         A correction has a higher `seq` than the first delivery, so Parquet skips the log before that.
+        The rest meets the events in one shuffle, so no keys are collected for a broadcast.
         """
-        events, first_seq = corrected.agg(F.count("*"), F.min(F.bitwise_not("first.age"))).first()
-        keys = corrected.select(*EVENT_KEY)
-        if events <= MAX_BROADCAST_ROWS:
-            keys = F.broadcast(keys)
+        (first_seq,) = corrected.agg(F.min(F.bitwise_not("first.age"))).first()
         recent = self._corrections.read_unmerged().where(F.col("seq") >= first_seq)
-        logged = recent.join(keys, list(EVENT_KEY), "left_semi")
         firsts = _version(corrected, "first").withColumn("was_logged", F.lit(False))
-        versions = union_all([firsts, logged.withColumn("was_logged", F.lit(True))])
-        return latest_per_key(versions, EVENT_KEY, ["was_logged", "seq"])
+        versions = union_all([firsts, recent.withColumn("was_logged", F.lit(True))])
+        events = versions.groupBy(*EVENT_KEY).agg(
+            F.max_by(F.struct(*_FIGURES), F.struct("was_logged", "seq")).alias("latest"),
+            F.bool_or(~F.col("was_logged")).alias("is_corrected"),
+        )
+        return _version(events.where("is_corrected"), "latest")
 
     def _changes(self, added: DataFrame, replaced: DataFrame) -> DataFrame:
         signed = {

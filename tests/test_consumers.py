@@ -15,7 +15,7 @@ from cartilha.sources.tables import SCHEMAS, table_path
 from cartilha.sources.versioned import MergedTable, VersionedTable
 from cartilha.streaming.alerts import AlarmStates, DropAlerts
 from cartilha.streaming.closing import ClosingAlarms
-from cartilha.streaming.consumers import drain, replay_messages
+from cartilha.streaming.consumers import drain, replay_messages, running
 from cartilha.streaming.landing import EventLog, Quarantine
 from cartilha.streaming.live_results import HourlyRates, LiveRanking, StateResults
 from cartilha.streaming.throughput import BatchCounts, SlidingErrorRate
@@ -140,6 +140,23 @@ def test_corrections_are_looked_up_only_back_to_the_first_delivery(spark, tmp_pa
     assert any("GreaterThanOrEqual(seq,70)" in plan for plan in plans)
 
 
+def test_corrections_need_no_broadcast_and_one_pass_over_the_state(spark, tmp_path, stored_plans):
+    batches = [
+        {1: reading("a", 10), 2: reading("b", 20), 3: reading("c", 30)},
+        {4: reading("a", 40), 5: reading("b", 50)},
+        {6: reading("a", 70), 7: reading("c", 90)},
+    ]
+    queue = AppendLog(spark, str(tmp_path / "queue"), SCHEMAS["mensagens"])
+    for batch in batches:
+        queue.append(messages(spark, batch).coalesce(1))
+    rates = HourlyRates(spark, str(tmp_path / "consumer"))
+    with running([rates], queue.stream(batch_files=1), availableNow=True) as (query,):
+        query.awaitTermination()
+    assert rows_of(rates.read(), "eventos", "alunos", "taxa_ponderada") == [(3, 300, 70)]
+    assert ["Broadcast" in plan for plan in stored_plans["totals"]] == [False] * 3
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [3, 2, 2]
+
+
 def test_the_live_ranking_follows_corrections_and_sees_true_ties(spark, consume):
     goals = targets(
         spark, [(2024, "AA", "Total", "80"), (2024, "AA", "5", "70"), (2024, "BB", "2", "99")], STATE
