@@ -1,5 +1,6 @@
 """The literacy indicator and its relatives, computed from the pupils' test records."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,14 @@ from cartilha.operators.distributions import (
 )
 from cartilha.operators.ordering import with_ranks
 from cartilha.operators.skew import join_lookup
-from cartilha.runtime import written
+from cartilha.runtime import tasks_for, written
 from cartilha.sources.tables import read_table
 
 SCORE = "proficiencia"
 
+# A task that drops copies keeps all its pupils in memory, so it gets about this many records at most.
+_RECORDS_PER_TASK = 500_000
+
 
 def is_scored() -> Column:
     """The pupil sat the test and has a score on the scale."""
@@ -32,9 +36,17 @@ def is_literate() -> Column:
 
 
 def enrolled_pupils(records: DataFrame, *known: str) -> DataFrame:
-    """Each pupil once, leaving out those with a null in any of the `known` columns."""
+    """Each pupil once, leaving out those with a null in any of the `known` columns.
+
+    The records are counted, and dealt out first if they are too many for one task, so more of them make
+    more tasks and not larger ones. Looking for copies before that shuffle would hold every pupil of a
+    file split in memory.
+    """
     for name in known:
         records = records.where(F.col(name).isNotNull())
+    needed = math.ceil(records.count() / _RECORDS_PER_TASK)
+    if needed > 1:
+        records = records.repartition(max(needed, tasks_for(records)), "id_aluno")
     return records.dropDuplicates(["id_aluno"])
 
 

@@ -10,7 +10,7 @@ from cartilha.analytics.municipalities import (
     municipal_ranking,
     weakest_municipalities_per_state,
 )
-from cartilha.analytics.pupils import pupil_percentiles
+from cartilha.analytics.pupils import enrolled_pupils, literacy_indicator, pupil_percentiles
 from cartilha.literacy import MUNICIPALITIES
 from cartilha.operators.alarms import alarm_timeline
 from cartilha.operators.checks import run_checks
@@ -75,6 +75,30 @@ def test_the_row_checks_of_a_table_share_one_scan(spark, small_data_dir, plan_of
     assert len(checks) == 2 and plan_of(report).count("FileScan") == 1
 
 
+def test_more_pupils_make_more_tasks_and_not_larger_ones(spark):
+    records = spark.range(2_100_000).selectExpr("id % 2000000 AS id_aluno")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        _, sizes, _ = zip(*rows_and_matches_by_task(enrolled_pupils(records), "id_aluno"), strict=True)
+    assert sum(sizes) == 2_000_000 and max(sizes) <= 500_000
+
+
+def test_the_tasks_that_read_many_pupils_keep_none_in_memory(spark, plan_of):
+    records = spark.range(600_000).selectExpr(
+        "id % 400000 AS id_aluno",
+        "2024L AS ano",
+        "11L AS id_municipio",
+        "2L AS rede",
+        "true AS presenca",
+        "700D + id % 2 * 100 AS proficiencia",
+    )
+    indicator = literacy_indicator(records)
+    _, reading = plan_of(indicator).rsplit("Exchange", 1)
+    assert "Range" in reading and "Aggregate" not in reading
+    assert sorted(map(tuple, indicator.collect())) == [
+        (2024, 11, network, 400_000, 400_000, 200_000, 50, 750, 100) for network in ("2", "Total")
+    ]
+
+
 @pytest.fixture
 def no_automatic_help(spark):
     """Spark neither broadcasts nor splits anything by itself."""
