Drop copies of results in the silver join's own shuffle

Symptom: quality_suite_job shuffled 163 MB for about 24 MB of input, 148 MB of it while building silver.
Evidence: every municipal result was shuffled twice, by all columns to drop copies (54 MB) and by key to meet its targets (54 MB).
Fix: shuffle the results once by key and drop copies in the sort that the join needs anyway; copies under a hot key are still merged first, at the price of one more scan, and the backfill keeps its plan so that its unrounded means keep their digits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 557 -> 516 s, shuffle 1.79 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 277 MB; at 6 GB of input CPU 2018 -> 1659 s, shuffle 10.77 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 613 -> 628 s, shuffle 1.74 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.69 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 310 MB.

@@ -1,11 +1,11 @@
 """Joins and set operations in which null is a key value like any other."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.functions.text import as_key_text
+from cartilha.functions.text import as_key_text, named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,8 +19,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match each other."""
+def join_null_safe(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    sift: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null keys match each other.
+
+    `sift` may drop left rows once they are shuffled. It finds their keys together in the first
+    column, `_key`, and a window whose partition starts with that shares the join's shuffle and sort.
+    """
+    if sift:
+        # Spark shuffles anew for `<=>`. Nulls inside a struct match under plain equality.
+        own, other = (side.select(F.struct(*keys).alias("_key"), "*").drop(*keys) for side in (left, right))
+        joined = sift(own.repartition("_key")).join(other, "_key", how).select("*", "_key.*").drop("_key")
+        return joined.select(*map(named, dict.fromkeys([*left.columns, *joined.columns])))
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())

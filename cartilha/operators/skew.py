@@ -5,10 +5,12 @@ a key compress very well. These joins do not depend on it. Null keys match each
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.text import named
 from cartilha.operators.joins import join_null_safe
 from cartilha.runtime import estimated_bytes, materialize, shuffle_partitions, small_frame
 
@@ -44,17 +46,25 @@ def join_salted(
     keys: Sequence[str],
     frequent: Sequence[tuple],
     frequent_right: Sequence[tuple] = (),
+    distinct: bool = False,
+    counter: Observation | None = None,
 ) -> DataFrame:
-    """A left join that spreads the rows of each side's `frequent_keys`, and copies their partners along."""
+    """A left join that spreads the rows of each side's `frequent_keys`, and copies their partners along.
+
+    With `distinct`, it joins `left.distinct()` without shuffling all of `left` a second time for that.
+    A `counter` then observes the number of distinct `rows`, and the `copies` that they stand for.
+    """
+    sift = partial(_first_copies, counter=counter) if distinct else None
     if frequent:
-        left, right = _salted(left, right, keys, frequent, "_salt")
+        left = _merge_frequent_copies(left, keys, frequent) if distinct else left
+        left, right = _salted(left, right, keys, frequent, "_salt", by_content=distinct)
     salted_keys = [*keys, "_salt"] if frequent else list(keys)
     if not frequent_right:
-        return join_null_safe(left, right, salted_keys, "left").drop("_salt")
+        return join_null_safe(left, right, salted_keys, "left", sift).drop("_salt", "_merged")
     right, left = _salted(right.withColumn("_found", F.lit(True)), left, keys, frequent_right, "_pepper")
-    joined = join_null_safe(left, right, [*salted_keys, "_pepper"], "left")
+    joined = join_null_safe(left, right, [*salted_keys, "_pepper"], "left", sift).drop("_salt", "_merged")
     # A copied left row has partners somewhere, so a copy that met none is no unmatched row.
-    return joined.where(F.col("_pepper").isNull() | F.col("_found")).drop("_salt", "_pepper", "_found")
+    return joined.where(F.col("_pepper").isNull() | F.col("_found")).drop("_pepper", "_found")
 
 
 def join_lookup(
@@ -70,17 +80,50 @@ def join_lookup(
     return join_salted(rows, lookup, keys, frequent_keys(rows, keys))
 
 
+def _listed(rows: DataFrame, keys: Sequence[str], frequent: Sequence[tuple]) -> DataFrame:
+    schema = rows.select(*keys, F.lit(1).alias("_ways")).schema.toNullable()
+    return F.broadcast(small_frame(rows.sparkSession, frequent, schema))
+
+
 def _salted(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], frequent: Sequence[tuple], salt: str
+    spread: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    frequent: Sequence[tuple],
+    salt: str,
+    by_content: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Give the rows of frequent keys one `salt` in `spread` and every one in `copied`; others get null."""
-    schema = spread.select(*keys, F.lit(1).alias("_ways")).schema.toNullable()
-    listed = F.broadcast(small_frame(spread.sparkSession, frequent, schema))
-    # A row's salt is the partition it comes from, which is the same when a task is repeated.
-    salts = (
-        F.spark_partition_id() % F.col("_ways"), F.explode_outer(F.sequence(F.lit(0), F.col("_ways") - 1))
-    )
+    listed = _listed(spread, keys, frequent)
+    # A row's salt is its hash or the partition it comes from, which are the same when a task is repeated.
+    source = F.hash(*map(named, spread.columns)) if by_content else F.spark_partition_id()
+    salts = (F.pmod(source, "_ways"), F.explode_outer(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return tuple(
         join_null_safe(side, listed, keys, "left").withColumn(salt, own).drop("_ways")
         for side, own in zip((spread, copied), salts, strict=True)
     )
+
+
+def _merge_frequent_copies(rows: DataFrame, keys: Sequence[str], frequent: Sequence[tuple]) -> DataFrame:
+    """Merge the equal rows of frequent keys as they are read, since they may be too many for one task."""
+    listed = _listed(rows, keys, frequent)
+    crowded, others = (join_null_safe(rows, listed, keys, how) for how in ("left_semi", "left_anti"))
+    merged = crowded.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_merged"))
+    return merged.unionByName(others.withColumn("_merged", F.lit(1)))
+
+
+def _first_copies(rows: DataFrame, counter: Observation | None) -> DataFrame:
+    """`distinct` by the sort that the join needs anyway. An aggregate would hold the rows a second time."""
+    alike = Window.partitionBy(*map(named, rows.columns)).orderBy(F.lit(0))
+    marked = rows.withColumn("_first", F.row_number().over(alike) == 1)
+    if counter:
+        copies = F.col("_merged") if "_merged" in rows.columns else F.lit(1)
+        # A row that was copied along to several tasks counts in the first of them.
+        pepper = F.col("_key._pepper") if "_pepper" in rows.schema["_key"].dataType.names else F.lit(0)
+        counts = F.coalesce(pepper, F.lit(0)) == 0
+        kept, read = F.count_if(counts & F.col("_first")), F.sum(F.when(counts, copies))
+        marked = marked.observe(counter, kept.alias("rows"), read.alias("copies"))
+    # As after `distinct`, -0.0 is 0.0, whichever copy came first.
+    zeros = {name: F.lit(0).cast(kind) for name, kind in rows.dtypes if kind in ("float", "double")}
+    plain = {name: named(name) + zero for name, zero in zeros.items()}
+    return marked.where("_first").drop("_first").withColumns(plain)

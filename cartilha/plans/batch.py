@@ -106,7 +106,8 @@ def backfill_municipal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_layers(lake: Lake, delivery: Delivery, day: date, datasets: Sequence[Dataset], resume: bool) -> None:
     run_bronze(lake, delivery, day, _tables(datasets), resume)
-    run_silver(lake, day, day, _levels(datasets), resume)
+    # The history's means are unrounded, so their last digits depend on the order of the silver rows.
+    run_silver(lake, day, day, _levels(datasets), resume, distinct_first=MUNICIPAL_HISTORY in datasets)
     run_gold(lake, day, day, datasets, resume)
 
 

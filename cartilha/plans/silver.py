@@ -78,6 +78,7 @@ def build_silver(
     level: Level,
     keys: Mapping[str, int | str] | None = None,
     counters: Sequence[Observation] = (),
+    distinct_first: bool = False,
 ) -> DataFrame:
     """Clean raw results and targets, left-join them and add the gap to the 2030 target.
 
@@ -87,22 +88,26 @@ def build_silver(
     `keys` keeps only rows with these cleaned key values. It filters both inputs as they are read,
     which Spark cannot work out for a join that matches nulls. Two `counters` observe the number
     of distinct `rows` in the results and in the targets, and the `copies` that they stand for.
+
+    The results lose their copies in the join's shuffle. With `distinct_first` they get a shuffle of
+    their own for that, as the targets do, which gives the same rows in another order.
     """
     sides = [
         standardise_matching(results, result_rules(level), keys or {}),
         standardise_matching(targets, target_rules(level), keys or {}),
     ]
     frequent = [frequent_keys(side, level.key) for side in sides]
-    sides = [side.groupBy(*map(named, side.columns)).agg(F.count("*").alias("_copies")) for side in sides]
-    for index, counter in enumerate(counters):
-        sides[index] = sides[index].observe(
-            counter, F.count("*").alias("rows"), F.sum("_copies").alias("copies")
-        )
+    of_results, of_targets = counters or (None, None)
+    results = _distinct(sides[0], of_results) if distinct_first else sides[0]
+    # A left join may leave targets unread, so it could not count their copies.
+    targets = _distinct(sides[1], of_targets)
 
-    results, targets = (side.drop("_copies") for side in sides)
     brought = [name for name in measure_columns(targets, target_rules(level)) if name != RATE]
     results = results.withColumnsRenamed({name: f"{name}_resultado" for name in brought})
-    joined = join_salted(results, targets.select(*level.key, *map(named, brought)), level.key, *frequent)
+    targets = targets.select(*level.key, *map(named, brought))
+    joined = join_salted(
+        results, targets, level.key, *frequent, distinct=not distinct_first, counter=of_results
+    )
     return joined.withColumn(GAP, F.col(FINAL_TARGET) - F.col(RATE))
 
 
@@ -120,11 +125,12 @@ def run_silver(
     run_date: date,
     levels: Sequence[Level] = LEVELS,
     resume: bool = False,
+    distinct_first: bool = False,
 ) -> list[SilverOutcome]:
     """Build the silver snapshots of `run_date` from the bronze snapshots of `bronze_date`.
 
     Nothing is written if an input is absent. With `resume`, a snapshot that was built from the
-    current version of its inputs is kept.
+    current version of its inputs is kept. `distinct_first` is passed to `build_silver`.
     """
     origins = {level: lake.bronze.lineage(level.tables, bronze_date) for level in levels}
 
@@ -134,7 +140,7 @@ def run_silver(
     def build(level: Level) -> SilverOutcome:
         raw = [lake.bronze.read(table, bronze_date) for table in level.tables]
         counters = [Observation() for _ in raw]
-        silver = build_silver(*raw, level, counters=counters)
+        silver = build_silver(*raw, level, counters=counters, distinct_first=distinct_first)
         written = lake.silver.write(level.results, run_date, silver, origins[level])
         removed = _duplicates_removed(lake, level, bronze_date, counters)
         log.info("silver/%s: %d rows written, duplicates removed: %s", level.results, written.rows, removed)
@@ -182,6 +188,13 @@ def silver_job(spark: SparkSession, data_dir: str, day: date = CURRENT_EDITION)
     )
 
 
+def _distinct(rows: DataFrame, counter: Observation | None) -> DataFrame:
+    counted = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+    if counter:
+        counted = counted.observe(counter, F.count("*").alias("rows"), F.sum("_copies").alias("copies"))
+    return counted.drop("_copies")
+
+
 def _duplicates_removed(
     lake: Lake, level: Level, day: date, counters: Sequence[Observation]
 ) -> dict[str, int]:

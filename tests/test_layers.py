@@ -2,6 +2,7 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cartilha.literacy import MUNICIPALITIES, STATES
@@ -99,6 +100,18 @@ def test_null_keys_match_and_rival_targets_multiply(spark):
     assert {"percentual_participacao", "percentual_participacao_resultado"} <= set(silver.columns)
 
 
+@pytest.mark.parametrize("distinct_first", [False, True])
+def test_silver_drops_and_counts_the_copies_on_both_sides(spark, distinct_first):
+    raw = results(spark, [(2024, None, None, "10"), (2024, 1, 5, "20"), (2024, 1, 5, None)] * 2)
+    goals = targets(spark, [(2024, None, None, "80"), (2024, 1, "5", "70"), (2030, 9, "5", "1")] * 3)
+    counters = [Observation(), Observation()]
+    silver = build_silver(raw, goals, MUNICIPALITIES, counters=counters, distinct_first=distinct_first)
+    gaps = [(row.id_municipio, row.distancia_meta_2030) for row in silver.collect()]
+    assert_same_rows(gaps, [(None, 70.0), ("1", 50.0), ("1", None)])
+    assert [counter.get for counter in counters] == [{"rows": 3, "copies": 6}, {"rows": 3, "copies": 9}]
+    assert build_silver(results(spark, []), goals, MUNICIPALITIES, distinct_first=distinct_first).isEmpty()
+
+
 def test_ranking(states):
     ranking = rows_of(gold.rank_states(states), "ano", "sigla_uf", "ranking_nacional", "situacao_meta_2030")
     assert [row[0] for row in ranking] == [2023] * 7 + [2024] * 8

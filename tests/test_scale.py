@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cartilha.analytics.municipalities import (
@@ -15,16 +16,18 @@ from cartilha.literacy import MUNICIPALITIES
 from cartilha.operators.alarms import alarm_timeline
 from cartilha.operators.checks import run_checks
 from cartilha.operators.distributions import with_share_by_window
-from cartilha.operators.skew import join_lookup
+from cartilha.operators.joins import join_null_safe
+from cartilha.operators.skew import join_lookup, join_salted
 from cartilha.plans.alarms import QUALITY_ALARM
 from cartilha.plans.gold import municipal_summary
 from cartilha.plans.quality import STANDARD_CHECKS
 from cartilha.plans.silver import build_silver
-from cartilha.runtime import overridden
+from cartilha.runtime import overridden, small_frame
 from cartilha.sources.tables import read_table
 from cartilha.streaming.events import parse_events
 from cartilha.streaming.traffic import event_lateness
 from tests.builders import NOON, results, table, targets
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -126,6 +129,40 @@ def test_a_lookup_is_broadcast_within_its_limit_and_salted_beyond(spark, plan_of
     assert max(sizes) < sum(sizes) / 10
 
 
+@pytest.mark.usefixtures("no_automatic_help")
+@pytest.mark.parametrize("counters", [0, 2])
+def test_silver_shuffles_and_sorts_the_results_once(spark, small_data_dir, plan_of, counters):
+    raw = [read_table(spark, small_data_dir, name) for name in MUNICIPALITIES.tables]
+    plan = plan_of(build_silver(*raw, MUNICIPALITIES, counters=[Observation() for _ in range(counters)]))
+    of_results, _ = plan.split("FileScan", 1)
+    assert [of_results.count(step) for step in ("Exchange ", "Sort ", "Aggregate")] == [1, 1, 0]
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.usefixtures("no_automatic_help")
+@pytest.mark.parametrize("frequent", [[], [(None, 3), (1, 2)]])
+@pytest.mark.parametrize("frequent_right", [[], [(1, 3), (0, 2)]])
+def test_a_join_drops_and_counts_copies_as_distinct_does(spark, frequent, frequent_right):
+    values = [(0.0, "a"), (-0.0, "a"), (-0.0, "b"), (float("nan"), None), (None, None), (None, "")]
+    rows = [(value, key, note) for key in (None, 0, 1, 2) for value, note in values] * 2
+    left = small_frame(spark, rows, "value double, id long, `a.note` string")
+    right = small_frame(spark, [(None, 1), (0, 2), (1, 3), (1, 3), (9, 4)], "id long, goal long")
+    counter = Observation()
+    joined = join_salted(left, right, ["id"], frequent, frequent_right, distinct=True, counter=counter)
+    plain = join_null_safe(left.distinct(), right, ["id"], "left")
+    assert joined.dtypes == plain.dtypes
+    assert sorted(map(repr, rows_of(joined))) == sorted(map(repr, rows_of(plain)))
+    assert counter.get == {"rows": 20, "copies": 48}
+
+
+def test_the_copies_of_a_frequent_key_are_merged_before_any_shuffle(spark, plan_of):
+    rows, goals = spark.range(1000).selectExpr("id % 2 AS town"), small_frame(spark, [(0,)], "town long")
+    joined = join_salted(rows, goals, ["town"], [(0, 4)], distinct=True)
+    of_frequent, _ = plan_of(joined).split("Range", 1)
+    assert "partial_count" in of_frequent.rsplit("Exchange", 1)[1]
+    assert sorted(rows_of(joined)) == [(0,), (1,)]
+
+
 @pytest.mark.usefixtures("no_automatic_help")
 def test_a_hot_key_in_the_silver_join_is_split_between_tasks(spark):
     raw = spark.range(600_000).selectExpr(
