@@ -13,7 +13,7 @@ from cartilha.sources.append_log import AppendLog
 from cartilha.sources.tables import SCHEMAS, table_path
 from cartilha.streaming.consumers import drain
 from cartilha.streaming.events import encode_events, inspect_messages, valid_events
-from cartilha.streaming.landing import event_store, quarantine
+from cartilha.streaming.landing import EventLog, event_store, quarantine
 from cartilha.streaming.publishing import Publication, message_queue, publish_events, publish_results
 from cartilha.streaming.runs import Landing, stream_scheduled_runs
 from cartilha.streaming.traffic import lateness
@@ -168,6 +168,54 @@ def test_compacted_deliveries_are_never_parsed_again(lake):
     assert_same_rows(rows_of(store.compact(), "evento_id", "seq", "entregas"), expected)
 
 
+def bytes_read(spark):
+    """What this session has read from local files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(each.getBytesRead() for each in statistics if each.getScheme() == "file")
+
+
+def test_compaction_reads_the_landed_lines_once(spark, lake):
+    store, _ = land(lake, {seq: event(f"e{seq}", nota="x" * 10_000) for seq in range(200)})
+    landed = sum(file.stat().st_size for file in Path(store.folder).glob("events/*/*/*/part-*"))
+    before = bytes_read(spark)
+    store.compact()
+    assert landed <= bytes_read(spark) - before < 1.5 * landed
+
+
+def test_what_lands_during_a_compaction_is_counted_once(lake, monkeypatch):
+    def land_first(log, *marks):
+        monkeypatch.undo()
+        land(lake, {2: event(), 3: event("e2")})
+        return log.lines(*marks)
+
+    store, _ = land(lake, {1: event()})
+    monkeypatch.setattr(EventLog, "lines", land_first)
+    store.compact()
+    assert_same_rows(rows_of(store.compact(), "evento_id", "seq", "entregas"), [("e1", 2, 2), ("e2", 3, 1)])
+
+
+def test_compaction_takes_empty_logs_and_odd_rows_but_no_uncommitted_file(spark, lake, tmp_path):
+    store, rejects = event_store(lake), quarantine(lake)
+    queue = AppendLog(spark, str(tmp_path / "queue"), SCHEMAS["mensagens"])
+
+    def compacted_after(*sent):
+        queue.append(table(spark, "mensagens", [(seq, 0, NOON, body, None, "AA") for seq, body in sent]))
+        drain([store, rejects], queue.stream())
+        store.repair(rejects)
+        return rows_of(store.compact(), "evento_id", "seq", "entregas")
+
+    assert rows_of(store.compact()) == compacted_after((1, None), (2, "")) == []
+    assert not Path(store.folder, "compacted").exists()
+    assert compacted_after((3, event(sigla_uf=None))) == [("e1", 3, 1)]
+    expected = [("e1", 4, 3), ("", None, 1)]
+    assert_same_rows(compacted_after((4, event()), (4, event()), (None, event(""))), expected)
+
+    # As a task that died would leave it: in the folder, but in no batch.
+    file = next(Path(store.folder).glob("events/*/*/*/part-*"))
+    file.with_name("part-abandoned.txt").write_bytes(file.read_bytes())
+    assert_same_rows(rows_of(store.compact(), "evento_id", "seq", "entregas"), expected)
+
+
 def test_repairs_never_replace_newer_events_and_happen_once(lake):
     repairable = {2: event(sigla_uf=None), 3: event("e2", sigla_uf=ABSENT)}
     hopeless = {5: event(sigla_uf=7), 6: event(sigla_uf=None, ano=None), 7: "{bad"}
