@@ -13,7 +13,7 @@ from cartilha.sources.append_log import AppendLog
 from cartilha.sources.tables import SCHEMAS, table_path
 from cartilha.streaming.consumers import drain
 from cartilha.streaming.events import encode_events, inspect_messages, valid_events
-from cartilha.streaming.landing import EventLog, event_store, quarantine
+from cartilha.streaming.landing import EventLog, event_store, quarantine, replay_quarantined_events
 from cartilha.streaming.publishing import Publication, message_queue, publish_events, publish_results
 from cartilha.streaming.runs import Landing, stream_scheduled_runs
 from cartilha.streaming.traffic import lateness
@@ -227,6 +227,29 @@ def test_repairs_never_replace_newer_events_and_happen_once(lake):
     assert {row.seq for row in rejects.unrepaired(store).collect()} == set(hopeless)
 
 
+def replayed(spark, folder, sent):
+    history = table(spark, "mensagens", [(seq, 0, NOON, body, None, state) for seq, body, state in sent])
+    history.write.parquet(table_path(str(folder), "mensagens"))
+    return replay_quarantined_events(spark, str(folder))
+
+
+def test_repairs_are_judged_from_one_scan_of_each_log(spark, tmp_path):
+    landed = [(1, "won"), (4, "lost"), (7, "tie")]
+    repaired = [(2, "won", True), (3, "lost", False), (5, "again", False), (6, "again", True)]
+    repaired += [(7, "tie", True), (8, "twice", True), (8, "twice", True), (None, "no seq", False)]
+    sent = [(seq, event(name), None) for seq, name in landed]
+    sent += [(seq, event(name, sigla_uf=None), "AA") for seq, name, _ in repaired]
+    judged = replayed(spark, tmp_path, [*sent, (9, event("won", sigla_uf=None), None), (10, None, "AA")])
+    assert_same_rows(rows_of(judged), [(seq, 2024, "AA", "2026-08-11", *rest) for seq, *rest in repaired])
+    final, _ = judged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    assert final.count("FileScan csv") == 2
+
+
+@pytest.mark.parametrize("sent", [[], [(1, event(), "AA")]])
+def test_a_history_without_rejects_has_no_repairs(spark, tmp_path, sent):
+    assert rows_of(replayed(spark, tmp_path, sent)) == []
+
+
 def test_sent_and_processed_are_reconciled_across_runs(spark, lake, tmp_path, monkeypatch):
     def publish(label, *rows):
         results = [(number, NOON, year, state, None, 50.0, None, 1, None) for number, year, state in rows]
